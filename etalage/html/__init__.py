@@ -1,0 +1 @@
+"""Reading values out of stored HTML, the one step that Spark has no function for."""

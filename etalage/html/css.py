@@ -1,0 +1,66 @@
+"""The CSS selectors that listing pages need.
+
+Tags, classes and ids; ``:nth-child(n)`` and ``:nth-of-type(n)``; the combinators space, ``>``, ``+`` and ``~``.
+"""
+
+import re
+from typing import NamedTuple
+
+from etalage.html.tree import Element, Page
+
+_STEP = re.compile(r"\s*([>+~]?)\s*((?:\*|[.#]?[\w-]++)(?:[.#][\w-]++)*)(?::nth-(child|of-type)\((\d+)\))?")
+
+
+class _Step(NamedTuple):
+    combinator: str
+    marks: frozenset[str]
+    counted_among: str
+    position: int
+
+
+class Selector:
+    """A selector, refused with ``ValueError`` at once if it uses anything unsupported."""
+
+    def __init__(self, css: str):
+        steps = _STEP.findall(css)
+        if not steps or steps[0][0] or _STEP.sub("", css).strip() or re.search(r"\)[^\s>+~]", css):
+            raise ValueError(f"unsupported CSS selector: {css!r}")
+        self.css = css
+        self._steps = [
+            _Step(combinator, _marks(compound), among, int(position or 0))
+            for combinator, compound, among, position in steps
+        ]
+
+    def matches(self, page: Page) -> list[int]:
+        """The indexes of the page's matching elements, ascending."""
+        found: list[Element] = []
+        for number, (combinator, marks, among, position) in enumerate(self._steps):
+            anchors = set(found)
+            found = [element for element in page.elements if marks <= element.tag.marks]
+            if among:
+                found = [element for element in found if _is_nth(element, position, among == "of-type")]
+            if number:
+                found = [element for element in found if _is_related(element, combinator, anchors)]
+            if not found:
+                break
+        return [element.index for element in found]
+
+
+def _marks(compound: str) -> frozenset[str]:
+    return frozenset(mark if mark[0] in ".#" else mark.lower() for mark in re.findall(r"[.#]?[\w-]+", compound))
+
+
+def _is_nth(element: Element, position: int, of_type: bool) -> bool:
+    sibling, count = element, 0
+    while sibling and count <= position:
+        count += not of_type or sibling.tag.name == element.tag.name
+        sibling = sibling.previous
+    return count == position
+
+
+def _is_related(element: Element, combinator: str, anchors: set[Element]) -> bool:
+    sideways, adjacent = combinator in ("+", "~"), combinator in ("+", ">")
+    while element := element.previous if sideways else element.parent:
+        if adjacent or element in anchors:
+            return element in anchors
+    return False

@@ -1,0 +1,143 @@
+"""Declare what to read from a page, and read it from a whole table of pages.
+
+    extract(pages, ["url"], cards=Each("li.card", Record(name=First("h3"), link=First("a", Attribute("href")))))
+
+Each page is parsed once, whatever the number of fields. Python only finds the values; defaults, links,
+exploding and everything after that are left to Spark.
+"""
+
+import sys
+from abc import ABC, abstractmethod
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+
+from etalage.html import css, tree
+from etalage.html.css import Selector
+from etalage.html.tree import Element, Page, read_tag
+
+# These modules travel with the tasks, so executors need not have the package installed.
+for _module in (tree, css, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
+
+# Pages of one site repeat the same few tags, so each task remembers the latest it has read.
+_REMEMBERED_TAGS = 1024
+
+
+class _Search:
+    """Finds elements in one page, matching each selector only once."""
+
+    def __init__(self, page: Page):
+        self.page = page
+        self._matches: dict[str, list[int]] = {}
+
+    def within(self, scope: Element, selector: Selector) -> list[int]:
+        found = self._matches.get(selector.css)
+        if found is None:
+            found = self._matches[selector.css] = selector.matches(self.page)
+        return found[bisect_left(found, scope.index + 1) : bisect_left(found, scope.end)]
+
+
+class Field(ABC):
+    """A value read from an element, or at the top level from the page."""
+
+    data_type: DataType = StringType()
+
+    @abstractmethod
+    def read(self, search: _Search, element: Element) -> object:
+        """The value for ``element``, as Arrow takes it for ``data_type``."""
+
+
+class Text(Field):
+    """The visible text, with white space collapsed. Scripts, styles and hidden elements add nothing."""
+
+    def read(self, search: _Search, element: Element) -> str:
+        return " ".join("".join(search.page.visible_text[element.text_start : element.text_end]).split())
+
+
+class Attribute(Field):
+    """An attribute, stripped, or ''. The name 'textContent' gives all the text inside, hidden or not."""
+
+    def __init__(self, name: str):
+        self.name = name
+
+    def read(self, search: _Search, element: Element) -> str:
+        if self.name == "textContent":
+            return "".join(search.page.all_text[element.text_start : element.text_end]).strip()
+        return element.tag.attributes.get(self.name.lower(), "").strip()
+
+
+class Record(Field):
+    """Several fields of the same element, as a struct."""
+
+    def __init__(self, /, **fields: Field):
+        self.fields = fields
+        self.data_type = StructType([StructField(name, field.data_type) for name, field in fields.items()])
+
+    def read(self, search: _Search, element: Element) -> tuple:
+        return tuple([field.read(search, element) for field in self.fields.values()])
+
+
+class First(Field):
+    """``item``, by default the text, of the first descendant that matches ``selector``; null without one."""
+
+    def __init__(self, selector: str, item: Field | None = None):
+        self.selector, self.item = Selector(selector), item or Text()
+        self.data_type = self.item.data_type
+
+    def read(self, search: _Search, element: Element) -> object:
+        found = search.within(element, self.selector)
+        return self.item.read(search, search.page.elements[found[0]]) if found else None
+
+
+class Each(Field):
+    """``item``, by default the text, of every descendant that matches ``selector``, in document order."""
+
+    def __init__(self, selector: str, item: Field | None = None):
+        self.selector, self.item = Selector(selector), item or Text()
+        self.data_type = ArrayType(self.item.data_type)
+
+    def read(self, search: _Search, element: Element) -> list:
+        elements = search.page.elements
+        return [self.item.read(search, elements[index]) for index in search.within(element, self.selector)]
+
+
+class Count(Field):
+    """The number of descendants that match ``selector``."""
+
+    data_type = LongType()
+
+    def __init__(self, selector: str):
+        self.selector = Selector(selector)
+
+    def read(self, search: _Search, element: Element) -> int:
+        return len(search.within(element, self.selector))
+
+
+def extract(pages: DataFrame, keep: Sequence[str], /, **fields: Field) -> DataFrame:
+    """One row per page: the ``keep`` columns, and ``fields`` read from ``html`` (all null for null html)."""
+    record = Record(**fields)
+    arrow_type = to_arrow_type(record.data_type)
+    keep = list(keep)
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tags = lru_cache(_REMEMBERED_TAGS)(read_tag)
+
+        def read_page(html: str | None) -> tuple | None:
+            if html is None:
+                return None
+            page = Page(html, tags)
+            return record.read(_Search(page), page.root)
+
+        for batch in batches:
+            values = pa.array([read_page(html.as_py()) for html in batch["html"]], arrow_type)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *values.flatten()], [*keep, *fields])
+
+    schema = StructType([*[pages.schema[name] for name in keep], *record.data_type])
+    return pages.select(*keep, "html").mapInArrow(read_batches, schema)

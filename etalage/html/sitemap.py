@@ -1,0 +1,117 @@
+"""Sitemaps: extraction specs in JSON, so that a new site needs no code.
+
+A sitemap lists selectors. Each has an ``id``, a ``type``, its ``parentSelectors`` ('_root' for the page), a CSS
+``selector`` and a ``multiple`` flag:
+
+- ``SelectorElement`` gives its children an element to search in; a multiple one gives a record per match.
+- ``SelectorText`` reads visible text, and ``SelectorElementAttribute`` the attribute ``extractAttribute``.
+  A multiple one joins all its matches with line feeds. ``regex`` keeps only the first match in the value.
+- ``SelectorLink`` reads an address, and its children read the page there; a multiple one gives a record per link.
+"""
+
+import json
+from dataclasses import dataclass, replace
+from importlib import resources
+
+from etalage.html.css import Selector
+
+ROOT = "_root"
+ELEMENT, TEXT, ATTRIBUTE, LINK = "SelectorElement", "SelectorText", "SelectorElementAttribute", "SelectorLink"
+
+
+@dataclass(frozen=True)
+class Step:
+    """One selector of a sitemap, with those that name it as their parent."""
+
+    id: str
+    type: str
+    css: str = ""
+    multiple: bool = False
+    attribute: str = ""
+    regex: str = ""
+    children: tuple["Step", ...] = ()
+
+    @property
+    def repeats(self) -> bool:
+        """Whether each match is a record of its own."""
+        return self.multiple and self.type in (ELEMENT, LINK)
+
+    def descendants(self) -> list["Step"]:
+        """This step and all below it, parents first."""
+        return [self, *[step for child in self.children for step in child.descendants()]]
+
+    def branches(self) -> list["Step"]:
+        """Copies of this step in which no two repeating steps lie side by side.
+
+        Such steps give separate records, never every combination of their matches.
+        """
+        repeating = [child for child in self.children if any(step.repeats for step in child.descendants())]
+        single = [child for child in self.children if child not in repeating]
+        return [replace(self, children=(*single, one)) for child in repeating for one in child.branches()] or [self]
+
+
+@dataclass(frozen=True)
+class Sitemap:
+    """A checked extraction spec. ``start_urls`` may hold page ranges like '[1-5]'."""
+
+    start_urls: tuple[str, ...]
+    root: Step
+
+    @property
+    def columns(self) -> list[str]:
+        """The ids of the steps that give a value."""
+        return list(dict.fromkeys(step.id for step in self.root.descendants() if step.type != ELEMENT))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Sitemap":
+        """Read a sitemap, raising ``ValueError`` for whatever couldn't be run."""
+        spec = json.loads(text)
+        entries = spec.get("selectors") or []
+        ids = [ROOT, *[entry.get("id") for entry in entries]]
+        if len(set(ids)) < len(ids) or not all(ids):
+            raise ValueError("every selector needs an id of its own")
+        for entry in entries:
+            _check_entry(entry, ids)
+        start_urls = spec.get("startUrl", [])
+        sitemap = cls(
+            (start_urls,) if isinstance(start_urls, str) else tuple(start_urls),
+            Step(ROOT, ELEMENT, children=_steps_below([ROOT], entries)),
+        )
+        if unreachable := set(ids) - {step.id for step in sitemap.root.descendants()}:
+            raise ValueError(f"selectors {sorted(unreachable)} don't descend from {ROOT}")
+        if not sitemap.columns:
+            raise ValueError("the sitemap reads no value")
+        for branch in sitemap.root.branches():
+            if len({step.id for step in branch.descendants()}) < len(branch.descendants()):
+                raise ValueError("a selector would fill the same column of a record through two parents")
+        return sitemap
+
+    @classmethod
+    def bundled(cls, source: str) -> "Sitemap":
+        """The sitemap that comes with the package for 'livres' or 'vehicules'."""
+        return cls.from_json(resources.files("etalage").joinpath(f"sitemaps/{source}.json").read_text("utf-8"))
+
+
+def _check_entry(entry: dict, ids: list[str]) -> None:
+    if entry.get("type") not in (ELEMENT, TEXT, ATTRIBUTE, LINK):
+        raise ValueError(f"selector {entry['id']!r} has the unknown type {entry.get('type')!r}")
+    if unknown := set(entry.get("parentSelectors", [])) - set(ids):
+        raise ValueError(f"selector {entry['id']!r} has the unknown parents {sorted(unknown)}")
+    if entry["type"] == ATTRIBUTE and not entry.get("extractAttribute"):
+        raise ValueError(f"selector {entry['id']!r} names no extractAttribute")
+    Selector(entry.get("selector", ""))
+
+
+def _steps_below(lineage: list[str], entries: list[dict]) -> tuple[Step, ...]:
+    steps = []
+    for entry in entries:
+        if lineage[-1] not in entry.get("parentSelectors", []):
+            continue
+        if entry["id"] in lineage:
+            raise ValueError(f"selector {entry['id']!r} is its own ancestor; use a page range for pagination")
+        children = _steps_below([*lineage, entry["id"]], entries)
+        if children and entry["type"] not in (ELEMENT, LINK):
+            raise ValueError(f"selector {entry['id']!r} reads a value and can't be a parent")
+        options = bool(entry.get("multiple")), entry.get("extractAttribute") or "", entry.get("regex") or ""
+        steps.append(Step(entry["id"], entry["type"], entry["selector"], *options, children))
+    return tuple(steps)

@@ -1,0 +1,235 @@
+"""Tag soup to elements, closing tags where a browser would.
+
+Not reproduced: moving stray content out of tables, and re-nesting ``<b><p></b></p>`` (that ``</b>`` is ignored).
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from html import unescape
+from html.entities import html5
+from typing import NamedTuple
+
+# Classes of elements from the HTML standard's parsing rules.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_IN_HEAD = set("base link meta noscript script style template title".split())
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
+_SECTIONS = {"thead", "tbody", "tfoot"}
+_CELLS = {"td", "th", "caption"}
+_TABLE_PARTS = _SECTIONS | _CELLS | {"table", "tr", "colgroup"}
+_SCOPE = _CELLS | {"table", "object", "template", "button"}
+_BLOCKS = _HEADINGS | set(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form header hgroup hr li main menu nav ol p pre section summary table ul".split()
+)
+_STRUCTURAL = _BLOCKS | _TABLE_PARTS | _SCOPE | {"select"}
+_ITEM_SCOPE = _STRUCTURAL - {"address", "div", "p"}
+
+# For a start tag: the open elements that it closes, and those at which the search for them ends.
+_CLOSED_BY = {
+    "li": ({"li"}, _ITEM_SCOPE),
+    "option": ({"option"}, _STRUCTURAL),
+    "tr": ({"tr", "caption", "colgroup"}, {"table"}),
+    **dict.fromkeys(["dd", "dt"], ({"dd", "dt"}, _ITEM_SCOPE)),
+    **dict.fromkeys(["td", "th"], (_CELLS, {"table"})),
+    **dict.fromkeys(_SECTIONS, (_SECTIONS | {"caption", "colgroup"}, {"table"})),
+}
+# For an end tag: the open elements at which the search for its start tag ends.
+_END_SCOPE = {
+    **dict.fromkeys(_STRUCTURAL, _SCOPE),
+    **dict.fromkeys(_TABLE_PARTS, {"table"}),
+    "li": _SCOPE | {"ol", "ul"},
+}
+
+_NAME_END = r"(?=[\s/>])"
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+_PLAIN_TEXT_ELEMENTS = ("script", "style", "textarea", "title")
+_WHOLE_ELEMENTS = "|".join(
+    rf"{name}{_NAME_END}{_TAG_BODY}>.*?(?=</{name}{_NAME_END}|\Z)" for name in _PLAIN_TEXT_ELEMENTS
+)
+_MARKUP = re.compile(
+    rf"(<(?:{_WHOLE_ELEMENTS}|/?[a-z]{_TAG_BODY}>?|!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*+>?))", re.I | re.S | re.A
+)
+_TAG = re.compile(rf"<(/?)([a-z][^\s/>]*)({_TAG_BODY})>(.*)", re.I | re.S | re.A)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.A)
+_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)")
+_DISPLAY_NONE = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:[;!]|$)", re.I)
+
+
+class Tag(NamedTuple):
+    """One tag. ``marks`` are the simple selectors that it satisfies, like 'p', '.price' and '#top'."""
+
+    name: str
+    is_end: bool
+    attributes: dict[str, str]
+    marks: frozenset[str]
+    hides: bool
+    self_closing: bool
+    content: str
+
+
+def read_tag(markup: str) -> Tag | None:
+    """The tag written in ``markup``; None for a comment, a doctype or a tag that the page's end cut off."""
+    found = _TAG.match(markup)
+    if not found:
+        return None
+    slash, name, body, content = found.groups()
+    name = name.lower()
+    attributes = {key.lower(): _decode_attribute("".join(value)) for key, *value in _ATTRIBUTE.findall(body)[::-1]}
+    classes = re.findall(r"[^ \t\n\f\r]+", attributes.get("class", ""))
+    marks = frozenset([name, "#" + attributes.get("id", ""), *["." + word for word in classes]])
+    is_code = name in ("script", "style")
+    hides = is_code or "hidden" in attributes or bool(_DISPLAY_NONE.search(attributes.get("style", "")))
+    content = content if is_code else unescape(content)
+    return Tag(name, bool(slash), attributes, marks, hides, body.endswith("/"), content)
+
+
+def _decode_attribute(value: str) -> str:
+    """Decode entities, but leave the likes of '?a=1&copy=2' alone."""
+    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+
+
+class Element:
+    """An element. Its descendants are ``Page.elements[index + 1 : end]``."""
+
+    __slots__ = ("tag", "index", "end", "parent", "previous", "last_child", "hidden", "text_start", "text_end")
+
+
+class Page:
+    """A parsed page: its elements and its text nodes, both in document order."""
+
+    def __init__(self, html: str, tags: Callable[[str], Tag | None] = read_tag):
+        self.elements: list[Element] = []
+        self.all_text: list[str] = []
+        self.visible_text: list[str] = []
+        self.root = root = Element()
+        root.tag, root.index, root.text_start, root.hidden = tags("<page>")._replace(name=""), -1, 0, False
+        root.parent = root.previous = root.last_child = None
+        self._tags = tags
+        self._current = root
+        self._n_open: dict[str, int] = defaultdict(int)
+        self._interrupted: list[Tag] = []
+
+        pieces = iter(_MARKUP.split(html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n")))
+        self._add_text(next(pieces))
+        for tag, text in zip(map(tags, pieces), pieces):
+            if tag and tag.is_end:
+                self._end(tag.name)
+            elif tag:
+                self._start(tag)
+            if text:
+                self._add_text(text)
+        while self._current is not root:
+            self._pop()
+        root.end, root.text_end = len(self.elements), len(self.all_text)
+
+    def _start(self, tag: Tag) -> None:
+        name, n_open = tag.name, self._n_open
+        if name in ("html", "head", "body") and (n_open[name] or n_open["body"]):
+            return
+        if not n_open["body"]:
+            self._imply_skeleton(name)
+        if name in _CLOSED_BY:
+            self._close(*_CLOSED_BY[name])
+        elif name == "a":
+            self._end("a")
+        if name in _BLOCKS:
+            if n_open["p"]:
+                self._close(("p",), _SCOPE)
+            if name in _HEADINGS and self._current.tag.name in _HEADINGS:
+                self._pop()
+        elif name in _TABLE_PARTS:
+            if not n_open["table"]:
+                return
+            self._imply_table_parents(name)
+        elif self._interrupted and name not in _IN_HEAD:
+            self._resume_formatting()
+        self._push(tag)
+        if tag.content or name == "br":
+            self.all_text.append(tag.content)
+            self.visible_text.append("" if self._current.hidden else tag.content or " ")
+        if name in _VOID or (tag.self_closing and (n_open["svg"] or n_open["math"])):
+            self._pop()
+
+    def _end(self, name: str) -> None:
+        if name in ("html", "body"):
+            return
+        if self._interrupted and any(tag.name == name for tag in self._interrupted):
+            self._interrupted = [tag for tag in self._interrupted if tag.name != name]
+        elif name == self._current.tag.name:
+            self._pop()
+        elif not self._close(_HEADINGS if name in _HEADINGS else (name,), _END_SCOPE.get(name, _STRUCTURAL)):
+            if name == "br":
+                self._start(self._tags("<br>"))
+            elif name == "p":
+                self._start(self._tags("<p>"))
+                self._pop()
+        if self._interrupted and name in _TABLE_PARTS:
+            self._interrupted = []
+
+    def _add_text(self, text: str) -> None:
+        if not self._n_open["body"] and text.strip():
+            self._imply_skeleton("#text")
+        if self._interrupted:
+            self._resume_formatting()
+        text = unescape(text) if "&" in text else text
+        self.all_text.append(text)
+        self.visible_text.append("" if self._current.hidden else text)
+
+    def _imply_skeleton(self, name: str) -> None:
+        """Open the html, head or body element that the page left out before ``name``."""
+        if name != "html" and not self._n_open["html"]:
+            self._push(self._tags("<html>"))
+        if name in ("html", "head") or self._n_open["noscript"] or self._n_open["template"]:
+            return
+        if name not in _IN_HEAD:
+            self._close(("head",), ())
+            if name != "body":
+                self._push(self._tags("<body>"))
+        elif self._current.last_child is None and not self._n_open["head"]:
+            self._push(self._tags("<head>"))
+
+    def _imply_table_parents(self, name: str) -> None:
+        self._interrupted = []
+        if name in ("tr", "td", "th") and self._current.tag.name == "table":
+            self._push(self._tags("<tbody>"))
+        if name in ("td", "th") and self._current.tag.name in _SECTIONS:
+            self._push(self._tags("<tr>"))
+
+    def _resume_formatting(self) -> None:
+        """Open again the likes of an unclosed <b> that the end of its paragraph interrupted."""
+        while self._interrupted:
+            self._push(self._interrupted.pop())
+
+    def _close(self, names: Collection[str], scope: Collection[str]) -> bool:
+        """Close the innermost open element of ``names``, unless one of ``scope`` lies inside it."""
+        if not any(map(self._n_open.get, names)):
+            return False
+        target = self._current
+        while target.tag.name not in names:
+            if target.tag.name in scope:
+                return False
+            target = target.parent
+        while self._current is not target:
+            inner = self._current.tag
+            if inner.name in _FORMATTING and inner not in self._interrupted:
+                self._interrupted.append(inner)
+            self._pop()
+        self._pop()
+        return True
+
+    def _push(self, tag: Tag) -> None:
+        parent, element = self._current, Element()
+        element.tag, element.index, element.text_start = tag, len(self.elements), len(self.all_text)
+        element.parent, element.previous, element.last_child = parent, parent.last_child, None
+        element.hidden = parent.hidden or tag.hides
+        self.elements.append(element)
+        self._n_open[tag.name] += 1
+        self._current = parent.last_child = element
+
+    def _pop(self) -> None:
+        element = self._current
+        element.end, element.text_end, element.last_child = len(self.elements), len(self.all_text), None
+        self._n_open[element.tag.name] -= 1
+        self._current = element.parent
