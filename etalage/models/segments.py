@@ -24,8 +24,8 @@ def segment_ads(ads: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> Data
     usable = ads.where(F.col("annee").isNotNull() & is_plausible_mileage(F.col("kilometrage")) & (F.col("prix") > 0))
     usable = usable.select("id", *_MEASURES)
     points = materialize(usable.groupBy(*_MEASURES).count())
-    if points.isEmpty():
-        return usable.withColumn("segment", F.lit(None).cast("long"))
+    if points.limit(2).count() < 2:
+        return usable.withColumn("segment", F.lit(1).cast("long"))
 
     axes = _standardised(usable, [F.col("annee"), F.col("kilometrage"), F.ln("prix")])
     learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.01)

@@ -20,7 +20,7 @@ _NOT_ANSWERS = ("response_id", "submitted_at")
 
 
 class Question(NamedTuple):
-    """One field of the form. ``is_list`` marks tick boxes."""
+    """One field of the form. ``is_list`` marks tick boxes, ``is_follow_up`` a question that another triggers."""
 
     field_name: str
     is_required: bool
@@ -28,6 +28,7 @@ class Question(NamedTuple):
     asked_if_field: str | None
     asked_if_value: str | None
     is_list: bool
+    is_follow_up: bool
 
     def given(self) -> Column:
         """The answer as a list of texts."""
@@ -59,7 +60,10 @@ def read_form(form_fields: DataFrame, responses: DataFrame) -> list[Question]:
     described = form_fields.where(F.col("field_name").isin(list(kinds))).select(
         "field_name", "is_required", F.array_distinct(F.array_compact("choices")), "asked_if_field", "asked_if_value"
     )
-    return [Question(*row, isinstance(kinds[row.field_name], ArrayType)) for row in described.collect()]
+    return [
+        Question(*row, isinstance(kinds[row.field_name], ArrayType), row.asked_if_field in kinds)
+        for row in described.collect()
+    ]
 
 
 def answer_rules(form: list[Question]) -> list[Rule]:
@@ -77,10 +81,9 @@ def answer_rules(form: list[Question]) -> list[Rule]:
 
 def skip_logic_rules(form: list[Question]) -> list[Rule]:
     """A follow-up must stay empty when 'not_asked', and be answered when it is a 'required_follow_up'."""
-    names = {question.field_name for question in form}
     rules = []
     for question in form:
-        if question.asked_if_field in names:
+        if question.is_follow_up:
             trigger = F.col(question.asked_if_field).cast("string") == F.lit(question.asked_if_value)
             asked, missing = F.coalesce(trigger, F.lit(False)), question.is_missing()
             rules.append(Rule(question.field_name, "not_asked", ~asked & ~missing))

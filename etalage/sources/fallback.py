@@ -24,11 +24,12 @@ def choose_source(
 ) -> Source:
     """The first of: a stored table with rows; an export, even an empty one; rows at hand; no rows.
 
-    None stands for a source that doesn't exist. Sources are never merged, and all are fitted to ``schema``.
+    None stands for a source that doesn't exist. Sources are never merged. All are fitted to ``schema``, but may
+    hold nulls anywhere, since an export turns '' into null.
     """
     if table is not None and table.isEmpty():
         table = None
     for origin, rows in (("table", table), ("export", export), ("session", session)):
         if rows is not None:
-            return Source(origin, fit_to_schema(rows, schema))
+            return Source(origin, fit_to_schema(rows, schema.toNullable()))
     return Source("none", no_rows(spark, schema))

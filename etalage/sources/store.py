@@ -164,6 +164,8 @@ class MergingTable(Table):
         """
         base = self.versions.latest()
         if batch_id is not None and batch_id <= base.counters.get("batch_id", -1):
+            # A stream only updates its own state when the batch is computed.
+            rows.write.format("noop").mode("append").save()
             return
         counters = {} if batch_id is None else {"batch_id": batch_id}
         rows = fit_to_schema(rows, self.schema)

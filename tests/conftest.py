@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from etalage.session import build_session
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.helpers import settings
 
 
@@ -30,6 +31,20 @@ def data_dir(request, data_root):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(data_root / "sf0.001", folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(data_root / "sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps small data spread over all shuffle partitions, as large data would be."""

@@ -1,0 +1,132 @@
+"""Markup is read as browsers read it."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from etalage.functions.urls import resolve_url
+from etalage.html.css import Selector
+from etalage.html.fields import Attribute, Count, Each, First, Record, extract
+from etalage.html.tree import Page
+from etalage.operators.page_columns import attribute_columns, text_columns
+from tests.helpers import frame, rows_of
+
+
+def texts(html, css):
+    page = Page(html)
+    found = [page.elements[index] for index in Selector(css).matches(page)]
+    return ["".join(page.visible_text[element.text_start : element.text_end]) for element in found]
+
+
+# The broken markup below is made up for the test.
+@pytest.mark.parametrize(
+    ("html", "css", "expected"),
+    [
+        ("<p>a<p>b<div>c</div>", "p", ["a", "b"]),
+        ("<ul><li>a<ul><li>b<li>c</ul><li>d</ul>", "li", ["abc", "b", "c", "d"]),
+        ("<ul><li><div>a<li>b</ul>", "ul > li", ["a", "b"]),
+        ("<dl><dt>a<dd>b<dt>c</dl>", "dt", ["a", "c"]),
+        ("<select><option>a<option>b</select>", "option", ["a", "b"]),
+        ("<table><tr><th>a<td>b<tr><td>c</table>d", "table > tbody > tr", ["ab", "c"]),
+        ("<table><td>a<table><td>b</table>c<td>d</table>", "tr > td", ["abc", "b", "d"]),
+        ("<div><table><td>a</div>b</table>c</div>d", "div", ["abc"]),
+        ("<td>a</td>", "td", []),
+        ("<h1>a</h2>b", "h1", ["a"]),
+        ("<h1>a<h2>b", "h1", ["a"]),
+        ("<h1>t</h1></p><p>a", "h1 + p", [""]),
+        ("<p><b>a<p>b</b>c", "b", ["a", "b"]),
+        ("<p><s hidden>a<p>b</s>c", "p", ["", "c"]),
+        ("<table><td><b>a<td>b</table>c", "b", ["a"]),
+        ("<a>a<a>b", "a", ["a", "b"]),
+        ("<span><div>a</span>b</div>c", "div", ["ab"]),
+        ("<div/>a", "div", ["a"]),
+        ("<svg><path/><text>a</text></svg>", "svg > text", ["a"]),
+        ("<p>a<br>b</br>c<img>d", "p", ["a b cd"]),
+        ("<body><p>a</body></html>b", "p", ["ab"]),
+        ("<title>t</title><p>a", "html > body > p", ["a"]),
+        ("<title>a<b>&amp;</title>", "head > title", ["a<b>&"]),
+        ("<DIV CLASS=x>a</div>b", "div.x", ["a"]),
+        ("<p class='X'>a", ".x", []),
+        ("<p class='x-y'>a<p class=' y\tx '>b", ".x", ["b"]),
+        ("<p class=x class=y>a", ".y", []),
+        ("<p title='1 > 0' class=x>a", ".x", ["a"]),
+        ("<p title=it's class=x>a<p class='x'>b", ".x", ["a", "b"]),
+        ("<!-- <p>a --><p>b<!--> c<!-- d", "p", ["b c"]),
+        ("<script>'<p>a</p>'</SCRIPT ><p>b<style>p{}", "p", ["b"]),
+        ("<p>1 < 2 &lt; &#x33; &copy &nosuch;", "p", ["1 < 2 < 3 © &nosuch;"]),
+        ("<p>&am<!-- -->p;", "p", ["&amp;"]),
+        ("<p>a<p class='cut", "p", ["a"]),
+        ("<div hidden><p>a</div><p style='color:red; DISPLAY : none'>b<p style='x-display:none'>c", "p", ["", "", "c"]),
+        ("<ul><b></b><li>a<li>b<li>c</ul>", "li:nth-child(3)", ["b"]),
+        ("<ul><b></b><li>a<li>b<li>c</ul>", "li:nth-of-type(3)", ["c"]),
+        ("<h2 id=d></h2><hr><p>a<p>b", "#d + p", []),
+        ("<p>z<h2 id=d></h2><hr><p>a<div><p>b", "h2#d~p", ["a"]),
+        ("<div><i>a</i><p><i>b</i></div>", "div > *", ["a", "b"]),
+        ("", "p", []),
+    ],
+)
+def test_selected_text(html, css, expected):
+    assert texts(html, css) == expected
+
+
+def test_very_deep_and_very_long_pages_are_read_whole():
+    assert texts("<div>" * 50_000 + "<p>deep", "body p") == ["deep"]
+    assert texts("<p><b>x" * 50_000 + "<footer>end", "p ~ footer") == ["end"]
+
+
+@pytest.mark.parametrize("css", ["", "> p", "p >", "a[href]", "p:hover", "a, b", "p..x", "li:nth-child(2).x"])
+def test_unsupported_selectors_are_refused(css):
+    with pytest.raises(ValueError, match="unsupported"):
+        Selector(css)
+
+
+def test_nested_fields(spark):
+    html = "<ul class=list><li><a href=' x '>A <i hidden>B</i></a><a>2</a><li></ul>"
+    pages = frame(spark, "id long, html string", [(1, html), (2, ""), (3, None)])
+    item = Record(name=First(".list a"), link=First("a", Attribute("HREF")), all=Attribute("textContent"))
+    assert sorted(rows_of(extract(pages, ["id"], links=Count("a"), items=Each("li", item)))) == [
+        (1, 2, [{"name": "A", "link": "x", "all": "A B2"}, {"name": None, "link": None, "all": ""}]),
+        (2, 0, []),
+        (3, None, None),
+    ]
+
+
+def test_defaults(spark):
+    html = "<a title=' '></a><a title=later href=x></a><p><a href='?a=1&copy=2&amp;b'>\xa0a\x1c b "
+    pages = frame(spark, "url string, html string", [("http://h/d/p", html), ("http://h/none", None)])
+    found = text_columns(pages, {"empty": "a", "text": "p", "absent": "h1"}, "n/a")
+    assert sorted(rows_of(found.drop("url"))) == [("", "a b", "n/a"), ("n/a", "n/a", "n/a")]
+    found = attribute_columns(pages, {"blank": ("a", "title"), "absent": ("a", "href"), "link": ("p a", "href")}, "-")
+    assert sorted(rows_of(found.drop("url"))) == [("-", "-", "-"), ("-", "-", "http://h/d/p?a=1&copy=2&b")]
+
+
+# The examples of RFC 3986, section 5.4.
+RFC_EXAMPLES = """
+g:h g:h | g http://a/b/c/g | ./g http://a/b/c/g | g/ http://a/b/c/g/ | /g http://a/g | //g http://g
+?y http://a/b/c/d;p?y | g?y http://a/b/c/g?y | #s http://a/b/c/d;p?q#s | g#s http://a/b/c/g#s
+g?y#s http://a/b/c/g?y#s | ;x http://a/b/c/;x | g;x?y#s http://a/b/c/g;x?y#s | . http://a/b/c/
+./ http://a/b/c/ | .. http://a/b/ | ../ http://a/b/ | ../g http://a/b/g | ../.. http://a/ | ../../ http://a/
+../../g http://a/g | ../../../g http://a/g | ../../../../g http://a/g | /./g http://a/g | /../g http://a/g
+g. http://a/b/c/g. | .g http://a/b/c/.g | g.. http://a/b/c/g.. | ..g http://a/b/c/..g | ./../g http://a/b/g
+./g/. http://a/b/c/g/ | g/./h http://a/b/c/g/h | g/../h http://a/b/c/h | g;x=1/./y http://a/b/c/g;x=1/y
+g;x=1/../y http://a/b/c/y | g?y/./x http://a/b/c/g?y/./x | g?y/../x http://a/b/c/g?y/../x
+g#s/./x http://a/b/c/g#s/./x | g#s/../x http://a/b/c/g#s/../x | http:g http:g
+"""
+
+
+def test_links_are_resolved(spark):
+    examples = [pair.split() for line in RFC_EXAMPLES.strip().splitlines() for pair in line.split("|")]
+    cases = [
+        *[("http://a/b/c/d;p?q", *example) for example in examples],
+        ("HTTP://Host", "é x", "HTTP://Host/é x"),
+        ("http://host?q=/a/b#f", "x", "http://host/x"),
+        ("http://host/a//b/c", "../x//y", "http://host/a//x//y"),
+        ("http://host/a#old", "#new", "http://host/a#new"),
+        ("http://host/", "https://other/a/../b", "https://other/b"),
+        ("http://host/", "", ""),
+        ("http://host/", None, None),
+        (None, "../x", "../x"),
+        ("host/a", "../x", "../x"),
+    ]
+    table = frame(spark, "base string, link string, wanted string", cases)
+    resolved = table.withColumn("found", resolve_url(F.col("base"), F.col("link")))
+    assert rows_of(resolved.where("NOT found <=> wanted")) == []

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns exactly what its SQL does."""
+"""Every query that SQL can state returns exactly what its SQL does, and every query copes with bad tables."""
 
 from importlib import import_module
 from importlib.util import find_spec
@@ -6,17 +6,38 @@ from importlib.util import find_spec
 import pytest
 
 from etalage.queries import named_queries
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, run_sql, settings
 
 
-def statement_of(query):
-    module = f"{query.__module__}_sql"
-    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
+def statement_of(name):
+    module = f"{QUERIES[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
-STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    if statement_of(name):
+        assert_same_table(result, run_sql(data_dir, statement_of(name)))
+    else:
+        result.collect()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_table(STATED[name](spark, data_dir), run_sql(data_dir, statement_of(STATED[name])))
+QUERIES = named_queries()
+OFFLINE = [name for name in QUERIES if name != "fetch_pages"]
+
+
+@pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
+def test_sample_tables(spark, data_dir, name):
+    check(spark, data_dir, name)
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("name", OFFLINE)
+def test_awkward_tables(spark, awkward_dir, name):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        check(spark, awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_dir, name):
+    check(spark, empty_dir, name)
