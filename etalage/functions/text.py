@@ -21,6 +21,11 @@ def collapse_whitespace(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, f"{SPACE_PATTERN}+", " "))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` is null, empty or only white space."""
+    return null_to_empty(text).rlike(rf"\A{SPACE_PATTERN}*+\z")
+
+
 def blank_to_null(text: Column) -> Column:
     """Null where ``text`` is exactly '' or 'nan'."""
     for spelling in MISSING_SPELLINGS:

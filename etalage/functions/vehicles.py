@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from etalage.functions.numbers import parse_digits
-from etalage.functions.text import SPACE_PATTERN, collapse_whitespace, empty_to_null, strip_text
+from etalage.functions.text import SPACE_PATTERN, collapse_whitespace, empty_to_null, null_to_empty, strip_text
 
 # Makes whose name has two words, in the spelling that is stored.
 TWO_WORD_MAKES = [
@@ -73,9 +73,11 @@ def gearbox_label(text: Column) -> Column:
     return F.coalesce(_listed_spelling(strip_text(text), GEARBOXES), F.lit(UNKNOWN_GEARBOX))
 
 
-def is_plausible_year(year: Column) -> Column:
-    """Whether an ad may be kept for its year. An unknown year is no reason to drop it."""
-    return F.coalesce(year, F.lit(PLAUSIBLE_YEARS[0])).between(*PLAUSIBLE_YEARS)
+def has_plausible_year(title: Column) -> Column:
+    """Whether an ad's title opens with a believable year, or with none."""
+    low, high = PLAUSIBLE_YEARS
+    # A filter would match the pattern anew for each comparison, so this makes do with one.
+    return F.regexp_extract(null_to_empty(title), _LEADING_YEAR, 1).isin("", *map(str, range(low, high + 1)))
 
 
 def is_plausible_mileage(mileage: Column) -> Column:

@@ -4,6 +4,7 @@ Tags, classes and ids; ``:nth-child(n)`` and ``:nth-of-type(n)``; the combinator
 """
 
 import re
+from html import unescape
 from typing import NamedTuple
 
 from etalage.html.tree import Element, Page
@@ -31,19 +32,24 @@ class Selector:
             for combinator, compound, among, position in steps
         ]
 
+    def could_match(self, html: str) -> bool:
+        """A quick test without parsing: whether all the selector's class names and ids occur in ``html``."""
+        names = [mark[1:] for step in self._steps for mark in step.marks if mark[0] in ".#"]
+        return all(name in html or name in unescape(html) for name in names)
+
     def matches(self, page: Page) -> list[int]:
         """The indexes of the page's matching elements, ascending."""
         found: list[Element] = []
         for number, (combinator, marks, among, position) in enumerate(self._steps):
             anchors = set(found)
-            found = [element for element in page.elements if marks <= element.tag.marks]
+            found = [element for held, elements in page.by_marks.items() if marks <= held for element in elements]
             if among:
                 found = [element for element in found if _is_nth(element, position, among == "of-type")]
             if number:
                 found = [element for element in found if _is_related(element, combinator, anchors)]
             if not found:
                 break
-        return [element.index for element in found]
+        return sorted([element.index for element in found])
 
 
 def _marks(compound: str) -> frozenset[str]:

@@ -53,12 +53,16 @@ class Field(ABC):
     def read(self, search: _Search, element: Element) -> object:
         """The value for ``element``, as Arrow takes it for ``data_type``."""
 
+    def could_find(self, html: str) -> bool:
+        """False if it is plain without parsing that ``html`` gives what an empty page gives."""
+        return True
+
 
 class Text(Field):
     """The visible text, with white space collapsed. Scripts, styles and hidden elements add nothing."""
 
     def read(self, search: _Search, element: Element) -> str:
-        return " ".join("".join(search.page.visible_text[element.text_start : element.text_end]).split())
+        return " ".join(search.page.text_of(element).split())
 
 
 class Attribute(Field):
@@ -69,7 +73,7 @@ class Attribute(Field):
 
     def read(self, search: _Search, element: Element) -> str:
         if self.name == "textContent":
-            return "".join(search.page.all_text[element.text_start : element.text_end]).strip()
+            return search.page.text_of(element, visible_only=False).strip()
         return element.tag.attributes.get(self.name.lower(), "").strip()
 
 
@@ -83,39 +87,47 @@ class Record(Field):
     def read(self, search: _Search, element: Element) -> tuple:
         return tuple([field.read(search, element) for field in self.fields.values()])
 
+    def could_find(self, html: str) -> bool:
+        return any(field.could_find(html) for field in self.fields.values())
 
-class First(Field):
-    """``item``, by default the text, of the first descendant that matches ``selector``; null without one."""
 
+class _Selection(Field):
     def __init__(self, selector: str, item: Field | None = None):
         self.selector, self.item = Selector(selector), item or Text()
-        self.data_type = self.item.data_type
+
+    def could_find(self, html: str) -> bool:
+        return self.selector.could_match(html)
+
+
+class First(_Selection):
+    """``item``, by default the text, of the first descendant that matches ``selector``; null without one."""
+
+    @property
+    def data_type(self) -> DataType:
+        return self.item.data_type
 
     def read(self, search: _Search, element: Element) -> object:
         found = search.within(element, self.selector)
         return self.item.read(search, search.page.elements[found[0]]) if found else None
 
 
-class Each(Field):
+class Each(_Selection):
     """``item``, by default the text, of every descendant that matches ``selector``, in document order."""
 
-    def __init__(self, selector: str, item: Field | None = None):
-        self.selector, self.item = Selector(selector), item or Text()
-        self.data_type = ArrayType(self.item.data_type)
+    @property
+    def data_type(self) -> DataType:
+        return ArrayType(self.item.data_type)
 
     def read(self, search: _Search, element: Element) -> list:
         elements = search.page.elements
         return [self.item.read(search, elements[index]) for index in search.within(element, self.selector)]
 
 
-class Count(Field):
+class Count(_Selection):
     """The number of descendants that match ``selector``."""
 
     data_type = LongType()
 
-    def __init__(self, selector: str):
-        self.selector = Selector(selector)
-
     def read(self, search: _Search, element: Element) -> int:
         return len(search.within(element, self.selector))
 
@@ -132,7 +144,7 @@ def extract(pages: DataFrame, keep: Sequence[str], /, **fields: Field) -> DataFr
         def read_page(html: str | None) -> tuple | None:
             if html is None:
                 return None
-            page = Page(html, tags)
+            page = Page(html if record.could_find(html) else "", tags)
             return record.read(_Search(page), page.root)
 
         for batch in batches:

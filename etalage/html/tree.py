@@ -6,9 +6,9 @@ Not reproduced: moving stray content out of tables, and re-nesting ``<b><p></b><
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
-from typing import NamedTuple
 
 # Classes of elements from the HTML standard's parsing rules.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -43,22 +43,25 @@ _END_SCOPE = {
 }
 
 _NAME_END = r"(?=[\s/>])"
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
-_PLAIN_TEXT_ELEMENTS = ("script", "style", "textarea", "title")
-_WHOLE_ELEMENTS = "|".join(
-    rf"{name}{_NAME_END}{_TAG_BODY}>.*?(?=</{name}{_NAME_END}|\Z)" for name in _PLAIN_TEXT_ELEMENTS
-)
-_MARKUP = re.compile(
-    rf"(<(?:{_WHOLE_ELEMENTS}|/?[a-z]{_TAG_BODY}>?|!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*+>?))", re.I | re.S | re.A
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+"""
+_TEXT_ONLY_ELEMENTS = "|".join(
+    rf"{name}{_NAME_END}{_TAG_BODY}>[^<]*+(?:<(?!/{name}{_NAME_END})[^<]*+)*+"
+    for name in ("script", "style", "textarea", "title")
 )
+_COMMENT = r"!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*+>?"
+_MARKUP = re.compile(rf"(<(?:/[a-z]++>|(?i:{_TEXT_ONLY_ELEMENTS})|/?[a-zA-Z]{_TAG_BODY}>?|{_COMMENT}))", re.S | re.A)
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*)({_TAG_BODY})>(.*)", re.I | re.S | re.A)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.A)
 _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)")
 _DISPLAY_NONE = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:[;!]|$)", re.I)
 
 
-class Tag(NamedTuple):
-    """One tag. ``marks`` are the simple selectors that it satisfies, like 'p', '.price' and '#top'."""
+@dataclass(slots=True)
+class Tag:
+    """One tag. ``marks`` are the simple selectors that it satisfies, like 'p', '.price' and '#top'.
+
+    ``content`` is the text of a script, style, textarea or title, in which no further tags count.
+    """
 
     name: str
     is_end: bool
@@ -93,46 +96,54 @@ def _decode_attribute(value: str) -> str:
 class Element:
     """An element. Its descendants are ``Page.elements[index + 1 : end]``."""
 
-    __slots__ = ("tag", "index", "end", "parent", "previous", "last_child", "hidden", "text_start", "text_end")
+    __slots__ = ("tag", "index", "end", "parent", "previous", "text_start", "text_end")
 
 
 class Page:
-    """A parsed page: its elements and its text nodes, both in document order."""
+    """A parsed page. ``elements`` are in document order, and so is each list in ``by_marks``."""
 
     def __init__(self, html: str, tags: Callable[[str], Tag | None] = read_tag):
-        self.elements: list[Element] = []
-        self.all_text: list[str] = []
-        self.visible_text: list[str] = []
-        self.root = root = Element()
-        root.tag, root.index, root.text_start, root.hidden = tags("<page>")._replace(name=""), -1, 0, False
-        root.parent = root.previous = root.last_child = None
+        pieces = _MARKUP.split(html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n"))
+        # Text n is what follows tag n, and _place is the number of the tag being read.
+        self._texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
+        self._visible_texts = self._texts.copy()
+        self._place = 0
         self._tags = tags
-        self._current = root
         self._n_open: dict[str, int] = defaultdict(int)
         self._interrupted: list[Tag] = []
+        self._last_closed: Element | None = None
+        self.elements: list[Element] = []
+        self.by_marks: dict[frozenset[str], list[Element]] = defaultdict(list)
+        self.root = self._current = root = Element()
+        root.tag, root.index, root.text_start, root.parent = tags("<html>"), -1, 0, None
 
-        pieces = iter(_MARKUP.split(html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n")))
-        self._add_text(next(pieces))
-        for tag, text in zip(map(tags, pieces), pieces):
+        self._prepare_for_text()
+        for tag in map(tags, pieces[1::2]):
+            self._place += 1
             if tag and tag.is_end:
                 self._end(tag.name)
             elif tag:
                 self._start(tag)
-            if text:
-                self._add_text(text)
+            if self._interrupted or not self._n_open["body"]:
+                self._prepare_for_text()
+        self._place = len(self._texts)
         while self._current is not root:
             self._pop()
-        root.end, root.text_end = len(self.elements), len(self.all_text)
+        root.end, root.text_end = len(self.elements), self._place
+
+    def text_of(self, element: Element, visible_only: bool = True) -> str:
+        """The text inside an element. Visible text has a space for each line break."""
+        return "".join((self._visible_texts if visible_only else self._texts)[element.text_start : element.text_end])
 
     def _start(self, tag: Tag) -> None:
         name, n_open = tag.name, self._n_open
-        if name in ("html", "head", "body") and (n_open[name] or n_open["body"]):
+        if name in {"html", "head", "body"} and (n_open[name] or n_open["body"]):
             return
         if not n_open["body"]:
             self._imply_skeleton(name)
         if name in _CLOSED_BY:
             self._close(*_CLOSED_BY[name])
-        elif name == "a":
+        elif name == "a" and (n_open["a"] or self._interrupted):
             self._end("a")
         if name in _BLOCKS:
             if n_open["p"]:
@@ -146,14 +157,15 @@ class Page:
         elif self._interrupted and name not in _IN_HEAD:
             self._resume_formatting()
         self._push(tag)
-        if tag.content or name == "br":
-            self.all_text.append(tag.content)
-            self.visible_text.append("" if self._current.hidden else tag.content or " ")
-        if name in _VOID or (tag.self_closing and (n_open["svg"] or n_open["math"])):
+        if tag.content:
+            self._texts[self._place] = self._visible_texts[self._place] = tag.content
+        elif name in _VOID or (tag.self_closing and (n_open["svg"] or n_open["math"])):
             self._pop()
+            if name == "br" and not tag.hides:
+                self._visible_texts[self._place] = " " + self._texts[self._place]
 
     def _end(self, name: str) -> None:
-        if name in ("html", "body"):
+        if name in {"html", "body"}:
             return
         if self._interrupted and any(tag.name == name for tag in self._interrupted):
             self._interrupted = [tag for tag in self._interrupted if tag.name != name]
@@ -168,14 +180,12 @@ class Page:
         if self._interrupted and name in _TABLE_PARTS:
             self._interrupted = []
 
-    def _add_text(self, text: str) -> None:
-        if not self._n_open["body"] and text.strip():
+    def _prepare_for_text(self) -> None:
+        text = self._texts[self._place]
+        if not self._n_open["body"] and text.strip() and self._current.tag.name not in _IN_HEAD:
             self._imply_skeleton("#text")
-        if self._interrupted:
+        if text:
             self._resume_formatting()
-        text = unescape(text) if "&" in text else text
-        self.all_text.append(text)
-        self.visible_text.append("" if self._current.hidden else text)
 
     def _imply_skeleton(self, name: str) -> None:
         """Open the html, head or body element that the page left out before ``name``."""
@@ -187,7 +197,7 @@ class Page:
             self._close(("head",), ())
             if name != "body":
                 self._push(self._tags("<body>"))
-        elif self._current.last_child is None and not self._n_open["head"]:
+        elif self._last_closed is None and not self._n_open["head"]:
             self._push(self._tags("<head>"))
 
     def _imply_table_parents(self, name: str) -> None:
@@ -220,16 +230,18 @@ class Page:
         return True
 
     def _push(self, tag: Tag) -> None:
-        parent, element = self._current, Element()
-        element.tag, element.index, element.text_start = tag, len(self.elements), len(self.all_text)
-        element.parent, element.previous, element.last_child = parent, parent.last_child, None
-        element.hidden = parent.hidden or tag.hides
+        element = Element()
+        element.tag, element.index, element.text_start = tag, len(self.elements), self._place
+        element.parent, element.previous = self._current, self._last_closed
         self.elements.append(element)
+        self.by_marks[tag.marks].append(element)
         self._n_open[tag.name] += 1
-        self._current = parent.last_child = element
+        self._current, self._last_closed = element, None
 
     def _pop(self) -> None:
         element = self._current
-        element.end, element.text_end, element.last_child = len(self.elements), len(self.all_text), None
+        element.end, element.text_end = len(self.elements), self._place
+        if element.tag.hides:
+            self._visible_texts[element.text_start : self._place] = [""] * (self._place - element.text_start)
         self._n_open[element.tag.name] -= 1
-        self._current = element.parent
+        self._current, self._last_closed = element.parent, element

@@ -11,6 +11,7 @@ from etalage.functions.books import rating_token
 from etalage.functions.text import null_to_empty
 from etalage.functions.urls import resolve_url
 from etalage.html.fields import Attribute, Count, Each, First, Record, extract
+from etalage.operators.columns import computed_once
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,9 @@ class CardLayout:
             *others, F.col("url").alias("page_url"), F.size(cards).cast("long").alias("cards"), cards
         ).select(*others, "page_url", "cards", F.posexplode(cards).alias("pos", "_card"))
         values = {name: null_to_empty(F.col("_card")[name]) for name in self.record.fields}
-        return (
-            exploded.withColumns({"pos": F.col("pos").cast("long") + 1, **values})
-            .withColumns(self.finish())
-            .drop("_card", *[name for name in values if name not in self.text_fields])
-        )
+        unfinished = exploded.withColumns({"pos": F.col("pos").cast("long") + 1, **values})
+        helpers = [name for name in values if name not in self.text_fields]
+        return computed_once(unfinished, **self.finish()).drop("_card", *helpers)
 
 
 def _finish_book() -> dict[str, Column]:

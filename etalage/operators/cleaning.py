@@ -18,7 +18,7 @@ from etalage.functions.vehicles import (
     car_name,
     fuel_type,
     gearbox_label,
-    is_plausible_year,
+    has_plausible_year,
     make_of,
     model_of,
     title_year,
@@ -84,9 +84,9 @@ def parse_ad_details(raw: DataFrame) -> DataFrame:
     )
 
 
-def has_plausible_year() -> Column:
-    """Whether a raw ad's title gives a believable year, or none."""
-    return is_plausible_year(title_year(F.col("titre_annonce")))
+def with_plausible_year(raw: DataFrame) -> DataFrame:
+    """The raw ads whose title gives a believable year, or none."""
+    return raw.where(has_plausible_year(F.col("titre_annonce")))
 
 
 def clean_vehicles(
@@ -96,5 +96,5 @@ def clean_vehicles(
 
     Each group of the ``per`` columns is cleaned alone. ``totals`` are aggregates over an ad's raw rows.
     """
-    keyed = parse_ad_key(raw.where(has_plausible_year()))
+    keyed = parse_ad_key(with_plausible_year(raw))
     return parse_ad_details(first_per_key(keyed, [*per, *AD_KEY], order_by, **totals))

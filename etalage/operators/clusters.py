@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from etalage.operators.graphs import connected_components
-from etalage.operators.keys import join_on
+from etalage.operators.keys import broadcast_if_small, join_on
 from etalage.workspace import materialize
 
 # This module travels with the tasks, so executors need not have the package installed.
@@ -36,7 +36,7 @@ def cluster_rows(
     oversized = bucketed.groupBy("_bucket").count().where(F.col("count") > max_task_rows).select("_bucket")
     if oversized.isEmpty():
         return _cluster_by_bucket(bucketed, id_column, within, sharing)
-    oversized = materialize(oversized)
+    oversized = broadcast_if_small(oversized)
     fitting = join_on(bucketed, oversized, ["_bucket"], "left_anti")
     rest = materialize(join_on(bucketed, oversized, ["_bucket"], "left_semi").drop("_bucket"))
     return _cluster_by_bucket(fitting, id_column, within, sharing).unionByName(
@@ -85,4 +85,5 @@ def _cluster_by_joins(rows: DataFrame, id_column: str, within: Sequence[str], sh
     labelled = materialize(
         rows.join(roots, id_column, "left").select(*rows.columns, F.coalesce("root", id_column).alias("cluster_id"))
     )
-    return join_on(labelled, labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), ["cluster_id"])
+    sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return join_on(labelled, broadcast_if_small(sizes), ["cluster_id"])

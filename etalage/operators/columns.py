@@ -1,4 +1,4 @@
-"""Fitting rows to a fixed layout."""
+"""Choosing, fitting and adding columns."""
 
 from collections.abc import Sequence
 
@@ -29,6 +29,16 @@ def fit_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*[fitted(field) for field in schema])
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that later steps filter on.
+
+    Spark pushes a filter below a projection by copying the expressions into it, once for every mention.
+    It can't do so below a generator, here one that gives a single row.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return fit_to_schema(spark.range(0).select(), schema).limit(0)

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.numbers import is_finite
-from etalage.operators.keys import join_on
+from etalage.operators.keys import broadcast_if_small, join_on
 from etalage.operators.quantiles import QUARTILES, quantiles, rank_values, value_counts
-from etalage.workspace import materialize
 
 HISTOGRAM_BINS = 30
 CURVE_POINTS = 200
@@ -79,7 +78,7 @@ def approx_density_curves(
     Values are pooled in narrow cells first, so the kernel work doesn't grow with the number of distinct values.
     """
     values = _finite_values(rows, column, keys)
-    shapes = materialize(values.groupBy(*keys).agg(*_curve_shape()).where(F.col("high") > F.col("low")))
+    shapes = broadcast_if_small(values.groupBy(*keys).agg(*_curve_shape()).where(F.col("high") > F.col("low")))
     # Rounding up leaves the least value alone in cell 0, as _sum_kernels needs it.
     cell = F.ceil((F.col("value") - F.col("low")) / F.col("bandwidth") * _CELLS_PER_BANDWIDTH)
     pooled = (
@@ -168,7 +167,7 @@ def box_outliers(rows: DataFrame, key: str, column: str) -> DataFrame:
     boxes = quantiles(rank_values(value_counts(complete, [key], column), [key]), [key], QUARTILES)
     lower, upper = fences()
     return (
-        join_on(complete, materialize(boxes), [key])
+        join_on(complete, broadcast_if_small(boxes), [key])
         .withColumn("side", _outlier_side(F.col(column)))
         .where(F.col("side").isNotNull())
         .select(*rows.columns, "side", F.when(F.col("side") == "low", lower).otherwise(upper).alias("fence"))
@@ -182,8 +181,7 @@ def approx_box_statistics(rows: DataFrame, key: str, column: str, accuracy: int
     """
     values = _complete_rows(rows, key, column).select(key, F.col(column).alias("value"))
     quartiles = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    # The sketch depends on the order of merging, so it is fixed before anything is compared with it.
-    boxes = materialize(
+    boxes = broadcast_if_small(
         values.groupBy(key).agg(
             F.count("*").alias("n_values"),
             F.min("value").alias("least"),

@@ -10,7 +10,6 @@ from etalage.functions.text import empty_to_null
 from etalage.operators.cleaning import clean_vehicles
 from etalage.operators.ordering import number_rows
 from etalage.sources.export_files import parse_files
-from etalage.workspace import materialize
 
 PREVIEW_RECORDS = 200
 
@@ -45,8 +44,7 @@ def catalog(exports: DataFrame) -> DataFrame:
         F.array_size("header").cast("long").alias("n_columns"),
         "problem",
     )
-    # Numbering samples its input before it sorts it, which would parse every file twice.
-    numbered = number_rows(materialize(described), ["file_name"], "file_no").rows
+    numbered = number_rows(described, ["file_name"], "file_no").rows
     return numbered.select("file_name", "file_no", *described.columns[1:])
 
 

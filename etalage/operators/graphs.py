@@ -1,7 +1,6 @@
-"""Graph searches as repeated joins. Every step is checkpointed, so plans stay short and survive lost executors."""
+"""Graph searches that run until nothing changes, with checkpoints to keep plans short and survive lost executors."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +8,48 @@ from pyspark.sql import functions as F
 from etalage.operators.keys import join_on
 from etalage.workspace import materialize
 
+_MAX_STEPS_PER_CHECKPOINT = 6
 
-def breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Every ``node`` that can be reached from ``starts`` (``node``) along ``links`` (``source``, ``target``).
 
-    ``depth`` is the fewest links needed, and ``via`` the least node of the depth before that links to it.
-    Links into a reached node are dropped at once, so each step has less to do than the one before.
+def breadth_first(starts: DataFrame, graph: DataFrame) -> DataFrame:
+    """Every ``node`` that can be reached from ``starts`` (``node``) in ``graph`` (``node``, ``links``).
+
+    ``depth`` is the fewest links needed, ``via`` the least node of the depth before that links to it, and
+    ``in_graph`` whether it has a row of its own there. A step is a single aggregation, in which the nodes just
+    reached offer a way to their targets; so a node that very many link to gets one offer per task.
     """
-    level = materialize(starts.select("node").distinct().withColumn("depth", F.lit(0).cast("long")))
-    levels = [level]
-    for depth in count(1):
-        links = materialize(join_on(links, level.select(F.col("node").alias("target")), ["target"], "left_anti"))
-        level = materialize(
-            join_on(links, level.select(F.col("node").alias("source")), ["source"], "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).cast("long").alias("depth"), F.min("source").alias("via"))
-        )
-        levels.append(level)
-        if level.isEmpty():
-            return reduce(lambda nearer, further: nearer.unionByName(further, allowMissingColumns=True), levels)
+    origin = F.struct(F.lit(0).cast("long").alias("depth"), F.when(F.lit(False), F.col("node")).alias("via"))
+    nodes = _best_ways(graph.unionByName(starts.select("node", origin.alias("way")), allowMissingColumns=True))
+    reached, has_links = F.col("way").isNotNull(), F.zeroifnull(F.array_size("links")) > 0
+    finished = []
+    while True:
+        # Most nodes are finished and set aside early; later steps are light, and several share a checkpoint.
+        for _ in range(min(2 ** len(finished), _MAX_STEPS_PER_CHECKPOINT)):
+            nodes = _best_ways(_follow_links(nodes))
+        nodes = materialize(nodes)
+        finished.append(nodes.where(reached & ~has_links))
+        nodes = nodes.where(~reached | has_links)
+        if nodes.where(reached).isEmpty():
+            found = _best_ways(reduce(DataFrame.union, finished))
+            return found.select("node", "way.depth", "way.via", F.col("links").isNotNull().alias("in_graph"))
+
+
+def _follow_links(nodes: DataFrame) -> DataFrame:
+    """The same nodes, with the links of those reached used up and turned into offers to their targets."""
+    way, links = F.col("way"), F.col("links")
+    targets = F.coalesce(F.when(way.isNotNull(), links), F.array())
+    is_own_row = F.col("place") == 0
+    return nodes.select("*", F.posexplode(F.concat(F.array("node"), targets)).alias("place", "receiver")).select(
+        F.col("receiver").alias("node"),
+        F.when(is_own_row, F.when(way.isNull(), links).otherwise(F.slice(links, 1, 0))).alias("links"),
+        F.when(is_own_row, way)
+        .otherwise(F.struct((way["depth"] + 1).alias("depth"), F.col("node").alias("via")))
+        .alias("way"),
+    )
+
+
+def _best_ways(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.any_value("links", True).alias("links"), F.min("way").alias("way"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from etalage.functions.dates import utc_month
-from etalage.functions.text import collapse_whitespace
+from etalage.functions.text import collapse_whitespace, is_blank
 from etalage.operators.cleaning import AD_KEY, clean_vehicles, parse_ad_key, parse_book_details
 from etalage.operators.clusters import cluster_rows
-from etalage.operators.keys import first_per_key, join_on
+from etalage.operators.keys import broadcast_if_small, first_per_key, join_on
 from etalage.operators.ordering import following, group_sum, over_groups, previous, sum_before
 from etalage.operators.quantiles import quantiles, rank_values, value_counts
 from etalage.workspace import materialize
@@ -56,7 +56,7 @@ def seller_run_changes(raw_ads: DataFrame) -> DataFrame:
         "vendeur", "run_id", F.col("last.run_id").alias("previous_run_id"), F.zeroifnull("last.n_ads").alias("had")
     )
     before = ads.select(*ad, F.col("run_id").alias("previous_run_id"), F.struct("prix").alias("before"))
-    compared = join_on(join_on(ads, runs, ["vendeur", "run_id"]), before, [*ad, "previous_run_id"], "left")
+    compared = join_on(join_on(ads, broadcast_if_small(runs), ["vendeur", "run_id"]), before, [*ad, "previous_run_id"], "left")
 
     stayed = F.count("before")
     cheaper, dearer = F.count_if(F.col("prix") < F.col("before.prix")), F.count_if(F.col("prix") > F.col("before.prix"))
@@ -123,9 +123,8 @@ def relisting_clusters(raw_ads: DataFrame) -> DataFrame:
     a chain of price cuts and mileage updates makes one cluster. An offer is named by its lowest ``row_id``.
     """
     offers = (
-        parse_ad_key(raw_ads)
+        parse_ad_key(raw_ads.where(~is_blank(F.col("titre_annonce"))))
         .withColumn("title", F.lower(collapse_whitespace(F.col("titre_annonce"))))
-        .where(F.col("title") != "")
         .groupBy("vendeur", "title", "prix", "kilometrage")
         .agg(F.min("row_id").alias("offer_id"))
     )

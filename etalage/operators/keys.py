@@ -1,46 +1,62 @@
-"""One row per key, and joins in which null keys match."""
+"""One row per key, and joins, where one key may hold a large share of all rows. Null keys are equal."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from etalage.workspace import materialize
+
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
-    """The first row of every key by ``order_by``; null keys are equal.
+    """The first row of every key by ``order_by``. Each task sends on one row per key, however often it repeats.
 
-    This is an aggregation, so each task sends on one row per key however often the key repeats.
     ``totals`` are aggregates over all the key's rows; they add columns or take the place of existing ones.
     """
-    return _one_per_key(rows, keys, order_by, F.min_by, totals)
+    return _one_per_key(rows, keys, order_by, totals, last=False)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """Like ``first_per_key``, keeping the last row."""
-    return _one_per_key(rows, keys, order_by, F.max_by, totals)
+    return _one_per_key(rows, keys, order_by, totals, last=True)
 
 
 def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    pick: Callable[[str, Column], Column],
-    totals: dict[str, Column],
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], totals: dict[str, Column], last: bool
 ) -> DataFrame:
-    order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-    # One aggregate per column, not one over a struct, lets Spark skip the columns that nobody reads.
-    values = {name: pick(name, order) for name in rows.columns if name not in keys} | totals
-    picked = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in values.items()])
-    return picked.select(*dict.fromkeys([*rows.columns, *totals]))
+    columns = list(dict.fromkeys([*rows.columns, *totals]))
+    if len(keys) > 1:
+        # Rows get sorted by key, which is about twice as fast when a hash decides nearly every comparison.
+        rows, keys = rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
+    if totals:
+        pick, order = F.max_by if last else F.min_by, F.struct(*order_by)
+        values = {name: pick(name, order) for name in rows.columns if name not in keys} | totals
+        return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in values.items()]).select(*columns)
+    # Spark applies a limit on the row number before the shuffle too, so this window never holds a key's rows.
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc if last else F.asc, order_by)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*columns)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with nulls equal, keeping the left side's key columns.
+    """Join on ``keys``, keeping the left side's key columns.
 
-    Use it also wherever a key of ``left`` may be hot. Adaptive execution only splits a skewed partition
-    when both sides come straight from a shuffle. A plain join to an aggregate by the same keys reuses
-    that aggregate's partitioning and so loses the split; a null-safe join never does.
+    Adaptive execution only splits the partition of a hot key when both sides come straight from a shuffle. A
+    plain join to an aggregate by the same keys reuses that aggregate's partitioning and so loses the split;
+    this null-safe join doesn't.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a flat lookup table; mark it to be broadcast if it is small, else to be shuffled.
+
+    Spark can't foresee the size of an aggregate, and would shuffle the large side before finding out.
+    """
+    table = materialize(table)
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    size = table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns))))).first()[0] or 0
+    return table.hint("broadcast" if size <= max_bytes else "merge")

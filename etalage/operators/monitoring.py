@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etalage.functions.vehicles import UNKNOWN_GEARBOX
+from etalage.functions.vehicles import UNKNOWN_GEARBOX, has_plausible_year
 from etalage.html.fields import extract
 from etalage.operators.cards import LAYOUTS, CardLayout
-from etalage.operators.cleaning import clean_vehicles, has_plausible_year
+from etalage.operators.cleaning import clean_vehicles
 from etalage.operators.details import FACTS_TABLE
 from etalage.operators.fetches import current_pages
 from etalage.operators.keys import join_on
@@ -92,7 +92,7 @@ def detail_backlog(book_cards: DataFrame, detail_fetches: DataFrame) -> DataFram
 def cleaning_audit(raw_ads: DataFrame) -> DataFrame:
     """Per seller: what became of each raw row in cleaning, and which values the kept ads lack."""
     received = (
-        raw_ads.groupBy("vendeur", "row_id", has_plausible_year().alias("plausible"))
+        raw_ads.groupBy("vendeur", "row_id", has_plausible_year(F.col("titre_annonce")).alias("plausible"))
         .count()
         .groupBy("vendeur")
         .agg(

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from etalage.operators.keys import join_on
 from etalage.workspace import materialize
 
+# So few rows aren't worth a shuffle to be numbered.
+MAX_SINGLE_BLOCK_ROWS = 50_000
+
 _BLOCK = "_block"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -30,19 +33,21 @@ class Numbered(NamedTuple):
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> Numbered:
     """Add the column ``name``, counting from ``start`` without gaps in ``order_by`` order.
 
-    The rows are shuffled once; all that is collected is one count per partition.
+    The rows are shuffled at most once; all that is collected is one count per partition.
     """
-    blocks = materialize(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns(
-            {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
-        )
-    )
+    # Range partitioning reads its input twice, first to sample it.
+    rows = materialize(rows)
+    n_rows = rows.count()
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    if n_rows <= MAX_SINGLE_BLOCK_ROWS:
+        return Numbered(rows.coalesce(1).sortWithinPartitions(*order_by).withColumn(name, position + start), n_rows)
+
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    blocks = materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), name: position}))
     sizes = dict(blocks.groupBy(_BLOCK).count().collect())
-    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes))), initial=start)
     first_of_block = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(_BLOCK)]
-    return Numbered(blocks.withColumn(name, first_of_block + F.col(name)).drop(_BLOCK), sum(sizes.values()))
+    return Numbered(blocks.withColumn(name, first_of_block + F.col(name)).drop(_BLOCK), n_rows)
 
 
 @dataclass(frozen=True)
@@ -108,10 +113,14 @@ def over_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *
     blocks = materialize(rows.repartitionByRange(*keys, *order_by).withColumn(_BLOCK, F.spark_partition_id()))
     window = Window.partitionBy(_BLOCK, *keys).orderBy(*order_by)
     results = {name: measure.over(measure.value, window) for name, measure in measures.items()}
-    if blocks.rdd.getNumPartitions() > 1:
+    n_blocks = blocks.rdd.getNumPartitions()
+    if n_blocks > 1:
         carried = F.broadcast(_carried_between_blocks(blocks, keys, order_by, measures))
-        blocks = join_on(blocks, carried, [_BLOCK, *keys], "left")
+        blocks = join_on(blocks.repartitionById(n_blocks, _BLOCK), carried, [_BLOCK, *keys], "left")
         results = {name: measures[name].combine(results[name], F.col("_carried")[name]) for name in measures}
+    else:
+        # This tells Spark what it can't see in a checkpoint, and so saves the window's shuffle.
+        blocks = blocks.coalesce(1)
     return blocks.withColumns(results).drop(_BLOCK, "_carried")
 
 

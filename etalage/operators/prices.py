@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage.operators.distributions import FENCE_DISTANCE, fences
-from etalage.operators.keys import join_on
+from etalage.operators.keys import broadcast_if_small, join_on
 from etalage.operators.quantiles import QUARTILES, quantiles, rank_values, value_counts
 from etalage.workspace import materialize
 
@@ -31,7 +31,7 @@ def price_vs_comparables(ads: DataFrame, min_comparables: int = 5) -> DataFrame:
     ranked = rank_values(value_counts(priced, _COMPARABLE, "prix"), _COMPARABLE)
     ranked = ranked.where(F.col("n_values") >= min_comparables)
     medians = quantiles(ranked, _COMPARABLE, {"median_price": 0.5}).drop("n_values")
-    standings = join_on(ranked, medians, _COMPARABLE).withColumnRenamed("value", "prix")
+    standings = join_on(ranked, broadcast_if_small(medians), _COMPARABLE).withColumnRenamed("value", "prix")
     return join_on(priced, standings, [*_COMPARABLE, "prix"]).select(
         "id",
         "prix",
@@ -52,7 +52,7 @@ def trimmed_price_ranges(ads: DataFrame, max_task_prices: int = MAX_TASK_PRICES)
     oversized = counts.groupBy("marque").count().where(F.col("count") > max_task_prices).select("marque")
     if oversized.isEmpty():
         return counts.groupBy("marque").applyInArrow(_trim_in_task, _RANGE_LAYOUT)
-    oversized = materialize(oversized)
+    oversized = broadcast_if_small(oversized)
     fitting = join_on(counts, oversized, ["marque"], "left_anti")
     by_joins = _trim_by_joins(join_on(counts, oversized, ["marque"], "left_semi"))
     return fitting.groupBy("marque").applyInArrow(_trim_in_task, _RANGE_LAYOUT).unionByName(by_joins)

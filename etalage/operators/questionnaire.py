@@ -2,13 +2,14 @@
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from etalage import schemas
 from etalage.functions.answers import BAND_FLOORS, RATING_RANGE, agreement_score, satisfaction_band
-from etalage.functions.text import SPACE_PATTERN
+from etalage.functions.text import is_blank
 
 BAND = "niveau_satisfaction"
 
@@ -30,20 +31,17 @@ class Question(NamedTuple):
     is_list: bool
     is_follow_up: bool
 
-    def given(self) -> Column:
-        """The answer as a list of texts."""
-        answer = F.col(self.field_name)
-        return (answer if self.is_list else F.array(answer)).cast("array<string>")
-
-    def allowed(self) -> Column:
-        """The choices as a list of texts."""
-        return F.lit(self.choices).cast("array<string>")
-
     def is_missing(self) -> Column:
         """Whether the answer is null, an empty list or blank text."""
         answer = F.col(self.field_name)
-        blank = F.size(answer) == 0 if self.is_list else answer.cast("string").rlike(rf"\A{SPACE_PATTERN}*+\z")
-        return answer.isNull() | blank
+        return F.zeroifnull(F.array_size(answer)) == 0 if self.is_list else is_blank(answer.cast("string"))
+
+    def is_outside_choices(self) -> Column:
+        """Whether the answer, or any ticked box, is none of the choices."""
+        answer = F.col(self.field_name)
+        if self.is_list:
+            return F.size(F.array_except(answer, F.lit(self.choices))) > 0
+        return ~answer.cast("string").isin(self.choices)
 
 
 class Rule(NamedTuple):
@@ -74,8 +72,7 @@ def answer_rules(form: list[Question]) -> list[Rule]:
         if question.is_required and question.asked_if_field is None:
             rules.append(Rule(question.field_name, "required", missing))
         if question.choices is not None:
-            strays = F.array_except(question.given(), question.allowed())
-            rules.append(Rule(question.field_name, "domain", (F.size(strays) > 0) & ~missing))
+            rules.append(Rule(question.field_name, "domain", question.is_outside_choices() & ~missing))
     return rules
 
 
@@ -122,19 +119,34 @@ def assess(responses: DataFrame, form: list[Question]) -> DataFrame:
 def answer_distribution(responses: DataFrame, form: list[Question]) -> DataFrame:
     """How many responses made each choice of each closed question, out of those that made any of its choices."""
     closed = [question for question in form if question.choices]
-    answers = responses.select("response_id", *[question.field_name for question in closed]).distinct()
-    # A question's choices are counted in one pass, as the columns of a single aggregation.
-    tallies = []
-    for question in closed:
-        given = question.given()
-        answered = F.count_if(F.arrays_overlap(given, question.allowed()))
-        for choice in question.choices:
-            chosen = F.count_if(F.array_contains(given, choice))
-            tallies.append(F.struct(F.lit(question.field_name), F.lit(choice), chosen, answered))
-    layout = "array<struct<field_name: string, choice: string, n_chosen: long, n_answered: long>>"
+    layout = pa.schema({"field_name": pa.string(), "choices": pa.list_(pa.string())})
+    questions = responses.sparkSession.createDataFrame(pa.Table.from_pylist([one._asdict() for one in closed], layout))
+
+    answers = [
+        F.struct(F.lit(one.field_name), (F.col if one.is_list else F.array)(one.field_name).cast("array<string>"))
+        for one in closed
+    ]
+    given = (
+        responses.select("response_id", *[question.field_name for question in closed])
+        .distinct()
+        .select(F.inline(F.array(*answers).cast("array<struct<field_name: string, given: array<string>>>")))
+        .groupBy("field_name", "given")
+        .count()
+    )
+
+    def responses_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    # A row without answers for each question lets its choices appear even if there are no responses.
     return (
-        answers.agg(F.array(*tallies).cast(layout).alias("tallies"))
-        .select(F.inline("tallies"))
+        given.unionByName(questions.select("field_name"), allowMissingColumns=True)
+        .join(F.broadcast(questions), "field_name")
+        .withColumn("choice", F.explode("choices"))
+        .groupBy("field_name", "choice")
+        .agg(
+            responses_with(F.array_contains("given", F.col("choice"))).alias("n_chosen"),
+            responses_with(F.arrays_overlap("given", "choices")).alias("n_answered"),
+        )
         .withColumn("share", F.try_divide("n_chosen", "n_answered"))
     )
 

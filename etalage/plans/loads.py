@@ -11,11 +11,11 @@ from etalage.operators.cleaning import (
     ROW_ORDER,
     clean_books,
     clean_vehicles,
-    has_plausible_year,
     parse_book_details,
     parse_book_key,
+    with_plausible_year,
 )
-from etalage.operators.keys import join_on, last_per_key
+from etalage.operators.keys import broadcast_if_small, join_on, last_per_key
 from etalage.sources.store import Load, MergingTable, StoredTable, Table, id_ranges, last_id
 from etalage.workspace import materialize
 
@@ -42,13 +42,13 @@ def load_book_runs(table: StoredTable, raw_books: DataFrame) -> DataFrame:
     """
     books = materialize(clean_books(raw_books, per=["run_id"]))
     refusal = F.format_string("titre must not be null, but is in %d rows", "null_titles")
-    verdicts = materialize(
+    verdicts = (
         books.groupBy("run_id")
         .agg(F.count("*").alias("clean_rows"), F.count_if(F.col("titre").isNull()).alias("null_titles"))
         .withColumn("accepted", F.col("null_titles") == 0)
         .withColumn("problem", F.when(~F.col("accepted"), refusal))
     )
-    refused = verdicts.where(~F.col("accepted")).select("run_id")
+    refused = broadcast_if_small(verdicts.where(~F.col("accepted")).select("run_id"))
     load = table.append(join_on(books, refused, ["run_id"], "left_anti"), _RUN_ORDER, traced=["run_id"])
     written = id_ranges(load.rows, "run_id", "rows_written")
     return verdicts.join(written, "run_id", "left").fillna({"rows_written": 0})
@@ -92,7 +92,7 @@ def refresh_seller_stock(stock: MergingTable, raw_ads: DataFrame) -> None:
 
     A run replaces only its own seller's ads, and only if it is newer and cleaning leaves something of it.
     """
-    usable = raw_ads.where(has_plausible_year())
+    usable = with_plausible_year(raw_ads)
     held = _latest_runs(stock.read()).withColumnRenamed("run_id", "held_run_id")
     newer = _latest_runs(usable).join(held, "vendeur", "left").where("held_run_id IS NULL OR run_id > held_run_id")
     stock.upsert(clean_vehicles(_of_runs(raw_ads, newer), per=["vendeur", "run_id"]))
@@ -103,4 +103,4 @@ def _latest_runs(ads: DataFrame) -> DataFrame:
 
 
 def _of_runs(ads: DataFrame, runs: DataFrame) -> DataFrame:
-    return join_on(ads, runs, ["vendeur", "run_id"], "left_semi")
+    return join_on(ads, broadcast_if_small(runs), ["vendeur", "run_id"], "left_semi")

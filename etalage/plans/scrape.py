@@ -40,12 +40,6 @@ def linked_page_depth(listing_fetches: DataFrame, detail_fetches: DataFrame) ->
     Listed books have depth 0; any deeper book is on no catalogue page.
     """
     listed = read_cards(current_pages(listing_fetches), BOOK_CARDS).select(F.col("url").alias("node"))
-    pages = materialize(related_links(current_pages(detail_fetches)))
-    links = pages.select(F.col("url").alias("source"), F.explode("links").alias("target"))
-    return (
-        breadth_first(listed.where(F.col("node") != ""), links)
-        .withColumnsRenamed({"node": "url", "via": "via_url"})
-        .join(pages.select("url", F.lit(True).alias("has_page")), "url", "left")
-        .fillna({"has_page": False})
-        .select("url", "depth", "has_page", "via_url")
-    )
+    graph = related_links(current_pages(detail_fetches)).withColumnRenamed("url", "node")
+    found = breadth_first(listed.where(F.col("node") != ""), graph)
+    return found.select("node", "depth", "in_graph", "via").toDF("url", "depth", "has_page", "via_url")

@@ -58,7 +58,7 @@ def dedupe_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_year_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ads whose year is plausible or unknown, with that year."""
-    kept = _raw_ads(spark, data_dir).where(cleaning.has_plausible_year())
+    kept = cleaning.with_plausible_year(_raw_ads(spark, data_dir))
     return _per_row(kept, annee=vehicles.title_year(F.col("titre_annonce")))
 
 

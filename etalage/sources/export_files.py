@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etalage.functions.text import SPACE_PATTERN
+from etalage.functions.text import is_blank
+from etalage.operators.columns import computed_once
 from etalage.sources.exports import BOM
 from etalage.sources.filesystem import FileSystem
 from etalage.sources.tables import read_table, spread, table_path
@@ -67,24 +68,25 @@ def parse_files(files: DataFrame) -> DataFrame:
     decoded = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), rf"\A{BOM}", "")
     problem = (
         F.when(text.isNull(), "the file is not valid UTF-8")
-        .when(text.rlike(rf"\A{SPACE_PATTERN}*+\z"), "the file is empty")
+        .when(is_blank(text), "the file is empty")
         .when(~is_csv, F.when(objects.isNull(), "the file is not one complete JSON array of objects"))
         .when(lines.isNull(), "a quote is never closed")
         .when(F.exists(lines, lambda line: F.size(line) > F.size("header")), "a record is longer than the header")
     )
     readable = F.col("problem").isNull()
     records = F.when(is_csv, _csv_records(lines, F.col("header"))).otherwise(_json_records(objects, F.col("header")))
-    return (
-        files.withColumn("_text", decoded)
-        # Generating a single row keeps later filters from being pushed down and parsing the file again.
-        .select("*", F.inline(F.array(F.struct(
-            F.when(is_csv, _csv_lines(text)).alias("_lines"), F.when(~is_csv, _json_objects(text)).alias("_objects")
-        ))))
-        .withColumn("header", F.when(is_csv, F.get(lines, 0)).otherwise(_json_keys(objects)))
-        .withColumn("problem", problem)
-        .withColumns({"header": F.when(readable, F.col("header")), "records": F.when(readable, records)})
-        .drop("_text", "_lines", "_objects")
+    files = computed_once(
+        files.withColumn("_text", decoded),
+        _lines=F.when(is_csv, _csv_lines(text)),
+        _objects=F.when(~is_csv, _json_objects(text)),
     )
+    files = files.withColumn("header", F.when(is_csv, F.get(lines, 0)).otherwise(_json_keys(objects)))
+    files = computed_once(
+        computed_once(files, problem=problem),
+        header=F.when(readable, F.col("header")),
+        records=F.when(readable, records),
+    )
+    return files.drop("_text", "_lines", "_objects")
 
 
 def _csv_lines(text: Column) -> Column:
@@ -96,7 +98,8 @@ def _csv_lines(text: Column) -> Column:
         return F.when(field.startswith('"'), content).otherwise(field)
 
     def fields(line: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+        written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+        return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
 
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\r?\n|\z)")), "")
     return F.when(text.rlike(_WELL_QUOTED), F.transform(lines, fields))

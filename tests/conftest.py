@@ -46,7 +46,8 @@ def empty_dir(data_root, tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(spark, monkeypatch):
     """Keeps small data spread over all shuffle partitions, as large data would be."""
+    monkeypatch.setattr("etalage.operators.ordering.MAX_SINGLE_BLOCK_ROWS", 0)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -95,9 +95,24 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def test_breadth_first_takes_the_shortest_way(spark):
-    links = ["ac", "bc", "bc", "cd", "de", "ce", "ea", "ee", "xy", "yc"]
-    found = breadth_first(frame(spark, "node string", ["a", "b", "b"]), frame(spark, "source string, target string", links))
-    assert_same_rows(found, [("a", 0, None), ("b", 0, None), ("c", 1, "a"), ("d", 2, "c"), ("e", 2, "c")])
+    links = {"a": "c", "b": "cc", "c": "de", "d": "ef", "e": "aeg", "f": "", "x": "y", "y": "c"}
+    graph = frame(spark, "node string, links array<string>", [(node, list(links[node])) for node in links])
+    assert sorted(rows_of(breadth_first(frame(spark, "node string", "abbz"), graph))) == [
+        ("a", 0, None, True),
+        ("b", 0, None, True),
+        ("c", 1, "a", True),
+        ("d", 2, "c", True),
+        ("e", 2, "c", True),
+        ("f", 3, "d", True),
+        ("g", 3, "e", False),
+        ("z", 0, None, False),
+    ]
+
+
+def test_breadth_first_follows_a_long_chain_to_its_end(spark):
+    graph = frame(spark, "node long, links array<long>", [(node, [0, node + 1]) for node in range(40)])
+    found = breadth_first(frame(spark, "node long", [(0,)]), graph)
+    assert sorted(rows_of(found, "node", "depth")) == [(node, node) for node in range(41)]
 
 
 @pytest.mark.parametrize("max_task_rows", [1_000_000, 150])

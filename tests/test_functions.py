@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from etalage.functions import answers, books, dates, labels, numbers, text, vehicles
-from etalage.operators.cleaning import has_plausible_year, split_titles
+from etalage.operators.cleaning import split_titles
 from tests import plain
 from tests.helpers import apply_to, at, frame, rows_of, settings
 
@@ -126,7 +126,7 @@ def test_whole_numbers_agree_with_exact_decimals(spark):
 @pytest.mark.usefixtures("either_mode")
 def test_titles(spark):
     titles = frame(spark, "titre_annonce string", [case[:1] for case in TITLES])
-    assert rows_of(split_titles(titles).withColumn("kept", has_plausible_year())) == TITLES
+    assert rows_of(split_titles(titles).withColumn("kept", vehicles.has_plausible_year(titles.titre_annonce))) == TITLES
 
 
 def test_labels_take_halves_to_even(spark):

@@ -13,8 +13,7 @@ from tests.helpers import frame, rows_of
 
 def texts(html, css):
     page = Page(html)
-    found = [page.elements[index] for index in Selector(css).matches(page)]
-    return ["".join(page.visible_text[element.text_start : element.text_end]) for element in found]
+    return [page.text_of(page.elements[index]) for index in Selector(css).matches(page)]
 
 
 # The broken markup below is made up for the test.
@@ -90,6 +89,11 @@ def test_nested_fields(spark):
     ]
 
 
+def test_a_class_written_with_entities_is_not_skipped(spark):
+    pages = frame(spark, "html string", [("<p class='a&#95;b'>",), ("<p class=other>",)])
+    assert rows_of(extract(pages, [], n=Count("p.a_b"))) == [(1,), (0,)]
+
+
 def test_defaults(spark):
     html = "<a title=' '></a><a title=later href=x></a><p><a href='?a=1&copy=2&amp;b'>\xa0a\x1c b "
     pages = frame(spark, "url string, html string", [("http://h/d/p", html), ("http://h/none", None)])
