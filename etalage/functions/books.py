@@ -30,7 +30,7 @@ def is_in_stock(availability: Column) -> Column:
 
     Only the phrase is looked for, so 'Not in stock' counts too, as it always has in the stored tables.
     """
-    return F.coalesce(F.lower(availability).contains(IN_STOCK_PHRASE), F.lit(False))
+    return F.coalesce(availability.rlike(f"(?i){IN_STOCK_PHRASE}"), F.lit(False))
 
 
 def stock_label(in_stock: Column) -> Column:

@@ -29,12 +29,15 @@ PLAUSIBLE_YEARS = (1950, 2030)
 PLAUSIBLE_MILEAGE = (0, 600_000)
 
 _LEADING_YEAR = rf"\A{SPACE_PATTERN}*+((?:19|20)[0-9]{{2}})(?![\p{{L}}\p{{N}}_])"
-_TWO_WORD_MAKE = rf"\A(?i:{'|'.join(map(re.escape, TWO_WORD_MAKES))})"
 
 
-def _listed_spelling(text: Column, spellings: list[str]) -> Column:
-    by_lower_case = F.map_from_arrays(F.lit([name.lower() for name in spellings]), F.lit(spellings))
-    return F.try_element_at(by_lower_case, F.lower(text))
+def _listed_spelling(text: Column, spellings: list[str], pattern: str) -> Column:
+    """The one of ``spellings`` that ``text`` has, in any case, where ``pattern`` says '%s'; else null."""
+
+    def has_any(*wanted: str) -> Column:
+        return text.rlike(pattern % f"(?i:{'|'.join(map(re.escape, wanted))})")
+
+    return F.when(has_any(*spellings), F.coalesce(*[F.when(has_any(one), one) for one in spellings]))
 
 
 def title_year(title: Column) -> Column:
@@ -49,8 +52,7 @@ def car_name(title: Column) -> Column:
 
 def make_of(name: Column) -> Column:
     """The make in a ``car_name``: a known two-word make in any case, else the first word."""
-    two_words = _listed_spelling(F.regexp_extract(name, _TWO_WORD_MAKE, 0), TWO_WORD_MAKES)
-    return F.coalesce(two_words, F.substring_index(name, " ", 1))
+    return F.coalesce(_listed_spelling(name, TWO_WORD_MAKES, r"\A%s"), F.substring_index(name, " ", 1))
 
 
 def model_of(name: Column, make: Column) -> Column:
@@ -70,7 +72,8 @@ def fuel_type(engine: Column) -> Column:
 
 def gearbox_label(text: Column) -> Column:
     """The stored label for a gearbox written in any case, else 'Non renseignée'."""
-    return F.coalesce(_listed_spelling(strip_text(text), GEARBOXES), F.lit(UNKNOWN_GEARBOX))
+    padded = rf"\A{SPACE_PATTERN}*+%s{SPACE_PATTERN}*+\z"
+    return F.coalesce(_listed_spelling(text, GEARBOXES, padded), F.lit(UNKNOWN_GEARBOX))
 
 
 def has_plausible_year(title: Column) -> Column:

@@ -28,7 +28,7 @@ def predict_gearboxes(ads: DataFrame, examples: DataFrame) -> DataFrame:
         return ads.withColumns({"predicted_gearbox": only, "confidence": F.when(only.isNotNull(), 1.0)})
 
     learner = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_ADS / sum(sizes.values()), standardization=False, maxIter=25
+        weightCol="count", regParam=_PRIOR_ADS / sum(sizes.values()), standardization=False, maxIter=15
     )
     model = learner.fit(vectorise(cases).withColumn("label", F.array_position(F.lit(seen), gearbox) - 1))
     return model.transform(vectorise(ads.withColumn("traits", ad_traits()))).select(

@@ -13,6 +13,8 @@ from etalage.workspace import materialize
 
 # A price that is off by more than a factor of e^1.2 = 3.3 is taken for a typing error.
 _MAX_LOG_ERROR = 1.2
+# Prices that differ by less than about a quarter may be pooled.
+_POOL_WIDTH = 0.25
 # Every trait is drawn towards 'no effect' with the weight of this many ads.
 _PRIOR_ADS = 1.0
 # e^44 is beyond any 64-bit price.
@@ -33,18 +35,24 @@ class PriceModel:
     def train(cls, ads: DataFrame) -> "PriceModel | None":
         """Learn from the ads with a positive price; None if there are none.
 
-        A rough first fit finds the prices with a slipped zero, and the second leaves them out.
+        Ads with equal traits and nearly equal prices are pooled into one weighted example. A rough first fit
+        finds the prices with a slipped zero, and the second leaves them out.
         """
-        examples = materialize(
-            vectorise(_with_traits(ads.where(F.col("prix") > 0))).select("features", F.ln("prix").alias("label"))
+        log_price = F.ln("prix")
+        pooled = (
+            _with_traits(ads.where(F.col("prix") > 0))
+            .groupBy("traits", F.floor(log_price / _POOL_WIDTH))
+            .agg(F.avg(log_price).alias("label"), F.count("*").alias("n_ads"))
         )
-        n_examples = examples.count()
-        if not n_examples:
+        examples = materialize(vectorise(pooled).select("features", "label", "n_ads"))
+        n_ads = examples.agg(F.sum("n_ads")).first()[0]
+        if not n_ads:
             return None
-        learner = LinearRegression(regParam=_PRIOR_ADS / n_examples, standardization=False, solver="l-bfgs")
-        rough = learner.setMaxIter(5).fit(examples)
-        believable = rough.transform(examples).where(F.abs(F.col("label") - F.col("prediction")) < _MAX_LOG_ERROR)
-        return cls(rough if believable.isEmpty() else learner.setMaxIter(20).fit(believable.drop("prediction")))
+        learner = LinearRegression(weightCol="n_ads", regParam=_PRIOR_ADS / n_ads, standardization=False)
+        rough = learner.setMaxIter(3).fit(examples)
+        error = F.abs(F.col("label") - F.col("prediction"))
+        believable = rough.transform(examples).where(error < _MAX_LOG_ERROR).drop("prediction")
+        return cls(rough if believable.isEmpty() else learner.setMaxIter(12).fit(believable))
 
     def estimate(self, ads: DataFrame) -> DataFrame:
         """Add ``estimated_price``, which is positive and finite whatever the ad lacks."""

@@ -10,7 +10,9 @@ from etalage.workspace import materialize
 
 SEGMENTS = 6
 
-_MEASURES = ("annee", "kilometrage", "prix")
+# In standard deviations: the width of a cell, and how little all centres must move for k-means to stop.
+_CELL_WIDTH = 0.2
+_SETTLED = 0.02
 
 Centres = list[list[float]]
 
@@ -18,19 +20,23 @@ Centres = list[list[float]]
 def segment_ads(ads: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """The ads with a year, a plausible mileage and a price, each with its ``segment``, numbered cheapest first.
 
-    Year, mileage and the logarithm of the price are standardised and clustered by k-means, equal ads as one
-    weighted point. There are fewer segments than asked for only if there are fewer distinct points.
+    Year, mileage and the logarithm of the price are standardised and clustered by k-means. Its iterations run
+    on the weighted means of small cells, whose number hardly grows with the table. There are fewer segments
+    than asked for only if there are fewer distinct points.
     """
-    usable = ads.where(F.col("annee").isNotNull() & is_plausible_mileage(F.col("kilometrage")) & (F.col("prix") > 0))
-    usable = usable.select("id", *_MEASURES)
-    points = materialize(usable.groupBy(*_MEASURES).count())
-    if points.limit(2).count() < 2:
+    complete = F.col("annee").isNotNull() & is_plausible_mileage(F.col("kilometrage")) & (F.col("prix") > 0)
+    usable = ads.where(complete).select("id", "annee", "kilometrage", "prix")
+    axes = _standardised(usable, [F.col("annee"), F.col("kilometrage"), F.ln("prix")])
+    cells = materialize(
+        usable.groupBy(F.array(*[F.floor(axis / _CELL_WIDTH) for axis in axes]).alias("cell")).agg(
+            array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("n_ads")
+        )
+    )
+    if cells.count() < 2:
         return usable.withColumn("segment", F.lit(1).cast("long"))
 
-    axes = _standardised(usable, [F.col("annee"), F.col("kilometrage"), F.ln("prix")])
-    learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.01)
-    model = learner.fit(points.select(array_to_vector(F.array(*axes)).alias("features"), "count"))
-    centres = _occupied_centres(points, axes, [centre.tolist() for centre in model.clusterCenters()], segments)
+    model = KMeans(k=segments, seed=seed, weightCol="n_ads", maxIter=50, tol=_SETTLED).fit(cells)
+    centres = _occupied_centres(usable, axes, [centre.tolist() for centre in model.clusterCenters()], segments)
     return usable.withColumn("segment", _nearest(axes, centres)["place"].cast("long") + 1)
 
 
@@ -62,12 +68,11 @@ def _occupied_centres(points: DataFrame, axes: list[Column], centres: Centres, s
     K-means may leave a centre without points. The point furthest from any centre then takes its place.
     """
     while True:
-        weight = F.col("count")
         members = (
             points.withColumn("nearest", _nearest(axes, centres))
             .groupBy("nearest.place")
             .agg(
-                (F.sum(F.ln("prix") * weight) / F.sum(weight)).alias("price"),
+                F.avg(F.ln("prix")).alias("price"),
                 F.max(F.struct("nearest.distance", F.array(*axes).alias("point"))).alias("furthest"),
             )
             .collect()

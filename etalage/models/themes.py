@@ -1,13 +1,14 @@
 """Recurring themes in the questionnaire's free-text answers.
 
-A theme is a set of words that turn up in the same answers more often than their frequencies and the answers'
-lengths explain. So neither the number of themes nor a list of filler words is needed, in any language.
+A theme is a set of words that share answers far more often than their frequencies explain. Filler words go
+with everything equally and so join none; neither a list of them nor the number of themes is needed.
 """
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.text import words
@@ -17,33 +18,31 @@ OPEN_QUESTIONS = ["detail_problemes", "points_forts", "ameliorations", "manques"
 
 # Themes are sought among this many most used words, which bounds the matrix that is collected.
 VOCABULARY_SIZE = 1000
-_MIN_ANSWERS_PER_WORD = 5
+
 _MIN_WORDS_PER_THEME = 3
-# Words belong together from this mean correlation on, if that is also this many standard errors above chance.
-_MIN_CORRELATION = 0.05
-_MIN_STANDARD_ERRORS = 5
 _WORDS_PER_LABEL = 5
+# Beyond what chance gives, a theme must make up this share of the company that a word keeps.
+_MIN_EXCESS_SHARE = 0.03
 
 
 def free_text_answers(responses: DataFrame) -> DataFrame:
     """One row per response and open question that was answered in words, with the distinct ``words``."""
     answers = responses.unpivot("response_id", OPEN_QUESTIONS, "field_name", "answer")
-    worded = answers.select("response_id", "field_name", F.array_distinct(words(F.col("answer"))).alias("words"))
-    return worded.where(F.size("words") > 0).distinct()
+    worded = answers.where(F.col("answer").rlike(r"[\p{L}\p{N}]")).distinct()
+    return worded.select("response_id", "field_name", F.array_distinct(words(F.col("answer"))).alias("words"))
 
 
 def discover_themes(answers: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> list[list[str]]:
     """The themes of ``free_text_answers``, most used first, each as its words, most used first."""
-    used = answers.select(F.explode("words").alias("word"))
-    leaders = most_frequent(used, "word", vocabulary_size, "n_answers").where(F.col("n_answers") >= _MIN_ANSWERS_PER_WORD)
-    frequencies = {row.word: row.n_answers for row in leaders.orderBy("place").collect()}
-    vocabulary = list(frequencies)
+    leaders = most_frequent(answers.select(F.explode("words").alias("word")), "word", vocabulary_size, "uses")
+    uses = {row.word: row.uses for row in leaders.orderBy("place").collect()}
+    vocabulary = list(uses)
     if len(vocabulary) < _MIN_WORDS_PER_THEME:
         return []
-    threshold = max(_MIN_CORRELATION, _MIN_STANDARD_ERRORS / answers.count() ** 0.5)
-    groups = _average_linkage(_correlations_given_length(answers, vocabulary), threshold)
-    themes = [[vocabulary[word] for word in sorted(group)] for group in groups if len(group) >= _MIN_WORDS_PER_THEME]
-    return sorted(themes, key=lambda theme: -sum(map(frequencies.get, theme)))
+    founders = _group_words(_co_occurrences(answers, vocabulary))
+    groups = [[vocabulary[word] for word in np.flatnonzero(founders == one)] for one in np.unique(founders)]
+    themes = [group for group in groups if len(group) >= _MIN_WORDS_PER_THEME]
+    return sorted(themes, key=lambda theme: -sum(map(uses.get, theme)))
 
 
 def tag_answers(answers: DataFrame, themes: list[list[str]]) -> DataFrame:
@@ -51,36 +50,39 @@ def tag_answers(answers: DataFrame, themes: list[list[str]]) -> DataFrame:
 
     ``theme_label`` lists the theme's leading words, and ``matched_words`` those found in the answer.
     """
-    tags = []
-    for number, theme in enumerate(themes, 1):
-        matched = F.array_intersect("words", F.split(F.lit(" ".join(theme)), " "))
-        tag = F.struct(F.lit(number), F.lit(", ".join(theme[:_WORDS_PER_LABEL])), F.array_join(matched, " "))
-        tags.append(F.when(F.size(matched) > 0, tag))
+
+    def tag(number: int, theme: list[str]) -> Column:
+        matched = F.array_join(F.filter("words", lambda word: word.isin(theme)), " ")
+        return F.struct(F.lit(number), F.lit(", ".join(theme[:_WORDS_PER_LABEL])), matched)
+
     layout = "array<struct<theme_no: long, theme_label: string, matched_words: string>>"
-    return answers.select("response_id", "field_name", F.inline_outer(F.array_compact(F.array(*tags).cast(layout))))
+    tags = F.array(*[tag(number, theme) for number, theme in enumerate(themes, 1)]).cast(layout)
+    touched = F.filter(tags, lambda one: one["matched_words"] != "")
+    return answers.select("response_id", "field_name", F.inline_outer(touched))
 
 
-def _correlations_given_length(answers: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """Partial correlations between the words' presence. Long answers would otherwise relate all words."""
+def _co_occurrences(answers: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often each two words share an answer. One of n words counts 1/n, so that a few essays can't dominate."""
     presence = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence").transform(answers)
-    vectors = VectorAssembler(inputCols=["presence", "length"], outputCol="features").transform(
-        presence.withColumn("length", F.size("words"))
-    )
-    plain = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray())
-    with_length = plain[-1, :-1]
-    unexplained = np.sqrt(np.maximum(1 - with_length**2, 1e-9))
-    return (plain[:-1, :-1] - np.outer(with_length, with_length)) / np.outer(unexplained, unexplained)
-
-
-def _average_linkage(similarity: np.ndarray, threshold: float) -> list[list[int]]:
-    """Merge the two most similar groups of words until none reach ``threshold``."""
-    groups = {word: [word] for word in range(len(similarity))}
-    np.fill_diagonal(similarity, -np.inf)
-    while True:
-        kept, absorbed = divmod(int(similarity.argmax()), len(similarity))
-        if similarity[kept, absorbed] < threshold:
-            return list(groups.values())
-        sizes = len(groups[kept]), len(groups[absorbed])
-        similarity[kept] = similarity[:, kept] = np.average(similarity[[kept, absorbed]], axis=0, weights=sizes)
-        similarity[absorbed] = similarity[:, absorbed] = -np.inf
-        groups[kept] += groups.pop(absorbed)
+    weights = Normalizer(inputCol="presence", outputCol="weights").transform(presence).select("weights")
+    together = RowMatrix(MLUtils.convertVectorColumnsFromML(weights)).computeGramianMatrix().toArray()
+    return together - np.diag(together.diagonal())
+
+
+def _group_words(together: np.ndarray) -> np.ndarray:
+    """For each word, the most used word of its group.
+
+    From the most used word down, each joins the group with which it has the greatest excess of co-occurrences.
+    The excess must at least double the expected number and stand clear of noise, or the word founds a group.
+    """
+    company = together.sum(axis=1)
+    shares = company / (company.sum() or 1)
+    founders = np.arange(len(together))
+    for word in range(1, len(together)):
+        expected = np.bincount(founders[:word], shares[:word]) * company[word]
+        excess = np.bincount(founders[:word], together[word, :word]) - expected
+        noise = 2 * np.sqrt(expected) + 0.5
+        convincing = (excess >= expected) & (excess >= noise) & (excess >= _MIN_EXCESS_SHARE * company[word])
+        if convincing.any():
+            founders[word] = np.where(convincing, excess, 0).argmax()
+    return founders

@@ -11,7 +11,6 @@ from etalage.operators.cards import LAYOUTS, CardLayout
 from etalage.operators.cleaning import clean_vehicles
 from etalage.operators.details import FACTS_TABLE
 from etalage.operators.fetches import current_pages
-from etalage.operators.keys import join_on
 from etalage.operators.walk import is_before_stop, visit_pages, walk_pages
 
 

@@ -22,7 +22,7 @@ CASES = {
         **dict.fromkeys(["1.2.3", ".", "", "free", None]),
     },
     numbers.parse_digits: {
-        "136 000\xa0km": 136_000,
+        "136\u202f000\xa0km": 136_000,
         "CFA 2 800 000": 2_800_000,
         "0": 0,
         "1.5 km": 15,
@@ -47,8 +47,8 @@ CASES = {
         "-9223372036854775808": -(2**63),
         **dict.fromkeys(["1500.5", "12 000", "7f", "NaN", "1e19", "1e99999999999", "1." + "0" * 50 + "1", "", None]),
     },
-    text.strip_text: {"\x1c\xa0 a  b　\n": "a  b", "​a": "​a", " ": "", None: None},
-    text.collapse_whitespace: {" a \n\t\x85 b\x1f": "a b", " ": "", None: None},
+    text.strip_text: {"\x1c\xa0 a  b\u3000\n": "a  b", "\u200ba": "\u200ba", " ": "", None: None},
+    text.collapse_whitespace: {" a \n\t\x85 b\x1f": "a b", "\u2003": "", None: None},
     text.blank_to_null: {"": None, "nan": None, "NaN": "NaN", " ": " ", None: None},
     text.words: {"L'Été,  2 FOIS": ["l", "été", "2", "fois"], "…": [], None: None},
     books.is_in_stock: {
