@@ -1,163 +1,15 @@
 """The command line. Run ``python -m etalage --help`` for the commands."""
 
-import argparse
 import logging
 from collections.abc import Sequence
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from etalage import schemas
-from etalage.html.sitemap import Sitemap
-from etalage.operators.fetches import current_pages
-from etalage.operators.frontier import DEFAULT_PAGE_COUNT, PAGE_COUNT_RANGE, page_frontier
-from etalage.plans import collect
-from etalage.plans.reports import BOOK_REPORT, VEHICLE_REPORT, write_report
-from etalage.plans.sitemaps import run_sitemap, start_pages
-from etalage.queries import named_queries
-from etalage.session import build_session
-from etalage.sources.exports import read_csv_export, write_csv_export, write_json_export
-from etalage.sources.tables import read_table
-from etalage.sources.warehouse import Warehouse
-from etalage.streaming.listings import LatestBooks, VehicleCleaning, VehicleExtraction
-from etalage.streaming.responses import DailySatisfaction, SatisfactionBands
-
-SUCCESS, FAILURE = 0, 1
-
-_log = logging.getLogger("etalage")
-
-_SOURCES = (schemas.BOOKS, schemas.VEHICLES)
-_REPORTS = {schemas.BOOKS: BOOK_REPORT, schemas.VEHICLES: VEHICLE_REPORT}
-_EXPORT_LAYOUTS = {schemas.BOOKS: schemas.CLEAN_BOOKS, schemas.VEHICLES: schemas.CLEAN_VEHICLES}
-_EXPORT_WRITERS = {"csv": write_csv_export, "json": write_json_export}
-_STREAMS = {
-    "satisfaction-bands": SatisfactionBands,
-    "daily-satisfaction": DailySatisfaction,
-    "vehicle-extraction": VehicleExtraction,
-    "vehicle-cleaning": VehicleCleaning,
-    "latest-books": LatestBooks,
-}
+from etalage.commands import collect, extract, fetch, query, report, run_command, stream
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status. Bad arguments are refused before anything is started."""
-    try:
-        options = _parser().parse_args(arguments)
-    except SystemExit as refusal:
-        return refusal.code
-    if spark is None:
-        logging.basicConfig(format="%(levelname)s %(message)s")
-        _log.setLevel(logging.INFO)
-    try:
-        options.command(spark or build_session(), options)
-    except Exception:
-        _log.exception("the command failed")
-        return FAILURE
-    return SUCCESS
-
-
-def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Collect one source from the stored pages: replace its table, export it as CSV and log the run."""
-    targets, listings = (read_table(spark, options.data, name) for name in ("crawl_targets", "listing_pages"))
-    with_details = options.source == schemas.BOOKS and options.details
-    details = read_table(spark, options.data, "detail_pages") if with_details else None
-    warehouse = Warehouse(spark, options.warehouse)
-    warehouse.create_missing_tables(options.data)
-    if options.source == schemas.BOOKS:
-        targets = targets.withColumn("avec_fiches", F.lit(options.details))
-        run = collect.collect_books(warehouse, targets, listings, details, options.pages)
-    else:
-        run = collect.collect_vehicles(warehouse, targets, listings, options.pages)
-    _log.info("collected %d rows of %s in %.1f s", run.rows, run.source, run.seconds)
-
-
-def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a sitemap over the stored pages and export its uncleaned records."""
-    sitemap = Sitemap.from_json(options.sitemap.read_text("utf-8"))
-    if options.source:
-        targets = read_table(spark, options.data, "crawl_targets").where(F.col("source") == options.source)
-        starts = page_frontier(targets).select("target_id", "page", "url")
-    else:
-        starts = start_pages(spark, sitemap)
-    pages, linked = (current_pages(read_table(spark, options.data, name)) for name in ("listing_pages", "detail_pages"))
-    print(_EXPORT_WRITERS[options.format](run_sitemap(sitemap, starts, pages, linked), options.output))
-
-
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write a source's report from its stored table, or from its export while the table is empty."""
-    warehouse = Warehouse(spark, options.warehouse)
-    table = warehouse.tables[options.source].read()
-    export = read_csv_export(spark, warehouse.export_location(options.source), _EXPORT_LAYOUTS[options.source])
-    tables = write_report(spark, _REPORTS[options.source], options.output, options.select, table, export)
-    _log.info("wrote %s", ", ".join(tables) or "nothing, because there is no data yet")
-
-
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring a table up to date with the Parquet files that have landed in a folder."""
-    job = _STREAMS[options.job](spark, options.output)
-    job.start(job.read(options.input, options.max_bytes_per_batch), options.keep_running).awaitTermination()
-
-
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named query over a data folder, and show its first rows or write all of them."""
-    result: DataFrame = named_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
-
-
-def _page_count(text: str) -> int:
-    low, high = PAGE_COUNT_RANGE
-    if not (text.isdecimal() and low <= int(text) <= high):
-        raise argparse.ArgumentTypeError(f"must be from {low} to {high}")
-    return int(text)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="etalage", description="Turn stored listing pages into tables and reports.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, command, **settings) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **settings)
-        sub.set_defaults(command=command)
-        return sub
-
-    data = {"required": True, "help": "folder with the input tables"}
-    warehouse = {"required": True, "help": "folder with the stored tables, run log and exports"}
-    output = {"required": True, "help": "where the result is kept"}
-
-    sub = add("collect", _collect)
-    sub.add_argument("source", choices=_SOURCES)
-    sub.add_argument("--pages", type=_page_count, default=DEFAULT_PAGE_COUNT, help="pages per target (default 2)")
-    sub.add_argument("--details", action=argparse.BooleanOptionalAction, default=True, help="read books' own pages")
-    sub.add_argument("--data", **data)
-    sub.add_argument("--warehouse", **warehouse)
-
-    sub = add("extract", _extract)
-    sub.add_argument("sitemap", type=Path, help="JSON file with the selectors")
-    sub.add_argument("--source", choices=_SOURCES, help="start from this source's targets, not the sitemap's startUrl")
-    sub.add_argument("--format", choices=_EXPORT_WRITERS, default="csv")
-    sub.add_argument("--data", **data)
-    sub.add_argument("--output", **output)
-
-    sub = add("report", _report)
-    sub.add_argument("source", choices=_SOURCES)
-    sub.add_argument("--select", nargs="*", default=[], help="categories or makes to keep (default all)")
-    sub.add_argument("--warehouse", **warehouse)
-    sub.add_argument("--output", **output)
-
-    sub = add("stream", _stream)
-    sub.add_argument("job", choices=_STREAMS)
-    sub.add_argument("--input", required=True, help="folder in which Parquet files land")
-    sub.add_argument("--output", **output)
-    sub.add_argument("--keep-running", action="store_true", help="wait for more files instead of stopping")
-    sub.add_argument("--max-bytes-per-batch", type=int)
-
-    summaries = "\n".join(f"  {name:26}{query.__doc__}" for name, query in named_queries().items())
-    sub = add("query", _query, epilog=f"queries:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    sub.add_argument("name", choices=named_queries(), metavar="name")
-    sub.add_argument("--data", **data)
-    sub.add_argument("--output", help="new folder for the result, as Parquet")
-    return parser
+    """Run one command, in a new session unless one is given, and return its exit status."""
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("etalage").setLevel(logging.INFO)
+    return run_command([fetch, collect, extract, report, stream, query], arguments, spark)

@@ -14,8 +14,3 @@ def utc_day(instant: Column) -> Column:
 def utc_month(instant: Column) -> Column:
     """The first day of a timestamp's UTC month."""
     return F.trunc(utc_day(instant), "month")
-
-
-def load_time() -> Column:
-    """The time at which the query starts, in whole seconds; the same for all its rows."""
-    return F.date_trunc("second", F.current_timestamp())

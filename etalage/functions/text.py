@@ -44,5 +44,5 @@ def null_to_empty(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits in ``text``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The runs of letters and digits in ``text``, folded to lower case (so 'ß' is 'ss')."""
+    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

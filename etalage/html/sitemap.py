@@ -62,6 +62,11 @@ class Sitemap:
         """The ids of the steps that give a value."""
         return list(dict.fromkeys(step.id for step in self.root.descendants() if step.type != ELEMENT))
 
+    @property
+    def follows_links(self) -> bool:
+        """Whether any value is read from a linked page."""
+        return any(step.type == LINK and step.children for step in self.root.descendants())
+
     @classmethod
     def from_json(cls, text: str) -> "Sitemap":
         """Read a sitemap, raising ``ValueError`` for whatever couldn't be run."""

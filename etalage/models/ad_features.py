@@ -27,7 +27,8 @@ def ad_traits(**further: Column) -> Column:
         "fuel": F.lower("carburant"),
         **further,
     }
-    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()]))
+    named = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()]
+    return F.array_compact(F.array(*named))
 
 
 def vectorise(rows: DataFrame) -> DataFrame:

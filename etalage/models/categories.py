@@ -25,8 +25,10 @@ def predict_categories(books: DataFrame, examples: DataFrame) -> DataFrame:
         return books.withColumn("predicted_category", F.lit(known[0] if known else None).cast("string"))
 
     names = F.lit(known)
-    labelled = _with_words(examples.where(category.isin(known))).withColumn("label", F.array_position(names, category) - 1)
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WEIGHTS // len(known)).fit(labelled)
+    label = F.array_position(names, category) - 1
+    labelled = _with_words(examples.where(category.isin(known))).withColumn("label", label)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WEIGHTS // len(known))
+    vocabulary = counter.fit(labelled)
     model = NaiveBayes(modelType="complement").fit(vocabulary.transform(labelled))
     scored = model.transform(vocabulary.transform(_with_words(books)))
     return scored.select(*books.columns, names[F.col("prediction").cast("int")].alias("predicted_category"))

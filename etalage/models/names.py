@@ -34,7 +34,9 @@ def match_names(ads: DataFrame) -> DataFrame:
     written = materialize(ads.groupBy("marque", "modele").agg(F.count("*").alias("n_ads")))
     with_makes = materialize(_with_canonical(written, "marque", [], "canonical_make", "make_match"))
     with_models = _with_canonical(with_makes, "modele", ["canonical_make"], "canonical_model", "model_match")
-    return with_models.select("marque", "modele", "n_ads", "canonical_make", "canonical_model", "make_match", "model_match")
+    return with_models.select(
+        "marque", "modele", "n_ads", "canonical_make", "canonical_model", "make_match", "model_match"
+    )
 
 
 def with_canonical_names(ads: DataFrame, matches: DataFrame) -> DataFrame:
@@ -92,7 +94,9 @@ def _absorbed(names: DataFrame, candidates: DataFrame, within: Sequence[str]) ->
 
 def _signatures(**texts: Column) -> Column:
     def hashed(how: str) -> Column:
-        return F.transform(texts[how], lambda text: F.struct(F.lit(how).alias("how"), F.xxhash64(text).alias("signature")))
+        return F.transform(
+            texts[how], lambda text: F.struct(F.lit(how).alias("how"), F.xxhash64(text).alias("signature"))
+        )
 
     return F.inline(F.concat(*map(hashed, texts)))
 
@@ -113,4 +117,6 @@ def _slips(key: Column) -> Column:
 
 def _leading_words(key: Column) -> Column:
     n_words = F.regexp_count(key, F.lit(" ")) + 1
-    return F.transform(F.sequence(F.lit(1), n_words), lambda count: F.call_function("substring_index", key, F.lit(" "), count))
+    return F.transform(
+        F.sequence(F.lit(1), n_words), lambda count: F.call_function("substring_index", key, F.lit(" "), count)
+    )

@@ -12,7 +12,9 @@ from etalage.functions.answers import RATING_RANGE, agreement_score
 
 _QUESTIONS = [*schemas.INTERFACE_QUESTIONS, *schemas.FUNCTION_QUESTIONS]
 _TERMS = ["intercept", *_QUESTIONS]
-_LAYOUT = pa.schema({"term": pa.string(), "coefficient": pa.float64(), "n_responses": pa.int64(), "r_squared": pa.float64()})
+_LAYOUT = pa.schema(
+    {"term": pa.string(), "coefficient": pa.float64(), "n_responses": pa.int64(), "r_squared": pa.float64()}
+)
 
 
 def rating_regression(responses: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
 def _nearest(axes: list[Column], centres: Centres) -> Column:
     """The squared ``distance`` to the nearest centre, and that centre's ``place`` in the list."""
     distances = [sum((axis - at) * (axis - at) for axis, at in zip(axes, centre)) for centre in centres]
-    candidates = [F.struct(distance.alias("distance"), F.lit(place).alias("place")) for place, distance in enumerate(distances)]
+    candidates = [
+        F.struct(distance.alias("distance"), F.lit(place).alias("place")) for place, distance in enumerate(distances)
+    ]
     return F.array_min(F.array(*candidates))
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from etalage.functions.text import null_to_empty
 from etalage.functions.urls import resolve_url
 from etalage.html.fields import Attribute, Count, Each, First, Record, extract
-from etalage.operators.fetches import at_addresses
-from etalage.operators.keys import join_on
+from etalage.operators.fetches import at_addresses, join_parsed
 
 # The markup of detail pages, and the names of the two facts that are stored.
 FACTS_TABLE = Count("table.table-striped")
@@ -61,7 +60,7 @@ def add_details(books: DataFrame, pages: DataFrame, wanted: Column | None = None
     """
     asks = F.col("url") != "" if wanted is None else wanted & (F.col("url") != "")
     details = book_details(at_addresses(pages, books.where(asks)))
-    joined = join_on(books, details, ["url"], "left")
+    joined = join_parsed(books, details)
     return joined.withColumns({name: null_to_empty(F.when(asks, F.col(name))) for name in DETAIL_FIELDS})
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etalage.operators.keys import last_per_key
+from etalage.operators.keys import join_on, last_per_key
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -28,3 +28,11 @@ def at_addresses(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     out a broadcast. Current pages are already partitioned by address and aren't shuffled again.
     """
     return pages.join(wanted.select("url").distinct().hint("merge"), "url", "left_semi")
+
+
+def join_parsed(rows: DataFrame, parsed: DataFrame, address: str = "url", how: str = "left") -> DataFrame:
+    """Add to ``rows`` what was parsed from the page at their ``address``, which very many of them may share.
+
+    Spark would estimate ``parsed`` from the size of the compressed pages, so here too a broadcast is ruled out.
+    """
+    return join_on(rows, parsed.hint("merge"), [address], how)

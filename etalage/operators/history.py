@@ -56,7 +56,8 @@ def seller_run_changes(raw_ads: DataFrame) -> DataFrame:
         "vendeur", "run_id", F.col("last.run_id").alias("previous_run_id"), F.zeroifnull("last.n_ads").alias("had")
     )
     before = ads.select(*ad, F.col("run_id").alias("previous_run_id"), F.struct("prix").alias("before"))
-    compared = join_on(join_on(ads, broadcast_if_small(runs), ["vendeur", "run_id"]), before, [*ad, "previous_run_id"], "left")
+    now = join_on(ads, broadcast_if_small(runs), ["vendeur", "run_id"])
+    compared = join_on(now, before, [*ad, "previous_run_id"], "left")
 
     stayed = F.count("before")
     cheaper, dearer = F.count_if(F.col("prix") < F.col("before.prix")), F.count_if(F.col("prix") > F.col("before.prix"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from etalage.html.fields import extract
 from etalage.operators.cards import CardLayout
-from etalage.operators.fetches import at_addresses, best_fetches
+from etalage.operators.fetches import at_addresses, best_fetches, join_parsed
 from etalage.operators.frontier import page_frontier
 from etalage.operators.keys import join_on
 from etalage.workspace import materialize
@@ -32,7 +32,7 @@ def visit_pages(
     count = F.array_size if read_cards else F.col
     counts = [F.when(F.col("source") == source, count(source)) for source in fields]
     visited = materialize(
-        join_on(frontier, found, ["url"], "left").withColumn("cards", F.coalesce(*counts, F.lit(0)).cast("long"))
+        join_parsed(frontier, found).withColumn("cards", F.coalesce(*counts, F.lit(0)).cast("long"))
     )
     stops = visited.where(F.col("cards") == 0).groupBy("target_id").agg(F.min("page").alias("stop_page"))
     return join_on(visited, stops, ["target_id"], "left")

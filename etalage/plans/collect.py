@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from etalage import schemas
 from etalage.operators.cleaning import clean_books, clean_vehicles
@@ -37,7 +36,7 @@ def collect_books(
     def clean_rows(requests: DataFrame) -> DataFrame:
         return clean_books(scrape_books(requests, listing_fetches, detail_fetches), COLLECTION_ORDER)
 
-    return _collect(warehouse, schemas.BOOKS, schemas.CLEAN_BOOKS, targets, clean_rows, page_count)
+    return _collect(warehouse, schemas.BOOKS, targets, clean_rows, page_count)
 
 
 def collect_vehicles(
@@ -48,13 +47,12 @@ def collect_vehicles(
     def clean_rows(requests: DataFrame) -> DataFrame:
         return clean_vehicles(scrape_vehicles(requests, listing_fetches), COLLECTION_ORDER)
 
-    return _collect(warehouse, schemas.VEHICLES, schemas.CLEAN_VEHICLES, targets, clean_rows, page_count)
+    return _collect(warehouse, schemas.VEHICLES, targets, clean_rows, page_count)
 
 
 def _collect(
     warehouse: Warehouse,
     source: str,
-    export_layout: StructType,
     targets: DataFrame,
     clean_rows: Callable[[DataFrame], DataFrame],
     page_count: int | None,
@@ -68,11 +66,10 @@ def _collect(
     else:
         raise ValueError("the page count must be from {} to {}".format(*PAGE_COUNT_RANGE))
 
-    warehouse.create_missing_tables()
     table = warehouse.tables[source]
     written = table.replace(clean_rows(targets), COLLECTION_ORDER).n_rows
     if written:
-        write_csv_export(table.read().select(*export_layout.names), warehouse.export_location(source))
+        write_csv_export(table.read().select(*schemas.CLEAN_LAYOUTS[source].names), warehouse.export_location(source))
     run = Run(source, page_count, written, time.monotonic() - started)
     warehouse.log_run(*run)
     return run

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage import schemas
-from etalage.functions.dates import load_time
 from etalage.operators.cleaning import (
     AD_KEY,
     BOOK_KEY,
@@ -69,10 +68,10 @@ def upsert_books(table: StoredTable, raw_books: DataFrame, set_aside: Table) ->
     stored = table.read(base)
     unknown = join_on(newest, stored.select(*BOOK_KEY).distinct(), BOOK_KEY, "left_anti")
     added = table.with_new_ids(base, unknown, ROW_ORDER)
-    inserted = added.rows.withColumn(table.stamp, load_time()).select(*stored.columns, F.lit("inserted"))
+    inserted = table.stamped(added.rows).select(*stored.columns, F.lit("inserted"))
 
     values = schemas.without(table.schema, "id", *BOOK_KEY).names
-    news = newest.withColumn(table.stamp, load_time()).select(*BOOK_KEY, F.struct(*values).alias("news"))
+    news = table.stamped(newest).select(*BOOK_KEY, F.struct(*values).alias("news"))
     matched = F.col("news").isNotNull()
     existing = (
         join_on(stored, news, BOOK_KEY, "left")

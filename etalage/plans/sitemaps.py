@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from etalage.functions.urls import resolve_url
 from etalage.html.fields import Attribute, Each, Field, First, Record, Text, extract
 from etalage.html.sitemap import ATTRIBUTE, ELEMENT, LINK, Sitemap, Step
-from etalage.operators.fetches import at_addresses
+from etalage.operators.fetches import at_addresses, join_parsed
 from etalage.operators.frontier import page_frontier
-from etalage.operators.keys import join_on
 from etalage.workspace import materialize
 
 
@@ -23,16 +22,17 @@ def start_pages(spark: SparkSession, sitemap: Sitemap) -> DataFrame:
     return ranges.select("url").union(templates.where(~has_range))
 
 
-def run_sitemap(sitemap: Sitemap, starts: DataFrame, pages: DataFrame, linked_pages: DataFrame) -> DataFrame:
+def run_sitemap(sitemap: Sitemap, starts: DataFrame, pages: DataFrame, linked: DataFrame | None = None) -> DataFrame:
     """One uncleaned record per row of ``starts`` and repeated element on the page at its ``url``.
 
-    ``pages`` and ``linked_pages`` hold one ``html`` per ``url``; the second is where links lead. A record has
+    ``pages`` holds one ``html`` per ``url``, and so does ``linked`` if links lead to another table. A record has
     the columns of ``starts``, its position ``pos`` (``pos_2`` and so on for nested repeats), and a column per
     selector that reads a value, null where nothing matches. Start pages that aren't stored are skipped.
     """
     if taken := set(sitemap.columns) & {*starts.columns, "pos"}:
         raise ValueError(f"the selector ids {sorted(taken)} are needed for other columns")
-    branches = [_Branch(root, linked_pages).records(starts, pages) for root in sitemap.root.branches()]
+    linked = pages if linked is None else linked
+    branches = [_Branch(root, linked).records(starts, pages) for root in sitemap.root.branches()]
     records = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), branches)
     leading = [name for name in records.columns if name not in sitemap.columns]
     return records.select(*["`" + name.replace("`", "``") + "`" for name in (*leading, *sitemap.columns)])
@@ -58,7 +58,7 @@ class _Branch:
         """Join in what the children of ``step`` read from the page at each row's ``address``."""
         wanted = at_addresses(pages, rows.select(F.col(address).alias("url")))
         found = extract(wanted, ["url"], content=self._record(step)).toDF(address, f"{self._names[step]}_page")
-        return self._unpack(join_on(rows, found, [address], how), step, F.col(found.columns[1]), address)
+        return self._unpack(join_parsed(rows, found, address, how), step, F.col(found.columns[1]), address)
 
     def _record(self, step: Step) -> Field:
         fields = {self._names[child]: self._field(child) for child in step.children}

@@ -2,10 +2,11 @@
 
 SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 
-BOOK_COLUMNS = "titre, prix, disponibilite, nb_produits_page, note, nb_reviews, description, type_produit, tax, url, en_stock"
+BOOK_COLUMNS = (
+    "titre, prix, disponibilite, nb_produits_page, note, nb_reviews, description, type_produit, tax, url, en_stock"
+)
 AD_COLUMNS = (
-    "marque, modele, annee, prix, kilometrage, boite_vitesses, region, carburant, date_publication, "
-    "titre_annonce, page"
+    "marque, modele, annee, prix, kilometrage, boite_vitesses, region, carburant, date_publication, titre_annonce, page"
 )
 
 

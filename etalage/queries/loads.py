@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etalage import cli, schemas
+from etalage import schemas
+from etalage.commands import FAILURE, collect, run_command
 from etalage.operators.cleaning import ROW_ORDER, clean_books, clean_vehicles
 from etalage.operators.columns import fit_to_schema
-from etalage.plans import collect, loads
+from etalage.plans import loads
+from etalage.plans.collect import collect_books, collect_vehicles
 from etalage.plans.seller_runs import SellerRuns
-from etalage.sources.store import StoredTable, Table, id_ranges, last_id
-from etalage.sources.tables import read_table, table_path
+from etalage.sources.store import StoredTable, Table, last_id
+from etalage.sources.tables import find_table, read_table
 from etalage.sources.warehouse import Warehouse
 from etalage.workspace import materialize, working_folder
 
@@ -17,7 +19,7 @@ from etalage.workspace import materialize, working_folder
 def _working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     warehouse = Warehouse(spark, working_folder(spark, "warehouse"))
     for name in names:
-        warehouse.tables[name].start_from(table_path(data_dir, name))
+        warehouse.tables[name].start_from(find_table(spark, data_dir, name))
     return warehouse
 
 
@@ -27,14 +29,14 @@ def _unstamped(table: StoredTable) -> DataFrame:
 
 def _collect_vehicles(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
     targets, fetches = (read_table(spark, data_dir, name) for name in ("crawl_targets", "listing_pages"))
-    collect.collect_vehicles(warehouse, targets, fetches)
+    collect_vehicles(warehouse, targets, fetches)
 
 
 def ingest_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect books from end to end: pages to the stored table, a CSV export and a run-log row."""
     warehouse = _working_copy(spark, data_dir, schemas.BOOKS, schemas.RUN_LOG)
     inputs = [read_table(spark, data_dir, name) for name in ("crawl_targets", "listing_pages", "detail_pages")]
-    collect.collect_books(warehouse, *inputs)
+    collect_books(warehouse, *inputs)
     return _unstamped(warehouse.books)
 
 
@@ -56,11 +58,12 @@ def collect_command(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows of three ``collect`` commands, of which the second asks for too many pages and is refused."""
     warehouse = _working_copy(spark, data_dir, schemas.BOOKS, schemas.VEHICLES, schemas.RUN_LOG)
     logged_before = last_id(warehouse.run_log.versions.latest())
+    folders = ["--data", data_dir, "--warehouse", warehouse.root]
     statuses = [
-        cli.main(["collect", *arguments.split(), "--data", data_dir, "--warehouse", warehouse.root], spark)
+        run_command([collect], ["collect", *arguments.split(), *folders], spark)
         for arguments in ("livres --no-details", "vehicules --pages 101", "vehicules --pages 100")
     ]
-    if cli.FAILURE in statuses:
+    if FAILURE in statuses:
         raise RuntimeError(f"a collection failed: exit statuses {statuses}")
     books, ads = (table.read().agg(F.max("id")).scalar() for table in (warehouse.books, warehouse.vehicles))
     stored = F.when(F.col("source") == schemas.BOOKS, books).otherwise(ads).alias("last_stored_id")
@@ -106,10 +109,11 @@ def insert_new_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored ads per load time, after a load of the new ads has stamped its own."""
-    table = _working_copy(spark, data_dir, schemas.VEHICLES).vehicles
-    loads.insert_new_vehicles(table, read_table(spark, data_dir, "raw_vehicles"))
-    return id_ranges(table.read(), table.stamp, "n_ads")
+    """The id and stamp of each titled book when it is backfilled as of the last scrape."""
+    raw_books = read_table(spark, data_dir, "raw_books").where(F.col("titre").isNotNull())
+    last_scrape = raw_books.agg(F.max("scraped_at")).scalar()
+    table = StoredTable(spark, working_folder(spark, "backfill"), schemas.STORED_BOOKS, clock=last_scrape)
+    return table.append(clean_books(raw_books), ROW_ORDER).rows.select("id", "titre", table.stamp)
 
 
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

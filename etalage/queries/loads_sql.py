@@ -36,6 +36,13 @@ ANTI JOIN vehicules AS held
     AND held.kilometrage IS NOT DISTINCT FROM incoming.kilometrage
 """
 
+LOAD_TIMESTAMP = f"""
+SELECT
+    row_number() OVER (ORDER BY row_id) AS id, titre,
+    (SELECT date_trunc('second', max(scraped_at)) FROM raw_books WHERE titre IS NOT NULL) AS collecte_le
+FROM ({kept_books()}) WHERE titre IS NOT NULL
+"""
+
 SURROGATE_IDS = f"SELECT row_id, {_LAST_AD_ID} + row_number() OVER (ORDER BY row_id) AS id FROM ({kept_ads()})"
 
 PROJECT_TO_TABLE = f"""

@@ -47,7 +47,7 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every address that the targets ask for from the live sites, and store each page or its failure."""
     log = fetch_log(spark, working_folder(spark, "fetches"))
     fetch_into(log, page_frontier(spark, data_dir))
-    return log.read()
+    return log.read().select("fetch_id", "url", F.octet_length("html").cast("long").alias("html_bytes"), "error")
 
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,9 @@ def detail_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw book table: each catalogue walked, with detail fields where the target asks for them."""
-    return scrape.scrape_books(_targets(spark, data_dir), _listing_fetches(spark, data_dir), _detail_fetches(spark, data_dir))
+    return scrape.scrape_books(
+        _targets(spark, data_dir), _listing_fetches(spark, data_dir), _detail_fetches(spark, data_dir)
+    )
 
 
 def scrape_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

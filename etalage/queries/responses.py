@@ -31,7 +31,9 @@ def response_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     responses, form_fields = (read_table(spark, data_dir, name) for name in ("form_responses", "form_fields"))
     intake = take_in_responses(responses, form_fields, working_folder(spark, "responses"))
     shown = ["response_id", "rating", questionnaire.BAND]
-    accepted = intake.accepted.select(*shown, F.lit(0).cast("long").alias("n_violations"), F.lit(True).alias("accepted"))
+    accepted = intake.accepted.select(
+        *shown, F.lit(0).cast("long").alias("n_violations"), F.lit(True).alias("accepted")
+    )
     return accepted.union(intake.quarantine.select(*shown, F.size("violations"), F.lit(False)))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -41,6 +42,10 @@ FETCHES = _layout(fetch_id=_WHOLE, url=_TEXT, fetched_at=_TIME, html=_TEXT)
 
 FETCH_LOG = combined(FETCHES, _layout(error=_TEXT))
 
+WEB_PAGES = _layout(page_id=_WHOLE, url=_TEXT, html=_TEXT)
+
+EXPORT_FILES = _layout(file_path=_TEXT, modified_at=_TIME, file_bytes=BinaryType())
+
 RAW_BOOKS = _layout(
     row_id=_WHOLE,
     run_id=_WHOLE,
@@ -100,6 +105,8 @@ CLEAN_VEHICLES = _layout(
     page=_WHOLE,
 )
 
+CLEAN_LAYOUTS = {BOOKS: CLEAN_BOOKS, VEHICLES: CLEAN_VEHICLES}
+
 STORED_BOOKS = _layout(
     "titre",
     id=_WHOLE,
@@ -141,6 +148,17 @@ LATEST_BOOKS = _layout(
     url=_TEXT, row_id=_WHOLE, scraped_at=_TIME, titre=_TEXT, prix=_REAL, en_stock=_FLAG, lowest_price=_REAL
 )
 
+FORM_FIELDS = _layout(
+    field_name=_TEXT,
+    field_no=_WHOLE,
+    section_no=_WHOLE,
+    kind=_TEXT,
+    is_required=_FLAG,
+    choices=ArrayType(_TEXT),
+    asked_if_field=_TEXT,
+    asked_if_value=_TEXT,
+)
+
 INTERFACE_QUESTIONS = [f"interface_{number}" for number in range(1, 6)]
 FUNCTION_QUESTIONS = [f"fonction_{number}" for number in range(1, 6)]
 

@@ -15,7 +15,7 @@ from etalage.functions.text import is_blank
 from etalage.operators.columns import computed_once
 from etalage.sources.exports import BOM
 from etalage.sources.filesystem import FileSystem
-from etalage.sources.tables import read_table, spread, table_path
+from etalage.sources.tables import find_table, read_table, spread
 
 # The CSV dialect: commas, LF or CRLF, and double quotes that are doubled inside a quoted field. A quote is
 # special only at the start of a field. Possessive quantifiers keep long files from overflowing the stack.
@@ -30,7 +30,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files of a data folder: its table ``export_files``, or else its real folder of that name."""
-    if FileSystem(spark, data_dir).exists(table_path(data_dir, "export_files")):
+    if find_table(spark, data_dir, "export_files"):
         return spread(read_table(spark, data_dir, "export_files"))
     return read_folder(spark, f"{data_dir}/export_files")
 

@@ -4,14 +4,12 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from etalage.functions.dates import load_time
 from etalage.operators.columns import fit_to_schema, no_rows
 from etalage.operators.ordering import Numbered, number_rows
-from etalage.sources.filesystem import FileSystem
 from etalage.sources.versions import Version, VersionedFolder
 
 _log = logging.getLogger(__name__)
@@ -34,6 +32,12 @@ class Table:
         if not self.exists():
             self.versions.commit(Version(), [])
 
+    def start_from(self, source: Version | None, id_column: str = "id") -> None:
+        """Create the table with the rows of another, if any, whose files are neither copied nor ever changed."""
+        source = source or Version()
+        highest = last_id(source) or self.read(source).agg(F.max(id_column)).first()[0] or 0
+        self.versions.commit(Version(), source.folders, last_id=highest)
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the current one. Later loads don't change them."""
         folders = (version or self.versions.latest()).folders
@@ -70,17 +74,21 @@ class Load(NamedTuple):
 class StoredTable(Table):
     """A table that gives each loaded row an ``id``, never used before, and the time of its load.
 
-    Loads are fitted to the table's layout: other columns are dropped and absent ones are null.
+    Loads are fitted to the table's layout: other columns are dropped and absent ones are null. The time goes
+    into the column ``stamp``; a backfill may name another ``clock`` than the present.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, stamp: str = "collecte_le"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        stamp: str = "collecte_le",
+        clock: Column | None = None,
+    ):
         super().__init__(spark, location, schema)
         self.stamp = stamp
-
-    def start_from(self, path: str) -> None:
-        """Create the table with the rows of the Parquet data at ``path``, which is neither copied nor changed."""
-        highest = self.spark.read.schema(self.schema).parquet(path).agg(F.max("id")).first()[0]
-        self.versions.commit(Version(), [FileSystem(self.spark, path).qualified(path)], last_id=highest or 0)
+        self._clock = F.current_timestamp() if clock is None else clock
 
     def replace(self, rows: DataFrame, order_by: Sequence[str]) -> Load:
         """Put ``rows`` in place of all old rows. Without rows, the old ones stay."""
@@ -109,9 +117,13 @@ class StoredTable(Table):
         needed = [name for name in rows.columns if name in self.schema.names or name in order_by]
         return number_rows(rows.select(*needed), order_by, "id", start=last_id(base) + 1)
 
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the load time in whole seconds, which is the same for all rows of one write."""
+        return rows.withColumn(self.stamp, F.date_trunc("second", self._clock))
+
     def _load(self, base: Version, batch: Numbered, keep: Sequence[str], traced: Sequence[str] = ()) -> Load:
         layout = StructType([*self.schema, *[batch.rows.schema[name] for name in traced]])
-        rows = fit_to_schema(batch.rows.withColumn(self.stamp, load_time()), layout)
+        rows = fit_to_schema(self.stamped(batch.rows), layout)
         if batch.n_rows:
             rows = self.write(base, rows, keep, last_id=last_id(base) + batch.n_rows)
         else:

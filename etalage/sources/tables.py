@@ -1,37 +1,53 @@
-"""Input tables: a data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""Input tables.
+
+A data folder holds each as ``<name>.parquet``, a file or a folder, or as a table ``<name>`` that a job has loaded.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from etalage import schemas
+from etalage.operators.columns import no_rows
+from etalage.sources.filesystem import FileSystem
+from etalage.sources.versions import Version, VersionedFolder
 
-_DECLARED = {
+_LAYOUTS = {
     "crawl_targets": schemas.CRAWL_TARGETS,
     "listing_pages": schemas.FETCHES,
     "detail_pages": schemas.FETCHES,
+    "pages": schemas.WEB_PAGES,
     "raw_books": schemas.RAW_BOOKS,
     "raw_vehicles": schemas.RAW_VEHICLES,
+    "export_files": schemas.EXPORT_FILES,
     "form_responses": schemas.RESPONSES,
+    "form_fields": schemas.FORM_FIELDS,
     schemas.BOOKS: schemas.STORED_BOOKS,
     schemas.VEHICLES: schemas.STORED_VEHICLES,
     schemas.RUN_LOG: schemas.STORED_RUNS,
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table ``name`` lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def find_table(spark: SparkSession, data_dir: str, name: str) -> Version | None:
+    """Where the rows of the table ``name`` lie, or None if the data folder has no such table."""
+    files = FileSystem(spark, data_dir)
+    location = files.qualified(f"{data_dir}/{name}")
+    if files.exists(location) and (loaded := VersionedFolder(spark, location).latest()).number:
+        return loaded
+    return Version(folders=[f"{location}.parquet"]) if files.exists(f"{location}.parquet") else None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder, with its declared layout if it has one."""
-    reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """The table ``name`` of a data folder, read with its declared layout."""
+    found = find_table(spark, data_dir, name)
+    if found is None:
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
+    layout = _LAYOUTS[name]
+    return spark.read.schema(layout).parquet(*found.folders) if found.folders else no_rows(spark, layout)
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits for the costly work on its rows.
 
-    A scan with enough splits, as every large one has, isn't shuffled.
+    A scan with more splits than cores, as every large one has, isn't shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -3,9 +3,8 @@
 from pyspark.sql import SparkSession
 
 from etalage import schemas
-from etalage.sources.filesystem import FileSystem
 from etalage.sources.store import StoredTable
-from etalage.sources.tables import table_path
+from etalage.sources.tables import find_table
 
 
 class Warehouse:
@@ -22,11 +21,8 @@ class Warehouse:
     def create_missing_tables(self, data_dir: str | None = None) -> None:
         """Create the tables that don't exist yet: from their namesakes in ``data_dir`` if any, else empty."""
         for name, table in self.tables.items():
-            path = data_dir and table_path(data_dir, name)
-            if path and not table.exists() and FileSystem(self.spark, path).exists(path):
-                table.start_from(path)
-            else:
-                table.create()
+            if not table.exists():
+                table.start_from(find_table(self.spark, data_dir, name) if data_dir else None)
 
     def export_location(self, source: str) -> str:
         """Where the clean CSV export of ``source`` is kept."""

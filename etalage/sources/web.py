@@ -3,9 +3,12 @@
 import sys
 import time
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
+from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -22,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Seconds that one page may take.
 PAGE_TIME_LIMIT = 45.0
 
+# A dead host would otherwise cost the full time limit for each of its pages.
+_MAX_SILENCES = 3
+
 Download = Callable[[str, float], str]
 
 
@@ -56,19 +62,29 @@ def fetch_pages(
     """
     layout = to_arrow_schema(schemas.FETCH_LOG)
 
-    def attempt(url: str) -> dict[str, object]:
-        try:
-            outcome = {"html": get(url, time_limit)}
-        except (OSError, HTTPException, ValueError, LookupError) as error:
-            outcome = {"error": f"{type(error).__name__}: {error}"}
-        return {"fetched_at": datetime.now(UTC), **outcome}
-
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        silences: Counter[str] = Counter()
         for batch in batches:
             for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([request | attempt(request["url"])], layout)
+                outcome = _attempt(partial(get, request["url"], time_limit), request["host"], silences)
+                yield pa.RecordBatch.from_pylist([{**request, **outcome, "fetched_at": datetime.now(UTC)}], layout)
 
     host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
     lane = F.pmod(F.xxhash64("url"), F.lit(connections_per_host))
-    lanes = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, host, lane)
-    return lanes.select("fetch_id", "url").mapInArrow(fetch_batches, schemas.FETCH_LOG)
+    tasks = requests.sparkSession.sparkContext.defaultParallelism
+    lanes = requests.select("fetch_id", "url", host.alias("host")).repartition(tasks, "host", lane)
+    return lanes.mapInArrow(fetch_batches, schemas.FETCH_LOG)
+
+
+def _attempt(get_page: Callable[[], str], host: str, silences: Counter[str]) -> dict[str, str]:
+    """The page's ``html`` or an ``error``. ``silences`` counts each host's unanswered requests in a row."""
+    if silences[host] >= _MAX_SILENCES:
+        return {"error": f"not tried, because the host failed to answer {_MAX_SILENCES} times in a row"}
+    try:
+        html = get_page()
+    except (OSError, HTTPException, ValueError, LookupError) as error:
+        unanswered = isinstance(error, OSError) and not isinstance(error, HTTPError)
+        silences[host] = silences[host] + 1 if unanswered else 0
+        return {"error": f"{type(error).__name__}: {error}"}
+    silences[host] = 0
+    return {"html": html}

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from etalage.operators.columns import no_rows
 
+# All copies of a row meet in one task to be recognised, so a batch's size is what bounds that task.
+MAX_BYTES_PER_BATCH = 8 << 30
+
 
 class StreamJob(ABC):
     """A stream into a table. Table and checkpoint both lie under ``location``, so a new start resumes there."""
@@ -19,14 +22,11 @@ class StreamJob(ABC):
         self._output = f"{location}/table"
         self._checkpoint = f"{location}/checkpoint"
 
-    def read(self, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def read(self, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """The Parquet files that land anywhere under ``folder``, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(folder)
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(self.input_schema).options(**options).parquet(folder)
 
     def start(self, rows: DataFrame, keep_running: bool = False) -> StreamingQuery:
         """Process the ``rows`` that have arrived and then stop, or with ``keep_running`` wait for more."""

@@ -16,7 +16,17 @@ _AMOUNTS = [0.0, 0.1, 0.1, 0.25, 0.3, 0.5, 0.5, 0.7, -3.0, 1e9, float("nan"), fl
 _VALUES = {
     "crawl_targets": {
         "source": ["livres", "vehicules", "Livres"],
-        "url_template": ["u{}", "{}/{}", "u[1-3]", "[03-004]/[1-2]", "u[3-1]", "u", "{}[5-6]", "[1-1234567]", "$1\\[0-0]"],
+        "url_template": [
+            "u{}",
+            "{}/{}",
+            "u[1-3]",
+            "[03-004]/[1-2]",
+            "u[3-1]",
+            "u",
+            "{}[5-6]",
+            "[1-1234567]",
+            "$1\\[0-0]",
+        ],
         "nb_pages": [-1, 0, 1, 3, 100, 101],
     },
     "listing_pages": {"url": ["u1", "u2", "U1", ""], "html": ["", "é", "<p>"]},
@@ -108,7 +118,9 @@ def write_awkward_tables(samples, folder, seed=0):
         pq.write_table(pa.Table.from_pylist(rows + copies, layout), folder / f"{table}.parquet")
     names = ["field_name", "is_required", "choices", "asked_if_field", "asked_if_value"]
     form = [dict(zip(names, row), field_no=1, section_no=1, kind="text") for row in _FORM]
-    pq.write_table(pa.Table.from_pylist(form, pq.read_schema(samples / "form_fields.parquet")), folder / "form_fields.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(form, pq.read_schema(samples / "form_fields.parquet")), folder / "form_fields.parquet"
+    )
 
 
 def _pool(table, field):

@@ -184,7 +184,9 @@ class Crawl:
 
     @cached_property
     def details(self):
-        return {url: details(page) for url, page in self.detail_pages.items() if page.find_all("table", "table-striped")}
+        return {
+            url: details(page) for url, page in self.detail_pages.items() if page.find_all("table", "table-striped")
+        }
 
     def cards(self, source, url):
         read = {"livres": book_cards, "vehicules": vehicle_cards}[source]
@@ -208,7 +210,9 @@ class Crawl:
             for page, _, cards in self.walk(target):
                 for card in cards:
                     if source == "livres":
-                        card |= NO_DETAILS if target["avec_fiches"] is False else self.details.get(card["url"], NO_DETAILS)
+                        card |= NO_DETAILS if target["avec_fiches"] is False else self.details.get(
+                            card["url"], NO_DETAILS
+                        )
                     rows.append({"target_id": target["target_id"], "page": page} | card)
         return rows
 
@@ -248,7 +252,9 @@ def _parse_json(decoded):
     header = sorted({key for item in objects for key in item})
 
     def cell(value):
-        return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return value if value is None or isinstance(value, str) else json.dumps(
+            value, separators=(",", ":"), ensure_ascii=False
+        )
 
     return header, [[cell(item.get(key)) for key in header] for item in objects]
 

@@ -73,7 +73,12 @@ def test_measures_equal_plain_windows(skewed, keys):
             "next": F.lead(whole).over(ordered),
         }
     )
-    measures = {"before": sum_before(term), "total": group_sum(F.col("value")), "last": previous(whole), "next": following(whole)}
+    measures = {
+        "before": sum_before(term),
+        "total": group_sum(F.col("value")),
+        "last": previous(whole),
+        "next": following(whole),
+    }
     assert_same_rows(over_groups(skewed, keys, ["place"], **measures), expected)
 
 
@@ -82,7 +87,10 @@ def test_quantiles_equal_numpy(skewed):
     groups = defaultdict(list)
     for key, _, value in skewed_rows():
         groups[key] += [] if value is None else [value]
-    expected = [(key, len(values), *np.quantile(values, list(probabilities.values())).tolist()) for key, values in groups.items()]
+    expected = [
+        (key, len(values), *np.quantile(values, list(probabilities.values())).tolist())
+        for key, values in groups.items()
+    ]
     ranked = rank_values(value_counts(skewed, ["key"], "value"), ["key"])
     assert_same_rows(quantiles(ranked, ["key"], probabilities), expected)
 
@@ -120,7 +128,10 @@ def test_clusters_equal_those_of_all_pairs(spark, max_task_rows):
     chance = random.Random(5)
     values = [None] * 40 + [2**62 + offset for offset in range(200)]
     groups = ["hot"] * 6 + [None, "", "a", "b"]
-    rows = [(number, chance.choice(groups), chance.choice(values), chance.choice(values)) for number in chance.sample(range(10**6), 500)]
+    rows = [
+        (number, chance.choice(groups), chance.choice(values), chance.choice(values))
+        for number in chance.sample(range(10**6), 500)
+    ]
 
     clusters = {row: {row} for row in rows}
     for one in rows:

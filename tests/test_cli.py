@@ -11,7 +11,7 @@ from etalage import schemas
 from etalage.cli import main
 from etalage.plans.reports import BOOK_REPORT, VEHICLE_REPORT
 from etalage.sources.exports import read_csv_export, write_csv_export
-from etalage.sources.tables import table_path
+from etalage.sources.tables import read_table
 from etalage.sources.versions import VersionedFolder
 from etalage.sources.warehouse import Warehouse
 from etalage.streaming.listings import VehicleExtraction
@@ -27,13 +27,16 @@ def data(spark, tmp_path_factory):
     """A made-up shop with three pages, whose own settings ask for one page without details, and a dead car site."""
     folder = str(tmp_path_factory.mktemp("data"))
     tables = {
-        "crawl_targets": [(1, "livres", "http://b.example/{}", 1, False), (2, "vehicules", "http://c.example/{}", 1, None)],
+        "crawl_targets": [
+            (1, "livres", "http://b.example/{}", 1, False),
+            (2, "vehicules", "http://c.example/{}", 1, None),
+        ],
         "listing_pages": [(page, f"http://b.example/{page}", at(1), book_page(f"T{page}")) for page in (1, 2, 3)],
         "detail_pages": [(1, "http://b.example/book", at(1), "<table class=table-striped><tr><th>Tax<td>£1")],
     }
     for name, rows in tables.items():
         layout = schemas.CRAWL_TARGETS if name == "crawl_targets" else schemas.FETCHES
-        frame(spark, layout, rows).write.parquet(table_path(folder, name))
+        frame(spark, layout, rows).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
 
@@ -47,33 +50,52 @@ def test_collect_replaces_exports_and_logs(spark, data, tmp_path):
     assert sorted(rows_of(warehouse.books.read(), "id", "titre", "tax")) == [(1, "T1", 1.0), (2, "T2", 1.0)]
     collect("livres", "--pages", "1", "--no-details")
     assert rows_of(warehouse.books.read(), "id", "titre", "tax") == [(3, "T1", None)]
-    assert rows_of(read_csv_export(spark, warehouse.export_location("livres"), schemas.CLEAN_BOOKS), "titre") == [("T1",)]
+    assert rows_of(
+        read_csv_export(spark, warehouse.export_location("livres"), schemas.CLEAN_BOOKS), "titre"
+    ) == [("T1",)]
 
     warehouse.vehicles.insert(marque="Kia")
     collect("vehicules", "--pages", "100")
     assert rows_of(warehouse.vehicles.read(), "marque") == [("Kia",)]
     assert read_csv_export(spark, warehouse.export_location("vehicules"), schemas.CLEAN_VEHICLES) is None
 
-    log = sorted(rows_of(warehouse.run_log.read()))
+    log = sorted(rows_of(read_table(spark, warehouse.root, schemas.RUN_LOG)))
     assert [entry[:4] for entry in log] == [(1, "livres", 2, 2), (2, "livres", 1, 1), (3, "vehicules", 100, 0)]
     assert all(0 < seconds == round(seconds, 1) and time.microsecond == 0 for *_, seconds, time in log)
 
 
-@pytest.mark.parametrize("arguments", ["disques", "livres --pages 0", "livres --pages 101", "livres --pages two", "livres --data nowhere"])
+@pytest.mark.parametrize(
+    "arguments", ["disques", "livres --pages 0", "livres --pages 101", "livres --pages two", "livres --data nowhere"]
+)
 def test_a_bad_command_writes_nothing(spark, data, tmp_path, arguments):
     assert main(["collect", "--data", data, "--warehouse", str(tmp_path), *arguments.split()], spark) != 0
     assert list(tmp_path.iterdir()) == []
 
 
 def test_the_process_fails_on_bad_arguments():
-    command = [sys.executable, "-m", "etalage", "collect", "livres", "--pages", "101", "--data", "x", "--warehouse", "y"]
+    command = [
+        sys.executable,
+        "-m",
+        "etalage",
+        "collect",
+        "livres",
+        "--pages",
+        "101",
+        "--data",
+        "x",
+        "--warehouse",
+        "y",
+    ]
     finished = subprocess.run(command, cwd=Path(__file__).parent.parent, capture_output=True, text=True, timeout=60)
     assert finished.returncode == 2 and "from 1 to 100" in finished.stderr
 
 
 @pytest.mark.parametrize(
     ("source", "layout", "report", "label"),
-    [("livres", schemas.CLEAN_BOOKS, BOOK_REPORT, "£2000.00"), ("vehicules", schemas.CLEAN_VEHICLES, VEHICLE_REPORT, "2 000 FCFA")],
+    [
+        ("livres", schemas.CLEAN_BOOKS, BOOK_REPORT, "£2000.00"),
+        ("vehicules", schemas.CLEAN_VEHICLES, VEHICLE_REPORT, "2 000 FCFA"),
+    ],
 )
 def test_a_report_falls_back_to_the_export(spark, tmp_path, source, layout, report, label):
     output = VersionedFolder(spark, str(tmp_path / "report"))
@@ -84,21 +106,44 @@ def test_a_report_falls_back_to_the_export(spark, tmp_path, source, layout, repo
     assert main(command, spark) == 0
 
     folder = Path(output.current_folder().removeprefix("file:"))
-    assert {path.name for path in folder.iterdir()} == {"selected_rows", "facet_values", *report.panels, *report.listings}
+    assert {path.name for path in folder.iterdir()} == {
+        "selected_rows",
+        "facet_values",
+        *report.panels,
+        *report.listings,
+    }
     assert rows_of(spark.read.parquet(str(next(folder.glob("*_kpis")))), "price_label") == [(label,)]
     assert sorted(rows_of(spark.read.parquet(str(folder / "facet_values")))) == [("A", 1), ("B", 2)]
 
 
+def test_fetches_are_added_to_the_data_folder(spark, tmp_path):
+    # These addresses are refused before any connection is made.
+    frame(spark, schemas.CRAWL_TARGETS, [(1, "livres", "ftp://b.example/{}", 2, True)]).write.parquet(
+        f"{tmp_path}/crawl_targets.parquet"
+    )
+    earlier = frame(spark, schemas.FETCHES, [(7, "ftp://b.example/1", at(1), book_page("T"))])
+    earlier.write.parquet(f"{tmp_path}/listing_pages.parquet")
+    expected = {"listing_pages": [(7, "1"), (8, "1"), (9, "2")], "detail_pages": [(1, "book")]}
+    for table, fetches in expected.items():
+        assert main(["fetch", table, "--data", str(tmp_path)], spark) == 0
+        stored = sorted(rows_of(read_table(spark, str(tmp_path), table), "fetch_id", "url"))
+        assert stored == [(number, f"ftp://b.example/{path}") for number, path in fetches]
+
+
 def test_extract(spark, data, tmp_path):
     price = {"id": "price", "type": "SelectorText", "parentSelectors": ["_root"], "selector": "p"}
     (tmp_path / "spec.json").write_text(json.dumps({"startUrl": ["http://b.example/[3-9]"], "selectors": [price]}))
-    assert main(["extract", str(tmp_path / "spec.json"), "--format", "json", "--data", data, "--output", str(tmp_path)], spark) == 0
+    assert main(
+        ["extract", str(tmp_path / "spec.json"), "--format", "json", "--data", data, "--output", str(tmp_path)], spark
+    ) == 0
     (export,) = tmp_path.glob("v*/*.json")
     assert json.loads(export.read_bytes()) == [{"url": "http://b.example/3", "price": "£5"}]
 
 
 def test_stream(spark, data, tmp_path):
-    assert main(["stream", "vehicle-extraction", "--input", table_path(data, "listing_pages"), "--output", str(tmp_path)], spark) == 0
+    assert main(
+        ["stream", "vehicle-extraction", "--input", f"{data}/listing_pages.parquet", "--output", str(tmp_path)], spark
+    ) == 0
     assert VehicleExtraction(spark, str(tmp_path)).result().isEmpty()
 
 

@@ -98,7 +98,9 @@ def test_a_limit_of_zero(spark):
 
 def test_approximate_curves(spark, data_dir):
     ads = [ad for ad in load(data_dir, "vehicules") if 0 <= (ad["kilometrage"] or 0) <= 600_000]
-    mileages = {make: numbers for make, numbers in grouped(ads, "marque", "kilometrage").items() if len(set(numbers)) > 1}
+    mileages = {
+        make: numbers for make, numbers in grouped(ads, "marque", "kilometrage").items() if len(set(numbers)) > 1
+    }
     curves = reports.approx_mileage_density(spark, data_dir).toPandas().sort_values("point_no")
     assert set(curves.marque) == set(mileages)
     for make, curve in curves.groupby("marque"):
@@ -134,7 +136,8 @@ def test_approximate_headline_figures(spark, data_dir):
 
 
 def test_distinct_ads(spark, data_dir):
-    sql = f"SELECT date_trunc('month', scraped_at)::DATE, titre_annonce, prix, kilometrage FROM ({cleaning_sql.PARSED_ADS})"
+    columns = "date_trunc('month', scraped_at)::DATE, titre_annonce, prix, kilometrage"
+    sql = f"SELECT {columns} FROM ({cleaning_sql.PARSED_ADS})"
     ads = defaultdict(set)
     for month, *ad in rows_of(run_sql(data_dir, sql)):
         ads[month].add(tuple(ad))
@@ -146,14 +149,18 @@ def test_distinct_ads(spark, data_dir):
         seen |= ads[month]
         assert (in_month, so_far) == pytest.approx((len(ads[month]), len(seen)), rel=0.03, abs=2)
 
-    summer = history.monthly_ad_sketches(read_table(spark, data_dir, "raw_vehicles")).where(F.quarter("month_start") == 3)
+    summer = history.monthly_ad_sketches(
+        read_table(spark, data_dir, "raw_vehicles")
+    ).where(F.quarter("month_start") == 3)
     expected = set().union(*[ads[month] for month in ads if month.month in (7, 8, 9)])
     assert history.distinct_ads(summer).first().n_ads == pytest.approx(len(expected), rel=0.03, abs=2)
 
 
 def test_sample_is_fair_and_repeatable(spark, data_dir):
     strata = ["annee", "boite_vitesses"]
-    points = pd.DataFrame(load(data_dir, "vehicules")).dropna(subset=["annee", "prix"]).fillna({strata[1]: "Non renseignée"})
+    points = pd.DataFrame(load(data_dir, "vehicules")).dropna(subset=["annee", "prix"]).fillna(
+        {strata[1]: "Non renseignée"}
+    )
     points["size"] = points.groupby(strata).id.transform("size")
     points[["id_rank", "price_rank"]] = points.groupby(strata)[["id", "prix"]].rank()
 

@@ -2,13 +2,15 @@
 
 import io
 import urllib.request
+from collections import Counter
 from email.message import Message
+from urllib.error import HTTPError
 
 import pytest
 
 from etalage.operators.fetches import current_pages
 from etalage.plans.fetch import fetch_into, fetch_log
-from etalage.sources.web import download
+from etalage.sources.web import download, fetch_pages
 from tests.helpers import frame, rows_of
 
 
@@ -51,8 +53,25 @@ def test_each_page_or_its_failure_is_stored(spark, tmp_path):
         return f"<p>{url}"
 
     log = fetch_log(spark, str(tmp_path))
-    addresses = frame(spark, "url string", [("http://up.example/",), ("http://down.example/",), ("http://up.example/",)])
+    addresses = frame(
+        spark, "url string", [("http://up.example/",), ("http://down.example/",), ("http://up.example/",)]
+    )
     assert [fetch_into(log, addresses, time_limit=3, get=get) for _ in range(2)] == [2, 2]
     failure, page = (None, "TimeoutError: not complete after 3 s"), ("<p>http://up.example/", None)
-    assert sorted(rows_of(log.read(), "fetch_id", "html", "error")) == [(1, *failure), (2, *page), (3, *failure), (4, *page)]
+    assert sorted(rows_of(log.read(), "fetch_id", "html", "error")) == [
+        (1, *failure),
+        (2, *page),
+        (3, *failure),
+        (4, *page),
+    ]
     assert rows_of(current_pages(log.read()), "fetch_id") == [(4,)]
+
+
+def test_a_silent_host_is_given_up_but_one_with_missing_pages_is_not(spark):
+    def get(url, time_limit):
+        raise TimeoutError() if "silent" in url else HTTPError(url, 404, "Not Found", Message(), None)
+
+    addresses = [f"http://{host}.example/{page}" for host in ("silent", "sparse") for page in range(10)]
+    fetched = fetch_pages(frame(spark, "fetch_id long, url string", enumerate(addresses)), 1, 1, get)
+    errors = Counter(error[:9] for (error,) in rows_of(fetched, "error"))
+    assert errors == {"TimeoutEr": 3, "not tried": 7, "HTTPError": 10}

@@ -130,7 +130,9 @@ def test_titles(spark):
 
 
 def test_labels_take_halves_to_even(spark):
-    pounds = apply_to(spark, lambda value: labels.decimal_label(value, "£"), [0.125, 0.375, 2.675, 1234.5, None], "double")
+    pounds = apply_to(
+        spark, lambda value: labels.decimal_label(value, "£"), [0.125, 0.375, 2.675, 1234.5, None], "double"
+    )
     assert pounds == ["£0.12", "£0.38", "£2.67", "£1234.50", "—"]
     francs = apply_to(spark, lambda value: labels.whole_label(value, "FCFA"), [3_450_000.5, 999.5, None], "double")
     assert francs == ["3 450 000 FCFA", "1 000 FCFA", "—"]

@@ -17,7 +17,7 @@ from etalage.models.prices import PriceModel
 from etalage.models.satisfaction import rating_regression
 from etalage.models.segments import segment_ads
 from etalage.queries import models
-from etalage.sources.tables import read_table, table_path
+from etalage.sources.tables import read_table
 from tests.helpers import assert_same_rows, frame, load, rows_of
 
 QUESTIONS = [*schemas.INTERFACE_QUESTIONS, *schemas.FUNCTION_QUESTIONS]
@@ -65,7 +65,7 @@ def test_categories_beat_guessing(spark, data_dir):
 def test_held_back_labels_have_no_influence(spark, data_root, tmp_path, query, table, label, false_label):
     rows = read_table(spark, str(data_root / "sf0.001"), table)
     falsified = rows.withColumn(label, F.when(F.col("id") % 5 == 0, false_label).otherwise(F.col(label)))
-    falsified.write.parquet(table_path(str(tmp_path), table))
+    falsified.write.parquet(f"{tmp_path}/{table}.parquet")
     results = [query(spark, str(folder)).drop("subset", label) for folder in (tmp_path, data_root / "sf0.001")]
     assert_same_rows(*results)
 
@@ -100,9 +100,15 @@ def test_segments_are_tight_and_ordered_by_price(spark, data_dir):
     assert (own <= distances.min(axis=1)).mean() >= 0.95
 
 
-@pytest.mark.parametrize(("prices", "n_segments"), [([5, 5], 1), ([1, 5, 5, 9], 3), ([*[5] * 5000, 6, 7, 8, 9, 10, 11], 6)])
+@pytest.mark.parametrize(
+    ("prices", "n_segments"), [([5, 5], 1), ([1, 5, 5, 9], 3), ([*[5] * 5000, 6, 7, 8, 9, 10, 11], 6)]
+)
 def test_segments_of_few_distinct_points(spark, prices, n_segments):
-    ads = frame(spark, "id long, annee long, kilometrage long, prix long", [(n, 2010, 0, price) for n, price in enumerate(prices)])
+    ads = frame(
+        spark,
+        "id long, annee long, kilometrage long, prix long",
+        [(n, 2010, 0, price) for n, price in enumerate(prices)],
+    )
     segments = sorted(set(rows_of(segment_ads(ads), "prix", "segment")))
     assert len(segments) == len(set(prices))
     assert list(dict.fromkeys(segment for _, segment in segments)) == list(range(1, n_segments + 1))
@@ -110,7 +116,11 @@ def test_segments_of_few_distinct_points(spark, prices, n_segments):
 
 def test_rating_regression_equals_numpy(spark, data_dir):
     responses = {row["response_id"]: row for row in load(data_dir, "form_responses")}.values()
-    used = [row for row in responses if row["rating"] in range(11) and all(row[name] in AGREEMENT_SCALE for name in QUESTIONS)]
+    used = [
+        row
+        for row in responses
+        if row["rating"] in range(11) and all(row[name] in AGREEMENT_SCALE for name in QUESTIONS)
+    ]
     scores = np.array([[1, *[AGREEMENT_SCALE.index(row[name]) + 1 for name in QUESTIONS]] for row in used])
     ratings = np.array([row["rating"] for row in used])
     coefficients, (residual,), *_ = np.linalg.lstsq(scores, ratings)
@@ -122,7 +132,9 @@ def test_rating_regression_equals_numpy(spark, data_dir):
 def test_rating_regression_without_variety(spark):
     chance = random.Random(8)
     answers = [{name: chance.choice(AGREEMENT_SCALE) for name in QUESTIONS} for _ in range(40)]
-    responses = frame(spark, schemas.RESPONSES, [row | {"response_id": n, "rating": 7} for n, row in enumerate(answers)])
+    responses = frame(
+        spark, schemas.RESPONSES, [row | {"response_id": n, "rating": 7} for n, row in enumerate(answers)]
+    )
     assert set(rows_of(rating_regression(responses), "coefficient", "r_squared")) == {(7.0, None), (0.0, None)}
     assert rating_regression(responses.withColumn("fonction_5", F.col("interface_1"))).isEmpty()
     assert rating_regression(responses.limit(10)).isEmpty()
@@ -130,11 +142,18 @@ def test_rating_regression_without_variety(spark):
 
 def test_planted_themes_are_found(spark):
     # The answers are made up for the test.
-    planted = [["lent", "chargement", "attente", "vitesse"], ["couleur", "menu", "design", "police"], ["csv", "export", "fichier"]]
+    planted = [
+        ["lent", "chargement", "attente", "vitesse"],
+        ["couleur", "menu", "design", "police"],
+        ["csv", "export", "fichier"],
+    ]
     filler = "le la de et un très est pas pour trop".split()
     chance = random.Random(9)
     subjects = [chance.choice([*planted, []]) for _ in range(1500)]
-    texts = [" ".join(chance.choices(filler, k=chance.randint(1, 9)) + chance.sample(words, min(3, len(words)))) for words in subjects]
+    texts = [
+        " ".join(chance.choices(filler, k=chance.randint(1, 9)) + chance.sample(words, min(3, len(words))))
+        for words in subjects
+    ]
     rows = [{"response_id": n, "points_forts": text.title(), "manques": " ?"} for n, text in enumerate(texts)]
 
     answers = themes.free_text_answers(frame(spark, schemas.RESPONSES, rows + rows[:50]))
@@ -145,7 +164,9 @@ def test_planted_themes_are_found(spark):
 
 
 def test_variants_get_one_name(spark):
-    usual = [("Citroën", "Berlingo")] * 300 + [("Citroën", "307")] * 100 + [("Mercedes-Benz", "Vito")] * 50 + [("Citron", "X")] * 60
+    usual = [("Citroën", "Berlingo")] * 300 + [("Citroën", "307")] * 100 + [
+        ("Mercedes-Benz", "Vito")
+    ] * 50 + [("Citron", "X")] * 60
     variants = {
         ("CITROEN", " berlingo"): ("Citroën", "Berlingo", "restyled", "restyled"),
         ("Citrroën", "Berlnigo"): ("Citroën", "Berlingo", "misspelt", "misspelt"),

@@ -113,7 +113,9 @@ def test_selector_health(spark, data_dir):
             values = {page: [card[name] for card in cards] for page, _, cards in crawl.walk(target)}
             cards, empty = sum(map(len, values.values())), sum(texts.count("") for texts in values.values())
             blank = [page for page, texts in values.items() if not any(texts)]
-            expected.append((target["target_id"], name, cards, empty, empty / cards, len(blank), min(blank, default=None)))
+            expected.append(
+                (target["target_id"], name, cards, empty, empty / cards, len(blank), min(blank, default=None))
+            )
     assert_same_rows(pages.selector_health(spark, data_dir), expected)
 
 
@@ -197,7 +199,9 @@ def test_ingestion(spark, data_dir, tmp_path):
 
 def test_a_collection_is_logged(spark, data_dir, tmp_path):
     crawl = Crawl(data_dir)
-    earlier = [(row["id"], row["source"], row["nb_pages"], row["nb_lignes"]) for row in load(data_dir, "journal_scraping")]
+    earlier = [
+        (row["id"], row["source"], row["nb_pages"], row["nb_lignes"]) for row in load(data_dir, "journal_scraping")
+    ]
     requested = sum(len(plain.frontier(target)) for target in crawl.of("vehicules"))
     written = len(cleaned(tmp_path, "vehicules", crawl.scrape("vehicules")))
     added = (last_id(data_dir, "journal_scraping") + 1, "vehicules", requested, written)

@@ -21,12 +21,14 @@ def step(id_, kind, css, parent="_root", **options):
 
 
 def sitemap(*steps):
-    return Sitemap.from_json(json.dumps({"startUrl": ["http://s.example/[1-2]", "http://s.example/3"], "selectors": steps}))
+    return Sitemap.from_json(
+        json.dumps({"startUrl": ["http://s.example/[1-2]", "http://s.example/3"], "selectors": steps})
+    )
 
 
 def run(spark, *steps):
     pages = frame(spark, "url string, html string", list(PAGES.items()))
-    return run_sitemap(sitemap(*steps), start_pages(spark, sitemap(*steps)), pages, pages).drop("url")
+    return run_sitemap(sitemap(*steps), start_pages(spark, sitemap(*steps)), pages).drop("url")
 
 
 def test_links_are_followed_through_several_pages(spark):

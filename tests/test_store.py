@@ -13,7 +13,7 @@ from etalage.plans.seller_runs import SellerRuns
 from etalage.queries import loads_sql, pages_sql
 from etalage.sources.fallback import choose_source
 from etalage.sources.store import MergingTable, Table
-from etalage.sources.tables import read_table, table_path
+from etalage.sources.tables import find_table, read_table
 from etalage.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, at, frame, rows_of, run_sql
 
@@ -23,11 +23,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house é"))
 
 
-@pytest.fixture
-def small_dir(data_root):
-    return str(data_root / "sf0.001")
-
-
 def books(spark, *titles):
     return frame(spark, "place long, titre string", list(enumerate(titles)))
 
@@ -74,7 +69,9 @@ def test_a_writer_that_was_overtaken_fails(spark, warehouse):
 
 def test_a_merging_table_compacts_itself_and_ignores_replayed_batches(spark, tmp_path):
     batch = frame(spark, "key string, n long", [("a", 1), (None, 10)])
-    table = MergingTable(spark, str(tmp_path), batch.schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
+    table = MergingTable(
+        spark, str(tmp_path), batch.schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2
+    )
     for batch_id in (0, 1, 1, 2, 2, 3):
         table.upsert(batch, batch_id)
         assert len(table.versions.latest().folders) <= 2
@@ -83,19 +80,23 @@ def test_a_merging_table_compacts_itself_and_ignores_replayed_batches(spark, tmp
 
 def test_new_ads_can_be_loaded_in_batches_and_again(spark, small_dir, warehouse):
     table, raw = warehouse.vehicles, read_table(spark, small_dir, "raw_vehicles")
-    table.start_from(table_path(small_dir, "vehicules"))
+    table.start_from(find_table(spark, small_dir, "vehicules"))
     held = table.read()
     is_early = F.col("row_id") <= raw.agg(F.percentile_approx("row_id", 0.5)).first()[0]
-    written = [loads.insert_new_vehicles(table, batch).n_rows for batch in (raw.where(is_early), raw.where(~is_early), raw)]
+    written = [
+        loads.insert_new_vehicles(table, batch).n_rows for batch in (raw.where(is_early), raw.where(~is_early), raw)
+    ]
     assert written[0] and written[1] and not written[2]
-    assert_same_rows(table.read().exceptAll(held).drop("collecte_le"), run_sql(small_dir, loads_sql.INSERT_NEW_VEHICLES))
+    assert_same_rows(
+        table.read().exceptAll(held).drop("collecte_le"), run_sql(small_dir, loads_sql.INSERT_NEW_VEHICLES)
+    )
 
 
 def test_upsert(spark, warehouse, tmp_path):
     stored = [(7, "a", None), (8, "a", None), (9, "a", "u")]
     stored = [{"id": id_, "titre": title, "url": url, "prix": 1.0, "collecte_le": at(1)} for id_, title, url in stored]
-    frame(spark, schemas.STORED_BOOKS, stored).write.parquet(str(tmp_path / "stored"))
-    warehouse.books.start_from(str(tmp_path / "stored"))
+    frame(spark, schemas.STORED_BOOKS, stored).write.parquet(str(tmp_path / "livres.parquet"))
+    warehouse.books.start_from(find_table(spark, str(tmp_path), "livres"))
     raw = [(1, " a", "£2"), (2, "a ", None), (4, "c", "£4"), (3, "b", "£3"), (5, None, "£5")]
     raw = frame(spark, schemas.RAW_BOOKS, [{"row_id": row, "titre": title, "prix": price} for row, title, price in raw])
     untitled = Table(spark, str(tmp_path / "untitled"), schemas.RAW_BOOKS)
@@ -114,7 +115,10 @@ def test_upsert(spark, warehouse, tmp_path):
 
 
 def test_a_refused_run_says_why(spark, warehouse):
-    raw = [{"run_id": run, "row_id": row, "titre": title} for row, (run, title) in enumerate([(1, "a"), (1, None), (2, "")])]
+    raw = [
+        {"run_id": run, "row_id": row, "titre": title}
+        for row, (run, title) in enumerate([(1, "a"), (1, None), (2, "")])
+    ]
     assert sorted(rows_of(loads.load_book_runs(warehouse.books, frame(spark, schemas.RAW_BOOKS, raw)))) == [
         (1, 2, 1, False, "titre must not be null, but is in 1 rows", 0, None, None),
         (2, 1, 0, True, None, 1, 1, 1),
@@ -165,5 +169,10 @@ def test_the_first_available_source_is_chosen(spark):
     full, empty = books(spark, "a"), books(spark)
     offers = [(full, full, full), (empty, empty, full), (None, None, empty), (empty, None, None)]
     chosen = [choose_source(spark, schemas.CLEAN_BOOKS, *offer) for offer in offers]
-    assert [(origin, rows.count()) for origin, rows in chosen] == [("table", 1), ("export", 0), ("session", 0), ("none", 0)]
+    assert [(origin, rows.count()) for origin, rows in chosen] == [
+        ("table", 1),
+        ("export", 0),
+        ("session", 0),
+        ("none", 0),
+    ]
     assert all(rows.schema.simpleString() == schemas.CLEAN_BOOKS.simpleString() for _, rows in chosen)

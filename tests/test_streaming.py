@@ -20,7 +20,12 @@ def stream(spark, folder, job_type, *deliveries):
 
 
 def response(number, day, rating):
-    return {"response_id": number, "submitted_at": at(day, hour=23), "rating": rating, "types_problemes": ["Autre", None]}
+    return {
+        "response_id": number,
+        "submitted_at": at(day, hour=23),
+        "rating": rating,
+        "types_problemes": ["Autre", None],
+    }
 
 
 RESPONSES = [response(1, 30, 9), response(1, 30, 9)], [response(2, 1, None), response(1, 30, 9)], [response(3, 30, 12)]
@@ -49,15 +54,30 @@ def test_every_version_of_a_page_is_extracted_once(spark, tmp_path):
         cards = "".join(f"<div class=ad-specification><h4>{title}</h4></div>" for title in titles)
         return number, "http://cars.example/1", at(number), cards or None
 
-    stored = stream(spark, tmp_path, VehicleExtraction, [fetch(9, "a", "b"), fetch(3)], [fetch(1, "old"), fetch(9, "a", "b")])
-    assert sorted(rows_of(stored, "fetch_id", "pos", "titre_annonce", "prix")) == [(1, 1, "old", ""), (9, 1, "a", ""), (9, 2, "b", "")]
+    stored = stream(
+        spark, tmp_path, VehicleExtraction, [fetch(9, "a", "b"), fetch(3)], [fetch(1, "old"), fetch(9, "a", "b")]
+    )
+    assert sorted(rows_of(stored, "fetch_id", "pos", "titre_annonce", "prix")) == [
+        (1, 1, "old", ""),
+        (9, 1, "a", ""),
+        (9, 2, "b", ""),
+    ]
 
 
 def test_the_first_collected_ad_wins_even_if_it_comes_last(spark, tmp_path):
     def ad(number, title, price):
-        return {"row_id": number, "scraped_at": at(number), "titre_annonce": title, "prix": price, "region": f"r{number}"}
-
-    deliveries = [ad(5, "Kia", "0"), ad(6, "1900 Kia", "1")], [ad(5, "Kia", "0"), ad(9, "Kia", None)], [ad(2, "Kia", ""), ad(3, None, "7")]
+        return {
+            "row_id": number,
+            "scraped_at": at(number),
+            "titre_annonce": title,
+            "prix": price,
+            "region": f"r{number}",
+        }
+
+    deliveries = [
+        ad(5, "Kia", "0"),
+        ad(6, "1900 Kia", "1"),
+    ], [ad(5, "Kia", "0"), ad(9, "Kia", None)], [ad(2, "Kia", ""), ad(3, None, "7")]
     stored = stream(spark, tmp_path, VehicleCleaning, *deliveries)
     assert sorted(rows_of(stored, "row_id", "region", "prix", "sightings", "first_seen", "last_seen")) == [
         (2, "r2", None, 3, at(2), at(9)),
