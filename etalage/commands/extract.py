@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from etalage.html.sitemap import Sitemap
+from etalage.markup.sitemap import Sitemap
 from etalage.operators.fetches import current_pages
 from etalage.operators.frontier import page_frontier
 from etalage.plans.sitemaps import run_sitemap, start_pages

@@ -21,10 +21,12 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("job", choices=_JOBS)
     parser.add_argument("--keep-running", action="store_true", help="wait for more files instead of stopping")
     parser.add_argument("--max-bytes-per-batch", type=int, default=MAX_BYTES_PER_BATCH)
+    parser.add_argument("--partitions", type=int, help="state partitions, fixed at the first start (default: cores)")
     parser.add_argument("--input", required=True, help="folder in which Parquet files land")
     parser.add_argument("--output", required=True, help="folder for the table and its checkpoint")
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = _JOBS[options.job](spark, options.output)
-    job.start(job.read(options.input, options.max_bytes_per_batch), options.keep_running).awaitTermination()
+    rows = job.read(options.input, options.max_bytes_per_batch)
+    job.start(rows, options.keep_running, options.partitions).awaitTermination()

@@ -4,10 +4,11 @@ Tags, classes and ids; ``:nth-child(n)`` and ``:nth-of-type(n)``; the combinator
 """
 
 import re
-from html import unescape
+from collections.abc import Iterator
+from operator import attrgetter
 from typing import NamedTuple
 
-from etalage.html.tree import Element, Page
+from etalage.markup.tree import Element, Page, decode_entities
 
 _STEP = re.compile(r"\s*([>+~]?)\s*((?:\*|[.#]?[\w-]++)(?:[.#][\w-]++)*)(?::nth-(child|of-type)\((\d+)\))?")
 
@@ -35,18 +36,18 @@ class Selector:
     def could_match(self, html: str) -> bool:
         """A quick test without parsing: whether all the selector's class names and ids occur in ``html``."""
         names = [mark[1:] for step in self._steps for mark in step.marks if mark[0] in ".#"]
-        return all(name in html or name in unescape(html) for name in names)
+        return all(name in html or name in decode_entities(html) for name in names)
 
     def matches(self, page: Page) -> list[int]:
         """The indexes of the page's matching elements, ascending."""
         found: list[Element] = []
         for number, (combinator, marks, among, position) in enumerate(self._steps):
-            anchors = set(found)
+            anchors = found
             found = [element for held, elements in page.by_marks.items() if marks <= held for element in elements]
             if among:
                 found = [element for element in found if _is_nth(element, position, among == "of-type")]
             if number:
-                found = [element for element in found if _is_related(element, combinator, anchors)]
+                found = list(_related(found, combinator, anchors))
             if not found:
                 break
         return sorted([element.index for element in found])
@@ -64,9 +65,17 @@ def _is_nth(element: Element, position: int, of_type: bool) -> bool:
     return count == position
 
 
-def _is_related(element: Element, combinator: str, anchors: set[Element]) -> bool:
-    sideways, adjacent = combinator in ("+", "~"), combinator in ("+", ">")
-    while element := element.previous if sideways else element.parent:
-        if adjacent or element in anchors:
-            return element in anchors
-    return False
+def _related(elements: list[Element], combinator: str, anchors: list[Element]) -> Iterator[Element]:
+    """The ``elements`` that stand to one of the ``anchors`` as the combinator says."""
+    step = attrgetter("previous" if combinator in ("+", "~") else "parent")
+    adjacent = combinator in ("+", ">")
+    # A search ends at the first element whose outcome is known, so that long pages aren't walked again and again.
+    leads_to_anchor = {None: False, **dict.fromkeys(anchors, True)}
+    for element in elements:
+        other = step(element)
+        while not adjacent and other not in leads_to_anchor:
+            other = step(other)
+        if not adjacent:
+            leads_to_anchor.setdefault(element, leads_to_anchor[other])
+        if leads_to_anchor.get(other):
+            yield element

@@ -15,12 +15,13 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
-from etalage.html import css, tree
-from etalage.html.css import Selector
-from etalage.html.tree import Element, Page, read_tag
+from etalage.markup import css, tree
+from etalage.markup.css import Selector
+from etalage.markup.tree import Element, Page, read_tag
 
 # These modules travel with the tasks, so executors need not have the package installed.
 for _module in (tree, css, sys.modules[__name__]):
@@ -141,15 +142,16 @@ def extract(pages: DataFrame, keep: Sequence[str], /, **fields: Field) -> DataFr
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags = lru_cache(_REMEMBERED_TAGS)(read_tag)
 
-        def read_page(html: str | None) -> tuple | None:
-            if html is None:
+        def read_page(content: bytes | None) -> tuple | None:
+            if content is None:
                 return None
+            html = content.decode(errors="replace")
             page = Page(html if record.could_find(html) else "", tags)
             return record.read(_Search(page), page.root)
 
         for batch in batches:
-            values = pa.array([read_page(html.as_py()) for html in batch["html"]], arrow_type)
+            values = pa.array([read_page(content.as_py()) for content in batch["html"]], arrow_type)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *values.flatten()], [*keep, *fields])
 
     schema = StructType([*[pages.schema[name] for name in keep], *record.data_type])
-    return pages.select(*keep, "html").mapInArrow(read_batches, schema)
+    return pages.select(*keep, F.col("html").cast("binary")).mapInArrow(read_batches, schema)

@@ -13,7 +13,7 @@ import json
 from dataclasses import dataclass, replace
 from importlib import resources
 
-from etalage.html.css import Selector
+from etalage.markup.css import Selector
 
 ROOT = "_root"
 ELEMENT, TEXT, ATTRIBUTE, LINK = "SelectorElement", "SelectorText", "SelectorElementAttribute", "SelectorLink"

@@ -53,6 +53,7 @@ _MARKUP = re.compile(rf"(<(?:/[a-z]++>|(?i:{_TEXT_ONLY_ELEMENTS})|/?[a-zA-Z]{_TA
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*)({_TAG_BODY})>(.*)", re.I | re.S | re.A)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.A)
 _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _DISPLAY_NONE = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:[;!]|$)", re.I)
 
 
@@ -84,13 +85,18 @@ def read_tag(markup: str) -> Tag | None:
     marks = frozenset([name, "#" + attributes.get("id", ""), *["." + word for word in classes]])
     is_code = name in ("script", "style")
     hides = is_code or "hidden" in attributes or bool(_DISPLAY_NONE.search(attributes.get("style", "")))
-    content = content if is_code else unescape(content)
+    content = content if is_code else decode_entities(content)
     return Tag(name, bool(slash), attributes, marks, hides, body.endswith("/"), content)
 
 
+def decode_entities(text: str) -> str:
+    """Like ``html.unescape``, which fails on a number of thousands of digits. Eight are already no character."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _decode_attribute(value: str) -> str:
     """Decode entities, but leave the likes of '?a=1&copy=2' alone."""
-    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+    return _ENTITY.sub(lambda m: decode_entities(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
 
 
 class Element:
@@ -105,7 +111,7 @@ class Page:
     def __init__(self, html: str, tags: Callable[[str], Tag | None] = read_tag):
         pieces = _MARKUP.split(html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n"))
         # Text n is what follows tag n, and _place is the number of the tag being read.
-        self._texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
+        self._texts = [decode_entities(text) if "&" in text else text for text in pieces[::2]]
         self._visible_texts = self._texts.copy()
         self._place = 0
         self._tags = tags

@@ -31,8 +31,12 @@ def predict_gearboxes(ads: DataFrame, examples: DataFrame) -> DataFrame:
         weightCol="count", regParam=_PRIOR_ADS / sum(sizes.values()), standardization=False, maxIter=15
     )
     model = learner.fit(vectorise(cases).withColumn("label", F.array_position(F.lit(seen), gearbox) - 1))
-    return model.transform(vectorise(ads.withColumn("traits", ad_traits()))).select(
+    # Each of the model's three output columns would convert every row's vector anew.
+    model.setRawPredictionCol("").setPredictionCol("")
+    scored = model.transform(vectorise(ads.withColumn("traits", ad_traits())))
+    best = F.array_max("chances")
+    return scored.withColumn("chances", vector_to_array("probability")).select(
         *ads.columns,
-        F.lit(seen)[F.col("prediction").cast("int")].alias("predicted_gearbox"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.element_at(F.lit(seen), F.array_position("chances", best).cast("int")).alias("predicted_gearbox"),
+        best.alias("confidence"),
     )

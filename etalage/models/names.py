@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.text import collapse_whitespace, words
-from etalage.operators.keys import join_on
+from etalage.operators.keys import broadcast_if_small, join_on
 from etalage.workspace import materialize
 
 # A name absorbs another only if it has at least this many times its ads.
@@ -41,13 +41,13 @@ def match_names(ads: DataFrame) -> DataFrame:
 
 def with_canonical_names(ads: DataFrame, matches: DataFrame) -> DataFrame:
     """``ads`` with ``marque`` and ``modele`` replaced as ``match_names`` says. Names that it lacks stay."""
-    names = matches.select("marque", "modele", F.struct("canonical_make", "canonical_model").alias("_names"))
-    known = F.col("_names").isNotNull()
+    names = matches.select("marque", "modele", "canonical_make", "canonical_model", "make_match")
+    known = F.col("make_match").isNotNull()
     replaced = {
-        "marque": F.when(known, F.col("_names.canonical_make")).otherwise(F.col("marque")),
-        "modele": F.when(known, F.col("_names.canonical_model")).otherwise(F.col("modele")),
+        "marque": F.when(known, F.col("canonical_make")).otherwise(F.col("marque")),
+        "modele": F.when(known, F.col("canonical_model")).otherwise(F.col("modele")),
     }
-    return join_on(ads, names, ["marque", "modele"], "left").withColumns(replaced).drop("_names")
+    return join_on(ads, broadcast_if_small(names), list(replaced), "left").withColumns(replaced).select(*ads.columns)
 
 
 def _with_canonical(rows: DataFrame, column: str, within: Sequence[str], canonical: str, match: str) -> DataFrame:

@@ -10,7 +10,7 @@ from etalage import schemas
 from etalage.functions.books import rating_token
 from etalage.functions.text import null_to_empty
 from etalage.functions.urls import resolve_url
-from etalage.html.fields import Attribute, Count, Each, First, Record, extract
+from etalage.markup.fields import Attribute, Count, Each, First, Record, extract
 from etalage.operators.columns import computed_once
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from etalage.functions.text import null_to_empty
 from etalage.functions.urls import resolve_url
-from etalage.html.fields import Attribute, Count, Each, First, Record, extract
+from etalage.markup.fields import Attribute, Count, Each, First, Record, extract
 from etalage.operators.fetches import at_addresses, join_parsed
 
 # The markup of detail pages, and the names of the two facts that are stored.
@@ -19,22 +19,22 @@ _STORED_FACTS = {"nb_reviews": "Number of reviews", "tax": "Tax"}
 DETAIL_FIELDS = ("nb_reviews", "tax", "type_produit", "description")
 
 
-def _facts_by_name(facts: Column) -> Column:
-    """A map of the table's named rows. Of a repeated name, the last row counts."""
-    latest_first = F.reverse(F.filter(facts, lambda fact: fact["name"] != ""))
-    names = F.array_distinct(latest_first["name"])
-
-    def value_of(name: Column) -> Column:
-        position = F.array_position(latest_first["name"], name).cast("int")
-        return null_to_empty(F.element_at(latest_first, position)["value"])
+def fact_rows(pages: DataFrame) -> DataFrame:
+    """One row per page and name in its table of facts: ``url``, ``spec_name`` and the last ``spec_value``."""
 
-    return F.map_from_arrays(names, F.transform(names, value_of))
+    def sortable(fact: Column, place: Column) -> Column:
+        return F.struct(fact["name"].alias("name"), place.alias("place"), fact["value"].alias("value"))
 
+    def is_last_of_its_name(fact: Column, place: Column) -> Column:
+        return (fact["name"] != "") & ~fact["name"].eqNullSafe(F.get("facts", place + 1)["name"])
 
-def fact_rows(pages: DataFrame) -> DataFrame:
-    """One row per page and name in its table of facts: ``url``, ``spec_name``, ``spec_value``."""
-    facts = _facts_by_name(F.col("facts"))
-    return extract(pages, ["url"], facts=_FACTS).select("url", F.explode(facts).alias("spec_name", "spec_value"))
+    # Repeated names are settled within each page's own array, which needs no shuffle.
+    return (
+        extract(pages, ["url"], facts=_FACTS)
+        .withColumn("facts", F.sort_array(F.transform("facts", sortable)))
+        .select("url", F.inline(F.filter("facts", is_last_of_its_name)))
+        .select("url", F.col("name").alias("spec_name"), null_to_empty(F.col("value")).alias("spec_value"))
+    )
 
 
 def book_details(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.vehicles import UNKNOWN_GEARBOX, has_plausible_year
-from etalage.html.fields import extract
+from etalage.markup.fields import extract
 from etalage.operators.cards import LAYOUTS, CardLayout
 from etalage.operators.cleaning import clean_vehicles
 from etalage.operators.details import FACTS_TABLE

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from etalage.functions.text import empty_to_null
 from etalage.functions.urls import resolve_url
-from etalage.html.fields import Attribute, First, extract
+from etalage.markup.fields import Attribute, First, extract
 
 
 def text_columns(pages: DataFrame, selectors: Mapping[str, str], default: str = "") -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from etalage.html.fields import extract
+from etalage.markup.fields import extract
 from etalage.operators.cards import CardLayout
 from etalage.operators.fetches import at_addresses, best_fetches, join_parsed
 from etalage.operators.frontier import page_frontier

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage.functions.urls import resolve_url
-from etalage.html.fields import Attribute, Each, Field, First, Record, Text, extract
-from etalage.html.sitemap import ATTRIBUTE, ELEMENT, LINK, Sitemap, Step
+from etalage.markup.fields import Attribute, Each, Field, First, Record, Text, extract
+from etalage.markup.sitemap import ATTRIBUTE, ELEMENT, LINK, Sitemap, Step
 from etalage.operators.fetches import at_addresses, join_parsed
 from etalage.operators.frontier import page_frontier
 from etalage.workspace import materialize

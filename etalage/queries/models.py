@@ -9,10 +9,11 @@ from etalage.models import themes
 from etalage.models.categories import predict_categories
 from etalage.models.gearboxes import predict_gearboxes
 from etalage.models.holdout import accuracy, report_quality, subset, with_subset
-from etalage.models.names import match_names
+from etalage.models.names import match_names, with_canonical_names
 from etalage.models.prices import PriceModel, price_error
 from etalage.models.satisfaction import rating_regression
 from etalage.models.segments import describe_segments, segment_ads
+from etalage.operators.vehicle_panels import top_makes
 from etalage.sources.store import publish
 from etalage.sources.tables import read_table
 from etalage.workspace import materialize, working_folder
@@ -62,6 +63,12 @@ def make_model_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_names(read_table(spark, data_dir, schemas.VEHICLES))
 
 
+def canonical_top_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten makes with the most ads, once misspelt and recased names count for the make they mean."""
+    ads = read_table(spark, data_dir, schemas.VEHICLES)
+    return top_makes(with_canonical_names(ads, match_names(ads)))
+
+
 def satisfaction_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each agreement question contributes to the overall rating."""
     return rating_regression(read_table(spark, data_dir, "form_responses"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage import schemas
-from etalage.html.sitemap import Sitemap
+from etalage.markup.sitemap import Sitemap
 from etalage.operators import columns, details, fetches, frontier, monitoring
 from etalage.operators.cards import BOOK_CARDS, LAYOUTS, VEHICLE_CARDS, read_cards
 from etalage.operators.page_columns import attribute_columns, text_columns

@@ -148,8 +148,8 @@ class MergingTable(Table):
     """A table that takes upserts at a cost that follows the size of the batch, not that of the table.
 
     A batch is written beside the older rows, and ``merge`` reduces them to one state when they are read. It
-    must accept its own output and not care how rows were split into batches. After ``max_batches`` the next
-    upsert writes the merged state, so that reading stays cheap.
+    must accept its own output and not care how rows were split into batches. To keep reading cheap, every
+    ``fan_in`` batches are rewritten as one, every ``fan_in`` of those as one again, and so on.
     """
 
     def __init__(
@@ -158,11 +158,11 @@ class MergingTable(Table):
         location: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        max_batches: int = 32,
+        fan_in: int = 16,
     ):
         super().__init__(spark, location, schema)
         self._merge = merge
-        self._max_batches = max_batches
+        self._fan_in = fan_in
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.versions.latest()
@@ -179,12 +179,14 @@ class MergingTable(Table):
             # A stream only updates its own state when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        counters = {} if batch_id is None else {"batch_id": batch_id}
+        n_kept, number = len(base.folders), base.number + 1
+        while n_kept and number % self._fan_in == 0:
+            n_kept, number = max(n_kept - (self._fan_in - 1), 0), number // self._fan_in
         rows = fit_to_schema(rows, self.schema)
-        if len(base.folders) < self._max_batches:
-            self.write(base, rows, base.folders, **counters)
-        else:
-            self.write(base, self._merged(rows.unionByName(super().read(base))), (), **counters)
+        if rewritten := base.folders[n_kept:]:
+            rows = self._merged(rows.unionByName(super().read(Version(folders=rewritten))))
+        counters = {} if batch_id is None else {"batch_id": batch_id}
+        self.write(base, rows, base.folders[:n_kept], **counters)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self.schema.names)

@@ -73,8 +73,8 @@ class VersionedFolder:
         return folders[-1] if folders else None
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced versions and of failed writes."""
+        """The folders of replaced versions and of failed writes. A running job or a copy may still read them."""
         latest = self.latest()
-        written = self._files.matching(f"{self.location}/v*-*")
+        written = self._files.matching(f"{self.location}/v[0-9]*-*")
         numbers = {folder: int(folder.rsplit("/v", 1)[1].split("-")[0]) for folder in written}
         return [folder for folder in written if numbers[folder] <= latest.number and folder not in latest.folders]

@@ -11,6 +11,8 @@ from etalage.operators.columns import no_rows
 # All copies of a row meet in one task to be recognised, so a batch's size is what bounds that task.
 MAX_BYTES_PER_BATCH = 8 << 30
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream into a table. Table and checkpoint both lie under ``location``, so a new start resumes there."""
@@ -28,10 +30,20 @@ class StreamJob(ABC):
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
         return self.spark.readStream.schema(self.input_schema).options(**options).parquet(folder)
 
-    def start(self, rows: DataFrame, keep_running: bool = False) -> StreamingQuery:
-        """Process the ``rows`` that have arrived and then stop, or with ``keep_running`` wait for more."""
+    def start(self, rows: DataFrame, keep_running: bool = False, partitions: int | None = None) -> StreamingQuery:
+        """Process the ``rows`` that have arrived and then stop, or with ``keep_running`` wait for more.
+
+        The first start fixes the number of state ``partitions`` for good. Each of them writes files in every
+        batch, so the default is one per core rather than the session's setting, which is made for batch jobs.
+        """
         writer = self._writer(rows).option("checkpointLocation", self._checkpoint)
-        return (writer if keep_running else writer.trigger(availableNow=True)).start()
+        for_batch_jobs = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, partitions or self.spark.sparkContext.defaultParallelism)
+        try:
+            # The query takes its own copy of the settings as it starts.
+            return (writer if keep_running else writer.trigger(availableNow=True)).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, for_batch_jobs)
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from etalage import schemas
-from etalage.html.fields import extract
+from etalage.markup.fields import extract
 from etalage.operators.cards import VEHICLE_CARDS
 from etalage.operators.cleaning import AD_KEY, ROW_ORDER, clean_vehicles, parse_book_details, parse_book_key
 from etalage.operators.keys import first_per_key, last_per_key

@@ -1,12 +1,14 @@
 """Markup is read as browsers read it."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from etalage.functions.urls import resolve_url
-from etalage.html.css import Selector
-from etalage.html.fields import Attribute, Count, Each, First, Record, extract
-from etalage.html.tree import Page
+from etalage.markup.css import Selector
+from etalage.markup.fields import Attribute, Count, Each, First, Record, extract
+from etalage.markup.tree import Page
 from etalage.operators.page_columns import attribute_columns, text_columns
 from tests.helpers import frame, rows_of
 
@@ -70,6 +72,31 @@ def test_selected_text(html, css, expected):
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert texts("<div>" * 50_000 + "<p>deep", "body p") == ["deep"]
     assert texts("<p><b>x" * 50_000 + "<footer>end", "p ~ footer") == ["end"]
+    assert len(texts("<h1></h1>" + "<p>x" * 50_000, "h1 ~ p")) == 50_000
+
+
+def test_no_jumble_of_markup_breaks_the_reader():
+    names = "html head body p li ul a b table tr td tbody script title br svg select option h1 template".split()
+    pieces = [
+        *[f"<{slash}{name}>" for name in names for slash in ("", "/")],
+        *"x<>/=&'\" ",
+        "<!--",
+        "-->",
+        "<i hidden>",
+    ]
+    chance = random.Random(10)
+    for _ in range(20_000):
+        page = Page("".join(chance.choices(pieces, k=chance.randint(1, 25))))
+        for element in page.elements:
+            assert element.parent.index < element.index < element.end <= element.parent.end
+            assert element.parent.text_start <= element.text_start <= element.text_end <= element.parent.text_end
+
+
+def test_absurd_entities_and_invalid_bytes_are_replaced(spark):
+    # The corrupted page is made up for the test.
+    content = b"<p>\xff &#" + b"9" * 5000 + b"; &#" + b"0" * 5000 + b"65;"
+    pages = frame(spark, "html binary", [(content,)]).select(F.col("html").cast("string"))
+    assert rows_of(extract(pages, [], text=First("p"))) == [("\N{REPLACEMENT CHARACTER} " * 2 + "A",)]
 
 
 @pytest.mark.parametrize("css", ["", "> p", "p >", "a[href]", "p:hover", "a, b", "p..x", "li:nth-child(2).x"])

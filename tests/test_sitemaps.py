@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from etalage.html.sitemap import Sitemap
+from etalage.markup.sitemap import Sitemap
 from etalage.plans.sitemaps import run_sitemap, start_pages
 from tests.helpers import assert_same_rows, frame, rows_of
 

@@ -72,9 +72,11 @@ def test_a_merging_table_compacts_itself_and_ignores_replayed_batches(spark, tmp
     table = MergingTable(
         spark, str(tmp_path), batch.schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2
     )
+    n_folders = []
     for batch_id in (0, 1, 1, 2, 2, 3):
         table.upsert(batch, batch_id)
-        assert len(table.versions.latest().folders) <= 2
+        n_folders.append(len(table.versions.latest().folders))
+    assert n_folders == [1, 1, 1, 2, 2, 1]
     assert_same_rows(table.read(), [("a", 4), (None, 40)])
 
 
