@@ -12,9 +12,7 @@ from tests.helpers import settings
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"}
-    )
+    return build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"})
 
 
 @pytest.fixture(scope="session")
