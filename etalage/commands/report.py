@@ -6,18 +6,16 @@ import logging
 from pyspark.sql import SparkSession
 
 from etalage import schemas
-from etalage.plans.reports import BOOK_REPORT, VEHICLE_REPORT, write_report
+from etalage.plans.reports import REPORTS, write_report
 from etalage.sources.exports import read_csv_export
 from etalage.sources.versions import VersionedFolder
 from etalage.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-_REPORTS = {schemas.BOOKS: BOOK_REPORT, schemas.VEHICLES: VEHICLE_REPORT}
-
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("source", choices=_REPORTS)
+    parser.add_argument("source", choices=REPORTS)
     parser.add_argument("--select", nargs="*", default=[], help="categories or makes to keep (default all)")
     parser.add_argument("--warehouse", required=True, help="folder with the stored tables and exports")
     parser.add_argument("--output", required=True, help="where the report is kept")
@@ -27,6 +25,6 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     table = warehouse.tables[options.source].read()
     export = read_csv_export(spark, warehouse.export_location(options.source), schemas.CLEAN_LAYOUTS[options.source])
-    if not write_report(spark, _REPORTS[options.source], options.output, options.select, table, export):
+    if not write_report(spark, REPORTS[options.source], options.output, options.select, table, export):
         _log.warning("there are no rows of %s yet; collect them first", options.source)
     print(VersionedFolder(spark, options.output).current_folder())

@@ -6,26 +6,22 @@ Each page is parsed once, whatever the number of fields. Python only finds the v
 exploding and everything after that are left to Spark.
 """
 
-import sys
 from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
-from etalage.markup import css, tree
 from etalage.markup.css import Selector
 from etalage.markup.tree import Element, Page, read_tag
+from etalage.session import send_with_tasks
 
-# These modules travel with the tasks, so executors need not have the package installed.
-for _module in (tree, css, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
+send_with_tasks(__name__, Selector.__module__, Page.__module__)
 
 # Pages of one site repeat the same few tags, so each task remembers the latest it has read.
 _REMEMBERED_TAGS = 1024

@@ -17,11 +17,19 @@ from etalage.workspace import materialize
 # A name absorbs another only if it has at least this many times its ads.
 DOMINANCE = 10
 
-# Lengths of the names in which a letter may slip. Shorter ones are too alike, longer ones are sentences.
-_SLIP_LENGTHS = (3, 40)
+# What a real name looks like. With fewer letters, names are too alike for a slip to be recognised.
+_MIN_LETTERS = 3
+_MAX_NAME_LENGTH = 40
+_MAX_NAME_WORDS = 6
 
-_ACCENTED = "".join(c for c in map(chr, range(0xE0, 0x180)) if unicodedata.normalize("NFD", c)[0].isascii())
-_UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
+# Sellers list extras after a comma or semicolon, or in brackets. A decimal comma is part of the name.
+_EXTRAS = r"(?s)(?<=\S)\s*+(?:,(?!\d)|[(;]).*"
+
+_BASE_LETTERS = {
+    letter: base for letter in map(chr, range(0xE0, 0x180)) if (
+        base := unicodedata.normalize("NFD", letter)[0]
+    ) != letter
+}
 
 
 def match_names(ads: DataFrame) -> DataFrame:
@@ -34,34 +42,32 @@ def match_names(ads: DataFrame) -> DataFrame:
     written = materialize(ads.groupBy("marque", "modele").agg(F.count("*").alias("n_ads")))
     with_makes = materialize(_with_canonical(written, "marque", [], "canonical_make", "make_match"))
     with_models = _with_canonical(with_makes, "modele", ["canonical_make"], "canonical_model", "model_match")
-    return with_models.select(
-        "marque", "modele", "n_ads", "canonical_make", "canonical_model", "make_match", "model_match"
-    )
+    return with_models.select(*written.columns, "canonical_make", "canonical_model", "make_match", "model_match")
 
 
 def with_canonical_names(ads: DataFrame, matches: DataFrame) -> DataFrame:
     """``ads`` with ``marque`` and ``modele`` replaced as ``match_names`` says. Names that it lacks stay."""
-    names = matches.select("marque", "modele", "canonical_make", "canonical_model", "make_match")
+    names = broadcast_if_small(matches.select("marque", "modele", "canonical_make", "canonical_model", "make_match"))
     known = F.col("make_match").isNotNull()
     replaced = {
         "marque": F.when(known, F.col("canonical_make")).otherwise(F.col("marque")),
         "modele": F.when(known, F.col("canonical_model")).otherwise(F.col("modele")),
     }
-    return join_on(ads, broadcast_if_small(names), list(replaced), "left").withColumns(replaced).select(*ads.columns)
+    return join_on(ads, names, ["marque", "modele"], "left").withColumns(replaced).select(*ads.columns)
 
 
 def _with_canonical(rows: DataFrame, column: str, within: Sequence[str], canonical: str, match: str) -> DataFrame:
-    # Sellers list extras after a comma or in brackets.
-    name = collapse_whitespace(F.regexp_replace(column, r"(?s)(?<=\S)\s*+(?:,(?!\d)|[(;]).*", ""))
-    folded = F.translate(F.array_join(words(F.col("_name")), " "), _ACCENTED, _UNACCENTED)
-    keyed = rows.withColumn("_name", name).withColumn("_key", F.regexp_replace(folded, r"\p{M}", ""))
-    spellings = keyed.where(F.col("_key") != "").groupBy(*within, "_key", "_name").agg(F.sum("n_ads").alias("n_ads"))
-    usual = F.min(F.struct(-F.col("n_ads"), "_name"))["_name"]
-    names = materialize(spellings.groupBy(*within, "_key").agg(F.sum("n_ads").alias("_ads"), usual.alias("_usual")))
+    """Add the ``canonical`` name for ``column`` and the kind of ``match``."""
+    keys = [*within, "_key"]
+    keyed = rows.withColumn("_name", collapse_whitespace(F.regexp_replace(column, _EXTRAS, "")))
+    keyed = keyed.withColumn("_key", _folded(F.col("_name")))
+    spellings = keyed.where(F.col("_key") != "").groupBy(*keys, "_name").agg(F.sum("n_ads").alias("n_ads"))
+    usual_spelling = F.min(F.struct(-F.col("n_ads"), "_name"))["_name"]
+    names = materialize(spellings.groupBy(*keys).agg(F.sum("n_ads").alias("_ads"), usual_spelling.alias("_usual")))
 
     # Only a name that is no variant itself may absorb others, so a canonical name always maps to itself.
-    established = join_on(names, _absorbed(names, names, within), [*within, "_key"], "left_anti")
-    verdicts = join_on(names, _absorbed(names, materialize(established), within), [*within, "_key"], "left")
+    established = materialize(join_on(names, _absorbed(names, names, within), keys, "left_anti"))
+    verdicts = join_on(names, _absorbed(names, established, within), keys, "left")
     how = (
         F.when(F.col("_usual").isNull(), "missing")
         .when(F.col("_into").isNotNull(), F.col("_into.how"))
@@ -69,23 +75,29 @@ def _with_canonical(rows: DataFrame, column: str, within: Sequence[str], canonic
         .when(F.col("_name") != collapse_whitespace(F.col(column)), "wordy")
         .otherwise("restyled")
     )
-    return join_on(keyed, verdicts, [*within, "_key"], "left").select(
+    return join_on(keyed, verdicts, keys, "left").select(
         *rows.columns, F.coalesce("_into.name", "_usual").alias(canonical), how.alias(match)
     )
 
 
+def _folded(name: Column) -> Column:
+    """``name`` without case, accents and punctuation."""
+    plain = F.translate(F.array_join(words(name), " "), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.regexp_replace(plain, r"\p{M}", "")
+
+
 def _absorbed(names: DataFrame, candidates: DataFrame, within: Sequence[str]) -> DataFrame:
     """The keys of the ``names`` that are variants of a candidate, with the best one as ``_into``."""
     key = F.col("_key")
-    joined = F.array(F.replace(key, F.lit(" ")))
+    alike = {"restyled": F.array(F.replace(key, F.lit(" "))), "misspelt": _slips(key)}
+    beginnings = F.array(*[F.substring_index(key, " ", count + 1) for count in range(_MAX_NAME_WORDS)])
     holders = (
-        candidates.select("*", _signatures(restyled=joined, misspelt=_slips(key), wordy=F.array(key)))
+        candidates.select("*", _signatures(**alike, wordy=F.array(key)))
         .groupBy(*within, "how", "signature")
         .agg(F.max(F.struct(F.col("_ads").alias("ads"), F.col("_usual").alias("name"), "how")).alias("holder"))
     )
-    sought = names.select("*", _signatures(restyled=joined, misspelt=_slips(key), wordy=_leading_words(key)))
     return (
-        join_on(sought, holders, [*within, "how", "signature"])
+        join_on(names.select("*", _signatures(**alike, wordy=beginnings)), holders, [*within, "how", "signature"])
         .where(F.col("holder.ads") >= DOMINANCE * F.col("_ads"))
         .groupBy(*within, "_key")
         .agg(F.max("holder").alias("_into"))
@@ -93,12 +105,13 @@ def _absorbed(names: DataFrame, candidates: DataFrame, within: Sequence[str]) ->
 
 
 def _signatures(**texts: Column) -> Column:
-    def hashed(how: str) -> Column:
-        return F.transform(
-            texts[how], lambda text: F.struct(F.lit(how).alias("how"), F.xxhash64(text).alias("signature"))
-        )
+    """A row (``how``, ``signature``) for each distinct text in each of the named arrays."""
 
-    return F.inline(F.concat(*map(hashed, texts)))
+    def labelled(how: str) -> Column:
+        label = F.lit(how).alias("how")
+        return F.transform(F.array_distinct(texts[how]), lambda text: F.struct(label, text.alias("signature")))
+
+    return F.inline(F.concat(*map(labelled, texts)))
 
 
 def _slips(key: Column) -> Column:
@@ -111,12 +124,5 @@ def _slips(key: Column) -> Column:
         shortened = F.concat(F.left(key, place - 1), F.substr(key, place + 1))
         return F.when(F.substr(key, place, F.lit(1)).rlike(r"\p{L}"), shortened).otherwise(key)
 
-    can_slip = F.regexp_count(key, F.lit(r"\p{L}")).between(*_SLIP_LENGTHS)
+    can_slip = (F.length(key) <= _MAX_NAME_LENGTH) & (F.regexp_count(key, F.lit(r"\p{L}")) >= _MIN_LETTERS)
     return F.when(can_slip, F.transform(F.sequence(F.lit(1), F.length(key) + 1), without)).otherwise(F.array(key))
-
-
-def _leading_words(key: Column) -> Column:
-    n_words = F.regexp_count(key, F.lit(" ")) + 1
-    return F.transform(
-        F.sequence(F.lit(1), n_words), lambda count: F.call_function("substring_index", key, F.lit(" "), count)
-    )

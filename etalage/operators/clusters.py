@@ -1,22 +1,20 @@
 """Clusters of rows that are linked, through chains of any length, by shared values."""
 
-import sys
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from etalage.operators.graphs import connected_components
 from etalage.operators.keys import broadcast_if_small, join_on
+from etalage.session import send_with_tasks
 from etalage.workspace import materialize
 
-# This module travels with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 MAX_TASK_ROWS = 1_000_000
 

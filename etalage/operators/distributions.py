@@ -106,7 +106,7 @@ def _sum_kernels(weighted: DataFrame, keys: Sequence[str], points: int, bins: in
     value, low, high, bandwidth = (F.col(name) for name in ("value", "low", "high", "bandwidth"))
     step = (high - low) / (points - 1)
     first = F.greatest(F.floor((value - low - _KERNEL_REACH * bandwidth) / step), F.lit(0)) + 1
-    last = F.least(F.ceil((value - low + _KERNEL_REACH * bandwidth) / step) + 1, F.lit(points))
+    last = F.least(F.ceil((value - low + _KERNEL_REACH * bandwidth) / step), F.lit(points - 1)) + 1
     x = low + (F.col("point_no") - 1) * (high - low) / (points - 1)
     distance = (x - value) / bandwidth
     height = F.col("total") * ((high - low) / bins) / (bandwidth * math.sqrt(2 * math.pi))

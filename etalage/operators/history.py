@@ -50,17 +50,20 @@ def seller_run_changes(raw_ads: DataFrame) -> DataFrame:
     Since prices move, an ad is here a title and a mileage.
     """
     ad = ["vendeur", "titre_annonce", "kilometrage"]
-    ads = materialize(first_per_key(parse_ad_key(raw_ads), [*ad, "run_id"], ["row_id"]).select(*ad, "run_id", "prix"))
+    firsts = first_per_key(parse_ad_key(raw_ads), [*ad, "run_id"], ["row_id"])
+    # As the leading join key, a hash spares the join's sort most of its text comparisons.
+    ads = materialize(firsts.select(F.xxhash64(*ad).alias("ad_hash"), *ad, "run_id", "prix"))
     sizes = ads.groupBy("vendeur", "run_id").agg(F.count("*").alias("n_ads"))
     runs = over_groups(sizes, ["vendeur"], ["run_id"], last=previous(F.struct("run_id", "n_ads"))).select(
         "vendeur", "run_id", F.col("last.run_id").alias("previous_run_id"), F.zeroifnull("last.n_ads").alias("had")
     )
-    before = ads.select(*ad, F.col("run_id").alias("previous_run_id"), F.struct("prix").alias("before"))
+    before = ads.select("ad_hash", *ad, F.col("run_id").alias("previous_run_id"), F.struct("prix").alias("before"))
     now = join_on(ads, broadcast_if_small(runs), ["vendeur", "run_id"])
-    compared = join_on(now, before, [*ad, "previous_run_id"], "left")
+    compared = join_on(now, before, ["ad_hash", *ad, "previous_run_id"], "left")
 
     stayed = F.count("before")
-    cheaper, dearer = F.count_if(F.col("prix") < F.col("before.prix")), F.count_if(F.col("prix") > F.col("before.prix"))
+    cheaper = F.count_if(F.col("prix") < F.col("before.prix"))
+    dearer = F.count_if(F.col("prix") > F.col("before.prix"))
     return compared.groupBy("vendeur", "run_id", "previous_run_id").agg(
         F.count("*").alias("n_ads"),
         (F.count("*") - stayed).alias("added"),

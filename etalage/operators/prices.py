@@ -1,21 +1,19 @@
 """Judging asking prices against those of similar ads."""
 
-import sys
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage.operators.distributions import FENCE_DISTANCE, fences
 from etalage.operators.keys import broadcast_if_small, join_on
 from etalage.operators.quantiles import QUARTILES, quantiles, rank_values, value_counts
+from etalage.session import send_with_tasks
 from etalage.workspace import materialize
 
-# This module travels with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 MAX_TASK_PRICES = 1_000_000
 

@@ -67,6 +67,8 @@ VEHICLE_REPORT = Report(
     {"price_year_points": Panel(vehicle_panels.price_year_points, "id")},
 )
 
+REPORTS = {schemas.BOOKS: BOOK_REPORT, schemas.VEHICLES: VEHICLE_REPORT}
+
 
 def write_report(
     spark: SparkSession,

@@ -3,7 +3,7 @@
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage.functions.urls import resolve_url
@@ -57,8 +57,8 @@ class _Branch:
     def _open_pages(self, rows: DataFrame, address: str, pages: DataFrame, step: Step, how: str) -> DataFrame:
         """Join in what the children of ``step`` read from the page at each row's ``address``."""
         wanted = at_addresses(pages, rows.select(F.col(address).alias("url")))
-        found = extract(wanted, ["url"], content=self._record(step)).toDF(address, f"{self._names[step]}_page")
-        return self._unpack(join_parsed(rows, found, address, how), step, F.col(found.columns[1]), address)
+        found = extract(wanted, ["url"], _page=self._record(step)).withColumnRenamed("url", address)
+        return self._unpack(join_parsed(rows, found, address, how), step, "_page", address)
 
     def _record(self, step: Step) -> Field:
         fields = {self._names[child]: self._field(child) for child in step.children}
@@ -71,13 +71,18 @@ class _Branch:
             item = {LINK: Attribute("href"), ATTRIBUTE: Attribute(step.attribute)}.get(step.type, Text())
         return (Each if step.multiple else First)(step.css, item)
 
-    def _unpack(self, rows: DataFrame, parent: Step, record: Column, address: str) -> DataFrame:
-        """Give each child of ``parent`` its column from ``record``, exploding repeats and following links."""
-        for step in parent.children:
-            name = self._names[step]
-            rows = self._with_matches(rows, step, record[name])
+    def _unpack(self, rows: DataFrame, parent: Step, record: str, address: str) -> DataFrame:
+        """Replace the column ``record`` by one for each child of ``parent``, exploding repeats and following links."""
+        names = {step: self._names[step] for step in parent.children}
+        rows = rows.withColumns({name: F.col(record)[name] for name in names.values()}).drop(record)
+        for step, name in names.items():
+            if step.repeats:
+                rows = self._exploded(rows, step)
+            elif step.multiple:
+                rows = rows.withColumn(name, F.when(F.size(name) > 0, F.array_join(name, "\n")))
+
             if step.type == ELEMENT:
-                rows = self._unpack(rows, step, F.col(name), address)
+                rows = self._unpack(rows, step, name, address)
             elif step.type == LINK:
                 rows = rows.withColumn(name, resolve_url(F.col(address), F.col(name)))
                 if step.children:
@@ -86,14 +91,9 @@ class _Branch:
                 rows = rows.withColumn(name, F.regexp_substr(F.col(name), F.lit(step.regex)))
         return rows
 
-    def _with_matches(self, rows: DataFrame, step: Step, matches: Column) -> DataFrame:
-        name = self._names[step]
-        if step.repeats:
-            position = self._positions[step]
-            # A page without records gives none, but a record stays even if nothing repeats inside it.
-            explode = F.posexplode if position == "pos" else F.posexplode_outer
-            rows = rows.select("*", explode(matches).alias(position, name))
-            return rows.withColumn(position, F.col(position).cast("long") + 1)
-        if step.multiple:
-            matches = F.when(F.size(matches) > 0, F.array_join(matches, "\n"))
-        return rows.withColumn(name, matches)
+    def _exploded(self, rows: DataFrame, step: Step) -> DataFrame:
+        name, position = self._names[step], self._positions[step]
+        # A page without records gives none, but a record stays even if nothing repeats inside it.
+        explode = F.posexplode if position == "pos" else F.posexplode_outer
+        rows = rows.select(*rows.drop(name).columns, explode(name).alias(position, name))
+        return rows.withColumn(position, F.col(position).cast("long") + 1)

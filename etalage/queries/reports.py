@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from etalage import schemas
 from etalage.operators import book_panels, overview, rankings, vehicle_panels
-from etalage.plans.reports import BOOK_REPORT, VEHICLE_REPORT, report_figures, write_report
-from etalage.sources.tables import read_table
+from etalage.plans.reports import REPORTS, report_figures, write_report
+from etalage.sources.tables import find_table, read_table
 from etalage.workspace import working_folder
 
 # The selections that the reports show unless they are given others.
@@ -28,16 +28,20 @@ def _by_source(books: DataFrame, ads: DataFrame) -> DataFrame:
     return books.select(F.lit(schemas.BOOKS).alias("source"), "*").union(ads.select(F.lit(schemas.VEHICLES), "*"))
 
 
+def _written_report(spark: SparkSession, data_dir: str, source: str, selection: Collection[str]) -> DataFrame:
+    stored = read_table(spark, data_dir, source) if find_table(spark, data_dir, source) else None
+    tables = write_report(spark, REPORTS[source], working_folder(spark, "report"), selection, stored)
+    return report_figures(spark, REPORTS[source], tables)
+
+
 def book_report(spark: SparkSession, data_dir: str, categories: Collection[str] = FEATURED_CATEGORIES) -> DataFrame:
     """Write the book report for a selection of categories, and return all its numbers."""
-    tables = write_report(spark, BOOK_REPORT, working_folder(spark, "report"), categories, _books(spark, data_dir))
-    return report_figures(spark, BOOK_REPORT, tables)
+    return _written_report(spark, data_dir, schemas.BOOKS, categories)
 
 
 def vehicle_report(spark: SparkSession, data_dir: str, makes: Collection[str] = FEATURED_MAKES) -> DataFrame:
     """Write the car report for a selection of makes, and return all its numbers."""
-    tables = write_report(spark, VEHICLE_REPORT, working_folder(spark, "report"), makes, _ads(spark, data_dir))
-    return report_figures(spark, VEHICLE_REPORT, tables)
+    return _written_report(spark, data_dir, schemas.VEHICLES, makes)
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""The Spark session that the command line runs its jobs in.
+"""The Spark session that the command line runs its jobs in, and getting code to its executors.
 
 Results never depend on these settings: the library gives the same answers in any session.
 """
 
+import sys
 from collections.abc import Mapping
 
-from pyspark import SparkConf, SparkContext
+from pyspark import SparkConf, SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -25,6 +26,7 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -40,3 +42,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def send_with_tasks(*module_names: str) -> None:
+    """Let tasks carry the code that they use from these modules, so executors needn't have the package."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])

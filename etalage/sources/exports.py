@@ -12,8 +12,8 @@ from etalage.sources.versions import VersionedFolder
 
 BOM = "\N{BYTE ORDER MARK}"
 
-# A sheet holds 1,048,576 rows, so no file gets more than this.
-_RECORDS_PER_CSV = 1_000_000
+# Few enough for a spreadsheet to open, and for one task to read back.
+_RECORDS_PER_CSV = 250_000
 
 _CSV_DIALECT = {
     "header": True,

@@ -1,6 +1,5 @@
 """Fetching pages from live sites."""
 
-import sys
 import time
 import urllib.request
 from collections import Counter
@@ -12,15 +11,14 @@ from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from etalage import __version__, schemas
+from etalage.session import send_with_tasks
 
-# This module travels with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # Seconds that one page may take.
 PAGE_TIME_LIMIT = 45.0

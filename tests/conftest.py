@@ -7,7 +7,7 @@ import pytest
 
 from etalage.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.helpers import settings
+from tests.helpers import spread_like_large_data
 
 
 @pytest.fixture(scope="session")
@@ -49,8 +49,6 @@ def empty_dir(data_root, tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark, monkeypatch):
-    """Keeps small data spread over all shuffle partitions, as large data would be."""
-    monkeypatch.setattr("etalage.operators.ordering.MAX_SINGLE_BLOCK_ROWS", 0)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def many_partitions(spark):
+    with spread_like_large_data(spark):
         yield

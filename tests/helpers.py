@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -94,3 +95,13 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def spread_like_large_data(spark):
+    """Keep even a few rows spread over all shuffle partitions, for the length of a block."""
+    with (
+        patch("etalage.operators.ordering.MAX_SINGLE_BLOCK_ROWS", 0),
+        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+    ):
+        yield

@@ -1,8 +1,11 @@
 """Markup is read as browsers read it."""
 
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from etalage.functions.urls import resolve_url
@@ -105,6 +108,13 @@ def test_unsupported_selectors_are_refused(css):
         Selector(css)
 
 
+def test_fields_work_where_the_package_is_not_installed():
+    script = "import pickle, sys; print(len(pickle.load(sys.stdin.buffer)()))"
+    task = cloudpickle.dumps(lambda: First("p").selector.matches(Page("<p><p>")))
+    finished = subprocess.run([sys.executable, "-I", "-c", script], input=task, capture_output=True, timeout=60)
+    assert finished.stdout.strip() == b"2"
+
+
 def test_nested_fields(spark):
     html = "<ul class=list><li><a href=' x '>A <i hidden>B</i></a><a>2</a><li></ul>"
     pages = frame(spark, "id long, html string", [(1, html), (2, ""), (3, None)])

@@ -1,12 +1,15 @@
 """Every query that SQL can state returns exactly what its SQL does, and every query copes with bad tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from etalage.queries import named_queries
-from tests.helpers import assert_same_table, run_sql, settings
+from tests.helpers import assert_same_rows, run_sql, settings, spread_like_large_data
+
+QUERIES = named_queries()
 
 
 def statement_of(name):
@@ -14,30 +17,47 @@ def statement_of(name):
     return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
-def check(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def run_selected(request, test, spark, folder):
+    """The outcome of each query that ``test`` is selected for. On tiny tables they can well run side by side."""
+    names = {item.callspec.params["name"] for item in request.session.items if item.function is test}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+def check(outcomes, folder, name):
+    result = outcomes[name].result()
     if statement_of(name):
-        assert_same_table(result, run_sql(data_dir, statement_of(name)))
-    else:
-        result.collect()
+        expected = run_sql(folder, statement_of(name))
+        assert result.column_names == expected.column_names
+        assert_same_rows(result, expected)
 
 
-QUERIES = named_queries()
-OFFLINE = [name for name in QUERIES if name != "fetch_pages"]
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_dir):
+    return run_selected(request, test_sample_tables, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with spread_like_large_data(spark), settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        return run_selected(request, test_awkward_tables, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, test_empty_tables, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
-def test_sample_tables(spark, data_dir, name):
-    check(spark, data_dir, name)
+def test_sample_tables(on_sample_tables, data_dir, name):
+    check(on_sample_tables, data_dir, name)
 
 
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("name", OFFLINE)
-def test_awkward_tables(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        check(spark, awkward_dir, name)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "fetch_pages"])
+def test_awkward_tables(on_awkward_tables, awkward_dir, name):
+    check(on_awkward_tables, awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+def test_empty_tables(on_empty_tables, empty_dir, name):
+    check(on_empty_tables, empty_dir, name)

@@ -67,6 +67,18 @@ def test_repeats_side_by_side_give_separate_records_and_nested_ones_keep_their_p
     assert_same_rows(rows_of(records, "pos", "pos_2", "link", "bold"), one + three)
 
 
+def test_a_record_does_not_drag_its_whole_page_along(spark):
+    # Were each of these records to carry all the others through the link's join, that would be 100 GB.
+    crowded = {"http://s.example/1": "<li><a href=a></a>" * 50_000, "http://s.example/a": "<h2>Page A</h2>"}
+    spec = sitemap(
+        step(
+            "item", "Element", "li", multiple=True
+        ), step("link", "Link", "a", "item"), step("name", "Text", "h2", "link")
+    )
+    records = run_sitemap(spec, start_pages(spark, spec), frame(spark, "url string, html string", crowded.items()))
+    assert rows_of(records.groupBy("name").count()) == [("Page A", 50_000)]
+
+
 def test_without_repeats_each_page_is_a_record(spark):
     assert_same_rows(run(spark, step("left", "Text", "p", regex=r"\d+")), [("9",), (None,)])
 
