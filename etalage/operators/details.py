@@ -1,12 +1,14 @@
 """A book's own page: its table of facts, category, description and related links."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.text import null_to_empty
 from etalage.functions.urls import resolve_url
 from etalage.markup.fields import Attribute, Count, Each, First, Record, extract
-from etalage.operators.fetches import at_addresses, join_parsed
+from etalage.operators.fetches import look_up_pages
 
 # The markup of detail pages, and the names of the two facts that are stored.
 FACTS_TABLE = Count("table.table-striped")
@@ -37,19 +39,17 @@ def fact_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def book_details(pages: DataFrame) -> DataFrame:
-    """``url`` and the four detail fields of every page that has a table of facts. Missing text is ''."""
+def book_details(pages: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
+    """``keep`` and the four detail fields of every page that has a table of facts. Missing text is ''."""
 
     def last_fact(name: str) -> Column:
         return F.try_element_at(F.filter("facts", lambda fact: fact["name"] == name), F.lit(-1))["value"]
 
-    found = extract(
-        pages, ["url"], tables=FACTS_TABLE, facts=_FACTS, type_produit=_CATEGORY, description=_DESCRIPTION
-    )
+    found = extract(pages, keep, tables=FACTS_TABLE, facts=_FACTS, type_produit=_CATEGORY, description=_DESCRIPTION)
     return (
         found.where(F.col("tables") > 0)
         .withColumns({column: last_fact(name) for column, name in _STORED_FACTS.items()})
-        .select("url", *[null_to_empty(F.col(name)).alias(name) for name in DETAIL_FIELDS])
+        .select(*keep, *[null_to_empty(F.col(name)).alias(name) for name in DETAIL_FIELDS])
     )
 
 
@@ -59,9 +59,8 @@ def add_details(books: DataFrame, pages: DataFrame, wanted: Column | None = None
     Every book is kept; without a usable page its detail fields are ''.
     """
     asks = F.col("url") != "" if wanted is None else wanted & (F.col("url") != "")
-    details = book_details(at_addresses(pages, books.where(asks)))
-    joined = join_parsed(books, details)
-    return joined.withColumns({name: null_to_empty(F.when(asks, F.col(name))) for name in DETAIL_FIELDS})
+    joined = look_up_pages(books.withColumn("_page", F.when(asks, F.col("url"))), pages, book_details, "_page")
+    return joined.drop("_page").fillna("", DETAIL_FIELDS)
 
 
 def related_links(pages: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""From all fetches of an address to its current page."""
+"""From all fetches of an address to its current page, and from an address to what its page says."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etalage.operators.keys import join_on, last_per_key
+from etalage.operators.keys import Salted, last_per_key
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -21,18 +21,20 @@ def best_fetches(fetches: DataFrame) -> DataFrame:
     return last_per_key(flagged, ["url"], ["succeeded", *FETCH_ORDER])
 
 
-def at_addresses(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``pages`` whose ``url`` occurs in ``wanted``, so that no other page need be parsed.
+def look_up_pages(
+    rows: DataFrame,
+    pages: DataFrame,
+    parse: Callable[[DataFrame, list[str]], DataFrame],
+    address: str = "url",
+    how: str = "left",
+) -> DataFrame:
+    """Add to ``rows`` what ``parse(pages, keep)`` reads from the page at their ``address``.
 
-    Address lists are exploded from far smaller tables, which Spark's size estimates miss, so the hint rules
-    out a broadcast. Current pages are already partitioned by address and aren't shuffled again.
+    Only pages that some row asks for are parsed, each once, however many rows share it. Current pages are
+    already partitioned by address and aren't shuffled again.
     """
-    return pages.join(wanted.select("url").distinct().hint("merge"), "url", "left_semi")
-
-
-def join_parsed(rows: DataFrame, parsed: DataFrame, address: str = "url", how: str = "left") -> DataFrame:
-    """Add to ``rows`` what was parsed from the page at their ``address``, which very many of them may share.
-
-    Spark would estimate ``parsed`` from the size of the compressed pages, so here too a broadcast is ruled out.
-    """
-    return join_on(rows, parsed.hint("merge"), [address], how)
+    asking = Salted(rows, [address], by=rows.columns)
+    # Addresses are exploded from far smaller tables, which Spark's estimates miss; the hint rules out a broadcast.
+    wanted = asking.per_key().withColumnRenamed(address, "url").hint("merge")
+    parsed = parse(pages.join(wanted, "url"), ["url", Salted.SALTS])
+    return asking.join(parsed.withColumnRenamed("url", address), how)

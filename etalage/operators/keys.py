@@ -9,6 +9,8 @@ from etalage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+_N_SALTS = 1024
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """The first row of every key by ``order_by``. Each task sends on one row per key, however often it repeats.
@@ -31,9 +33,10 @@ def _one_per_key(
         # Rows get sorted by key, which is about twice as fast when a hash decides nearly every comparison.
         rows, keys = rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
     if totals:
-        pick, order = F.max_by if last else F.min_by, F.struct(*order_by)
-        values = {name: pick(name, order) for name in rows.columns if name not in keys} | totals
-        return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in values.items()]).select(*columns)
+        others = F.struct(*[name for name in columns if name not in (*keys, *totals)])
+        picked = (F.max_by if last else F.min_by)(others, F.struct(*order_by)).alias("_picked")
+        merged = rows.groupBy(*keys).agg(picked, *[value.alias(name) for name, value in totals.items()])
+        return merged.select("*", "_picked.*").select(*columns)
     # Spark applies a limit on the row number before the shuffle too, so this window never holds a key's rows.
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc if last else F.asc, order_by)))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*columns)
@@ -51,6 +54,31 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+class Salted:
+    """Rows to be joined with a table of any size, such that the rows of a hot key spread over many tasks.
+
+    Each row gets a salt from the ``by`` columns. While the table is aggregated from these rows, ``SALTS`` notes
+    the salts of each key, and its row is then copied for just those. So a rare key costs nothing extra, and hot
+    keys needn't be looked for.
+    """
+
+    SALTS = "_salts"
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], by: Sequence[Column | str]):
+        self._rows = rows.withColumn("_salt", F.pmod(F.hash(*by), F.lit(_N_SALTS)))
+        self._keys = keys
+
+    def per_key(self, **totals: Column) -> DataFrame:
+        """One row per key, with the aggregates ``totals`` and the column ``SALTS``."""
+        totals[self.SALTS] = F.collect_set("_salt")
+        return self._rows.groupBy(*self._keys).agg(*[value.alias(name) for name, value in totals.items()])
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows joined with a ``table`` that stems from ``per_key``. Its copies are never broadcast."""
+        copies = table.withColumn("_salt", F.explode(self.SALTS)).drop(self.SALTS)
+        return join_on(self._rows, copies.hint("merge"), ["_salt", *self._keys], how).drop("_salt")
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure a flat lookup table; mark it to be broadcast if it is small, else to be shuffled.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage.operators.distributions import FENCE_DISTANCE, fences
-from etalage.operators.keys import broadcast_if_small, join_on
+from etalage.operators.keys import Salted, broadcast_if_small, join_on
 from etalage.operators.quantiles import QUARTILES, quantiles, rank_values, value_counts
 from etalage.session import send_with_tasks
 from etalage.workspace import materialize
@@ -25,12 +25,12 @@ _RANGE_LAYOUT = (
 
 def price_vs_comparables(ads: DataFrame, min_comparables: int = 5) -> DataFrame:
     """Each priced ad among those of the same make, model and year: their median, and how many are cheaper."""
-    priced = ads.where(F.col("prix") > 0).dropna(subset=_COMPARABLE)
-    ranked = rank_values(value_counts(priced, _COMPARABLE, "prix"), _COMPARABLE)
+    priced = Salted(ads.where(F.col("prix") > 0).dropna(subset=_COMPARABLE), [*_COMPARABLE, "prix"], by=["id"])
+    ranked = rank_values(priced.per_key(weight=F.count("*")).withColumnRenamed("prix", "value"), _COMPARABLE)
     ranked = ranked.where(F.col("n_values") >= min_comparables)
     medians = quantiles(ranked, _COMPARABLE, {"median_price": 0.5}).drop("n_values")
     standings = join_on(ranked, broadcast_if_small(medians), _COMPARABLE).withColumnRenamed("value", "prix")
-    return join_on(priced, standings, [*_COMPARABLE, "prix"]).select(
+    return priced.join(standings).select(
         "id",
         "prix",
         F.col("n_values").alias("n_comparables"),

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 from etalage import schemas
 from etalage.functions.answers import BAND_FLOORS, RATING_RANGE, agreement_score, satisfaction_band
 from etalage.functions.text import is_blank
+from etalage.operators.keys import first_per_key
 
 BAND = "niveau_satisfaction"
 
@@ -109,11 +110,9 @@ def with_band(responses: DataFrame) -> DataFrame:
 
 def assess(responses: DataFrame, form: list[Question]) -> DataFrame:
     """Each response once, with its band, its ``violations`` and whether it is ``accepted``."""
-    return (
-        with_band(responses.withColumn("violations", violations(answer_rules(form) + skip_logic_rules(form))))
-        .dropDuplicates(["response_id"])
-        .withColumn("accepted", F.size("violations") == 0)
-    )
+    checked = responses.withColumn("violations", violations(answer_rules(form) + skip_logic_rules(form)))
+    distinct = first_per_key(checked, ["response_id"], ["submitted_at"])
+    return with_band(distinct).withColumn("accepted", F.size("violations") == 0)
 
 
 def answer_distribution(responses: DataFrame, form: list[Question]) -> DataFrame:

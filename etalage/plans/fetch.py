@@ -8,6 +8,9 @@ from etalage.operators.ordering import number_rows
 from etalage.sources.store import Table, last_id
 from etalage.sources.web import PAGE_TIME_LIMIT, Download, download, fetch_pages
 
+# A task that is lost must fetch all its pages again.
+_PAGES_PER_TASK = 5000
+
 
 def fetch_log(spark: SparkSession, location: str) -> Table:
     """The table of all fetches: the layout of ``listing_pages``, and the ``error`` of those that failed."""
@@ -21,6 +24,7 @@ def fetch_into(log: Table, addresses: DataFrame, time_limit: float = PAGE_TIME_L
     """
     base = log.versions.latest()
     requests = number_rows(addresses.select("url").distinct(), ["url"], "fetch_id", start=last_id(base) + 1)
-    fetched = fit_to_schema(fetch_pages(requests.rows, time_limit, get=get), log.schema)
+    tasks = max(log.spark.sparkContext.defaultParallelism, requests.n_rows // _PAGES_PER_TASK)
+    fetched = fit_to_schema(fetch_pages(requests.rows, tasks, time_limit, get=get), log.schema)
     log.write(base, fetched, base.folders, last_id=last_id(base) + requests.n_rows)
     return requests.n_rows

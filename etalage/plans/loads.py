@@ -14,7 +14,7 @@ from etalage.operators.cleaning import (
     parse_book_key,
     with_plausible_year,
 )
-from etalage.operators.keys import broadcast_if_small, join_on, last_per_key
+from etalage.operators.keys import Salted, broadcast_if_small, join_on, last_per_key
 from etalage.sources.store import Load, MergingTable, StoredTable, Table, id_ranges, last_id
 from etalage.workspace import materialize
 
@@ -62,21 +62,21 @@ def upsert_books(table: StoredTable, raw_books: DataFrame, set_aside: Table) ->
     """
     set_aside.overwrite(raw_books.where(F.col("titre").isNull()).distinct())
     titled = parse_book_key(raw_books.where(F.col("titre").isNotNull()))
-    newest = materialize(parse_book_details(last_per_key(titled, BOOK_KEY, ROW_ORDER)))
+    newest = parse_book_details(last_per_key(titled, BOOK_KEY, ROW_ORDER))
 
     base = table.versions.latest()
-    stored = table.read(base)
-    unknown = join_on(newest, stored.select(*BOOK_KEY).distinct(), BOOK_KEY, "left_anti")
-    added = table.with_new_ids(base, unknown, ROW_ORDER)
-    inserted = table.stamped(added.rows).select(*stored.columns, F.lit("inserted"))
+    stored = Salted(table.read(base), BOOK_KEY, by=["id"])
+    incoming = materialize(join_on(newest, stored.per_key(), BOOK_KEY, "left"))
+    added = table.with_new_ids(base, incoming.where(F.col(Salted.SALTS).isNull()), ROW_ORDER)
+    inserted = table.stamped(added.rows).select(*table.schema.names, F.lit("inserted"))
 
     values = schemas.without(table.schema, "id", *BOOK_KEY).names
-    news = table.stamped(newest).select(*BOOK_KEY, F.struct(*values).alias("news"))
+    news = table.stamped(incoming).select(*BOOK_KEY, Salted.SALTS, F.struct(*values).alias("news"))
     matched = F.col("news").isNotNull()
     existing = (
-        join_on(stored, news, BOOK_KEY, "left")
+        stored.join(news, "left")
         .withColumns({name: F.when(matched, F.col("news")[name]).otherwise(F.col(name)) for name in values})
-        .select(*stored.columns, F.when(matched, "updated").otherwise("kept").alias("outcome"))
+        .select(*table.schema.names, F.when(matched, "updated").otherwise("kept").alias("outcome"))
     )
     return table.write(base, existing.union(inserted), keep=(), last_id=last_id(base) + added.n_rows)
 

@@ -1,6 +1,6 @@
 """Running a sitemap over stored pages: one parse of each page, and one join for each link that is followed."""
 
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from etalage.functions.urls import resolve_url
 from etalage.markup.fields import Attribute, Each, Field, First, Record, Text, extract
 from etalage.markup.sitemap import ATTRIBUTE, ELEMENT, LINK, Sitemap, Step
-from etalage.operators.fetches import at_addresses, join_parsed
+from etalage.operators.fetches import look_up_pages
 from etalage.operators.frontier import page_frontier
 from etalage.workspace import materialize
 
@@ -56,9 +56,8 @@ class _Branch:
 
     def _open_pages(self, rows: DataFrame, address: str, pages: DataFrame, step: Step, how: str) -> DataFrame:
         """Join in what the children of ``step`` read from the page at each row's ``address``."""
-        wanted = at_addresses(pages, rows.select(F.col(address).alias("url")))
-        found = extract(wanted, ["url"], _page=self._record(step)).withColumnRenamed("url", address)
-        return self._unpack(join_parsed(rows, found, address, how), step, "_page", address)
+        opened = look_up_pages(rows, pages, partial(extract, _page=self._record(step)), address, how)
+        return self._unpack(opened, step, "_page", address)
 
     def _record(self, step: Step) -> Field:
         fields = {self._names[child]: self._field(child) for child in step.children}

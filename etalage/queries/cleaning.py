@@ -52,8 +52,9 @@ def dedupe_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, price and mileage, the row that cleaning keeps and the number of rows delivered."""
-    kept = cleaning.clean_vehicles(_raw_ads(spark, data_dir), n_delivered=F.count("*"))
-    return kept.select("row_id", *cleaning.AD_KEY, "n_delivered")
+    plausible = cleaning.with_plausible_year(_raw_ads(spark, data_dir))
+    keyed = cleaning.parse_ad_key(plausible).select("row_id", *cleaning.AD_KEY)
+    return first_per_key(keyed, cleaning.AD_KEY, cleaning.ROW_ORDER, n_delivered=F.count("*"))
 
 
 def valid_year_filter(spark: SparkSession, data_dir: str) -> DataFrame:

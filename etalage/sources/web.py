@@ -49,14 +49,15 @@ def download(url: str, time_limit: float) -> str:
 
 def fetch_pages(
     requests: DataFrame,
+    tasks: int,
     time_limit: float = PAGE_TIME_LIMIT,
     connections_per_host: int = 8,
     get: Download = download,
 ) -> DataFrame:
     """For each ``fetch_id`` and ``url``, add ``fetched_at`` and either the ``html`` or an ``error``.
 
-    A host's addresses are dealt out to ``connections_per_host`` lanes, and a task fetches one page at a time.
-    So a large site is shared between tasks, yet never meets the whole cluster at once.
+    A host's addresses are dealt out to ``connections_per_host`` lanes, and each of the ``tasks`` fetches one page at
+    a time. So a large site is shared between tasks, yet never meets the whole cluster at once.
     """
     layout = to_arrow_schema(schemas.FETCH_LOG)
 
@@ -69,7 +70,6 @@ def fetch_pages(
 
     host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
     lane = F.pmod(F.xxhash64("url"), F.lit(connections_per_host))
-    tasks = requests.sparkSession.sparkContext.defaultParallelism
     lanes = requests.select("fetch_id", "url", host.alias("host")).repartition(tasks, "host", lane)
     return lanes.mapInArrow(fetch_batches, schemas.FETCH_LOG)
 

@@ -72,6 +72,8 @@ def test_a_silent_host_is_given_up_but_one_with_missing_pages_is_not(spark):
         raise TimeoutError() if "silent" in url else HTTPError(url, 404, "Not Found", Message(), None)
 
     addresses = [f"http://{host}.example/{page}" for host in ("silent", "sparse") for page in range(10)]
-    fetched = fetch_pages(frame(spark, "fetch_id long, url string", enumerate(addresses)), 1, 1, get)
+    fetched = fetch_pages(
+        frame(spark, "fetch_id long, url string", enumerate(addresses)), tasks=2, connections_per_host=1, get=get
+    )
     errors = Counter(error[:9] for (error,) in rows_of(fetched, "error"))
     assert errors == {"TimeoutEr": 3, "not tried": 7, "HTTPError": 10}

@@ -1,16 +1,20 @@
 """Properties of the physical plans that matter on large, skewed data."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from etalage.operators.keys import broadcast_if_small, join_on
+from etalage.operators.details import add_details
+from etalage.operators.fetches import current_pages
+from etalage.operators.keys import Salted, broadcast_if_small, join_on
 from etalage.operators.ordering import over_groups, sum_before
 from etalage.queries import cleaning, files, pages, reports, responses
+from etalage.sources.tables import read_table
 from etalage.workspace import shared_folder
-from tests.helpers import rows_of, settings
+from tests.helpers import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -26,6 +30,11 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(result):
+    tasks = Counter(rows_of(result.withColumn("task", F.spark_partition_id()), "task"))
+    return max(tasks.values()) / tasks.total()
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "PushedFilters: [In(marque" in final_plan(reports.facet_filter(spark, small_dir))
@@ -51,9 +60,21 @@ def test_text_work_stays_in_the_jvm(spark, small_dir, query):
 
 
 def test_a_hot_group_is_spread_over_tasks(hot, many_partitions):
-    ranked = over_groups(hot, ["key"], ["id"], rank=sum_before(F.lit(1)))
-    per_task = ranked.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("rank").alias("rows"))
-    assert max(rows_of(per_task, "rows")) < (90_000 / 5,)
+    assert largest_task_share(over_groups(hot, ["key"], ["id"], rank=sum_before(F.lit(1)))) < 0.2
+
+
+def test_a_salted_join_spreads_a_hot_key_and_changes_nothing(hot, many_partitions):
+    salted = Salted(hot, ["key"], by=["id"])
+    joined = salted.join(salted.per_key(count=F.count("*")))
+    assert largest_task_share(joined) < 0.2
+    assert_same_rows(joined, join_on(hot, hot.groupBy("key").count(), ["key"]))
+
+
+def test_looking_up_pages_shuffles_their_markup_only_once(spark, small_dir):
+    fetches = read_table(spark, small_dir, "detail_pages")
+    plan = final_plan(add_details(fetches.select("url"), current_pages(fetches)))
+    parsing = plan[plan.index("MapInArrow") : plan.index("Partial")]
+    assert (plan.count("MapInArrow"), parsing.count("Exchange")) == (1, 1) and "Broadcast" not in plan
 
 
 def test_a_hot_join_key_is_split(spark, hot):
