@@ -10,10 +10,10 @@ from etalage.functions.text import SPACE_PATTERN, collapse_whitespace, empty_to_
 
 # Makes whose name has two words, in the spelling that is stored.
 TWO_WORD_MAKES = [
+    "Land Rover",
     "Alfa Romeo",
     "Aston Martin",
     "Great Wall",
-    "Land Rover",
     "Mercedes Benz",
     "Mercedes-Benz",
     "Range Rover",

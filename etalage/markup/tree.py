@@ -42,6 +42,8 @@ _END_SCOPE = {
     "li": _SCOPE | {"ol", "ul"},
 }
 
+# A piece of markup is a tag, a comment, or a start tag together with its text-only content. Within a tag,
+# quotes count only after '=', and whatever is left open runs to the end of the page.
 _NAME_END = r"(?=[\s/>])"
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+"""
 _TEXT_ONLY_ELEMENTS = "|".join(
@@ -96,7 +98,11 @@ def decode_entities(text: str) -> str:
 
 def _decode_attribute(value: str) -> str:
     """Decode entities, but leave the likes of '?a=1&copy=2' alone."""
-    return _ENTITY.sub(lambda m: decode_entities(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+
+    def decoded(entity: re.Match) -> str:
+        return decode_entities(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
+
+    return _ENTITY.sub(decoded, value) if "&" in value else value
 
 
 class Element:

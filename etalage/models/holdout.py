@@ -13,8 +13,7 @@ _ONE_TEST_ROW_IN = 5
 
 
 def with_subset(rows: DataFrame, labelled: Column) -> DataFrame:
-    """Add ``subset``: 'test' for labelled rows whose id is divisible by 5, 'train' for other labelled rows, else
-    'unlabelled'."""
+    """Add ``subset``: 'unlabelled', or for a labelled row 'test' if its id is divisible by 5, else 'train'."""
     held_back = F.when(F.col("id") % _ONE_TEST_ROW_IN == 0, "test").otherwise("train")
     return rows.withColumn("subset", F.when(labelled, held_back).otherwise("unlabelled"))
 

@@ -40,9 +40,9 @@ class CardLayout:
         """One row per card in the column named after the source. ``pos`` counts from 1; missing text is ''."""
         cards = F.col(self.source)
         others = pages.drop(self.source, "url", "cards").columns
-        exploded = pages.select(
-            *others, F.col("url").alias("page_url"), F.size(cards).cast("long").alias("cards"), cards
-        ).select(*others, "page_url", "cards", F.posexplode(cards).alias("pos", "_card"))
+        # Counting in a step of its own keeps the whole array from being copied to every card's row.
+        counted = pages.withColumns({"page_url": F.col("url"), "cards": F.size(cards).cast("long")})
+        exploded = counted.select(*others, "page_url", "cards", F.posexplode(cards).alias("pos", "_card"))
         values = {name: null_to_empty(F.col("_card")[name]) for name in self.record.fields}
         unfinished = exploded.withColumns({"pos": F.col("pos").cast("long") + 1, **values})
         helpers = [name for name in values if name not in self.text_fields]

@@ -57,24 +57,32 @@ def trimmed_price_ranges(ads: DataFrame, max_task_prices: int = MAX_TASK_PRICES)
 
 
 def _trim_in_task(counts: pa.Table) -> pa.Table:
+    """Trim the value counts of one make."""
     counts = counts.sort_by("value")
     prices, weights = counts["value"].to_numpy(), counts["weight"].to_numpy()
     n_ads, passes = int(weights.sum()), 0
     while True:
-        totals = weights.cumsum()
-        positions = (totals[-1] - 1) * np.array(list(QUARTILES.values()))
-        lower, upper = (prices[totals.searchsorted(side(positions), "right")] * 1.0 for side in (np.floor, np.ceil))
-        q1, median, q3 = lower + (upper - lower) * (positions % 1)
-        inside = (prices >= q1 - FENCE_DISTANCE * (q3 - q1)) & (prices <= q3 + FENCE_DISTANCE * (q3 - q1))
+        q1, median, q3 = _weighted_quartiles(prices, weights)
+        reach = FENCE_DISTANCE * (q3 - q1)
+        inside = (prices >= q1 - reach) & (prices <= q3 + reach)
         if inside.all():
             break
         prices, weights, passes = prices[inside], weights[inside], passes + 1
-    sizes = {"n_ads": n_ads, "n_kept": totals[-1], "rounds": passes}
+    sizes = {"n_ads": n_ads, "n_kept": weights.sum(), "rounds": passes}
     kept = {"min_price": prices[0], "median_price": median, "max_price": prices[-1]}
     return pa.Table.from_pylist([{"marque": counts["marque"][0].as_py(), **sizes, **kept}])
 
 
+def _weighted_quartiles(ascending: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    totals = weights.cumsum()
+    positions = (totals[-1] - 1) * np.array(list(QUARTILES.values()))
+    lower = ascending[totals.searchsorted(np.floor(positions), side="right")].astype(float)
+    upper = ascending[totals.searchsorted(np.ceil(positions), side="right")].astype(float)
+    return lower + (upper - lower) * (positions % 1)
+
+
 def _trim_by_joins(counts: DataFrame) -> DataFrame:
+    """Trim all makes of ``counts`` pass by pass; a make leaves once a pass finds no outlier in it."""
     sizes = counts.groupBy("marque").agg(F.sum("weight").alias("n_ads"))
     inside = F.col("value").between(*fences())
     settled: list[DataFrame] = []

@@ -46,6 +46,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, scan.inputFiles()), pa.string())}))
 
     def relative(files: DataFrame) -> DataFrame:
+        # The listing says 'file:///a' where the scan says 'file:/a'.
         path = F.regexp_replace("path", "^([^:]+):///", "$1:/")
         return files.withColumn("file_path", F.substr(path, F.lit(len(root.rstrip("/")) + 2))).drop("path")
 
