@@ -3,18 +3,16 @@
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage import schemas
 from etalage.functions.answers import RATING_RANGE, agreement_score
+from etalage.operators.columns import small_table
 
 _QUESTIONS = [*schemas.INTERFACE_QUESTIONS, *schemas.FUNCTION_QUESTIONS]
 _TERMS = ["intercept", *_QUESTIONS]
-_LAYOUT = pa.schema(
-    {"term": pa.string(), "coefficient": pa.float64(), "n_responses": pa.int64(), "r_squared": pa.float64()}
-)
+_LAYOUT = "term string, coefficient double, n_responses long, r_squared double"
 
 
 def rating_regression(responses: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def rating_regression(responses: DataFrame) -> DataFrame:
         residual = squares - sum(coefficient * product for coefficient, product in zip(coefficients, with_rating))
         shared = {"n_responses": int(n_responses), "r_squared": float(1 - residual / total) if total else None}
         rows = [{"term": term, "coefficient": float(value), **shared} for term, value in zip(_TERMS, coefficients)]
-    return responses.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _LAYOUT))
+    return small_table(responses.sparkSession, rows, _LAYOUT)
 
 
 def _solve(equations: list[list[Fraction]]) -> list[Fraction] | None:

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.vehicles import is_plausible_mileage
@@ -14,6 +14,8 @@ SEGMENTS = 6
 _CELL_WIDTH = 0.2
 _SETTLED = 0.02
 
+_AXES = ("_year", "_mileage", "_log_price")
+
 Centres = list[list[float]]
 
 
@@ -26,18 +28,16 @@ def segment_ads(ads: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> Data
     """
     complete = F.col("annee").isNotNull() & is_plausible_mileage(F.col("kilometrage")) & (F.col("prix") > 0)
     usable = ads.where(complete).select("id", "annee", "kilometrage", "prix")
-    axes = _standardised(usable, [F.col("annee"), F.col("kilometrage"), F.ln("prix")])
-    cells = materialize(
-        usable.groupBy(F.array(*[F.floor(axis / _CELL_WIDTH) for axis in axes]).alias("cell")).agg(
-            array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("n_ads")
-        )
-    )
+    points = _with_axes(usable)
+    cell = F.array(*[F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES]).alias("cell")
+    mean = array_to_vector(F.array(*map(F.avg, _AXES))).alias("features")
+    cells = materialize(points.groupBy(cell).agg(mean, F.count("*").alias("n_ads")))
     if cells.count() < 2:
         return usable.withColumn("segment", F.lit(1).cast("long"))
 
     model = KMeans(k=segments, seed=seed, weightCol="n_ads", maxIter=50, tol=_SETTLED).fit(cells)
-    centres = _occupied_centres(usable, axes, [centre.tolist() for centre in model.clusterCenters()], segments)
-    return usable.withColumn("segment", _nearest(axes, centres)["place"].cast("long") + 1)
+    centres = _occupied_centres(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+    return _assigned(points, centres).select(*usable.columns, "segment")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
@@ -50,37 +50,38 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
-    moments = rows.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    return [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)]
+def _with_axes(ads: DataFrame) -> DataFrame:
+    """Add the three measures with mean 0 and variance 1; a constant one is 0."""
+    measures = [F.col("annee"), F.col("kilometrage"), F.ln("prix")]
+    moments = ads.agg(*[F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures]).first()
+    scaled = [(measure - mean) / spread if spread else F.lit(0.0) for measure, (mean, spread) in zip(measures, moments)]
+    return ads.withColumns(dict(zip(_AXES, scaled)))
 
 
-def _nearest(axes: list[Column], centres: Centres) -> Column:
-    """The squared ``distance`` to the nearest centre, and that centre's ``place`` in the list."""
-    distances = [sum((axis - at) * (axis - at) for axis, at in zip(axes, centre)) for centre in centres]
-    candidates = [
-        F.struct(distance.alias("distance"), F.lit(place).alias("place")) for place, distance in enumerate(distances)
-    ]
-    return F.array_min(F.array(*candidates))
+def _assigned(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the squared ``distance`` to the nearest centre, and as ``segment`` that centre's place from 1."""
+    distances = [sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre)) for centre in centres]
+    return (
+        points.withColumn("distances", F.array(*distances))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("segment", F.array_position("distances", F.col("distance")))
+    )
 
 
-def _occupied_centres(points: DataFrame, axes: list[Column], centres: Centres, segments: int) -> Centres:
+def _occupied_centres(points: DataFrame, centres: Centres, segments: int) -> Centres:
     """Centres that each hold a point, ordered by their points' mean price.
 
     K-means may leave a centre without points. The point furthest from any centre then takes its place.
     """
     while True:
         members = (
-            points.withColumn("nearest", _nearest(axes, centres))
-            .groupBy("nearest.place")
-            .agg(
-                F.avg(F.ln("prix")).alias("price"),
-                F.max(F.struct("nearest.distance", F.array(*axes).alias("point"))).alias("furthest"),
-            )
+            _assigned(points, centres)
+            .groupBy("segment")
+            .agg(F.avg("_log_price").alias("price"), F.max("distance").alias("reach"))
             .collect()
         )
-        occupied = [centres[row.place] for row in sorted(members, key=lambda row: row.price)]
-        furthest = max(row.furthest for row in members)
-        if len(occupied) == segments or furthest.distance == 0:
+        occupied = [centres[row.segment - 1] for row in sorted(members, key=lambda row: (row.price, row.segment))]
+        if len(occupied) == segments or not any(row.reach for row in members):
             return occupied
-        centres = [*occupied, furthest.point]
+        furthest = _assigned(points, occupied).orderBy(F.desc("distance")).select(*_AXES).first()
+        centres = [*occupied, list(furthest)]

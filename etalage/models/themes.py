@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.text import words
+from etalage.operators.columns import small_table
 from etalage.operators.rankings import most_frequent
 
 OPEN_QUESTIONS = ["detail_problemes", "points_forts", "ameliorations", "manques", "commentaires"]
@@ -50,15 +51,21 @@ def tag_answers(answers: DataFrame, themes: list[list[str]]) -> DataFrame:
 
     ``theme_label`` lists the theme's leading words, and ``matched_words`` those found in the answer.
     """
-
-    def tag(number: int, theme: list[str]) -> Column:
-        matched = F.array_join(F.filter("words", lambda word: word.isin(theme)), " ")
-        return F.struct(F.lit(number), F.lit(", ".join(theme[:_WORDS_PER_LABEL])), matched)
-
-    layout = "array<struct<theme_no: long, theme_label: string, matched_words: string>>"
-    tags = F.array(*[tag(number, theme) for number, theme in enumerate(themes, 1)]).cast(layout)
-    touched = F.filter(tags, lambda one: one["matched_words"] != "")
-    return answers.select("response_id", "field_name", F.inline_outer(touched))
+    listed = [
+        {"word": word, "theme_no": number, "theme_label": ", ".join(theme[:_WORDS_PER_LABEL])}
+        for number, theme in enumerate(themes, 1)
+        for word in theme
+    ]
+    theme_words = small_table(answers.sparkSession, listed, "word string, theme_no long, theme_label string")
+    answer = ["response_id", "field_name"]
+    # What is broadcast has at most one row for each word of the vocabulary.
+    tags = (
+        answers.withColumn("word", F.explode("words"))
+        .join(F.broadcast(theme_words), "word")
+        .groupBy(*answer, "theme_no", "theme_label")
+        .agg(F.array_join(F.sort_array(F.collect_list("word")), " ").alias("matched_words"))
+    )
+    return answers.select(*answer).join(tags, answer, "left")
 
 
 def _co_occurrences(answers: DataFrame, vocabulary: list[str]) -> np.ndarray:

@@ -1,9 +1,11 @@
-"""Choosing, fitting and adding columns."""
+"""Giving DataFrames their columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 
@@ -42,3 +44,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return fit_to_schema(spark.range(0).select(), schema).limit(0)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], layout: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed as Arrow, they become part of the plan and need no Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(layout))))

@@ -2,7 +2,6 @@
 
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -10,6 +9,7 @@ from pyspark.sql.types import ArrayType
 from etalage import schemas
 from etalage.functions.answers import BAND_FLOORS, RATING_RANGE, agreement_score, satisfaction_band
 from etalage.functions.text import is_blank
+from etalage.operators.columns import small_table
 from etalage.operators.keys import first_per_key
 
 BAND = "niveau_satisfaction"
@@ -118,8 +118,8 @@ def assess(responses: DataFrame, form: list[Question]) -> DataFrame:
 def answer_distribution(responses: DataFrame, form: list[Question]) -> DataFrame:
     """How many responses made each choice of each closed question, out of those that made any of its choices."""
     closed = [question for question in form if question.choices]
-    layout = pa.schema({"field_name": pa.string(), "choices": pa.list_(pa.string())})
-    questions = responses.sparkSession.createDataFrame(pa.Table.from_pylist([one._asdict() for one in closed], layout))
+    layout = "field_name string, choices array<string>"
+    questions = small_table(responses.sparkSession, [question._asdict() for question in closed], layout)
 
     answers = [
         F.struct(F.lit(one.field_name), (F.col if one.is_list else F.array)(one.field_name).cast("array<string>"))

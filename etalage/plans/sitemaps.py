@@ -2,13 +2,13 @@
 
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage.functions.urls import resolve_url
 from etalage.markup.fields import Attribute, Each, Field, First, Record, Text, extract
 from etalage.markup.sitemap import ATTRIBUTE, ELEMENT, LINK, Sitemap, Step
+from etalage.operators.columns import small_table
 from etalage.operators.fetches import look_up_pages
 from etalage.operators.frontier import page_frontier
 from etalage.workspace import materialize
@@ -16,7 +16,7 @@ from etalage.workspace import materialize
 
 def start_pages(spark: SparkSession, sitemap: Sitemap) -> DataFrame:
     """The ``url`` of every page that the sitemap's own start addresses stand for."""
-    templates = spark.createDataFrame(pa.table({"url_template": pa.array(sitemap.start_urls, pa.string())}))
+    templates = small_table(spark, [{"url_template": url} for url in sitemap.start_urls], "url_template string")
     has_range = F.col("url_template").rlike(r"\[\d+-\d+\]")
     ranges = page_frontier(templates.where(has_range).withColumn("nb_pages", F.lit(1)))
     return ranges.select("url").union(templates.where(~has_range))

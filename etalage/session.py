@@ -10,9 +10,7 @@ from pyspark import SparkConf, SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.app.name": "etalage",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the partition of a hot join key even where that costs a further shuffle.

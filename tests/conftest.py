@@ -12,7 +12,8 @@ from tests.helpers import spread_like_large_data
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"})
+    quiet = {"spark.log.level": "ERROR", "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    return build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", **quiet})
 
 
 @pytest.fixture(scope="session")
