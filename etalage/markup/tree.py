@@ -48,7 +48,7 @@ _NAME_END = r"(?=[\s/>])"
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+"""
 _TEXT_ONLY_ELEMENTS = "|".join(
     rf"{name}{_NAME_END}{_TAG_BODY}>[^<]*+(?:<(?!/{name}{_NAME_END})[^<]*+)*+"
-    for name in ("script", "style", "textarea", "title")
+    for name in ("script", "style", "template", "textarea", "title")
 )
 _COMMENT = r"!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*+>?"
 _MARKUP = re.compile(rf"(<(?:/[a-z]++>|(?i:{_TEXT_ONLY_ELEMENTS})|/?[a-zA-Z]{_TAG_BODY}>?|{_COMMENT}))", re.S | re.A)
@@ -87,7 +87,9 @@ def read_tag(markup: str) -> Tag | None:
     marks = frozenset([name, "#" + attributes.get("id", ""), *["." + word for word in classes]])
     is_code = name in ("script", "style")
     hides = is_code or "hidden" in attributes or bool(_DISPLAY_NONE.search(attributes.get("style", "")))
-    content = content if is_code else decode_entities(content)
+    if not is_code:
+        # What a template holds is no part of the page.
+        content = "" if name == "template" else decode_entities(content)
     return Tag(name, bool(slash), attributes, marks, hides, body.endswith("/"), content)
 
 
@@ -203,7 +205,7 @@ class Page:
         """Open the html, head or body element that the page left out before ``name``."""
         if name != "html" and not self._n_open["html"]:
             self._push(self._tags("<html>"))
-        if name in ("html", "head") or self._n_open["noscript"] or self._n_open["template"]:
+        if name in ("html", "head") or self._n_open["noscript"]:
             return
         if name not in _IN_HEAD:
             self._close(("head",), ())

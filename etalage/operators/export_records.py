@@ -29,6 +29,14 @@ def raw_exports(files: DataFrame, folder: str = "raw/") -> DataFrame:
     )
 
 
+def original_bytes(exports: DataFrame, file_name: str) -> bytes:
+    """The content of one of the ``raw_exports``, for download."""
+    found = exports.where(F.col("file_name") == file_name).select("file_bytes").first()
+    if found is None:
+        raise FileNotFoundError(f"no raw export named {file_name}")
+    return bytes(found.file_bytes)
+
+
 def clean_exports(files: DataFrame, folder: str = "clean/") -> DataFrame:
     """The '.csv' files anywhere under ``folder``."""
     return files.where(F.col("file_path").startswith(folder) & F.col("file_path").endswith(".csv"))

@@ -10,7 +10,7 @@ from etalage.operators.columns import fit_to_schema
 from etalage.plans import loads
 from etalage.plans.collect import collect_books, collect_vehicles
 from etalage.plans.seller_runs import SellerRuns
-from etalage.sources.store import StoredTable, Table, last_id
+from etalage.sources.store import StoredTable, Table, last_id, publish
 from etalage.sources.tables import find_table, read_table
 from etalage.sources.warehouse import Warehouse
 from etalage.workspace import materialize, working_folder
@@ -130,9 +130,10 @@ def project_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_book_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each book run into an empty table, refusing runs with a null title, and account for every run."""
-    table = _working_copy(spark, data_dir).books
-    return loads.load_book_runs(table, read_table(spark, data_dir, "raw_books")).drop("problem")
+    """Load each book run into an empty table, refusing runs with a null title, and write a report on every run."""
+    warehouse = _working_copy(spark, data_dir)
+    account = loads.load_book_runs(warehouse.books, read_table(spark, data_dir, "raw_books"))
+    return publish(account, f"{warehouse.root}/load_report").drop("problem")
 
 
 def upsert_books(spark: SparkSession, data_dir: str) -> DataFrame:

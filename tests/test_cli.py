@@ -140,6 +140,15 @@ def test_extract(spark, data, tmp_path):
     assert json.loads(export.read_bytes()) == [{"url": "http://b.example/3", "price": "£5"}]
 
 
+def test_download_gives_even_an_unreadable_file_unchanged(spark, tmp_path):
+    # The corrupted file is made up for the test.
+    (tmp_path / "export_files" / "raw").mkdir(parents=True)
+    (tmp_path / "export_files" / "raw" / "a.csv").write_bytes(b'\xff"\r\n')
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path / "saved")]
+    assert [main(["download", name, *folders], spark) for name in ("b.csv", "a.csv", "a.csv")] == [1, 0, 1]
+    assert (tmp_path / "saved").read_bytes() == b'\xff"\r\n'
+
+
 def test_stream(spark, data, tmp_path):
     assert main(
         ["stream", "vehicle-extraction", "--input", f"{data}/listing_pages.parquet", "--output", str(tmp_path)], spark

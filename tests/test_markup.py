@@ -56,6 +56,7 @@ def texts(html, css):
         ("<p title=it's class=x>a<p class='x'>b", ".x", ["a", "b"]),
         ("<!-- <p>a --><p>b<!--> c<!-- d", "p", ["b c"]),
         ("<script>'<p>a</p>'</SCRIPT ><p>b<style>p{}", "p", ["b"]),
+        ("<div><template><p>a</template><p>b", "div p", ["b"]),
         ("<p>1 < 2 &lt; &#x33; &copy &nosuch;", "p", ["1 < 2 < 3 © &nosuch;"]),
         ("<p>&am<!-- -->p;", "p", ["&amp;"]),
         ("<p>a<p class='cut", "p", ["a"]),
