@@ -9,7 +9,8 @@ from etalage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-_N_SALTS = 1024
+# One for each bit of a long. Should a salted key still be too large, adaptive execution splits it further.
+_N_SALTS = 64
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
@@ -58,8 +59,8 @@ class Salted:
     """Rows to be joined with a table of any size, such that the rows of a hot key spread over many tasks.
 
     Each row gets a salt from the ``by`` columns. While the table is aggregated from these rows, ``SALTS`` notes
-    the salts of each key, and its row is then copied for just those. So a rare key costs nothing extra, and hot
-    keys needn't be looked for.
+    the salts of each key as bits, and its row is then copied for just those. So a rare key isn't multiplied, and
+    hot keys needn't be looked for.
     """
 
     SALTS = "_salts"
@@ -70,12 +71,13 @@ class Salted:
 
     def per_key(self, **totals: Column) -> DataFrame:
         """One row per key, with the aggregates ``totals`` and the column ``SALTS``."""
-        totals[self.SALTS] = F.collect_set("_salt")
+        totals[self.SALTS] = F.bit_or(F.expr("shiftleft(1L, _salt)"))
         return self._rows.groupBy(*self._keys).agg(*[value.alias(name) for name, value in totals.items()])
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """The rows joined with a ``table`` that stems from ``per_key``. Its copies are never broadcast."""
-        copies = table.withColumn("_salt", F.explode(self.SALTS)).drop(self.SALTS)
+        salts = F.filter(F.sequence(F.lit(0), F.lit(_N_SALTS - 1)), lambda salt: F.getbit(self.SALTS, salt) == 1)
+        copies = table.withColumn("_salt", F.explode(salts)).drop(self.SALTS)
         return join_on(self._rows, copies.hint("merge"), ["_salt", *self._keys], how).drop("_salt")
 
 

@@ -27,7 +27,7 @@ def price_vs_comparables(ads: DataFrame, min_comparables: int = 5) -> DataFrame:
     """Each priced ad among those of the same make, model and year: their median, and how many are cheaper."""
     priced = Salted(ads.where(F.col("prix") > 0).dropna(subset=_COMPARABLE), [*_COMPARABLE, "prix"], by=["id"])
     ranked = rank_values(priced.per_key(weight=F.count("*")).withColumnRenamed("prix", "value"), _COMPARABLE)
-    ranked = ranked.where(F.col("n_values") >= min_comparables)
+    ranked = materialize(ranked.where(F.col("n_values") >= min_comparables))
     medians = quantiles(ranked, _COMPARABLE, {"median_price": 0.5}).drop("n_values")
     standings = join_on(ranked, broadcast_if_small(medians), _COMPARABLE).withColumnRenamed("value", "prix")
     return priced.join(standings).select(
