@@ -13,6 +13,28 @@ _TITLES = ["2011 Kia Rio", "2011  KIA rio", "2011", "", " ", "1949 Ford", "2030
 _NAMES = ["", " ", "a", "A", "é", "\N{FULLWIDTH LATIN SMALL LETTER A}", "🚗", "nan", *"bcdefgh"]
 _AMOUNTS = [0.0, 0.1, 0.1, 0.25, 0.3, 0.5, 0.5, 0.7, -3.0, 1e9, float("nan"), float("inf")]
 
+_BOOK_CARDS = (
+    "<article class=product_pod><p class='Two star-rating'><h3><a href=' a ' title=' A '>x</a></h3></article>"
+    "<!-- <article class=product_pod> --><ARTICLE CLASS=product_pod><h3><a>no link</a></h3></article>"
+    "<article class=product_pod><h3><a href=nowhere></a></h3><p class=price_color>&pound;1,5</article>"
+)
+_CAR_CARDS = (
+    "<div class='ad-specification'><h4 title=' '>2011<br>Kia</h4><b class=engine-capacity hidden>(Diesel)</b></div>"
+    "<div class=ad-specification><h4>1900 Ford</h4></div><div class=ad-specification>"
+)
+_FACTS = "<table class=table-striped><tr><th>Tax<td>1<tr><td>2<tr><th>Tax<td>3<tr><th>TAX</table>"
+# The newest fetches of detail pages: a chain of links that ends in a cycle and a dead link.
+_LINKED_PAGES = [
+    {"url": url, "html": facts + "<div class=related>" + "".join(f"<a href={link}></a>" for link in links)}
+    for url, facts, links in [
+        ("a", _FACTS, "ab"),
+        ("b", "", "cc"),
+        ("c", _FACTS, "d"),
+        ("d", "", "bz"),
+        ("", _FACTS, ""),
+    ]
+]
+
 _VALUES = {
     "crawl_targets": {
         "source": ["livres", "vehicules", "Livres"],
@@ -29,8 +51,16 @@ _VALUES = {
         ],
         "nb_pages": [-1, 0, 1, 3, 100, 101],
     },
-    "listing_pages": {"url": ["u1", "u2", "U1", ""], "html": ["", "é", "<p>"]},
+    "listing_pages": {"url": ["u1", "u2", "u4", "1/1", "U1", ""], "html": ["é", *[_BOOK_CARDS + _CAR_CARDS] * 9]},
     "detail_pages": {"url": _NAMES, "html": [None, None, "<p>"]},
+    "pages": {
+        "url": ["", "relative/page", "https://Host.example/a/b?q#f"],
+        "html": [
+            "",
+            "<nav><a href='../é' title=' '></a></nav><h1></h1><p>a<p>b",
+            "<footer hidden>x<script> &amp; </script>",
+        ],
+    },
     "raw_vehicles": {
         "vendeur": ["big"] * 5 + ["Big", "", "small"],
         "run_id": range(12),
@@ -114,6 +144,10 @@ def write_awkward_tables(samples, folder, seed=0):
         key, *others = layout
         ids = chance.sample(range(-50, 1000), 400)
         rows = [{key.name: id_} | {field.name: chance.choice(_pool(table, field)) for field in others} for id_ in ids]
+        if table == "detail_pages":
+            rows += [
+                {"fetch_id": n, "fetched_at": at(1, month=5), **page} for n, page in enumerate(_LINKED_PAGES, 1000)
+            ]
         copies = [] if key.name in ("id", "target_id") else rows[:1] * 200 + rows[:40]
         pq.write_table(pa.Table.from_pylist(rows + copies, layout), folder / f"{table}.parquet")
     names = ["field_name", "is_required", "choices", "asked_if_field", "asked_if_value"]

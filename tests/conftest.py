@@ -23,7 +23,12 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request, data_root):
-    """The usual sample tables, and if present their copy with extra nulls and repeats."""
+    """The usual sample tables, and if present their copy with extra nulls and repeats.
+
+    A test may also ask for 'awkward', the made-up tables.
+    """
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
     folder = data_root / request.param
     if request.param == "odd" and not folder.exists():
         pytest.skip("there is no 'odd' copy of the tables")

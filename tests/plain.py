@@ -188,6 +188,10 @@ class Crawl:
             url: details(page) for url, page in self.detail_pages.items() if page.find_all("table", "table-striped")
         }
 
+    def details_of(self, card):
+        """A card without a link has no detail page, even if one is stored under the empty address."""
+        return self.details.get(card["url"], NO_DETAILS) if card["url"] else NO_DETAILS
+
     def cards(self, source, url):
         read = {"livres": book_cards, "vehicules": vehicle_cards}[source]
         return list(read(url, self.listings[url])) if url in self.listings else []
@@ -210,9 +214,7 @@ class Crawl:
             for page, _, cards in self.walk(target):
                 for card in cards:
                     if source == "livres":
-                        card |= NO_DETAILS if target["avec_fiches"] is False else self.details.get(
-                            card["url"], NO_DETAILS
-                        )
+                        card |= NO_DETAILS if target["avec_fiches"] is False else self.details_of(card)
                     rows.append({"target_id": target["target_id"], "page": page} | card)
         return rows
 

@@ -1,7 +1,8 @@
-"""The page queries over the sample tables, against row-by-row versions in plain Python."""
+"""The page queries over the sample and the made-up tables, against row-by-row versions in plain Python."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from etalage import schemas
@@ -10,6 +11,8 @@ from tests import plain
 from tests.helpers import assert_same_rows, assert_same_table, load, run_sql
 from tests.plain import Crawl, attribute, inside, link, text
 
+pytestmark = pytest.mark.parametrize("data_dir", ["sf0.01", "odd", "awkward"], indirect=True)
+
 SOURCES = ("livres", "vehicules")
 
 
@@ -72,7 +75,7 @@ def test_detail_pages(spark, data_dir):
     facts = [(url, *fact) for url, page in crawl.detail_pages.items() for fact in plain.facts(page).items()]
     assert_same_rows(pages.spec_table_map(spark, data_dir), facts)
     assert_same_table(pages.book_details(spark, data_dir), [{"url": url} | row for url, row in crawl.details.items()])
-    joined = [card | crawl.details.get(card["url"], plain.NO_DETAILS) for card in crawl.all_cards("livres")]
+    joined = [card | crawl.details_of(card) for card in crawl.all_cards("livres")]
     assert_same_table(pages.detail_lookup_join(spark, data_dir), joined)
 
 
