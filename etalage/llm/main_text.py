@@ -40,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
 # First words of classes that describe a layout, as in "has-sidebar", rather than name the element.
 _LAYOUT_WORDS = frozenset("has no with without category tag".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PAGE = 0
 
@@ -145,7 +146,9 @@ class _LineReader(HTMLParser):
         reader = cls()
         # Browsers take a marked section for a comment, while the parser may refuse it.
         reader.feed(html.replace("<![", "<!-["))
-        reader.close()
+        # Closing would pass on a tag or comment that the page's end cut off as text.
+        if not _MARKUP_START.match(reader.rawdata):
+            reader.close()
         reader._end_line()
         return reader._lines
 
