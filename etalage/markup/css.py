@@ -38,6 +38,10 @@ class Selector:
         names = [mark[1:] for step in self._steps for mark in step.marks if mark[0] in ".#"]
         return all(name in html or name in decode_entities(html) for name in names)
 
+    def is_found_in(self, html: str) -> bool:
+        """Whether any element of a page matches."""
+        return self.could_match(html) and bool(self.matches(Page(html)))
+
     def matches(self, page: Page) -> list[int]:
         """The indexes of the page's matching elements, ascending."""
         found: list[Element] = []

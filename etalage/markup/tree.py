@@ -1,6 +1,7 @@
 """Tag soup to elements, closing tags where a browser would.
 
-Not reproduced: moving stray content out of tables, and re-nesting ``<b><p></b></p>`` (that ``</b>`` is ignored).
+Two faults make a browser rearrange what it has already read: stray content in a table, and misnesting such as
+``<b><p></b></p>``. Here a first reading mends them in the markup, and only such pages are read a second time.
 """
 
 import re
@@ -18,6 +19,10 @@ _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split
 _SECTIONS = {"thead", "tbody", "tfoot"}
 _CELLS = {"td", "th", "caption"}
 _TABLE_PARTS = _SECTIONS | _CELLS | {"table", "tr", "colgroup"}
+_BETWEEN_CELLS = _SECTIONS | {"table", "tr"}
+_AT_HOME_IN_TABLES = _TABLE_PARTS | {"col", "form", "input", "script", "style", "template"}
+_RAW_TEXT = ("script", "style", "iframe", "xmp", "noembed", "noframes")
+_MAX_RENESTED_BLOCKS = 8
 _SCOPE = _CELLS | {"table", "object", "template", "button"}
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -48,7 +53,7 @@ _NAME_END = r"(?=[\s/>])"
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+"""
 _TEXT_ONLY_ELEMENTS = "|".join(
     rf"{name}{_NAME_END}{_TAG_BODY}>[^<]*+(?:<(?!/{name}{_NAME_END})[^<]*+)*+"
-    for name in ("script", "style", "template", "textarea", "title")
+    for name in (*_RAW_TEXT, "template", "textarea", "title")
 )
 _COMMENT = r"!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*+>?"
 _MARKUP = re.compile(rf"(<(?:/[a-z]++>|(?i:{_TEXT_ONLY_ELEMENTS})|/?[a-zA-Z]{_TAG_BODY}>?|{_COMMENT}))", re.S | re.A)
@@ -63,9 +68,10 @@ _DISPLAY_NONE = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:[;!]|$)", re.I)
 class Tag:
     """One tag. ``marks`` are the simple selectors that it satisfies, like 'p', '.price' and '#top'.
 
-    ``content`` is the text of a script, style, textarea or title, in which no further tags count.
+    ``content`` is the text of a script, title, iframe or the like, in which no further tags count.
     """
 
+    markup: str
     name: str
     is_end: bool
     attributes: dict[str, str]
@@ -87,10 +93,10 @@ def read_tag(markup: str) -> Tag | None:
     marks = frozenset([name, "#" + attributes.get("id", ""), *["." + word for word in classes]])
     is_code = name in ("script", "style")
     hides = is_code or "hidden" in attributes or bool(_DISPLAY_NONE.search(attributes.get("style", "")))
-    if not is_code:
+    if name not in _RAW_TEXT:
         # What a template holds is no part of the page.
         content = "" if name == "template" else decode_entities(content)
-    return Tag(name, bool(slash), attributes, marks, hides, body.endswith("/"), content)
+    return Tag(markup, name, bool(slash), attributes, marks, hides, body.endswith("/"), content)
 
 
 def decode_entities(text: str) -> str:
@@ -117,12 +123,23 @@ class Page:
     """A parsed page. ``elements`` are in document order, and so is each list in ``by_marks``."""
 
     def __init__(self, html: str, tags: Callable[[str], Tag | None] = read_tag):
+        self._tags = tags
         pieces = _MARKUP.split(html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n"))
-        # Text n is what follows tag n, and _place is the number of the tag being read.
+        self._read(pieces)
+        if self._mended != pieces:
+            self._read(_MARKUP.split("".join(self._mended)))
+
+    def text_of(self, element: Element, visible_only: bool = True) -> str:
+        """The text inside an element. Visible text has a space for each line break."""
+        return "".join((self._visible_texts if visible_only else self._texts)[element.text_start : element.text_end])
+
+    def _read(self, pieces: list[str]) -> None:
+        # Text n, piece 2n, is what follows tag n, and _place is the number of the tag being read.
         self._texts = [decode_entities(text) if "&" in text else text for text in pieces[::2]]
         self._visible_texts = self._texts.copy()
+        self._mended = pieces.copy()
         self._place = 0
-        self._tags = tags
+        tags = self._tags
         self._n_open: dict[str, int] = defaultdict(int)
         self._interrupted: list[Tag] = []
         self._last_closed: Element | None = None
@@ -140,18 +157,18 @@ class Page:
                 self._start(tag)
             if self._interrupted or not self._n_open["body"]:
                 self._prepare_for_text()
+            if self._current.tag.name in _BETWEEN_CELLS and self._texts[self._place].strip():
+                self._move_before_table(2 * self._place, 2 * self._place + 1)
         self._place = len(self._texts)
         while self._current is not root:
             self._pop()
         root.end, root.text_end = len(self.elements), self._place
 
-    def text_of(self, element: Element, visible_only: bool = True) -> str:
-        """The text inside an element. Visible text has a space for each line break."""
-        return "".join((self._visible_texts if visible_only else self._texts)[element.text_start : element.text_end])
-
     def _start(self, tag: Tag) -> None:
         name, n_open = tag.name, self._n_open
         if name in {"html", "head", "body"} and (n_open[name] or n_open["body"]):
+            if name != "head" and tag.attributes:
+                self._add_attributes(tag)
             return
         if not n_open["body"]:
             self._imply_skeleton(name)
@@ -191,9 +208,42 @@ class Page:
             elif name == "p":
                 self._start(self._tags("<p>"))
                 self._pop()
+            elif name in _FORMATTING and self._n_open[name]:
+                self._renest(name)
         if self._interrupted and name in _TABLE_PARTS:
             self._interrupted = []
 
+    def _add_attributes(self, late: Tag) -> None:
+        """A second html or body tag gives the first the attributes that it lacks."""
+        element = next(element for element in self.elements if element.tag.name == late.name)
+        self.by_marks[element.tag.marks].remove(element)
+        element.tag = self._tags(f"{element.tag.markup[:-1]} {late.markup[len(late.name) + 1 :]}")
+        self.by_marks[element.tag.marks].append(element)
+
+    def _renest(self, name: str) -> None:
+        """End the formatting element ``name`` before each block still open in it, and start it again inside."""
+        blocks, element = [], self._current
+        while element.tag.name != name:
+            if element.tag.name in _STRUCTURAL:
+                blocks.append(2 * element.text_start - 1)
+            if element.tag.name in _SCOPE or len(blocks) > _MAX_RENESTED_BLOCKS:
+                return
+            element = element.parent
+        for piece in blocks:
+            self._mended[piece] = f"</{name}>{self._mended[piece]}{element.tag.markup}"
+        # For the rest of this reading, the element must not be found open again.
+        element.tag = self._tags("<ended>")
+        self._n_open[name] -= 1
+        self._n_open["ended"] += 1
+
+    def _move_before_table(self, first: int, beyond: int, ending: str = "") -> None:
+        """Move some pieces of the markup in front of the innermost open table."""
+        table = self._current
+        while table.tag.name != "table":
+            table = table.parent
+        self._mended[2 * table.text_start - 2] += "".join(self._mended[first:beyond]) + ending
+        self._mended[first:beyond] = [""] * (beyond - first)
+
     def _prepare_for_text(self) -> None:
         text = self._texts[self._place]
         if not self._n_open["body"] and text.strip() and self._current.tag.name not in _IN_HEAD:
@@ -216,6 +266,8 @@ class Page:
 
     def _imply_table_parents(self, name: str) -> None:
         self._interrupted = []
+        while name != "table" and self._current.tag.name not in _BETWEEN_CELLS:
+            self._pop()
         if name in ("tr", "td", "th") and self._current.tag.name == "table":
             self._push(self._tags("<tbody>"))
         if name in ("td", "th") and self._current.tag.name in _SECTIONS:
@@ -259,3 +311,13 @@ class Page:
             self._visible_texts[element.text_start : self._place] = [""] * (self._place - element.text_start)
         self._n_open[element.tag.name] -= 1
         self._current, self._last_closed = element.parent, element
+        if element.parent.tag.name in _BETWEEN_CELLS and element.tag.name not in _AT_HOME_IN_TABLES:
+            self._move_stray(element)
+
+    def _move_stray(self, element: Element) -> None:
+        first, beyond = 2 * element.text_start - 1, 2 * element.text_end - 1
+        end_tag = f"</{element.tag.name}>"
+        if first == beyond or "".join(self._mended[beyond : beyond + 1]).lower() == end_tag:
+            self._move_before_table(first, beyond + 1)
+        else:
+            self._move_before_table(first, beyond, end_tag)

@@ -66,6 +66,16 @@ def texts(html, css):
         ("<h2 id=d></h2><hr><p>a<p>b", "#d + p", []),
         ("<p>z<h2 id=d></h2><hr><p>a<div><p>b", "h2#d~p", ["a"]),
         ("<div><i>a</i><p><i>b</i></div>", "div > *", ["a", "b"]),
+        ("<iframe><div class=ad>fallback</div></iframe><div class=ad>real</div>", "div.ad", ["real"]),
+        ("<xmp><p>&lt;</xmp><noembed><p>a</noembed><noframes><p>b</noframes>", "body > *", ["<p>&lt;", "<p>a", "<p>b"]),
+        ("a<body class=x><p>b<body class=y id=z>", "body.x#z > p", ["b"]),
+        ("<a class=x><h3>T</a>u</h3>", "h3 a.x", ["T"]),
+        ("<b hidden><p class=price_color>old</b>12</p>", "p.price_color", ["12"]),
+        ("<b>1<div>2<p>3</b>4</b></p>5</div>6", "b", ["1", "2", "3"]),
+        ("<b>1<table><td>2</b>3</table>4", "b", ["1234"]),
+        ("<h1>t</h1><table><p>lead</p><tr><td>a</table>", "h1 + p", ["lead"]),
+        ("<table><p>a<tr><td>b</td><div>c</DIV><img><td>d</table>", "body > *", ["a", "c", "", "bd"]),
+        ("<div><table hidden>a<tr><td>b</td>c</tr></table></div>", "div", ["ac"]),
         ("", "p", []),
     ],
 )
@@ -73,6 +83,19 @@ def test_selected_text(html, css, expected):
     assert texts(html, css) == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "css", "expected"),
+    [
+        ("Warning<!DOCTYPE html><html lang=fr>", "html", {"lang": "fr"}),
+        ("<html lang=de><p><html lang=fr dir=ltr>", "html", {"lang": "de", "dir": "ltr"}),
+        ("<a href=b title=T><h3>T</a></h3>", "h3 a", {"href": "b", "title": "T"}),
+    ],
+)
+def test_attributes_of_late_and_misnested_tags(html, css, expected):
+    page = Page(html)
+    assert [page.elements[index].tag.attributes for index in Selector(css).matches(page)] == [expected]
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert texts("<div>" * 50_000 + "<p>deep", "body p") == ["deep"]
     assert texts("<p><b>x" * 50_000 + "<footer>end", "p ~ footer") == ["end"]
