@@ -4,7 +4,10 @@ Results never depend on these settings: the library gives the same answers in an
 """
 
 import sys
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext, cloudpickle
 from pyspark.sql import SparkSession
@@ -18,18 +21,16 @@ DEFAULT_SETTINGS = {
     # Markup compresses twenty-fold and is dear to parse, so a small partition is already worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "512k",
-    # Streams remember every id that they have seen, which outgrows the default state store's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overrides = threading.Lock()
+_n_overriding: Counter[tuple[SparkSession, str]] = Counter()
+_overridden: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` win over spark-submit's, which win over the defaults."""
@@ -42,6 +43,29 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block. Of blocks in several threads, the last to end restores."""
+    with _overrides:
+        for name, value in settings.items():
+            _overridden.setdefault((spark, name), spark.conf.get(name, None))
+            _n_overriding[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overrides:
+            for name in settings:
+                _n_overriding[spark, name] -= 1
+                if _n_overriding[spark, name]:
+                    continue
+                del _n_overriding[spark, name]
+                if (before := _overridden.pop((spark, name))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
+
+
 def send_with_tasks(*module_names: str) -> None:
     """Let tasks carry the code that they use from these modules, so executors needn't have the package."""
     for name in module_names:

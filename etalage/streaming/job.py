@@ -7,11 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from etalage.operators.columns import no_rows
+from etalage.session import overriding
 
 # All copies of a row meet in one task to be recognised, so a batch's size is what bounds that task.
 MAX_BYTES_PER_BATCH = 8 << 30
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# Streams remember every id that they have seen, which outgrows the default state store's heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -33,17 +41,16 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, keep_running: bool = False, partitions: int | None = None) -> StreamingQuery:
         """Process the ``rows`` that have arrived and then stop, or with ``keep_running`` wait for more.
 
-        The first start fixes the number of state ``partitions`` for good. Each of them writes files in every
-        batch, so the default is one per core rather than the session's setting, which is made for batch jobs.
+        The first start fixes the number of state ``partitions`` for good, by default at the session's shuffle
+        partitions. State is kept in RocksDB unless the session names another store.
         """
         writer = self._writer(rows).option("checkpointLocation", self._checkpoint)
-        for_batch_jobs = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, partitions or self.spark.sparkContext.defaultParallelism)
-        try:
-            # The query takes its own copy of the settings as it starts.
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = partitions
+        # The query takes its own copy of the settings as it starts.
+        with overriding(self.spark, settings):
             return (writer if keep_running else writer.trigger(availableNow=True)).start()
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, for_batch_jobs)
 
     @abstractmethod
     def result(self) -> DataFrame:

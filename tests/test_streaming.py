@@ -3,6 +3,7 @@
 from datetime import date
 
 from etalage.operators.questionnaire import BAND, with_band
+from etalage.session import overriding
 from etalage.streaming.listings import LatestBooks, VehicleCleaning, VehicleExtraction
 from etalage.streaming.responses import DailySatisfaction, SatisfactionBands
 from tests.helpers import assert_same_rows, at, frame, rows_of
@@ -38,6 +39,18 @@ def test_bands(spark, tmp_path):
     assert rows_of(stored, "types_problemes") == [(["Autre", None],)] * 3
 
 
+def test_state_lies_in_rocksdb_over_the_sessions_partitions(spark, tmp_path):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    frame(spark, SatisfactionBands.input_schema, RESPONSES[0]).write.parquet(str(tmp_path / "landing"))
+    job = SatisfactionBands(spark, str(tmp_path / "job"))
+    with overriding(spark, {"spark.sql.shuffle.partitions": 11}):
+        query = job.start(job.read(str(tmp_path / "landing")))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 11 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get(store, None) is None
+
+
 def test_a_band_is_overwritten_but_needs_a_rating(spark):
     banded = frame(spark, f"rating long, {BAND} string", [(7, "old")])
     assert rows_of(with_band(banded)) == [(7, "Très bon")]
