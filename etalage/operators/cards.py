@@ -1,7 +1,7 @@
 """The cards on listing pages: where their fields are found, and one raw row for each."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,13 @@ class CardLayout:
     record: Record
     finish: Callable[[], dict[str, Column]]
     text_fields: tuple[str, ...]
+    unread: tuple[str, ...] = ()
+
+    def reading(self, *names: str) -> "CardLayout":
+        """The layout that reads only these values of the record. Spark can't prune fields inside the parser."""
+        fields = self.record.fields
+        unread = tuple(name for name in fields if name not in names)
+        return replace(self, record=Record(**{name: fields[name] for name in names}), unread=unread)
 
     def count(self) -> Count:
         """The field that counts a page's cards."""
@@ -44,6 +51,7 @@ class CardLayout:
         counted = pages.withColumns({"page_url": F.col("url"), "cards": F.size(cards).cast("long")})
         exploded = counted.select(*others, "page_url", "cards", F.posexplode(cards).alias("pos", "_card"))
         values = {name: null_to_empty(F.col("_card")[name]) for name in self.record.fields}
+        values |= dict.fromkeys(self.unread, F.lit(""))
         unfinished = exploded.withColumns({"pos": F.col("pos").cast("long") + 1, **values})
         helpers = [name for name in values if name not in self.text_fields]
         return computed_once(unfinished, **self.finish()).drop("_card", *helpers)

@@ -53,13 +53,13 @@ def book_details(pages: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
     )
 
 
-def add_details(books: DataFrame, pages: DataFrame, wanted: Column | None = None) -> DataFrame:
+def add_details(books: DataFrame, fetches: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Add the detail fields to the ``wanted`` books (by default all) from the current page at their ``url``.
 
     Every book is kept; without a usable page its detail fields are ''.
     """
     asks = F.col("url") != "" if wanted is None else wanted & (F.col("url") != "")
-    joined = look_up_pages(books.withColumn("_page", F.when(asks, F.col("url"))), pages, book_details, "_page")
+    joined = look_up_pages(books.withColumn("_page", F.when(asks, F.col("url"))), fetches, book_details, "_page")
     return joined.drop("_page").fillna("", DETAIL_FIELDS)
 
 

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etalage.operators.keys import Salted, last_per_key
+from etalage.operators.keys import Salted, is_small, last_per_key
+from etalage.workspace import materialize
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -23,18 +24,21 @@ def best_fetches(fetches: DataFrame) -> DataFrame:
 
 def look_up_pages(
     rows: DataFrame,
-    pages: DataFrame,
+    fetches: DataFrame,
     parse: Callable[[DataFrame, list[str]], DataFrame],
     address: str = "url",
     how: str = "left",
+    pick: Callable[[DataFrame], DataFrame] = current_pages,
 ) -> DataFrame:
-    """Add to ``rows`` what ``parse(pages, keep)`` reads from the page at their ``address``.
+    """Add to ``rows`` what ``parse(pages, keep)`` reads from the page that ``pick`` chooses for their ``address``.
 
-    Only pages that some row asks for are parsed, each once, however many rows share it. Current pages are
-    already partitioned by address and aren't shuffled again.
+    Only pages that some row asks for are parsed, each once, however many rows share it. Markup is shuffled once, to
+    pick among an address's fetches; and unless the addresses are too many to be broadcast, only that asked for.
     """
     asking = Salted(rows, [address], by=rows.columns)
-    # Addresses are exploded from far smaller tables, which Spark's estimates miss; the hint rules out a broadcast.
-    wanted = asking.per_key().withColumnRenamed(address, "url").hint("merge")
-    parsed = parse(pages.join(wanted, "url"), ["url", Salted.SALTS])
-    return asking.join(parsed.withColumnRenamed("url", address), how)
+    wanted = materialize(asking.per_key().withColumnRenamed(address, "url"))
+    if is_small(wanted):
+        pages = pick(fetches.join(F.broadcast(wanted), "url"))
+    else:
+        pages = pick(fetches).join(wanted.hint("merge"), "url")
+    return asking.join(parse(pages, ["url", Salted.SALTS]).withColumnRenamed("url", address), how)

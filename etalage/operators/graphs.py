@@ -6,50 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage.operators.keys import join_on
-from etalage.workspace import materialize
+from etalage.workspace import materialize, materialize_in_place
 
-_MAX_STEPS_PER_CHECKPOINT = 6
+# After so many levels, the graph is rewritten without the nodes that they reached.
+_LEVELS_PER_REWRITE = 4
 
 
 def breadth_first(starts: DataFrame, graph: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from ``starts`` (``node``) in ``graph`` (``node``, ``links``).
 
     ``depth`` is the fewest links needed, ``via`` the least node of the depth before that links to it, and
-    ``in_graph`` whether it has a row of its own there. A step is a single aggregation, in which the nodes just
-    reached offer a way to their targets; so a node that very many link to gets one offer per task.
+    ``in_graph`` whether it has a row of its own there. The graph is partitioned once and stays where it is. A level
+    shuffles only its frontier, in which a node that very many link to appears once per task.
     """
-    origin = F.struct(F.lit(0).cast("long").alias("depth"), F.when(F.lit(False), F.col("node")).alias("via"))
-    nodes = _best_ways(graph.unionByName(starts.select("node", origin.alias("way")), allowMissingColumns=True))
-    reached, has_links = F.col("way").isNotNull(), F.zeroifnull(F.array_size("links")) > 0
-    finished = []
-    while True:
-        # Most nodes are finished and set aside early; later steps are light, and several share a checkpoint.
-        for _ in range(min(2 ** len(finished), _MAX_STEPS_PER_CHECKPOINT)):
-            nodes = _best_ways(_follow_links(nodes))
-        nodes = materialize(nodes)
-        finished.append(nodes.where(reached & ~has_links))
-        nodes = nodes.where(~reached | has_links)
-        if nodes.where(reached).isEmpty():
-            found = _best_ways(reduce(DataFrame.union, finished))
-            return found.select("node", "way.depth", "way.via", F.col("links").isNotNull().alias("in_graph"))
-
-
-def _follow_links(nodes: DataFrame) -> DataFrame:
-    """The same nodes, with the links of those reached used up and turned into offers to their targets."""
-    way, links = F.col("way"), F.col("links")
-    targets = F.coalesce(F.when(way.isNotNull(), links), F.array())
-    is_own_row = F.col("place") == 0
-    return nodes.select("*", F.posexplode(F.concat(F.array("node"), targets)).alias("place", "receiver")).select(
-        F.col("receiver").alias("node"),
-        F.when(is_own_row, F.when(way.isNull(), links).otherwise(F.slice(links, 1, 0))).alias("links"),
-        F.when(is_own_row, way)
-        .otherwise(F.struct((way["depth"] + 1).alias("depth"), F.col("node").alias("via")))
-        .alias("way"),
-    )
-
-
-def _best_ways(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("node").agg(F.any_value("links", True).alias("links"), F.min("way").alias("way"))
+    graph = materialize(graph)
+    graph = graph.repartition(max(graph.rdd.getNumPartitions(), 2), "node").sortWithinPartitions("node")
+    unreached = graph = materialize_in_place(graph)
+    no_node = F.when(F.lit(False), F.col("node"))
+    frontiers = [materialize(starts.select("node", no_node.alias("via")).distinct())]
+    while not frontiers[-1].isEmpty():
+        frontier = frontiers[-1].select("node").hint("merge")
+        offers = unreached.join(frontier, "node").select(F.explode("links").alias("node"), F.col("node").alias("via"))
+        frontiers.append(materialize(offers.groupBy("node").agg(F.min("via").alias("via"))))
+        unreached = unreached.join(frontier, "node", "left_anti")
+        # The first rewrite comes at once, because the starts are often most of the graph.
+        if len(frontiers) % _LEVELS_PER_REWRITE == 2:
+            unreached = materialize_in_place(unreached)
+
+    levels = [frontier.withColumn("depth", F.lit(depth).cast("long")) for depth, frontier in enumerate(frontiers)]
+    ways = reduce(DataFrame.union, levels).groupBy("node").agg(F.min(F.struct("depth", "via")).alias("way"))
+    known = graph.select("node", F.lit(True).alias("in_graph")).distinct().hint("merge")
+    return ways.join(known, "node", "left").select("node", "way.*", F.col("in_graph").isNotNull().alias("in_graph"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

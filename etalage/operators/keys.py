@@ -81,12 +81,16 @@ class Salted:
         return join_on(self._rows, copies.hint("merge"), ["_salt", *self._keys], how).drop("_salt")
 
 
+def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a flat, materialized table may be broadcast."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    return (table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns))))).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure a flat lookup table; mark it to be broadcast if it is small, else to be shuffled.
 
     Spark can't foresee the size of an aggregate, and would shuffle the large side before finding out.
     """
     table = materialize(table)
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    size = table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns))))).first()[0] or 0
-    return table.hint("broadcast" if size <= max_bytes else "merge")
+    return table.hint("broadcast" if is_small(table, max_bytes) else "merge")

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from etalage.operators.keys import join_on
 from etalage.workspace import materialize
 
-# So few rows aren't worth a shuffle to be numbered.
-MAX_SINGLE_BLOCK_ROWS = 50_000
-
 _BLOCK = "_block"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -30,24 +27,22 @@ class Numbered(NamedTuple):
     n_rows: int
 
 
+def place_in_partition() -> Column:
+    """A row's position in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> Numbered:
     """Add the column ``name``, counting from ``start`` without gaps in ``order_by`` order.
 
-    The rows are shuffled at most once; all that is collected is one count per partition.
+    The rows are shuffled once and checkpointed once; all that is collected is one count per partition.
     """
-    # Range partitioning reads its input twice, first to sample it.
-    rows = materialize(rows)
-    n_rows = rows.count()
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    if n_rows <= MAX_SINGLE_BLOCK_ROWS:
-        return Numbered(rows.coalesce(1).sortWithinPartitions(*order_by).withColumn(name, position + start), n_rows)
-
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    blocks = materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), name: position}))
+    blocks = materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), name: place_in_partition()}))
     sizes = dict(blocks.groupBy(_BLOCK).count().collect())
-    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes))), initial=start)
+    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
     first_of_block = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(_BLOCK)]
-    return Numbered(blocks.withColumn(name, first_of_block + F.col(name)).drop(_BLOCK), n_rows)
+    return Numbered(blocks.withColumn(name, first_of_block + F.col(name)).drop(_BLOCK), sum(sizes.values()))
 
 
 @dataclass(frozen=True)

@@ -12,12 +12,9 @@ from etalage.markup.fields import extract
 from etalage.operators.cards import CardLayout
 from etalage.operators.fetches import best_fetches, look_up_pages
 from etalage.operators.frontier import page_frontier
-from etalage.operators.keys import Salted
+from etalage.operators.keys import broadcast_if_small, join_on
 from etalage.workspace import materialize
 
-# A range may ask for a million pages, which shouldn't all meet in one task.
-_PAGES_PER_SALT = 128
-
 
 def visit_pages(
     targets: DataFrame, fetches: DataFrame, layouts: Sequence[CardLayout], read_cards: bool = True
@@ -31,14 +28,14 @@ def visit_pages(
     frontier = page_frontier(targets.where(F.col("source").isin([layout.source for layout in layouts])))
     fields = {layout.source: layout.each() if read_cards else layout.count() for layout in layouts}
     visited = look_up_pages(
-        frontier, best_fetches(fetches), lambda pages, keep: extract(pages, [*keep, "succeeded"], **fields)
+        frontier, fetches, lambda pages, keep: extract(pages, [*keep, "succeeded"], **fields), pick=best_fetches
     )
     count = F.array_size if read_cards else F.col
     counts = [F.when(F.col("source") == source, count(source)) for source in fields]
     visited = materialize(visited.withColumn("cards", F.coalesce(*counts, F.lit(0)).cast("long")))
 
-    walks = Salted(visited, ["target_id"], by=[F.floor(F.col("page") / _PAGES_PER_SALT)])
-    return walks.join(walks.per_key(stop_page=F.min(F.when(F.col("cards") == 0, F.col("page")))))
+    stops = visited.where(F.col("cards") == 0).groupBy("target_id").agg(F.min("page").alias("stop_page"))
+    return join_on(visited, broadcast_if_small(stops), ["target_id"], "left")
 
 
 def is_before_stop() -> Column:

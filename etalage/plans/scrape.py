@@ -30,16 +30,21 @@ def scrape_books(targets: DataFrame, listing_fetches: DataFrame, detail_fetches:
     books = BOOK_CARDS.rows(walk_pages(targets, listing_fetches, [BOOK_CARDS]))
     if detail_fetches is not None:
         wanted = F.coalesce("avec_fiches", F.lit(True))
-        books = add_details(materialize(books), current_pages(detail_fetches), wanted)
+        books = add_details(materialize(books), detail_fetches, wanted)
     return conform_columns(books, [*COLLECTION_ORDER, *RAW_BOOK_COLUMNS])
 
 
+def listed_books(listing_fetches: DataFrame) -> DataFrame:
+    """The ``url`` of every book card that has one, on the current listing pages."""
+    cards = read_cards(current_pages(listing_fetches), BOOK_CARDS.reading("link"))
+    return cards.select("url").where(F.col("url") != "")
+
+
 def linked_page_depth(listing_fetches: DataFrame, detail_fetches: DataFrame) -> DataFrame:
     """Every book address that related-book links lead to from the catalogues, and the shortest way there.
 
     Listed books have depth 0; any deeper book is on no catalogue page.
     """
-    listed = read_cards(current_pages(listing_fetches), BOOK_CARDS).select(F.col("url").alias("node"))
     graph = related_links(current_pages(detail_fetches)).withColumnRenamed("url", "node")
-    found = breadth_first(listed.where(F.col("node") != ""), graph)
+    found = breadth_first(listed_books(listing_fetches).toDF("node"), graph)
     return found.select("node", "depth", "in_graph", "via").toDF("url", "depth", "has_page", "via_url")

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from etalage.session import overriding
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,3 +34,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_in_place(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but later joins still know how the rows are partitioned and sorted.
+
+    A checkpoint takes that from its plan, and an adaptive plan doesn't tell.
+    """
+    with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows)

@@ -11,9 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from etalage.session import overriding
+
 
 def at(day, hour=0, month=1):
     """An instant of 2025."""
@@ -81,27 +84,20 @@ def _same_value(found, wanted):
     return found == wanted and type(found) is type(wanted)
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def spread_like_large_data(spark):
+    """Keep even a few rows spread over all shuffle partitions, for the length of a block."""
+    return overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @contextmanager
-def spread_like_large_data(spark):
-    """Keep even a few rows spread over all shuffle partitions, for the length of a block."""
-    with (
-        patch("etalage.operators.ordering.MAX_SINGLE_BLOCK_ROWS", 0),
-        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
-    ):
-        yield
+def noting_checkpoints():
+    """Give a list that gets the physical plan of every DataFrame checkpointed within the block."""
+    plans, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def noted(rows):
+        result = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return result
+
+    with patch.object(ClassicDataFrame, "checkpoint", noted):
+        yield plans

@@ -7,8 +7,9 @@ import pytest
 
 from etalage.functions import answers, books, dates, labels, numbers, text, vehicles
 from etalage.operators.cleaning import split_titles
+from etalage.session import overriding
 from tests import plain
-from tests.helpers import apply_to, at, frame, rows_of, settings
+from tests.helpers import apply_to, at, frame, rows_of
 
 CASES = {
     numbers.parse_amount: {
@@ -106,7 +107,7 @@ TITLES = [
 
 @pytest.fixture(params=["true", "false"])
 def either_mode(spark, request):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with overriding(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 
@@ -144,6 +145,6 @@ def test_finite_numbers(spark):
 
 
 def test_dates_ignore_the_session_time_zone(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with overriding(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert apply_to(spark, dates.utc_day, [at(31, hour=23)], "timestamp") == [date(2025, 1, 31)]
         assert apply_to(spark, dates.utc_month, [at(31, hour=23)], "timestamp") == [date(2025, 1, 1)]

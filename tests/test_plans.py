@@ -3,18 +3,20 @@
 import re
 from collections import Counter
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from etalage.operators.details import add_details
-from etalage.operators.fetches import current_pages
+from etalage.operators.graphs import breadth_first
 from etalage.operators.keys import Salted, broadcast_if_small, join_on
-from etalage.operators.ordering import over_groups, sum_before
+from etalage.operators.ordering import number_rows, over_groups, sum_before
 from etalage.queries import cleaning, files, pages, reports, responses
+from etalage.session import overriding
 from etalage.sources.tables import read_table
 from etalage.workspace import shared_folder
-from tests.helpers import assert_same_rows, rows_of, settings
+from tests.helpers import assert_same_rows, frame, noting_checkpoints, rows_of
 
 
 @pytest.fixture
@@ -36,7 +38,7 @@ def largest_task_share(result):
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "PushedFilters: [In(marque" in final_plan(reports.facet_filter(spark, small_dir))
         plan = final_plan(reports.mileage_histogram(spark, small_dir))
     assert "LessThanOrEqual(kilometrage,600000)" in plan and "ReadSchema: struct<kilometrage:bigint>" in plan
@@ -70,11 +72,48 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_nothing(hot, many_partition
     assert_same_rows(joined, join_on(hot, hot.groupBy("key").count(), ["key"]))
 
 
-def test_looking_up_pages_shuffles_their_markup_only_once(spark, small_dir):
+@pytest.mark.parametrize("few_addresses", [True, False])
+def test_looking_up_pages_shuffles_their_markup_only_once(spark, small_dir, few_addresses):
     fetches = read_table(spark, small_dir, "detail_pages")
-    plan = final_plan(add_details(fetches.select("url"), current_pages(fetches)))
+    with patch("etalage.operators.fetches.is_small", return_value=few_addresses):
+        plan = final_plan(add_details(fetches.select("url"), fetches))
     parsing = plan[plan.index("MapInArrow") : plan.index("Partial")]
-    assert (plan.count("MapInArrow"), parsing.count("Exchange")) == (1, 1) and "Broadcast" not in plan
+    assert (plan.count("MapInArrow"), parsing.count("Exchange")) == (1, 1)
+    assert ("Broadcast" in plan) == few_addresses
+
+
+def test_a_walk_shuffles_neither_unrequested_pages_nor_its_cards_again(spark, small_dir):
+    with noting_checkpoints() as plans:
+        ads = pages.scrape_vehicles(spark, small_dir)
+    (parsing,) = [plan for plan in plans if "MapInArrow" in plan]
+    before_any_shuffle = parsing[parsing.index("Partial") :].split("Exchange")[0]
+    assert "BroadcastHashJoin" in before_any_shuffle and "html" in before_any_shuffle
+    assert "Exchange hashpartitioning" not in final_plan(ads)
+
+
+@pytest.mark.parametrize("count", [10, 60_000])
+def test_rows_are_numbered_with_one_shuffle_and_one_checkpoint(spark, count):
+    with noting_checkpoints() as plans:
+        assert number_rows(spark.range(count).select(F.hash("id").alias("key")), ["key"], "n").n_rows == count
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_a_search_level_shuffles_only_its_frontier(spark):
+    graph = frame(spark, "node long, links array<long>", [(node, [node + 1]) for node in range(8)])
+    with noting_checkpoints() as plans:
+        breadth_first(frame(spark, "node long", [(0,)]), graph)
+    shuffling_links = [plan for plan in plans if re.search(r"Exchange.*\n(.*(Filter|Project).*\n)*.*Scan.*links", plan)]
+    assert len(plans) > 8 and shuffling_links == [plans[1]]
+
+
+def test_overlapping_overrides_restore_a_setting_once(spark):
+    name = "spark.sql.maxMetadataStringLength"
+    first, second = (overriding(spark, {name: 1000}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "1000"
+    assert spark.conf.get(name, None) is None
 
 
 def test_a_hot_join_key_is_split(spark, hot):
@@ -85,7 +124,7 @@ def test_a_hot_join_key_is_split(spark, hot):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, scaled_down):
+    with overriding(spark, scaled_down):
         assert "skew=true" in final_plan(join_on(hot, hot.groupBy("key").count(), ["key"], "left"))
 
 

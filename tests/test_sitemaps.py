@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from etalage import schemas
 from etalage.markup.sitemap import Sitemap
 from etalage.plans.sitemaps import run_sitemap, start_pages
 from tests.helpers import assert_same_rows, frame, rows_of
@@ -26,8 +27,12 @@ def sitemap(*steps):
     )
 
 
+def fetched(spark, pages):
+    return frame(spark, schemas.FETCHES, [{"url": url, "html": html} for url, html in pages.items()])
+
+
 def run(spark, *steps):
-    pages = frame(spark, "url string, html string", list(PAGES.items()))
+    pages = fetched(spark, PAGES)
     return run_sitemap(sitemap(*steps), start_pages(spark, sitemap(*steps)), pages).drop("url")
 
 
@@ -75,7 +80,7 @@ def test_a_record_does_not_drag_its_whole_page_along(spark):
             "item", "Element", "li", multiple=True
         ), step("link", "Link", "a", "item"), step("name", "Text", "h2", "link")
     )
-    records = run_sitemap(spec, start_pages(spark, spec), frame(spark, "url string, html string", crowded.items()))
+    records = run_sitemap(spec, start_pages(spark, spec), fetched(spark, crowded))
     assert rows_of(records.groupBy("name").count()) == [("Page A", 50_000)]
 
 
