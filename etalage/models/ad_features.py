@@ -1,4 +1,4 @@
-"""An ad as a set of traits, hashed into a vector of fixed width.
+"""An ad as a set of traits, hashed into a vector that is as wide as the training data needs.
 
 Numbers enter as bands, so that a placeholder year or a mistyped mileage can't bend the fit for other ads.
 Hashing needs no list of makes and models; an unseen or null value simply has no weight.
@@ -8,10 +8,13 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WIDTH = 1 << 15
+# Fits go on until their loss stops improving by this share, however many iterations that takes.
+DEFAULT_TOLERANCE = 1e-4
+UNLIMITED_ITERATIONS = 2**31 - 1
+
+_SLOTS_PER_TRAIT = 16
 _YEARS_PER_BAND = 4
 _KILOMETRES_PER_BAND = 50_000
-_TOP_MILEAGE_BAND = 13
 
 
 def ad_traits(**further: Column) -> Column:
@@ -23,7 +26,7 @@ def ad_traits(**further: Column) -> Column:
         "model": F.concat_ws("/", make, F.lower(F.substring_index("modele", ",", 1))),
         "year": F.col("annee"),
         "years": F.floor(F.col("annee") / _YEARS_PER_BAND),
-        "mileage": F.least(F.floor(F.col("kilometrage") / _KILOMETRES_PER_BAND), F.lit(_TOP_MILEAGE_BAND)),
+        "mileage": F.floor(F.col("kilometrage") / _KILOMETRES_PER_BAND),
         "fuel": F.lower("carburant"),
         **further,
     }
@@ -31,6 +34,12 @@ def ad_traits(**further: Column) -> Column:
     return F.array_compact(F.array(*named))
 
 
-def vectorise(rows: DataFrame) -> DataFrame:
+def vector_width(examples: DataFrame) -> int:
+    """A power of two that leaves most of the examples' distinct ``traits`` a slot of their own."""
+    n_traits = examples.select(F.explode("traits").alias("trait")).agg(F.approx_count_distinct("trait")).first()[0]
+    return 1 << (n_traits * _SLOTS_PER_TRAIT).bit_length()
+
+
+def vectorise(rows: DataFrame, width: int) -> DataFrame:
     """Add ``features``, the vector for the column ``traits``."""
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=_WIDTH).transform(rows)
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=width).transform(rows)

@@ -1,39 +1,71 @@
-"""Predicting a book's category from its title and description."""
+"""Predicting a book's category from its title and description.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+The model is a table of weights by word and category, and books are scored by a join with it. So neither the
+vocabulary nor the number of categories has a bound.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.text import words
-from etalage.operators.rankings import most_frequent
+from etalage.operators.keys import broadcast_if_small, join_on
+from etalage.workspace import materialize
 
-# The model has one weight per category and word and goes to every task, so both are bounded.
-MAX_CATEGORIES = 1000
-MAX_WEIGHTS = 16_000_000
+# A word has half its weight when so many of the category's books use it.
+_HALF_TRUST_BOOKS = 3
+# A word speaks for a category that uses it at least so many times as much as all books do.
+_MIN_LIFT = 1.5
 
 
 def predict_categories(books: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``predicted_category``, learnt from the ``examples`` that have a category; null if none has.
 
-    Complement naive Bayes (Rennie et al., 2003) is trained in one pass and copes with very uneven categories.
+    A book gets the category for which its words weigh most, or the commonest if none of them speaks for any.
+    """
+    examples = examples.where(F.col("type_produit") != "").select(F.col("type_produit").alias("category"), _words())
+    commonest = examples.agg(F.mode("category", deterministic=True)).first()[0]
+    weights = broadcast_if_small(category_weights(examples))
+
+    # A book's words and scores stay in the task that has the book, and equal texts are scored once.
+    text_key = F.md5(_text()).alias("_text")
+    texts = books.select(text_key, _text().alias("text")).distinct().repartition("_text")
+    best = (
+        texts.select("_text", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+        .join(weights, "word")
+        .groupBy("_text", "category")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("_text")
+        .agg(F.max(F.struct("score", "category"))["category"].alias("_best"))
+    )
+    predicted = F.coalesce("_best", F.lit(commonest)).alias("predicted_category")
+    return join_on(books.select("*", text_key), best, ["_text"], "left").select(*books.columns, predicted)
+
+
+def category_weights(examples: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``word`` for the ``category`` values that it speaks for, from rows with ``words``.
+
+    The weight is the log of the word's lift, as in naive Bayes, but discounted while few books bear it out. Words
+    that all categories use alike have no rows, which keeps the join with them from multiplying.
     """
-    category = F.col("type_produit")
-    leaders = most_frequent(examples.where(category != ""), "type_produit", MAX_CATEGORIES, "n_books")
-    known = [row.type_produit for row in leaders.orderBy("place").collect()]
-    if len(known) < 2:
-        return books.withColumn("predicted_category", F.lit(known[0] if known else None).cast("string"))
-
-    names = F.lit(known)
-    label = F.array_position(names, category) - 1
-    labelled = _with_words(examples.where(category.isin(known))).withColumn("label", label)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WEIGHTS // len(known))
-    vocabulary = counter.fit(labelled)
-    model = NaiveBayes(modelType="complement").fit(vocabulary.transform(labelled))
-    scored = model.transform(vocabulary.transform(_with_words(books)))
-    return scored.select(*books.columns, names[F.col("prediction").cast("int")].alias("predicted_category"))
-
-
-def _with_words(books: DataFrame) -> DataFrame:
-    # Every book also gets the empty word, so that the vocabulary is never empty.
-    return books.withColumn("words", F.array_append(words(F.concat_ws(" ", "titre", "description")), ""))
+    uses = materialize(examples.select("category", F.explode("words").alias("word")).groupBy("category", "word").count())
+    n_words, n_categories = (count or 1 for count in uses.agg(F.sum("count"), F.count_distinct("category")).first())
+    for key in ("category", "word"):
+        totals = uses.groupBy(key).agg(F.sum("count").alias(f"{key}_total"))
+        uses = join_on(uses, broadcast_if_small(totals), [key])
+    usual_share = F.col("word_total") / n_words
+    # Every category is imagined to have as many more words as the mean one, used as in all books together.
+    imagined = n_words / n_categories
+    lift = (F.col("count") / usual_share + imagined) / (F.col("category_total") + imagined)
+    # A category that has most of all words can't have a high lift, so less is asked of it.
+    least_lift = 1 + (_MIN_LIFT - 1) * (1 - F.col("category_total") / n_words)
+    # As decimals, weights add up to the same score in any order.
+    weight = (F.log(lift) * F.col("count") / (F.col("count") + _HALF_TRUST_BOOKS)).cast("decimal(8, 6)")
+    return uses.where(lift >= least_lift).select("word", "category", weight.alias("weight"))
+
+
+def _text() -> Column:
+    return F.concat_ws(" ", "titre", "description")
+
+
+def _words() -> Column:
+    return F.array_distinct(words(_text())).alias("words")

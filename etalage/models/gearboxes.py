@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalage.functions.vehicles import GEARBOXES
-from etalage.models.ad_features import ad_traits, vectorise
+from etalage.models.ad_features import DEFAULT_TOLERANCE, UNLIMITED_ITERATIONS, ad_traits, vector_width, vectorise
 from etalage.workspace import materialize
 
 # Every trait is drawn towards 'no effect' with about the weight of this many ads.
 _PRIOR_ADS = 2.0
 
 
-def predict_gearboxes(ads: DataFrame, examples: DataFrame) -> DataFrame:
+def predict_gearboxes(ads: DataFrame, examples: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Add ``predicted_gearbox`` and its probability ``confidence``, by a logistic regression on ``examples``.
 
-    Examples with equal traits and gearbox are counted into one weighted row before the iterations begin. Both
-    columns are null if no example states a gearbox.
+    Examples with equal traits and gearbox are counted into one weighted row before the iterations begin, which
+    end when the loss improves by less than ``tolerance``. Both columns are null if no example states a gearbox.
     """
     gearbox = F.col("boite_vitesses")
     cases = materialize(examples.where(gearbox.isin(GEARBOXES)).groupBy(ad_traits().alias("traits"), gearbox).count())
@@ -27,13 +27,13 @@ def predict_gearboxes(ads: DataFrame, examples: DataFrame) -> DataFrame:
         only = F.lit(seen[0] if seen else None).cast("string")
         return ads.withColumns({"predicted_gearbox": only, "confidence": F.when(only.isNotNull(), 1.0)})
 
-    learner = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_ADS / sum(sizes.values()), standardization=False, maxIter=15
-    )
-    model = learner.fit(vectorise(cases).withColumn("label", F.array_position(F.lit(seen), gearbox) - 1))
+    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_ADS / sum(sizes.values()), standardization=False)
+    learner.setTol(tolerance).setMaxIter(UNLIMITED_ITERATIONS)
+    width = vector_width(cases)
+    model = learner.fit(vectorise(cases, width).withColumn("label", F.array_position(F.lit(seen), gearbox) - 1))
     # Each of the model's three output columns would convert every row's vector anew.
     model.setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(vectorise(ads.withColumn("traits", ad_traits())))
+    scored = model.transform(vectorise(ads.withColumn("traits", ad_traits()), width))
     best = F.array_max("chances")
     return scored.withColumn("chances", vector_to_array("probability")).select(
         *ads.columns,

@@ -17,10 +17,8 @@ from etalage.workspace import materialize
 # A name absorbs another only if it has at least this many times its ads.
 DOMINANCE = 10
 
-# What a real name looks like. With fewer letters, names are too alike for a slip to be recognised.
+# With fewer letters, names are too alike for a slip to be recognised.
 _MIN_LETTERS = 3
-_MAX_NAME_LENGTH = 40
-_MAX_NAME_WORDS = 6
 
 # Sellers list extras after a comma or semicolon, or in brackets. A decimal comma is part of the name.
 _EXTRAS = r"(?s)(?<=\S)\s*+(?:,(?!\d)|[(;]).*"
@@ -87,10 +85,17 @@ def _folded(name: Column) -> Column:
 
 
 def _absorbed(names: DataFrame, candidates: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The keys of the ``names`` that are variants of a candidate, with the best one as ``_into``."""
+    """The keys of the ``names`` that are variants of a candidate, with the best one as ``_into``.
+
+    Only signatures that some candidate could share are made, so a title of a thousand words costs little.
+    """
     key = F.col("_key")
-    alike = {"restyled": F.array(F.replace(key, F.lit(" "))), "misspelt": _slips(key)}
-    beginnings = F.array(*[F.substring_index(key, " ", count + 1) for count in range(_MAX_NAME_WORDS)])
+    candidates = candidates.where(F.col("_ads") >= DOMINANCE)
+    shapes = candidates.agg(F.collect_set(F.length(key)), F.collect_set(F.size(F.split(key, " ")))).first()
+    lengths, word_counts = (F.lit(sorted(values)).cast("array<int>") for values in shapes)
+    has_peer = F.exists(lengths, lambda length: F.abs(length - F.length(key)) <= 1)
+    alike = {"restyled": F.array(F.replace(key, F.lit(" "))), "misspelt": _slips(key, has_peer)}
+    beginnings = F.transform(word_counts, lambda count: F.call_function("substring_index", key, F.lit(" "), count))
     holders = (
         candidates.select("*", _signatures(**alike, wordy=F.array(key)))
         .groupBy(*within, "how", "signature")
@@ -114,7 +119,7 @@ def _signatures(**texts: Column) -> Column:
     return F.inline(F.concat(*map(labelled, texts)))
 
 
-def _slips(key: Column) -> Column:
+def _slips(key: Column, has_peer: Column) -> Column:
     """``key`` and what is left of it without any one letter. Names one slip of the finger apart share one of these.
 
     Digits are never left out, because 307 and 308 are different cars.
@@ -124,5 +129,5 @@ def _slips(key: Column) -> Column:
         shortened = F.concat(F.left(key, place - 1), F.substr(key, place + 1))
         return F.when(F.substr(key, place, F.lit(1)).rlike(r"\p{L}"), shortened).otherwise(key)
 
-    can_slip = (F.length(key) <= _MAX_NAME_LENGTH) & (F.regexp_count(key, F.lit(r"\p{L}")) >= _MIN_LETTERS)
+    can_slip = has_peer & (F.regexp_count(key, F.lit(r"\p{L}")) >= _MIN_LETTERS)
     return F.when(can_slip, F.transform(F.sequence(F.lit(1), F.length(key) + 1), without)).otherwise(F.array(key))

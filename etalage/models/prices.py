@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etalage.models.ad_features import ad_traits, vectorise
+from etalage.models.ad_features import DEFAULT_TOLERANCE, UNLIMITED_ITERATIONS, ad_traits, vector_width, vectorise
 from etalage.models.holdout import subset
 from etalage.sources.versions import VersionedFolder
 from etalage.workspace import materialize
@@ -27,37 +27,43 @@ def _with_traits(ads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A ridge regression of the logarithm of the price on an ad's traits."""
+    """A ridge regression of the logarithm of the price on an ad's traits.
+
+    ``n_left_out`` counts the training ads whose price was taken for a typing error; a loaded model doesn't know it.
+    """
 
     regression: LinearRegressionModel
+    n_left_out: int | None = None
 
     @classmethod
-    def train(cls, ads: DataFrame) -> "PriceModel | None":
+    def train(cls, ads: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> "PriceModel | None":
         """Learn from the ads with a positive price; None if there are none.
 
-        Ads with equal traits and nearly equal prices are pooled into one weighted example. A rough first fit
-        finds the prices with a slipped zero, and the second leaves them out.
+        Ads with equal traits and nearly equal prices are pooled into one weighted example. A first fit finds the
+        prices with a slipped zero, and the second leaves them out. Each ends when its loss improves by less than
+        ``tolerance``.
         """
         log_price = F.ln("prix")
-        pooled = (
+        pooled = materialize(
             _with_traits(ads.where(F.col("prix") > 0))
             .groupBy("traits", F.floor(log_price / _POOL_WIDTH))
             .agg(F.avg(log_price).alias("label"), F.count("*").alias("n_ads"))
         )
-        examples = materialize(vectorise(pooled).select("features", "label", "n_ads"))
-        n_ads = examples.agg(F.sum("n_ads")).first()[0]
+        n_ads = pooled.agg(F.sum("n_ads")).first()[0]
         if not n_ads:
             return None
+        examples = vectorise(pooled, vector_width(pooled)).select("features", "label", "n_ads")
         learner = LinearRegression(weightCol="n_ads", regParam=_PRIOR_ADS / n_ads, standardization=False)
-        rough = learner.setMaxIter(3).fit(examples)
+        first = learner.setSolver("l-bfgs").setTol(tolerance).setMaxIter(UNLIMITED_ITERATIONS).fit(examples)
         error = F.abs(F.col("label") - F.col("prediction"))
-        believable = rough.transform(examples).where(error < _MAX_LOG_ERROR).drop("prediction")
-        return cls(rough if believable.isEmpty() else learner.setMaxIter(12).fit(believable))
+        believable = first.transform(examples).where(error < _MAX_LOG_ERROR).drop("prediction")
+        n_believed = believable.agg(F.sum("n_ads")).first()[0]
+        return cls(learner.fit(believable), n_ads - n_believed) if n_believed else cls(first, 0)
 
     def estimate(self, ads: DataFrame) -> DataFrame:
         """Add ``estimated_price``, which is positive and finite whatever the ad lacks."""
         log_price = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_PRICE))
-        scored = self.regression.transform(vectorise(_with_traits(ads)))
+        scored = self.regression.transform(vectorise(_with_traits(ads), self.regression.numFeatures))
         return scored.select(*ads.columns, F.exp(log_price).alias("estimated_price"))
 
     def save(self, spark: SparkSession, location: str) -> None:

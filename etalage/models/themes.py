@@ -1,25 +1,23 @@
 """Recurring themes in the questionnaire's free-text answers.
 
 A theme is a set of words that share answers far more often than their frequencies explain. Filler words go
-with everything equally and so join none; neither a list of them nor the number of themes is needed.
+with everything equally and so join none; neither a list of them nor the number of themes is needed. All counts
+are tables, so every word takes part, however large the vocabulary.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from etalage.functions.text import words
-from etalage.operators.columns import small_table
-from etalage.operators.rankings import most_frequent
+from etalage.operators.graphs import connected_components
+from etalage.operators.keys import broadcast_if_small, join_on
+from etalage.operators.ordering import number_rows
+from etalage.workspace import materialize
 
 OPEN_QUESTIONS = ["detail_problemes", "points_forts", "ameliorations", "manques", "commentaires"]
 
-# Themes are sought among this many most used words, which bounds the matrix that is collected.
-VOCABULARY_SIZE = 1000
-
+# A word keeps company with so many of the next words of its answer, so that an essay costs only its length.
+_NEIGHBOURS = 24
 _MIN_WORDS_PER_THEME = 3
 _WORDS_PER_LABEL = 5
 # Beyond what chance gives, a theme must make up this share of the company that a word keeps.
@@ -33,63 +31,88 @@ def free_text_answers(responses: DataFrame) -> DataFrame:
     return worded.select("response_id", "field_name", F.array_distinct(words(F.col("answer"))).alias("words"))
 
 
-def discover_themes(answers: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> list[list[str]]:
-    """The themes of ``free_text_answers``, most used first, each as its words, most used first."""
-    leaders = most_frequent(answers.select(F.explode("words").alias("word")), "word", vocabulary_size, "uses")
-    uses = {row.word: row.uses for row in leaders.orderBy("place").collect()}
-    vocabulary = list(uses)
-    if len(vocabulary) < _MIN_WORDS_PER_THEME:
-        return []
-    founders = _group_words(_co_occurrences(answers, vocabulary))
-    groups = [[vocabulary[word] for word in np.flatnonzero(founders == one)] for one in np.unique(founders)]
-    themes = [group for group in groups if len(group) >= _MIN_WORDS_PER_THEME]
-    return sorted(themes, key=lambda theme: -sum(map(uses.get, theme)))
-
+def discover_themes(answers: DataFrame) -> DataFrame:
+    """Every ``word`` of ``free_text_answers`` that belongs to a theme, with its ``theme_no`` and ``theme_label``.
 
-def tag_answers(answers: DataFrame, themes: list[list[str]]) -> DataFrame:
+    Each word is linked to the more used word that it goes with most, and linked words are the core of a theme.
+    Words too rare to be sure of any single companion then join the theme that they go with as a whole, until no
+    more do. Themes are numbered from the most used, and labelled by their leading words.
+    """
+    pairs = _word_pairs(answers)
+    company = broadcast_if_small(pairs.groupBy("word").agg(F.sum("together").alias("company")))
+    total = company.agg(F.sum("company")).first()[0] or 1
+    pairs = join_on(pairs, company, ["word"])
+
+    with_words = join_on(pairs, company.toDF("partner", "partner_company"), ["partner"])
+    upwards = with_words.where(F.struct("company", "word") < F.struct("partner_company", "partner"))
+    links = connected_components(_best_partners(upwards, total, _MIN_EXCESS_SHARE / _WORDS_PER_LABEL))
+    cores = links.union(links.select("root", "root").distinct()).toDF("word", "core")
+    large = cores.groupBy("core").count().where(F.col("count") >= _MIN_WORDS_PER_THEME)
+    members = materialize(join_on(cores, large, ["core"], "left_semi").join(company, "word"))
+    while not (joining := materialize(_joining(pairs, members, total).join(company, "word"))).isEmpty():
+        members = members.unionByName(joining)
+    return _named(members)
+
+
+def tag_answers(answers: DataFrame, themes: DataFrame) -> DataFrame:
     """One row per answer and theme whose words it uses; an answer without any gets one row with a null theme.
 
-    ``theme_label`` lists the theme's leading words, and ``matched_words`` those found in the answer.
+    ``matched_words`` lists the theme's words found in the answer.
     """
-    listed = [
-        {"word": word, "theme_no": number, "theme_label": ", ".join(theme[:_WORDS_PER_LABEL])}
-        for number, theme in enumerate(themes, 1)
-        for word in theme
-    ]
-    theme_words = small_table(answers.sparkSession, listed, "word string, theme_no long, theme_label string")
     answer = ["response_id", "field_name"]
-    # What is broadcast has at most one row for each word of the vocabulary.
     tags = (
-        answers.withColumn("word", F.explode("words"))
-        .join(F.broadcast(theme_words), "word")
+        answers.select(*answer, F.explode("words").alias("word"))
+        .join(broadcast_if_small(themes), "word")
         .groupBy(*answer, "theme_no", "theme_label")
         .agg(F.array_join(F.sort_array(F.collect_list("word")), " ").alias("matched_words"))
     )
     return answers.select(*answer).join(tags, answer, "left")
 
 
-def _co_occurrences(answers: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two words share an answer. One of n words counts 1/n, so that a few essays can't dominate."""
-    presence = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence").transform(answers)
-    weights = Normalizer(inputCol="presence", outputCol="weights").transform(presence).select("weights")
-    together = RowMatrix(MLUtils.convertVectorColumnsFromML(weights)).computeGramianMatrix().toArray()
-    return together - np.diag(together.diagonal())
+def _word_pairs(answers: DataFrame) -> DataFrame:
+    """How often a ``word`` and a ``partner`` are ``together``. An answer of n words counts 1/n, so essays can't rule."""
+
+    def with_next(word: Column, place: Column) -> Column:
+        return F.struct(word.alias("word"), F.slice("words", place + 2, _NEIGHBOURS).alias("next"))
+
+    # As decimals, the counts add up alike in any order.
+    share = (1 / F.size("words")).cast("decimal(8, 7)").alias("share")
+    met = answers.select(share, F.transform("words", with_next).alias("met")).select("share", F.inline("met"))
+    met = met.select("share", "word", F.explode("next").alias("partner"))
+    counted = met.groupBy(F.least("word", "partner"), F.greatest("word", "partner")).agg(F.sum("share"))
+    one_way = materialize(counted.toDF("word", "partner", "together"))
+    return one_way.union(one_way.select("partner", "word", "together"))
+
+
+def _joining(pairs: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Each ``word`` outside the themes that goes with one of them, known by its ``core``."""
+    themes = members.groupBy(F.col("core").alias("partner")).agg(F.sum("company").alias("partner_company"))
+    with_themes = (
+        pairs.join(members, "word", "left_anti")
+        .join(members.select(F.col("word").alias("partner"), "core"), "partner")
+        .groupBy("word", "company", F.col("core").alias("partner"))
+        .agg(F.sum("together").alias("together"))
+    )
+    return _best_partners(join_on(with_themes, themes, ["partner"]), total, _MIN_EXCESS_SHARE).toDF("word", "core")
 
 
-def _group_words(together: np.ndarray) -> np.ndarray:
-    """For each word, the most used word of its group.
+def _best_partners(pairs: DataFrame, total: float, min_share: float) -> DataFrame:
+    """For each ``word``, the ``partner`` with the greatest excess of meetings over chance, if any is convincing.
 
-    From the most used word down, each joins the group with which it has the greatest excess of co-occurrences.
-    The excess must at least double the expected number and stand clear of noise, or the word founds a group.
+    The excess must at least double the expected number, stand clear of noise, and be ``min_share`` of its company.
     """
-    company = together.sum(axis=1)
-    shares = company / (company.sum() or 1)
-    founders = np.arange(len(together))
-    for word in range(1, len(together)):
-        expected = np.bincount(founders[:word], shares[:word]) * company[word]
-        excess = np.bincount(founders[:word], together[word, :word]) - expected
-        noise = 2 * np.sqrt(expected) + 0.5
-        convincing = (excess >= expected) & (excess >= noise) & (excess >= _MIN_EXCESS_SHARE * company[word])
-        if convincing.any():
-            founders[word] = np.where(convincing, excess, 0).argmax()
-    return founders
+    company = F.col("company").cast("double")
+    expected = company * F.col("partner_company") / float(total)
+    excess = F.col("together") - expected
+    convincing = pairs.where(excess >= F.greatest(expected, 2 * F.sqrt(expected) + 0.5, min_share * company))
+    return convincing.groupBy("word").agg(F.max(F.struct(excess, "partner"))["partner"].alias("partner"))
+
+
+def _named(members: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("core").orderBy(F.desc("company"), "word"))
+    leading = members.withColumn("place", place).where(F.col("place") <= _WORDS_PER_LABEL)
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+    sizes = members.groupBy("core").agg((-F.sum("company")).alias("smallness"))
+    themes = leading.groupBy("core").agg(label.alias("theme_label")).join(sizes, "core")
+    numbered = number_rows(themes, ["smallness", "core"], "theme_no").rows
+    return join_on(members, numbered, ["core"]).select("word", "theme_no", "theme_label")

@@ -28,7 +28,7 @@ def vehicle_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return ads.select("id", "subset", "prix", F.lit(None).cast("double").alias("estimated_price"))
     model.save(spark, f"{folder}/model")
     scored = materialize(model.estimate(ads).select("id", "subset", "prix", "estimated_price"))
-    report_quality(price_error(scored), f"{folder}/quality")
+    report_quality(price_error(scored).withColumn("train_rows_left_out", F.lit(model.n_left_out)), f"{folder}/quality")
     return scored
 
 

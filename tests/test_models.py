@@ -18,6 +18,7 @@ from etalage.models.satisfaction import rating_regression
 from etalage.models.segments import segment_ads
 from etalage.queries import models
 from etalage.sources.tables import read_table
+from etalage.sources.versions import VersionedFolder
 from tests.helpers import assert_same_rows, frame, load, rows_of
 
 QUESTIONS = [*schemas.INTERFACE_QUESTIONS, *schemas.FUNCTION_QUESTIONS]
@@ -35,23 +36,41 @@ def gain_over_guessing(scored, label, prediction):
     return (test[label] == test[prediction]).mean() - (test[label] == train[label].mode()[0]).mean()
 
 
-def test_price_estimates_halve_the_error(spark, data_dir):
+@pytest.fixture
+def quality(spark, tmp_path, monkeypatch):
+    """Reads back the quality report that the test's query writes."""
+    monkeypatch.setattr(models, "working_folder", lambda *_: str(tmp_path))
+    return lambda name="": spark.read.parquet(VersionedFolder(spark, str(tmp_path / name)).current_folder()).first()
+
+
+def assert_accuracy_reported(report, scored, label, prediction):
+    _, test = train_and_test(scored)
+    assert tuple(report) == pytest.approx((len(test), (test[label] == test[prediction]).mean()))
+
+
+def test_price_estimates_halve_the_error(spark, data_dir, quality):
     scored = models.vehicle_price_model(spark, data_dir)
     train, test = train_and_test(scored)
     estimates = np.array(rows_of(scored, "estimated_price"))
     assert len(estimates) == len(load(data_dir, "vehicules")) and (np.isfinite(estimates) & (estimates > 0)).all()
     errors = [np.abs(np.log(guess / test.prix)).median() for guess in (test.estimated_price, train.prix.median())]
     assert errors[0] <= errors[1] / 2
+    report = quality("quality")
+    assert (report.test_rows, report.median_log_error) == (len(test), pytest.approx(errors[0], rel=0.02))
+    assert 0 < report.train_rows_left_out < len(train) / 20
 
 
-def test_gearboxes_beat_guessing(spark, data_dir):
+def test_gearboxes_beat_guessing(spark, data_dir, quality):
     scored = models.gearbox_imputation(spark, data_dir)
     assert gain_over_guessing(scored, "boite_vitesses", "predicted_gearbox") >= 0.05
     assert all(0 < confidence <= 1 for (confidence,) in rows_of(scored, "confidence"))
+    assert_accuracy_reported(quality(), scored, "boite_vitesses", "predicted_gearbox")
 
 
-def test_categories_beat_guessing(spark, data_dir):
-    assert gain_over_guessing(models.book_category_model(spark, data_dir), "type_produit", "predicted_category") >= 0.5
+def test_categories_beat_guessing(spark, data_dir, quality):
+    scored = models.book_category_model(spark, data_dir)
+    assert gain_over_guessing(scored, "type_produit", "predicted_category") >= 0.5
+    assert_accuracy_reported(quality(), scored, "type_produit", "predicted_category")
 
 
 @pytest.mark.parametrize(
@@ -157,10 +176,49 @@ def test_planted_themes_are_found(spark):
     rows = [{"response_id": n, "points_forts": text.title(), "manques": " ?"} for n, text in enumerate(texts)]
 
     answers = themes.free_text_answers(frame(spark, schemas.RESPONSES, rows + rows[:50]))
-    found = themes.discover_themes(answers)
-    assert sorted(map(sorted, found)) == sorted(map(sorted, planted))
-    tags = sorted(rows_of(themes.tag_answers(answers, found), "response_id", "theme_no"))
-    assert [sorted(found[number - 1]) if number else [] for _, number in tags] == list(map(sorted, subjects))
+    discovered = themes.discover_themes(answers)
+    found = dict(rows_of(discovered.groupBy("theme_no").agg(F.sort_array(F.collect_list("word")))))
+    assert sorted(found.values()) == sorted(map(sorted, planted))
+    tags = sorted(rows_of(themes.tag_answers(answers, discovered), "response_id", "theme_no"))
+    assert [found.get(number, []) for _, number in tags] == list(map(sorted, subjects))
+
+
+def test_themes_of_the_rarest_among_thousands_of_words_tag_their_answers(spark, tmp_path):
+    # The answers are made up for the test: 700 subjects of three words, the last of them least used.
+    texts = [f"a{subject} b{subject} c{subject}" for subject in [*range(700)] * 5 + [*range(699)]]
+    rows = [{"response_id": number, "manques": text} for number, text in enumerate([*texts, "b699"])]
+    frame(spark, schemas.RESPONSES, rows).write.parquet(f"{tmp_path}/form_responses.parquet")
+    tags = sorted(rows_of(models.feedback_themes(spark, str(tmp_path))))
+    assert [tag[-1] for tag in tags] == [*texts, "b699"]
+    assert tags[-1] == (len(texts), "manques", 700, "a699, b699, c699", "b699")
+
+
+def test_every_one_of_many_categories_can_be_predicted(spark):
+    rows = [{"description": f"a tale of w{number}", "type_produit": f"c{number}"} for number in range(1200)]
+    books = frame(spark, schemas.CLEAN_BOOKS, rows + rows[:1000])
+    assert all(one == other for one, other in rows_of(predict_categories(books, books), "type_produit", "predicted_category"))
+
+
+def test_long_names_are_matched_too(spark):
+    make, model = "Compagnie Générale des Automobiles de Saint-Louis", "a b c d e f g h"
+    variant = (make.replace("Automobiles", "Automobles"), f"{model} bon état")
+    matches = match_names(frame(spark, "marque string, modele string", [*[(make, model)] * 10, variant]))
+    assert (*variant, 1, make, model, "misspelt", "wordy") in rows_of(matches)
+
+
+def test_canonical_top_makes_count_all_spellings(spark, tmp_path):
+    makes = ["Kia"] * 21 + ["Citroën"] * 20 + ["CITROEN", "Citrroën", "", None]
+    frame(spark, schemas.STORED_VEHICLES, [{"marque": make} for make in makes]).write.parquet(f"{tmp_path}/vehicules.parquet")
+    ranking = rows_of(models.canonical_top_makes(spark, str(tmp_path)), "place", "marque", "n_ads")
+    assert sorted(ranking) == [(1, "Citroën", 22), (2, "Kia", 21)]
+
+
+def test_fits_end_on_their_tolerance_and_count_the_prices_left_out(spark, small_dir):
+    ads = read_table(spark, small_dir, "vehicules")
+    slipped = ads.where("id % 50 = 0 AND prix BETWEEN 1e6 AND 1e7").withColumn("prix", F.col("prix") * 1000)
+    rough, fine = (PriceModel.train(ads.union(slipped), tolerance) for tolerance in (1e-1, 1e-6))
+    assert rough.regression.summary.totalIterations < fine.regression.summary.totalIterations > 15
+    assert 0 < slipped.count() <= fine.n_left_out < ads.count() / 10
 
 
 def test_variants_get_one_name(spark):
