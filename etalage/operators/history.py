@@ -1,9 +1,9 @@
 """What changed from one collection to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from etalage.functions.dates import utc_month
+from etalage.functions.dates import utc_day, utc_month
 from etalage.functions.text import collapse_whitespace, is_blank
 from etalage.operators.cleaning import AD_KEY, clean_vehicles, parse_ad_key, parse_book_details
 from etalage.operators.clusters import cluster_rows
@@ -126,13 +126,46 @@ def relisting_clusters(raw_ads: DataFrame) -> DataFrame:
     Offers with the same title, ignoring case and spacing, are linked when they share a price or a mileage, so
     a chain of price cuts and mileage updates makes one cluster. An offer is named by its lowest ``row_id``.
     """
+    return _clustered_offers(raw_ads).select(
+        "offer_id", "vendeur", "prix", "kilometrage", "cluster_id", F.col("cluster_size").alias("cluster_offers")
+    )
+
+
+def time_on_market(raw_ads: DataFrame) -> DataFrame:
+    """For each make, the Kaplan-Meier estimate of the share of cars that stay listed for longer than so many days.
+
+    A car is one of the ``relisting_clusters``, listed from the UTC day of its first sighting to that of its last. It
+    is gone if its seller was visited again since. Otherwise it is open: at risk for as long as it was seen.
+    """
+    day = F.unix_date(utc_day(F.col("scraped_at")))
+    sightings = {"first_day": F.min(day), "last_day": F.max(day), "run_id": F.max("run_id")}
+    offers = _clustered_offers(raw_ads, **sightings, titre_annonce=F.min_by("titre_annonce", "row_id"))
+    cars = offers.groupBy("vendeur", "cluster_id").agg(
+        (F.max("last_day") - F.min("first_day")).cast("long").alias("days_listed"),
+        F.max("run_id").alias("run_id"),
+        F.min_by("titre_annonce", "offer_id").alias("titre_annonce"),
+    )
+    visits = broadcast_if_small(raw_ads.groupBy("vendeur").agg(F.max("run_id").alias("last_visit")))
+    is_gone = F.col("run_id") < F.col("last_visit")
+    counts = (
+        join_on(split_titles(cars), visits, ["vendeur"])
+        .groupBy(F.lower("marque").alias("make_name"), "days_listed")
+        .agg(F.count_if(is_gone).alias("n_gone"), F.count_if(~is_gone).alias("n_open"))
+    )
+    # A make has at most one row per day of the collections' span, however many cars it has.
+    by_days = Window.partitionBy("make_name").orderBy("days_listed")
+    longest_first = Window.partitionBy("make_name").orderBy(F.desc("days_listed"))
+    at_risk = counts.withColumn("n_at_risk", F.sum(F.col("n_gone") + F.col("n_open")).over(longest_first))
+    still_listed = F.product(1 - F.col("n_gone") / F.col("n_at_risk")).over(by_days).alias("still_listed")
+    return at_risk.select("make_name", "days_listed", "n_at_risk", "n_gone", "n_open", still_listed)
+
+
+def _clustered_offers(raw_ads: DataFrame, **totals: Column) -> DataFrame:
+    """One row per offer with its cluster. ``totals`` are aggregates over the offer's raw rows."""
     offers = (
         parse_ad_key(raw_ads.where(~is_blank(F.col("titre_annonce"))))
         .withColumn("title", F.lower(collapse_whitespace(F.col("titre_annonce"))))
         .groupBy("vendeur", "title", "prix", "kilometrage")
-        .agg(F.min("row_id").alias("offer_id"))
-    )
-    clustered = cluster_rows(offers, "offer_id", within=["vendeur", "title"], sharing=["prix", "kilometrage"])
-    return clustered.select(
-        "offer_id", "vendeur", "prix", "kilometrage", "cluster_id", F.col("cluster_size").alias("cluster_offers")
+        .agg(F.min("row_id").alias("offer_id"), *[value.alias(name) for name, value in totals.items()])
     )
+    return cluster_rows(offers, "offer_id", within=["vendeur", "title"], sharing=["prix", "kilometrage"])

@@ -36,6 +36,11 @@ def relisting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.relisting_clusters(read_table(spark, data_dir, "raw_vehicles"))
 
 
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each make's cars stay listed, estimated from repeated collections with those still on sale."""
+    return history.time_on_market(read_table(spark, data_dir, "raw_vehicles"))
+
+
 def price_vs_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's price among those of the same make, model and year, to find bargains and typing errors."""
     return prices.price_vs_comparables(read_table(spark, data_dir, schemas.VEHICLES))

@@ -85,6 +85,25 @@ SELECT
 FROM offers JOIN reached USING (offer_id) GROUP BY offer_id, vendeur, prix, kilometrage
 """
 
+TIME_ON_MARKET = f"""
+WITH sightings AS (
+    SELECT *, make_timestamp(epoch_us(scraped_at))::DATE AS day,
+        min(row_id) OVER (PARTITION BY vendeur, lower(title), prix, kilometrage) AS offer_id,
+        max(run_id) OVER (PARTITION BY vendeur) AS last_visit
+    FROM ({PARSED_ADS})
+), cars AS (
+    SELECT lower(arg_min(marque, row_id)) AS make_name, max(day) - min(day) AS days_listed,
+        max(run_id) < max(last_visit) AS is_gone
+    FROM sightings JOIN ({RELISTING_CLUSTERS}) USING (offer_id) GROUP BY cluster_id
+), counts AS (
+    SELECT make_name, days_listed,
+        (sum(count(*)) OVER (PARTITION BY make_name ORDER BY days_listed DESC))::BIGINT AS n_at_risk,
+        count(*) FILTER (is_gone) AS n_gone, count(*) FILTER (NOT is_gone) AS n_open
+    FROM cars GROUP BY make_name, days_listed
+)
+SELECT *, product(1 - n_gone / n_at_risk) OVER (PARTITION BY make_name ORDER BY days_listed) AS still_listed FROM counts
+"""
+
 PRICE_VS_COMPARABLES = """
 SELECT
     id, prix,
