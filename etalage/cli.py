@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from etalage.commands import collect, download, extract, fetch, query, report, run_command, stream
+from etalage.commands import collect, download, extract, fetch, forms, query, report, run_command, stream
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in a new session unless one is given, and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("etalage").setLevel(logging.INFO)
-    return run_command([fetch, collect, extract, download, report, stream, query], arguments, spark)
+    return run_command([fetch, collect, extract, download, report, forms, stream, query], arguments, spark)

@@ -1,14 +1,17 @@
-"""Collect one source from the stored pages: replace its table, export it as CSV and log the run."""
+"""Collect one source from the stored pages or its live sites: replace its table, export it as CSV and log the run."""
 
 import argparse
 import logging
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from etalage import schemas
-from etalage.operators.frontier import DEFAULT_PAGE_COUNT, PAGE_COUNT_RANGE
+from etalage.commands.options import add_site_options, page_count, sites_of
+from etalage.operators.frontier import DEFAULT_PAGE_COUNT
 from etalage.plans.collect import collect_books, collect_vehicles
+from etalage.plans.live import TIME_LIMITS, collect_live
 from etalage.sources.tables import read_table
 from etalage.sources.warehouse import Warehouse
 
@@ -17,29 +20,26 @@ _log = logging.getLogger(__name__)
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", choices=schemas.CLEAN_LAYOUTS)
-    parser.add_argument("--pages", type=_page_count, default=DEFAULT_PAGE_COUNT, help="pages per target (default 2)")
+    parser.add_argument("--pages", type=page_count, default=DEFAULT_PAGE_COUNT, help="pages per target (default 2)")
     parser.add_argument("--details", action=argparse.BooleanOptionalAction, default=True, help="read books' own pages")
     parser.add_argument("--data", required=True, help="folder with the input tables")
     parser.add_argument("--warehouse", required=True, help="folder for the stored tables, run log and exports")
+    parser.add_argument("--live", action="store_true", help="fetch the pages now instead of reading stored ones")
+    add_site_options(parser)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     targets = read_table(spark, options.data, "crawl_targets").withColumn("avec_fiches", F.lit(options.details))
-    listings = read_table(spark, options.data, "listing_pages")
-    of_books = options.source == schemas.BOOKS
-    details = read_table(spark, options.data, "detail_pages") if of_books and options.details else None
-
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.create_missing_tables(options.data)
-    if of_books:
-        done = collect_books(warehouse, targets, listings, details, options.pages)
+    if options.live or options.recorded:
+        sites = sites_of(spark, options, TIME_LIMITS[options.source])
+        collect = partial(collect_live, warehouse, options.source, targets, sites, with_details=options.details)
+    elif options.source == schemas.BOOKS:
+        details = read_table(spark, options.data, "detail_pages") if options.details else None
+        collect = partial(collect_books, warehouse, targets, read_table(spark, options.data, "listing_pages"), details)
     else:
-        done = collect_vehicles(warehouse, targets, listings, options.pages)
+        collect = partial(collect_vehicles, warehouse, targets, read_table(spark, options.data, "listing_pages"))
+    # Only now that every input has been found is anything written.
+    warehouse.create_missing_tables(options.data)
+    done = collect(options.pages)
     _log.info("collected %d rows of %s in %.1f s", done.rows, done.source, done.seconds)
-
-
-def _page_count(text: str) -> int:
-    low, high = PAGE_COUNT_RANGE
-    if not (text.isdecimal() and low <= int(text) <= high):
-        raise argparse.ArgumentTypeError(f"must be from {low} to {high}")
-    return int(text)

@@ -16,6 +16,6 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    content = original_bytes(raw_exports(read_export_files(spark, options.data)), options.file_name)
+    content = original_bytes(raw_exports(read_export_files(spark, options.data, with_empty=True)), options.file_name)
     with options.output.open("xb") as output:
         output.write(content)

@@ -7,9 +7,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from etalage.markup.sitemap import Sitemap
-from etalage.operators.fetches import current_pages
 from etalage.operators.frontier import page_frontier
-from etalage.plans.sitemaps import run_sitemap, start_pages
+from etalage.plans.sitemaps import publish_by_target, run_sitemap, start_pages
 from etalage.sources.exports import write_csv_export, write_json_export
 from etalage.sources.tables import read_table
 
@@ -21,7 +20,9 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", help="start from this source's crawl targets, not from the sitemap's startUrl")
     parser.add_argument("--format", choices=_WRITERS, default="csv")
     parser.add_argument("--data", required=True, help="folder with the input tables")
-    parser.add_argument("--output", required=True, help="where the export is kept")
+    where = parser.add_mutually_exclusive_group(required=True)
+    where.add_argument("--output", help="where the export is kept")
+    where.add_argument("--publish", action="store_true", help="one file per target of --source among the raw exports")
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -29,8 +30,16 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.source:
         targets = read_table(spark, options.data, "crawl_targets").where(F.col("source") == options.source)
         starts = page_frontier(targets).select("target_id", "page", "url")
+    elif options.publish:
+        raise ValueError("--publish needs --source")
     else:
         starts = start_pages(spark, sitemap)
-    pages = current_pages(read_table(spark, options.data, "listing_pages"))
-    linked = current_pages(read_table(spark, options.data, "detail_pages")) if sitemap.follows_links else None
-    print(_WRITERS[options.format](run_sitemap(sitemap, starts, pages, linked), options.output))
+    pages = read_table(spark, options.data, "listing_pages")
+    linked = read_table(spark, options.data, "detail_pages") if sitemap.follows_links else None
+    records = run_sitemap(sitemap, starts, pages, linked)
+    if options.publish:
+        folder = f"{options.data}/export_files/raw"
+        publish_by_target(records.drop("url"), folder, options.format)
+    else:
+        folder = _WRITERS[options.format](records, options.output)
+    print(folder)

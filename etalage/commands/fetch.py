@@ -4,26 +4,43 @@ import argparse
 import logging
 
 from pyspark.sql import SparkSession
-
-from etalage.plans.fetch import fetch_into, fetch_log
-from etalage.queries.pages import detail_backlog, page_frontier
-from etalage.sources.tables import find_table
+from pyspark.sql import functions as F
+
+from etalage import schemas
+from etalage.commands.options import add_site_options, page_count, sites_of
+from etalage.operators.cards import LAYOUTS
+from etalage.operators.frontier import page_frontier, with_page_count
+from etalage.plans.fetch import fetch_log
+from etalage.queries.pages import detail_backlog
+from etalage.sources.tables import find_table, read_table
 from etalage.sources.web import PAGE_TIME_LIMIT
 
 _log = logging.getLogger(__name__)
 
-_ADDRESSES = {"listing_pages": page_frontier, "detail_pages": detail_backlog}
-
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("table", choices=_ADDRESSES)
-    parser.add_argument("--time-limit", type=float, default=PAGE_TIME_LIMIT, help="seconds per page (default 45)")
+    parser.add_argument("table", choices=["listing_pages", "detail_pages"])
+    parser.add_argument("--source", choices=schemas.CLEAN_LAYOUTS, help="fetch only this source's listings")
+    parser.add_argument("--pages", type=page_count, help="listing pages per target (default: the target's own)")
+    parser.add_argument("--stop-at-empty", action="store_true", help="end each target at its first page without cards")
     parser.add_argument("--data", required=True, help="folder with the input tables")
+    add_site_options(parser)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    sites = sites_of(spark, options, PAGE_TIME_LIMIT)
     log = fetch_log(spark, f"{options.data}/{options.table}")
     if not log.exists():
         log.start_from(find_table(spark, options.data, options.table), id_column="fetch_id")
-    fetched = fetch_into(log, _ADDRESSES[options.table](spark, options.data), options.time_limit)
-    _log.info("added %d fetches to %s", fetched, options.table)
+    if options.table == "detail_pages":
+        fetches = [sites.fetch_into(log, detail_backlog(spark, options.data))]
+    else:
+        targets = read_table(spark, options.data, "crawl_targets")
+        targets = targets.where(F.col("source") == options.source) if options.source else targets
+        targets = with_page_count(targets, options.pages) if options.pages else targets
+        if options.stop_at_empty:
+            layouts = [layout for layout in LAYOUTS if options.source in (None, layout.source)]
+            fetches = [sites.walk_into(log, targets, layout) for layout in layouts]
+        else:
+            fetches = [sites.fetch_into(log, page_frontier(targets))]
+    _log.info("added %d fetches to %s", sum(rows.count() for rows in fetches), options.table)

@@ -1,5 +1,7 @@
 """The records of export files (``file_path``, ``file_bytes``). An unreadable file never affects another."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
@@ -10,13 +12,15 @@ from etalage.functions.text import empty_to_null
 from etalage.operators.cleaning import clean_vehicles
 from etalage.operators.ordering import number_rows
 from etalage.sources.export_files import parse_files
+from etalage.workspace import materialize
 
 PREVIEW_RECORDS = 200
 
+_INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _READERS = {
     StringType(): empty_to_null,
     LongType(): parse_whole_number,
-    DoubleType(): coerce_numeric,
+    DoubleType(): lambda text: F.when(text.rlike(_INFINITY), text.try_cast("double")).otherwise(coerce_numeric(text)),
     BooleanType(): lambda text: text.try_cast("boolean"),
 }
 
@@ -52,24 +56,25 @@ def catalog(exports: DataFrame) -> DataFrame:
         F.array_size("header").cast("long").alias("n_columns"),
         "problem",
     )
-    numbered = number_rows(described, ["file_name"], "file_no").rows
+    # Numbering reads its input twice, first to sample it, and the files should be parsed only once.
+    numbered = number_rows(materialize(described), ["file_name"], "file_no").rows
     return numbered.select("file_name", "file_no", *described.columns[1:])
 
 
-def cells(exports: DataFrame, limit: int | None = None) -> DataFrame:
+def cells(exports: DataFrame, limit: int | None = None, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """One row per raw export, record and column, as literal text, with the file's full ``n_rows``.
 
-    With ``limit``, only so many records of each file are given.
+    With ``limit``, only so many records of each file are given. ``keep`` names the columns of the files that stay.
     """
     records = F.col("records") if limit is None else F.slice("records", 1, limit)
     n_rows = F.size("records").cast("long").alias("n_rows")
     return (
         parse_files(exports)
-        .select("file_name", "header", n_rows, records.alias("records"))
-        .select("file_name", "header", "n_rows", F.posexplode("records").alias("row", "record"))
-        .select("file_name", "row", "n_rows", F.posexplode(F.arrays_zip("header", "record")).alias("column", "pair"))
+        .select(*keep, "header", n_rows, records.alias("records"))
+        .select(*keep, "header", "n_rows", F.posexplode("records").alias("row", "record"))
+        .select(*keep, "row", "n_rows", F.posexplode(F.arrays_zip("header", "record")).alias("column", "pair"))
         .select(
-            "file_name",
+            *keep,
             (F.col("row").cast("long") + 1).alias("row_no"),
             (F.col("column").cast("long") + 1).alias("col_no"),
             F.col("pair.header").alias("column_name"),
@@ -79,33 +84,38 @@ def cells(exports: DataFrame, limit: int | None = None) -> DataFrame:
     )
 
 
-def _named_columns(files: DataFrame, file_key: str, names: list[str], having: str | None = None) -> DataFrame:
-    """``file_key``, ``row_no`` and the text under each of ``names``; '' where a file has no such column."""
+def _named_columns(files: DataFrame, file_key: str, headers: Mapping[str, str], having: str | None = None) -> DataFrame:
+    """``file_key``, ``row_no`` and for each name the text under its header; '' where a file has no such column."""
 
     def text_under(name: str) -> Column:
-        position = F.array_position("header", name).cast("int")
+        position = F.array_position("header", headers[name]).cast("int")
         return F.when(position == 0, "").otherwise(F.get("record", position - 1)).alias(name)
 
     wanted = F.lit(True) if having is None else F.array_contains("header", having)
     return (
         parse_files(files)
         .select(file_key, "header", F.posexplode(F.when(wanted, F.col("records"))).alias("row", "record"))
-        .select(file_key, (F.col("row").cast("long") + 1).alias("row_no"), *map(text_under, names))
+        .select(file_key, (F.col("row").cast("long") + 1).alias("row_no"), *map(text_under, headers))
     )
 
 
+def csv_columns(csv_files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """``file_path``, ``row_no`` and for each name the text under its header, in all readable CSV files."""
+    return _named_columns(csv_files.withColumn("file_format", F.lit("csv")), "file_path", headers)
+
+
 def typed_records(csv_files: DataFrame, schema: StructType) -> DataFrame:
     """Clean CSV exports read back with the types of ``schema``, finding columns by name.
 
     Files may have been through a spreadsheet: '2011.0' is a whole number, and a field that doesn't fit its
     type is null while its row stays.
     """
-    records = _named_columns(csv_files.withColumn("file_format", F.lit("csv")), "file_path", schema.names)
+    records = csv_columns(csv_files, {name: name for name in schema.names})
     return records.withColumns({field.name: _READERS[field.dataType](F.col(field.name)) for field in schema})
 
 
 def clean_vehicle_exports(exports: DataFrame) -> DataFrame:
     """The ads of all raw car exports, whatever their layout, cleaned as one batch in file and record order."""
-    raw = _named_columns(exports, "file_name", schemas.VEHICLE_CARD.names, having="titre_annonce")
+    raw = _named_columns(exports, "file_name", {name: name for name in schemas.VEHICLE_CARD.names}, "titre_annonce")
     cleaned = clean_vehicles(raw, order_by=["file_name", "row_no"])
     return cleaned.select("file_name", "row_no", *schemas.without(schemas.CLEAN_VEHICLES, "page").names)

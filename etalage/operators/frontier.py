@@ -26,6 +26,13 @@ def _page_bounds() -> tuple[Column, Column]:
     return first, last
 
 
+def with_page_count(targets: DataFrame, page_count: int) -> DataFrame:
+    """``targets`` all asking for ``page_count`` pages. Those with a range keep it."""
+    if not PAGE_COUNT_RANGE[0] <= page_count <= PAGE_COUNT_RANGE[1]:
+        raise ValueError("the page count must be from {} to {}".format(*PAGE_COUNT_RANGE))
+    return targets.withColumn("nb_pages", F.lit(page_count))
+
+
 def pages_requested() -> Column:
     """The number of pages that a target asks for, worked out without listing them."""
     first, last = _page_bounds()

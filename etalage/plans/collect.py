@@ -1,7 +1,7 @@
 """A collection from end to end: scrape, clean, replace the source's table, export it and log the run."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from etalage import schemas
 from etalage.operators.cleaning import clean_books, clean_vehicles
-from etalage.operators.frontier import PAGE_COUNT_RANGE, pages_requested
+from etalage.operators.frontier import pages_requested, with_page_count
 from etalage.plans.scrape import COLLECTION_ORDER, scrape_books, scrape_vehicles
-from etalage.sources.exports import write_csv_export
+from etalage.sources.exports import write_csv_files
+from etalage.sources.store import Table
+from etalage.sources.versions import VersionedFolder, changing_together
 from etalage.sources.warehouse import Warehouse
 
 
@@ -50,6 +52,33 @@ def collect_vehicles(
     return _collect(warehouse, schemas.VEHICLES, targets, clean_rows, page_count)
 
 
+def store_collection(
+    warehouse: Warehouse,
+    source: str,
+    rows: DataFrame,
+    pages: int,
+    started: float,
+    beside: Mapping[Table, DataFrame] | None = None,
+) -> Run:
+    """Replace the source's table by the clean ``rows``, export them and log the run: all three, or none.
+
+    A run that found nothing is logged too, but leaves the table and its export as they were. ``started`` is a
+    reading of the monotonic clock. The tables ``beside`` are overwritten as part of the same change.
+    """
+    table, beside = warehouse.tables[source], beside or {}
+    export = VersionedFolder(warehouse.spark, warehouse.export_location(source))
+    with changing_together(*[other.versions for other in beside], export, table.versions, warehouse.run_log.versions):
+        load = table.replace(rows, COLLECTION_ORDER)
+        if load.n_rows:
+            with export.replacing() as folder:
+                write_csv_files(load.rows.select(*schemas.CLEAN_LAYOUTS[source].names), folder)
+        for other, its_rows in beside.items():
+            other.overwrite(its_rows)
+        run = Run(source, pages, load.n_rows, time.monotonic() - started)
+        warehouse.log_run(*run)
+    return run
+
+
 def _collect(
     warehouse: Warehouse,
     source: str,
@@ -57,19 +86,9 @@ def _collect(
     clean_rows: Callable[[DataFrame], DataFrame],
     page_count: int | None,
 ) -> Run:
-    """A run that finds nothing is logged too, but leaves the table and its export as they were."""
     started = time.monotonic()
     if page_count is None:
         page_count = targets.where(F.col("source") == source).agg(F.sum(pages_requested())).first()[0] or 0
-    elif PAGE_COUNT_RANGE[0] <= page_count <= PAGE_COUNT_RANGE[1]:
-        targets = targets.withColumn("nb_pages", F.lit(page_count))
     else:
-        raise ValueError("the page count must be from {} to {}".format(*PAGE_COUNT_RANGE))
-
-    table = warehouse.tables[source]
-    written = table.replace(clean_rows(targets), COLLECTION_ORDER).n_rows
-    if written:
-        write_csv_export(table.read().select(*schemas.CLEAN_LAYOUTS[source].names), warehouse.export_location(source))
-    run = Run(source, page_count, written, time.monotonic() - started)
-    warehouse.log_run(*run)
-    return run
+        targets = with_page_count(targets, page_count)
+    return store_collection(warehouse, source, clean_rows(targets), page_count, started)

@@ -1,12 +1,19 @@
 """Fetching pages into a table, where the other jobs find them."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from etalage import schemas
+from etalage.markup.css import Selector
+from etalage.operators.cards import CardLayout
 from etalage.operators.columns import fit_to_schema
+from etalage.operators.frontier import page_frontier
 from etalage.operators.ordering import number_rows
 from etalage.sources.store import Table, last_id
-from etalage.sources.web import PAGE_TIME_LIMIT, Download, download, fetch_pages
+from etalage.sources.web import Manners, fetch_pages
 
 # A task that is lost must fetch all its pages again.
 _PAGES_PER_TASK = 5000
@@ -17,14 +24,32 @@ def fetch_log(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, schemas.FETCH_LOG)
 
 
-def fetch_into(log: Table, addresses: DataFrame, time_limit: float = PAGE_TIME_LIMIT, get: Download = download) -> int:
-    """Fetch each distinct ``url`` of a frontier or backlog, append the outcomes to ``log`` and return their number.
+@dataclass(frozen=True)
+class Sites:
+    """The live sites, or if ``recorded`` answers are given, those in their place.
 
-    Addresses are numbered before they are fetched, so pages go from the network straight to the table.
+    Both methods append each page or its failure to a fetch log and return the new rows. Addresses are numbered
+    before they are fetched, so pages go from the network straight to the table.
     """
-    base = log.versions.latest()
-    requests = number_rows(addresses.select("url").distinct(), ["url"], "fetch_id", start=last_id(base) + 1)
-    tasks = max(log.spark.sparkContext.defaultParallelism, requests.n_rows // _PAGES_PER_TASK)
-    fetched = fit_to_schema(fetch_pages(requests.rows, tasks, time_limit, get=get), log.schema)
-    log.write(base, fetched, base.folders, last_id=last_id(base) + requests.n_rows)
-    return requests.n_rows
+
+    manners: Manners = Manners()
+    recorded: DataFrame | None = None
+
+    def fetch_into(self, log: Table, addresses: DataFrame) -> DataFrame:
+        """Fetch each distinct ``url`` of a frontier or backlog."""
+        return self._fetch(log, addresses.select("url").distinct(), ["url"], None)
+
+    def walk_into(self, log: Table, targets: DataFrame, layout: CardLayout) -> DataFrame:
+        """Fetch the pages of each target of the layout's source in order, up to the first without cards."""
+        pages = page_frontier(targets.where(F.col("source") == layout.source))
+        walks = pages.select(F.col("target_id").alias("walk"), "page", "url")
+        return self._fetch(log, walks, ["walk", "page"], Selector(layout.selector).is_found_in)
+
+    def _fetch(
+        self, log: Table, addresses: DataFrame, order_by: list[str], goes_on: Callable[[str], bool] | None
+    ) -> DataFrame:
+        base = log.versions.latest()
+        requests = number_rows(addresses, order_by, "fetch_id", start=last_id(base) + 1)
+        tasks = max(log.spark.sparkContext.defaultParallelism, requests.n_rows // _PAGES_PER_TASK)
+        fetched = fit_to_schema(fetch_pages(requests.rows, tasks, self.manners, self.recorded, goes_on), log.schema)
+        return log.write(base, fetched, base.folders, last_id=last_id(base) + requests.n_rows)

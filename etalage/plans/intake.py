@@ -1,11 +1,17 @@
 """Taking in questionnaire responses: valid ones are stored, the rest are set aside with their violations."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from etalage import schemas
+from etalage.operators.columns import no_rows
 from etalage.operators.questionnaire import assess, read_form
+from etalage.sources.export_files import read_csv_files
+from etalage.sources.form_exports import Dialect, read_form_exports
+from etalage.sources.store import publish
 from etalage.sources.versions import VersionedFolder
 
 
@@ -16,6 +22,14 @@ class Intake(NamedTuple):
     quarantine: DataFrame
 
 
+def import_responses(exports: Sequence[tuple[Dialect, str]], form_fields: DataFrame, location: str) -> DataFrame:
+    """Make the hosted forms' ``exports``, each a dialect with its file or folder, the response table at ``location``."""
+    spark = form_fields.sparkSession
+    form = read_form(form_fields, no_rows(spark, schemas.RESPONSES))
+    files = [(dialect, read_csv_files(spark, path)) for dialect, path in exports]
+    return publish(read_form_exports(files, form), location)
+
+
 def take_in_responses(responses: DataFrame, form_fields: DataFrame, location: str) -> Intake:
     """Sort the responses into the folders 'accepted=true' and 'accepted=false' of a new version of ``location``.
 

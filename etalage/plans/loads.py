@@ -14,6 +14,7 @@ from etalage.operators.cleaning import (
     parse_book_key,
     with_plausible_year,
 )
+from etalage.operators.columns import fit_to_schema
 from etalage.operators.keys import Salted, broadcast_if_small, join_on, last_per_key
 from etalage.sources.store import Load, MergingTable, StoredTable, Table, id_ranges, last_id
 from etalage.workspace import materialize
@@ -57,10 +58,12 @@ def upsert_books(table: StoredTable, raw_books: DataFrame, set_aside: Table) ->
     """Merge each book's newest sighting into the table, by title and address.
 
     Stored rows that match take all its values and keep their ids; new books are added. Rows without a title
-    can't be stored and go to ``set_aside``. Returns the new table with each row's ``outcome``: 'updated',
-    'inserted' or 'kept'.
+    can't be stored and are added to ``set_aside``, once each. Returns the new table with each row's ``outcome``:
+    'updated', 'inserted' or 'kept'.
     """
-    set_aside.overwrite(raw_books.where(F.col("titre").isNull()).distinct())
+    earlier = set_aside.versions.latest()
+    untitled = fit_to_schema(raw_books.where(F.col("titre").isNull()), set_aside.schema)
+    set_aside.write(earlier, untitled.subtract(set_aside.read(earlier)), keep=earlier.folders)
     titled = parse_book_key(raw_books.where(F.col("titre").isNotNull()))
     newest = parse_book_details(last_per_key(titled, BOOK_KEY, ROW_ORDER))
 

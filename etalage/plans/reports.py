@@ -14,9 +14,11 @@ from pyspark.sql.types import NumericType, StructType
 from etalage import schemas
 from etalage.operators import book_panels, vehicle_panels
 from etalage.operators.columns import no_rows
+from etalage.operators.export_records import typed_records
 from etalage.operators.rankings import facet_values, select_values
 from etalage.sources.fallback import choose_source
 from etalage.sources.versions import VersionedFolder
+from etalage.workspace import materialize
 
 FACETS = "facet_values"
 SELECTED_ROWS = "selected_rows"
@@ -103,6 +105,16 @@ def write_report(
         return {SELECTED_ROWS: selected, **{name: future.result() for name, future in futures.items()}}
 
 
+def write_report_from_csv(
+    source: str, csv_files: DataFrame, location: str, selection: Collection[str] = (), table: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Like ``write_report``, falling back on clean CSV files of any origin if ``table`` is missing or empty."""
+    export = None
+    if table is None or table.isEmpty():
+        export = materialize(typed_records(csv_files, schemas.CLEAN_LAYOUTS[source]))
+    return write_report(csv_files.sparkSession, REPORTS[source], location, selection, table, export)
+
+
 def report_figures(spark: SparkSession, report: Report, tables: Mapping[str, DataFrame]) -> DataFrame:
     """All numbers of a written report in one long table: ``panel``, ``item``, ``metric`` and ``value``."""
     keys = {FACETS: "facet_value", **{name: panel.key for name, panel in report.panels.items()}}

@@ -1,5 +1,6 @@
 """Running a sitemap over stored pages: one parse of each page, and one join for each link that is followed."""
 
+import re
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from etalage.markup.sitemap import ATTRIBUTE, ELEMENT, LINK, Sitemap, Step
 from etalage.operators.columns import small_table
 from etalage.operators.fetches import look_up_pages
 from etalage.operators.frontier import page_frontier
+from etalage.sources.exports import write_named_exports
 from etalage.workspace import materialize
 
 
@@ -23,9 +25,9 @@ def start_pages(spark: SparkSession, sitemap: Sitemap) -> DataFrame:
 
 
 def run_sitemap(sitemap: Sitemap, starts: DataFrame, pages: DataFrame, linked: DataFrame | None = None) -> DataFrame:
-    """One uncleaned record per row of ``starts`` and repeated element on the page at its ``url``.
+    """One uncleaned record per row of ``starts`` and repeated element on the current page at its ``url``.
 
-    ``pages`` holds one ``html`` per ``url``, and so does ``linked`` if links lead to another table. A record has
+    ``pages`` is a table of fetches, and so is ``linked`` if links lead to another table. A record has
     the columns of ``starts``, its position ``pos`` (``pos_2`` and so on for nested repeats), and a column per
     selector that reads a value, null where nothing matches. Start pages that aren't stored are skipped.
     """
@@ -38,6 +40,13 @@ def run_sitemap(sitemap: Sitemap, starts: DataFrame, pages: DataFrame, linked: D
     return records.select(*["`" + name.replace("`", "``") + "`" for name in (*leading, *sitemap.columns)])
 
 
+def publish_by_target(records: DataFrame, folder: str, file_format: str) -> None:
+    """Write each target's records, in page order, as the raw export 'sitemap_<target_id>' in ``folder``."""
+    positions = [name for name in records.columns if re.fullmatch("pos(_[0-9]+)?", name)]
+    named = records.select(F.concat(F.lit("sitemap_"), "target_id").alias("_export"), "*").drop("target_id")
+    write_named_exports(named, ["page", *positions], folder, file_format)
+
+
 class _Branch:
     """Turns one branch of a sitemap into DataFrame steps. Ids may be any text, so steps get working names."""
 

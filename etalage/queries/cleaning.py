@@ -81,8 +81,9 @@ def zero_price_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw book's price and review count where they are plain numbers as written, else null."""
-    figures = {name: numbers.coerce_numeric(F.col(name)) for name in ("prix", "nb_reviews")}
+    """Every raw book's price, without its pound sign, and review count where they are plain numbers, else null."""
+    price, reviews = F.ltrim(text.strip_text(F.col("prix")), F.lit("£")), F.col("nb_reviews")
+    figures = {"prix": numbers.coerce_numeric(price), "nb_reviews": numbers.coerce_numeric(reviews)}
     return _per_row(_raw_books(spark, data_dir), **figures)
 
 

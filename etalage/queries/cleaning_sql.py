@@ -134,7 +134,7 @@ ZERO_PRICE_TO_NULL = f"SELECT row_id, prix FROM ({PARSED_ADS})"
 COERCE_NUMERIC = f"""
 SELECT DISTINCT
     row_id,
-    try_cast(regexp_extract({_stripped("prix")}, '^[-+0-9.eE]+$') AS DOUBLE) AS prix,
+    try_cast(regexp_extract({_stripped("prix")}, '^£*([-+0-9.eE]+)$', 1) AS DOUBLE) AS prix,
     try_cast(regexp_extract({_stripped("nb_reviews")}, '^[-+0-9.eE]+$') AS DOUBLE) AS nb_reviews
 FROM raw_books
 """

@@ -11,13 +11,13 @@ from etalage.sources.tables import read_table
 from etalage.workspace import working_folder
 
 
-def _raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_records.raw_exports(read_export_files(spark, data_dir))
+def _raw_exports(spark: SparkSession, data_dir: str, with_empty: bool = False) -> DataFrame:
+    return export_records.raw_exports(read_export_files(spark, data_dir, with_empty))
 
 
 def raw_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw CSV and JSON export with its numbers of records and columns, or why it can't be read."""
-    return export_records.catalog(_raw_exports(spark, data_dir))
+    return export_records.catalog(_raw_exports(spark, data_dir, with_empty=True))
 
 
 def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

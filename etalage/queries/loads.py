@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage import schemas
-from etalage.commands import FAILURE, collect, run_command
+from etalage.commands import FAILURE, SUCCESS, collect, run_command
 from etalage.operators.cleaning import ROW_ORDER, clean_books, clean_vehicles
 from etalage.operators.columns import fit_to_schema
 from etalage.plans import loads
 from etalage.plans.collect import collect_books, collect_vehicles
+from etalage.plans.live import page_accounts
 from etalage.plans.seller_runs import SellerRuns
 from etalage.sources.store import StoredTable, Table, last_id, publish
 from etalage.sources.tables import find_table, read_table
 from etalage.sources.warehouse import Warehouse
-from etalage.workspace import materialize, working_folder
+from etalage.workspace import working_folder
 
 
 def _working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
@@ -71,6 +72,18 @@ def collect_command(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("id", "source", "nb_pages", "nb_lignes", stored)
 
 
+def live_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect both sources from their sites, or the folder's recorded answers, and account for every page asked for."""
+    warehouse = _working_copy(spark, data_dir)
+    warehouse.create_missing_tables()
+    way = "--recorded" if find_table(spark, data_dir, "http_answers") else "--live"
+    for source in (schemas.BOOKS, schemas.VEHICLES):
+        arguments = ["collect", source, way, "--pages", "100", "--data", data_dir, "--warehouse", warehouse.root]
+        if run_command([collect], arguments, spark) != SUCCESS:
+            raise RuntimeError(f"the collection of {source} failed")
+    return page_accounts(warehouse, schemas.BOOKS).read().union(page_accounts(warehouse, schemas.VEHICLES).read())
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect each seller as its own run, break off between storing and logging the first half, and resume."""
     location = working_folder(spark, "seller-runs")
@@ -86,7 +99,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car table after three replacing loads: the manual cars, all other cars, and an empty batch."""
     table = _working_copy(spark, data_dir, schemas.VEHICLES).vehicles
-    ads = materialize(clean_vehicles(read_table(spark, data_dir, "raw_vehicles")))
+    ads = clean_vehicles(read_table(spark, data_dir, "raw_vehicles"))
     manual = F.col("boite_vitesses") == "Manuelle"
     for batch in (ads.where(manual), ads.where(~manual), ads.limit(0)):
         table.replace(batch, ROW_ORDER)

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage import schemas
+from etalage.markup.fields import extract
 from etalage.markup.sitemap import Sitemap
-from etalage.operators import columns, details, fetches, frontier, monitoring
+from etalage.operators import columns, details, export_records, fetches, frontier, monitoring
 from etalage.operators.cards import BOOK_CARDS, LAYOUTS, VEHICLE_CARDS, read_cards
 from etalage.operators.page_columns import attribute_columns, text_columns
 from etalage.operators.walk import walk_pages
 from etalage.plans import scrape
-from etalage.plans.fetch import fetch_into, fetch_log
+from etalage.plans.fetch import Sites, fetch_log
 from etalage.plans.page_store import PageStore
-from etalage.plans.sitemaps import run_sitemap
+from etalage.plans.sitemaps import publish_by_target, run_sitemap
+from etalage.sources.export_files import read_folder
 from etalage.sources.exports import write_csv_export, write_json_export
 from etalage.sources.tables import read_table, spread
 from etalage.workspace import materialize, working_folder
@@ -44,10 +46,11 @@ def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every address that the targets ask for from the live sites, and store each page or its failure."""
+    """Fetch every target's pages from the sites, or the folder's recorded answers, and store each page or failure."""
+    recorded = read_table(spark, data_dir, "http_answers") if find_table(spark, data_dir, "http_answers") else None
     log = fetch_log(spark, working_folder(spark, "fetches"))
-    fetch_into(log, page_frontier(spark, data_dir))
-    return log.read().select("fetch_id", "url", F.octet_length("html").cast("long").alias("html_bytes"), "error")
+    fetched = Sites(recorded=recorded).fetch_into(log, page_frontier(spark, data_dir))
+    return fetched.select("fetch_id", "url", F.octet_length("html").cast("long").alias("html_bytes"), "error")
 
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +106,15 @@ def vehicle_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cards_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book card with the number of cards on its page, repeats included."""
-    return book_cards(spark, data_dir).select("page_url", "pos", "nb_produits_page")
+    counted = extract(_listing_pages(spark, data_dir), ["url"], cards=BOOK_CARDS.count()).where(F.col("cards") > 0)
+    places = F.explode(F.sequence(F.lit(1), F.col("cards")))
+    return counted.select("url", places, "cards").toDF("page_url", "pos", "nb_produits_page")
 
 
 def rating_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating word among the CSS classes of every book card."""
-    return book_cards(spark, data_dir).select("page_url", "pos", "note")
+    cards = read_cards(_listing_pages(spark, data_dir), BOOK_CARDS.reading("rating_classes"))
+    return cards.select("page_url", "pos", "note")
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +135,7 @@ def book_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book card with the fields of its detail page, '' where that is missing or unusable."""
     cards = materialize(book_cards(spark, data_dir))
-    return details.add_details(cards, _detail_pages(spark, data_dir))
+    return details.add_details(cards, _detail_fetches(spark, data_dir))
 
 
 def scrape_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +152,7 @@ def scrape_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sitemap_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     starts = page_frontier(spark, data_dir).where(F.col("source") == source).drop("source")
-    pages, linked = _listing_pages(spark, data_dir), _detail_pages(spark, data_dir)
+    pages, linked = _listing_fetches(spark, data_dir), _detail_fetches(spark, data_dir)
     return materialize(run_sitemap(Sitemap.bundled(source), starts, pages, linked).drop("url"))
 
 
@@ -164,6 +170,17 @@ def sitemap_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
+def publish_sitemap_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both sitemaps' records as one raw export per target, and read every cell of that folder back."""
+    folder = working_folder(spark, "export-files")
+    publish_by_target(_sitemap_records(spark, data_dir, schemas.VEHICLES), f"{folder}/raw", "csv")
+    publish_by_target(_sitemap_records(spark, data_dir, schemas.BOOKS), f"{folder}/raw", "json")
+    published = export_records.raw_exports(read_folder(spark, folder))
+    numbered = published.join(export_records.catalog(published).select("file_name", "file_no"), "file_name")
+    cells = export_records.cells(numbered, keep=["file_name", "file_no"])
+    return cells.select("file_name", "file_no", "n_rows", "row_no", "col_no", "column_name", "cell")
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each target's walk got, why it stopped, and how many stored pages it missed."""
     return monitoring.crawl_coverage(_targets(spark, data_dir), _listing_fetches(spark, data_dir))

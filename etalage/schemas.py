@@ -42,6 +42,10 @@ FETCHES = _layout(fetch_id=_WHOLE, url=_TEXT, fetched_at=_TIME, html=_TEXT)
 
 FETCH_LOG = combined(FETCHES, _layout(error=_TEXT))
 
+HTTP_ANSWERS = _layout(answer_id=_WHOLE, url=_TEXT, status=_WHOLE, delay_ms=_WHOLE, charset=_TEXT, body=BinaryType())
+
+PAGE_ACCOUNTS = _layout(source=_TEXT, kind=_TEXT, url=_TEXT, error=_TEXT, n_found=_WHOLE, n_stored=_WHOLE)
+
 WEB_PAGES = _layout(page_id=_WHOLE, url=_TEXT, html=_TEXT)
 
 EXPORT_FILES = _layout(file_path=_TEXT, modified_at=_TIME, file_bytes=BinaryType())

@@ -5,17 +5,17 @@ rest. So files are rows here (``file_path``, ``file_bytes``), from a table or fr
 split into its own header and records by Spark's string and JSON functions.
 """
 
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etalage import schemas
 from etalage.functions.text import is_blank
 from etalage.operators.columns import computed_once
+from etalage.operators.keys import broadcast_if_small, join_on
 from etalage.sources.exports import BOM
 from etalage.sources.filesystem import FileSystem
 from etalage.sources.tables import find_table, read_table, spread
+from etalage.sources.versions import DATA_FOLDER, POINTERS
 
 # The CSV dialect: commas, LF or CRLF, and double quotes that are doubled inside a quoted field. A quote is
 # special only at the start of a field. Possessive quantifiers keep long files from overflowing the stack.
@@ -25,36 +25,78 @@ _FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _WELL_QUOTED = rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z"
 
+# The next number of a JSON text that is a value, and all before it since the last. Strings are passed over whole.
+_JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_UP_TO_NUMBER = rf'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})(?!\s*+:)'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_export_files(spark: SparkSession, data_dir: str, with_empty: bool = False) -> DataFrame:
     """The export files of a data folder: its table ``export_files``, or else its real folder of that name."""
     if find_table(spark, data_dir, "export_files"):
         return spread(read_table(spark, data_dir, "export_files"))
-    return read_folder(spark, f"{data_dir}/export_files")
+    return read_folder(spark, f"{data_dir}/export_files", with_empty)
+
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """One file, or the '.csv' files of a folder tree, as ``read_folder`` gives them."""
+    return read_folder(spark, path).where(F.col("file_path").rlike(r"(?i)(\A|\.csv)\z"))
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_folder(spark: SparkSession, folder: str, with_empty: bool = False) -> DataFrame:
     """A folder tree as rows: ``file_path`` (relative), ``modified_at`` and ``file_bytes``.
 
-    As everywhere in Spark, names that start with '_' or '.' are hidden.
+    Of an export that a job wrote, only the current version shows, with its files directly at the export's location.
+    Empty files hold no records, and are only looked for ``with_empty``. As everywhere in Spark, names that start
+    with '_' or '.' are hidden.
     """
-    root = FileSystem(spark, folder).qualified(folder)
+    root = FileSystem(spark, folder).qualified(folder).rstrip("/")
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    # Spark lists empty files but doesn't scan them, and they must be reported too.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, scan.inputFiles()), pa.string())}))
+    files = scan.select(_relative(F.col("path"), root), "modificationTime", "content").toDF(*schemas.EXPORT_FILES.names)
+    if with_empty:
+        listed = _listing(scan).select(_relative(_unescaped(F.col("value")), root).alias("file_path"))
+        empty = listed.join(files, "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
+        files = files.unionByName(empty, allowMissingColumns=True)
+    return _without_old_versions(files, root)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The addresses that Spark listed for a scan, which skips the empty files among them. They stay in the JVM."""
+    spark = scan.sparkSession
+    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(addresses, strings).toDF(), spark)
+
+
+def _without_old_versions(files: DataFrame, root: str) -> DataFrame:
+    """Drop the files in the data folders that their location's latest pointer doesn't name."""
+    spark, in_version = files.sparkSession, rf"(?s)\A((?:.*/)?)({DATA_FOLDER})/"
+    location, folder = (F.regexp_extract("file_path", in_version, part) for part in (1, 2))
+    depths = files.where(folder != "").select(F.regexp_count(location, F.lit("/"))).distinct().collect()
+    patterns = [f"{root}/{'*/' * depth}{POINTERS}" for (depth,) in depths]
+    patterns = list(filter(FileSystem(spark, root).last_matching, patterns))
+    if not patterns:
+        return files.where(folder == "")
+    pointers = spark.read.schema("number long, folders array<string>").json(patterns)
+    own_location = F.regexp_replace(_relative(_unescaped(F.col("_metadata.file_path")), root), r"[^/]+/[^/]+\z", "")
+    latest = pointers.groupBy(own_location.alias("location")).agg(F.max_by("folders", "number").alias("folders"))
+    current = broadcast_if_small(latest.select("location", F.explode("folders").alias("folder"), F.lit(1).alias("found")))
+    return (
+        join_on(files.withColumns({"location": location, "folder": folder}), current, ["location", "folder"], "left")
+        .where((F.col("folder") == "") | F.col("found").isNotNull())
+        .withColumn("file_path", F.regexp_replace("file_path", in_version, "$1"))
+        .select(*files.columns)
+    )
 
-    def relative(files: DataFrame) -> DataFrame:
-        # The listing says 'file:///a' where the scan says 'file:/a'.
-        path = F.regexp_replace("path", "^([^:]+):///", "$1:/")
-        return files.withColumn("file_path", F.substr(path, F.lit(len(root.rstrip("/")) + 2))).drop("path")
 
-    filled = relative(scan).select(
-        "file_path", F.col("modificationTime").alias("modified_at"), F.col("content").alias("file_bytes")
-    )
-    empty = relative(listed).join(filled, "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
-    return filled.unionByName(empty, allowMissingColumns=True)
+def _unescaped(address: Column) -> Column:
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
+def _relative(path: Column, root: str) -> Column:
+    # A listing says 'file:///a' where a scan says 'file:/a'.
+    return F.substr(F.regexp_replace(path, "^([^:]+):///", "$1:/"), F.lit(len(root) + 2))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -77,7 +119,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     readable = F.col("problem").isNull()
     records = F.when(is_csv, _csv_records(lines, F.col("header"))).otherwise(_json_records(objects, F.col("header")))
     files = computed_once(
-        files.withColumn("_text", decoded),
+        files.withColumn("_text", decoded).withColumn("_marker", F.when(~is_csv, F.concat(F.lit("#"), F.md5(text)))),
         _lines=F.when(is_csv, _csv_lines(text)),
         _objects=F.when(~is_csv, _json_objects(text)),
     )
@@ -87,7 +129,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         header=F.when(readable, F.col("header")),
         records=F.when(readable, records),
     )
-    return files.drop("_text", "_lines", "_objects")
+    return files.drop("_text", "_marker", "_lines", "_objects")
 
 
 def _csv_lines(text: Column) -> Column:
@@ -117,8 +159,10 @@ def _json_objects(text: Column) -> Column:
     """The objects as maps of texts; null unless the text is exactly one array of objects."""
     # from_json ignores whatever follows the first value. So the text is parsed as the first of two array
     # elements: only if it is one complete value is the second element the marker, which no file can contain.
-    marker = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',[{"end":"'), marker, F.lit('"}]]'))
+    # It would also pass numbers through a double, so each becomes a string between two markers.
+    marker = F.col("_marker")
+    protected = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.concat(F.lit('$1"'), marker, F.lit("$2"), marker, F.lit('"')))
+    wrapped = F.concat(F.lit("["), protected, F.lit(',[{"end":"'), marker, F.lit('"}]]'))
     parsed = F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT_JSON)
 
     def checked(pair: Column) -> Column:
@@ -133,12 +177,18 @@ def _json_keys(objects: Column) -> Column:
 
 
 def _json_records(objects: Column, header: Column) -> Column:
+    def with_bare_numbers(value: Column) -> Column:
+        marker, bare = F.col("_marker"), value
+        for mark in (F.concat(F.lit('"'), marker), F.concat(marker, F.lit('"')), marker):
+            bare = F.replace(bare, mark)
+        return F.when(value.contains(marker), bare).otherwise(value)
+
     def values(item: Column) -> Column:
         # A parsed object keeps repeated keys, and the last of them counts.
         def last_value(key: Column) -> Column:
             from_end = F.nullifzero(F.array_position(F.reverse(F.map_keys(item)), key)).cast("int")
             return F.try_element_at(F.map_values(item), -from_end)
 
-        return F.transform(header, last_value)
+        return F.transform(F.transform(header, last_value), with_bare_numbers)
 
     return F.transform(objects, values)

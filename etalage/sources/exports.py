@@ -1,19 +1,22 @@
 """Writing exports for people and other tools. A new export replaces the earlier one whole, or not at all."""
 
-from collections.abc import Iterator
+import csv
+import io
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from etalage.sources.filesystem import FileSystem
+from etalage.functions.text import empty_to_null, null_to_empty
+from etalage.operators.ordering import place_in_partition
+from etalage.sources.named_files import Frame, write_named_files
 from etalage.sources.versions import VersionedFolder
 
 BOM = "\N{BYTE ORDER MARK}"
 
 # Few enough for a spreadsheet to open, and for one task to read back.
-_RECORDS_PER_CSV = 250_000
+_RECORDS_PER_FILE = 100_000
 
 _CSV_DIALECT = {
     "header": True,
@@ -29,12 +32,17 @@ def write_csv_export(rows: DataFrame, location: str) -> str:
 
     Every file is UTF-8 and starts with a BOM and the header. Null, '' and NaN are empty fields.
     """
+    with VersionedFolder(rows.sparkSession, location).replacing() as folder:
+        write_csv_files(rows, folder)
+    return folder
+
+
+def write_csv_files(rows: DataFrame, folder: str) -> None:
+    """Write the files of a CSV export into a new ``folder``."""
     first, *others = rows.columns
     # Spark's writer has no BOM option, but it starts every file with the first column's name.
     marked = rows.replace(float("nan"), None).toDF(BOM + first, *others)
-    with VersionedFolder(rows.sparkSession, location).replacing() as folder:
-        marked.write.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_CSV).csv(folder)
-    return folder
+    marked.write.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
 def read_csv_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame | None:
@@ -48,17 +56,42 @@ def read_csv_export(spark: SparkSession, location: str, schema: StructType) -> D
 def write_json_export(rows: DataFrame, location: str) -> str:
     """Export ``rows`` as files that each hold one JSON array of objects, and return their folder.
 
-    Spark's own writer gives one object per line instead. Each Arrow batch becomes one file.
+    Spark's own writer gives one object per line instead.
     """
-
-    def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"value": ["[" + ",\n".join(batch.column(0).to_pylist()) + "]"]})
-
-    objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
-    files = FileSystem(rows.sparkSession, location)
+    name = F.format_string("%03d.json", F.floor(place_in_partition() / _RECORDS_PER_FILE))
+    line, frame = _layout(rows.columns, "json")
     with VersionedFolder(rows.sparkSession, location).replacing() as folder:
-        objects.mapInArrow(as_arrays, "value string").write.option("maxRecordsPerFile", 1).text(folder)
-        for path in files.matching(f"{folder}/part-*.txt"):
-            files.rename(path, path.removesuffix(".txt") + ".json")
+        write_named_files(rows.select(name.alias("file_name"), line.alias("line")), folder, frame, per_task=True)
     return folder
+
+
+def write_named_exports(rows: DataFrame, order_by: Sequence[str], folder: str, file_format: str) -> None:
+    """Write one 'csv' or 'json' file directly in ``folder`` for each name in the first column of ``rows``.
+
+    A file holds the other columns of its rows, by ``order_by``. Null is an empty CSV field or an explicit JSON null.
+    """
+    name, *columns = rows.columns
+    line, frame = _layout(columns, file_format)
+    in_order = rows.repartition(name).sortWithinPartitions(name, *order_by)
+    file_name = F.concat(name, F.lit(f".{file_format}"))
+    write_named_files(in_order.select(file_name.alias("file_name"), line.alias("line")), folder, frame)
+
+
+def _layout(columns: Sequence[str], file_format: str) -> tuple[Column, Frame]:
+    """A row as a line of text, and what a file has around its lines."""
+    values = [F.col("`" + column.replace("`", "``") + "`") for column in columns]
+    if file_format == "json":
+        return F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), Frame("[", ",\n", "]\n")
+    header = io.StringIO()
+    csv.writer(header).writerow(columns)
+    return _csv_line(values), Frame(BOM + header.getvalue(), "\r\n", "\r\n")
+
+
+def _csv_line(values: Sequence[Column]) -> Column:
+    def field(value: Column) -> Column:
+        text = null_to_empty(value.cast("string"))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+    # An empty line would be skipped by readers.
+    return F.coalesce(empty_to_null(F.concat_ws(",", *map(field, values))), F.lit('""'))

@@ -21,6 +21,10 @@ class FileSystem:
         """Whether a file or folder lies at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        """Make the folder ``path`` unless it exists."""
+        self._fs.mkdirs(self._path(path))
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob, by name."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]

@@ -14,6 +14,7 @@ _LAYOUTS = {
     "crawl_targets": schemas.CRAWL_TARGETS,
     "listing_pages": schemas.FETCHES,
     "detail_pages": schemas.FETCHES,
+    "http_answers": schemas.HTTP_ANSWERS,
     "pages": schemas.WEB_PAGES,
     "raw_books": schemas.RAW_BOOKS,
     "raw_vehicles": schemas.RAW_VEHICLES,

@@ -13,13 +13,17 @@ remove. A location takes one writer at a time: one that finds its number taken f
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from etalage.sources.filesystem import FileSystem
 
+# The name of a data folder as a regular expression, and the numbered files of a location as a glob.
+DATA_FOLDER = "v[0-9]{6,}-[0-9a-f]{8}"
+POINTERS = "_versions/*.json"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -36,10 +40,13 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, location: str):
         self._files = FileSystem(spark, location)
         self.location = self._files.qualified(location)
+        self._held: list[Version] | None = None
 
     def latest(self) -> Version:
         """The current state."""
-        path = self._files.last_matching(f"{self.location}/_versions/*.json")
+        if self._held:
+            return self._held[-1]
+        path = self._files.last_matching(f"{self.location}/{POINTERS}")
         if path is None:
             return Version()
         entry = json.loads(self._files.read_text(path))
@@ -52,12 +59,26 @@ class VersionedFolder:
 
     def commit(self, base: Version, folders: Sequence[str], **counters: int) -> None:
         """Make ``folders`` the version after ``base``. Counters that aren't given keep their values."""
-        entry = {
-            "number": base.number + 1,
-            "folders": [folder.removeprefix(f"{self.location}/") for folder in folders],
-            "counters": {**base.counters, **counters},
-        }
-        self._files.create_text(f"{self.location}/_versions/{entry['number']:010d}.json", json.dumps(entry))
+        version = Version(base.number + 1, folders, {**base.counters, **counters})
+        if self._held is None:
+            self.publish(version)
+        else:
+            self._held.append(version)
+
+    def publish(self, version: Version) -> None:
+        """Show ``version`` to all readers."""
+        folders = [folder.removeprefix(f"{self.location}/") for folder in version.folders]
+        entry = {"number": version.number, "folders": folders, "counters": version.counters}
+        self._files.create_text(f"{self.location}/_versions/{version.number:010d}.json", json.dumps(entry))
+
+    @contextmanager
+    def holding_back(self) -> Iterator[list[Version]]:
+        """Within the block, commits are seen only through this object. They gather in the list that is given."""
+        self._held = []
+        try:
+            yield self._held
+        finally:
+            self._held = None
 
     @contextmanager
     def replacing(self) -> Iterator[str]:
@@ -78,3 +99,26 @@ class VersionedFolder:
         written = self._files.matching(f"{self.location}/v[0-9]*-*")
         numbers = {folder: int(folder.rsplit("/v", 1)[1].split("-")[0]) for folder in written}
         return [folder for folder in written if numbers[folder] <= latest.number and folder not in latest.folders]
+
+
+@contextmanager
+def changing_together(*outputs: VersionedFolder) -> Iterator[None]:
+    """Let a block change all of ``outputs`` or none.
+
+    Nothing is published until the block has written all its data. Should one of the small files that publish it
+    then fail, the outputs before it get their old folders back.
+    """
+    before = [output.latest() for output in outputs]
+    with ExitStack() as stack:
+        changes = [stack.enter_context(output.holding_back()) for output in outputs]
+        yield
+    published = {}
+    try:
+        for output, old, versions in zip(outputs, before, changes):
+            for version in versions:
+                output.publish(version)
+                published[output] = version, old.folders
+    except BaseException:
+        for output, (version, old_folders) in published.items():
+            output.commit(version, old_folders)
+        raise

@@ -1,88 +1,133 @@
-"""Fetching pages from live sites."""
+"""Fetching tables of addresses from live sites, or from recorded answers that stand in for them.
+
+A host's addresses are dealt out to a fixed number of *lanes*. A lane sends one request at a time, and a task serves
+many lanes at once. So a large site is shared between tasks, yet never meets the whole cluster.
+"""
 
 import time
-import urllib.request
-from collections import Counter
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
-from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from etalage import __version__, schemas
+from etalage import schemas
+from etalage.operators.keys import join_on, last_per_key
 from etalage.session import send_with_tasks
+from etalage.sources.http import TIMEOUT, Answer, request
 
 send_with_tasks(__name__)
 
 # Seconds that one page may take.
 PAGE_TIME_LIMIT = 45.0
 
-# A dead host would otherwise cost the full time limit for each of its pages.
-_MAX_SILENCES = 3
+_SIGNS_OF_STRAIN = (TIMEOUT, "http 429", "http 503")
+_MAX_PAUSE_DOUBLINGS = 5
+_PAGES_PER_BATCH = 16
+
 
-Download = Callable[[str, float], str]
+@dataclass(frozen=True)
+class Manners:
+    """How sites are asked.
 
+    After a time-out, or an answer that says the host is overloaded, a lane waits ``pause`` seconds before its next
+    request, twice as long each time in a row. No address is ever given up untried.
+    """
 
-def download(url: str, time_limit: float) -> str:
-    """The text of the page at an HTTP address. Scripts are not run."""
-    if urlsplit(url).scheme not in ("http", "https"):
-        raise ValueError("only http and https addresses are fetched")
-    deadline = time.monotonic() + time_limit
-    request = urllib.request.Request(
-        quote(url, safe="%/:?#[]@!$&'()*+,;="), headers={"User-Agent": f"etalage/{__version__}"}
-    )
-    body = bytearray()
-    with urllib.request.urlopen(request, timeout=time_limit) as response:
-        # The socket's timeout only limits each read, and a server may trickle for ever.
-        while chunk := response.read1(1 << 16):
-            body += chunk
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"not complete after {time_limit:g} s")
-        return body.decode(response.headers.get_content_charset("utf-8"), errors="replace")
+    time_limit: float = PAGE_TIME_LIMIT
+    connections_per_host: int = 8
+    requests_per_task: int = 16
+    pause: float = 1.0
+    send: Callable[[str, float], Answer] = request
 
 
 def fetch_pages(
     requests: DataFrame,
     tasks: int,
-    time_limit: float = PAGE_TIME_LIMIT,
-    connections_per_host: int = 8,
-    get: Download = download,
+    manners: Manners = Manners(),
+    recorded: DataFrame | None = None,
+    goes_on: Callable[[str], bool] | None = None,
 ) -> DataFrame:
     """For each ``fetch_id`` and ``url``, add ``fetched_at`` and either the ``html`` or an ``error``.
 
-    A host's addresses are dealt out to ``connections_per_host`` lanes, and each of the ``tasks`` fetches one page at
-    a time. So a large site is shared between tasks, yet never meets the whole cluster at once.
+    With ``recorded`` answers nothing is sent: an address gets its latest recording, or no connection. With
+    ``goes_on``, the requests of each ``walk`` are made in order of id, up to and including the first that fails or
+    whose page ``goes_on`` refuses; the rest are neither sent nor returned.
     """
+    host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
+    requests = requests.select("fetch_id", "url", F.col("walk" if goes_on else "fetch_id").alias("walk"))
+    if recorded is None:
+        lane = F.xxhash64(host, F.pmod(F.xxhash64("walk"), F.lit(manners.connections_per_host)))
+    else:
+        lane = F.col("walk")
+        latest = last_per_key(recorded, ["url"], ["answer_id"]).select("url", *Answer._fields)
+        requests = join_on(requests, latest.hint("merge"), ["url"], "left")
     layout = to_arrow_schema(schemas.FETCH_LOG)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        silences: Counter[str] = Counter()
+        lanes, fetched = defaultdict(lambda: _Lane(manners, goes_on)), []
         for batch in batches:
-            for request in batch.to_pylist():
-                outcome = _attempt(partial(get, request["url"], time_limit), request["host"], silences)
-                yield pa.RecordBatch.from_pylist([{**request, **outcome, "fetched_at": datetime.now(UTC)}], layout)
-
-    host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
-    lane = F.pmod(F.xxhash64("url"), F.lit(connections_per_host))
-    lanes = requests.select("fetch_id", "url", host.alias("host")).repartition(tasks, "host", lane)
-    return lanes.mapInArrow(fetch_batches, schemas.FETCH_LOG)
-
-
-def _attempt(get_page: Callable[[], str], host: str, silences: Counter[str]) -> dict[str, str]:
-    """The page's ``html`` or an ``error``. ``silences`` counts each host's unanswered requests in a row."""
-    if silences[host] >= _MAX_SILENCES:
-        return {"error": f"not tried, because the host failed to answer {_MAX_SILENCES} times in a row"}
-    try:
-        html = get_page()
-    except (OSError, HTTPException, ValueError, LookupError) as error:
-        unanswered = isinstance(error, OSError) and not isinstance(error, HTTPError)
-        silences[host] = silences[host] + 1 if unanswered else 0
-        return {"error": f"{type(error).__name__}: {error}"}
-    silences[host] = 0
-    return {"html": html}
+            for row in batch.to_pylist():
+                lanes[row["lane"]].add(row)
+            for outcome in _serve(deque(lane for lane in lanes.values() if lane.waiting), manners.requests_per_task):
+                fetched.append(outcome)
+                if len(fetched) == _PAGES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(fetched, layout)
+                    fetched = []
+        yield pa.RecordBatch.from_pylist(fetched, layout)
+
+    in_lanes = requests.withColumn("lane", lane).repartition(tasks, "lane").sortWithinPartitions("fetch_id")
+    return in_lanes.mapInArrow(fetch_batches, schemas.FETCH_LOG)
+
+
+class _Lane:
+    """Requests that are made one after another."""
+
+    def __init__(self, manners: Manners, goes_on: Callable[[str], bool] | None):
+        self.waiting: deque[dict] = deque()
+        self._manners, self._goes_on = manners, goes_on
+        self._ended_walk = None
+        self._n_strained = 0
+
+    def add(self, row: dict) -> None:
+        """Queue a request, unless its walk has ended."""
+        if row["walk"] != self._ended_walk:
+            self.waiting.append(row)
+
+    def fetch_next(self) -> dict:
+        """Make the first waiting request, and return its row of the fetch log."""
+        row = self.waiting.popleft()
+        answer = Answer(*[row[name] for name in Answer._fields]) if "status" in row else self._send(row["url"])
+        error = answer.error(self._manners.time_limit)
+        html = None if error else answer.text()
+        self._n_strained = self._n_strained + 1 if error in _SIGNS_OF_STRAIN else 0
+        if self._goes_on and (error or not self._goes_on(html)):
+            self._ended_walk = row["walk"]
+            while self.waiting and self.waiting[0]["walk"] == self._ended_walk:
+                self.waiting.popleft()
+        outcome = {"fetched_at": datetime.now(UTC), "html": html, "error": error}
+        return {"fetch_id": row["fetch_id"], "url": row["url"], **outcome}
+
+    def _send(self, url: str) -> Answer:
+        if self._n_strained:
+            time.sleep(self._manners.pause * 2 ** min(self._n_strained - 1, _MAX_PAUSE_DOUBLINGS))
+        return self._manners.send(url, self._manners.time_limit)
+
+
+def _serve(idle: deque[_Lane], at_once: int) -> Iterator[dict]:
+    """Work off the lanes in turn, with at most one request of each under way."""
+    with ThreadPoolExecutor(at_once) as pool:
+        busy = {}
+        while idle or busy:
+            while idle and len(busy) < at_once:
+                lane = idle.popleft()
+                busy[pool.submit(lane.fetch_next)] = lane
+            for finished in wait(busy, return_when=FIRST_COMPLETED).done:
+                if (lane := busy.pop(finished)).waiting:
+                    idle.append(lane)
+                yield finished.result()

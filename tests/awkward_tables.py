@@ -53,6 +53,12 @@ _VALUES = {
     },
     "listing_pages": {"url": ["u1", "u2", "u4", "1/1", "U1", ""], "html": ["é", *[_BOOK_CARDS + _CAR_CARDS] * 9]},
     "detail_pages": {"url": _NAMES, "html": [None, None, "<p>"]},
+    "http_answers": {
+        "url": ["u1", "u2", "u3", "u4", "1/1", "a", "nowhere"],
+        "status": [*[200] * 12, 404],
+        "delay_ms": [*[0] * 6, 60_000, 60_001, 65_001],
+        "body": [b"", *[(_FACTS + _BOOK_CARDS + _CAR_CARDS).encode()] * 12],
+    },
     "pages": {
         "url": ["", "relative/page", "https://Host.example/a/b?q#f"],
         "html": [
@@ -123,6 +129,7 @@ _NEVER_NULL = {
     "crawl_targets": ["source", "url_template"],
     "listing_pages": ["url"],
     "detail_pages": ["url"],
+    "http_answers": ["url"],
     "raw_vehicles": ["page", "run_id", "vendeur"],
     "raw_books": ["page", "run_id"],
     "livres": ["titre"],
@@ -148,7 +155,7 @@ def write_awkward_tables(samples, folder, seed=0):
             rows += [
                 {"fetch_id": n, "fetched_at": at(1, month=5), **page} for n, page in enumerate(_LINKED_PAGES, 1000)
             ]
-        copies = [] if key.name in ("id", "target_id") else rows[:1] * 200 + rows[:40]
+        copies = [] if key.name in ("id", "target_id", "answer_id") else rows[:1] * 200 + rows[:40]
         pq.write_table(pa.Table.from_pylist(rows + copies, layout), folder / f"{table}.parquet")
     names = ["field_name", "is_required", "choices", "asked_if_field", "asked_if_value"]
     form = [dict(zip(names, row), field_no=1, section_no=1, kind="text") for row in _FORM]

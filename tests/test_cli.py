@@ -1,6 +1,7 @@
 """The commands, and what they leave on disk."""
 
 import json
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -160,3 +161,64 @@ def test_query_writes_but_never_overwrites(spark, data, tmp_path):
     command = ["query", "page_prefix_scan", "--data", data, "--output", str(tmp_path / "out")]
     assert [main(command, spark), main(command, spark)] == [0, 1]
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 1, "livres", "http://b.example/1", 1)]
+
+
+@pytest.mark.parametrize(
+    ("source", "content", "figures"),
+    [
+        ("vehicules", "prix,annee,marque\r\n2000.0,2011.0,Kia\r\n7f,,Kia\r\n", {"n_ads": 2, "median_price": 2000}),
+        ("livres", "note,titre,en_stock\n3.0,A,True\n4.0,B,False", {"mean_rating": 3.5, "n_in_stock": 1}),
+    ],
+)
+def test_a_report_starts_from_a_plain_csv_file_or_folder(spark, tmp_path, source, content, figures):
+    (tmp_path / "clean").mkdir()
+    (tmp_path / "clean" / "rows.csv").write_bytes(content.encode())
+    path = tmp_path / "clean" / ("rows.csv" if source == "livres" else "")
+    folders = ["--warehouse", str(tmp_path / "none yet"), "--output", str(tmp_path / "report")]
+    assert main(["report", source, "--csv", str(path), *folders], spark) == 0
+    (kpis,) = tmp_path.glob("report/v*/*_kpis")
+    assert spark.read.parquet(str(kpis)).select(*figures).first().asDict() == figures
+
+
+def test_fetch_takes_a_source_and_a_page_count_and_can_stop_early(spark, tmp_path):
+    targets = [(1, "livres", "http://b.example/{}", 1, True), (2, "vehicules", "http://c.example/{}", 1, None)]
+    bodies = {1: book_page("A"), 2: "<p>the end", 3: book_page("B")}
+    answers = [(page, f"http://b.example/{page}", 200, 5, None, body.encode()) for page, body in bodies.items()]
+    frame(spark, schemas.CRAWL_TARGETS, targets).write.parquet(f"{tmp_path}/crawl_targets.parquet")
+    frame(spark, schemas.HTTP_ANSWERS, answers).write.parquet(f"{tmp_path}/http_answers.parquet")
+    command = "fetch listing_pages --source livres --pages 4 --connections-per-host 1 --recorded --data".split()
+    for options in (["--stop-at-empty"], []):
+        assert main([*command, str(tmp_path), *options], spark) == 0
+    stored = sorted(rows_of(read_table(spark, str(tmp_path), "listing_pages"), "fetch_id", "url"))
+    assert [url for _, url in stored] == [f"http://b.example/{page}" for page in (1, 2, 1, 2, 3, 4)]
+
+
+def test_a_published_sitemap_export_can_be_downloaded(spark, data, tmp_path):
+    shutil.copytree(data, tmp_path / "data")
+    price = {"id": "price", "type": "SelectorText", "parentSelectors": ["_root"], "selector": "p"}
+    (tmp_path / "spec.json").write_text(json.dumps({"startUrl": [], "selectors": [price]}))
+    folder = ["--data", str(tmp_path / "data")]
+    assert main(["extract", str(tmp_path / "spec.json"), "--source", "livres", "--publish", *folder], spark) == 0
+    assert main(["download", "sitemap_1.csv", "--output", str(tmp_path / "saved"), *folder], spark) == 0
+    assert (tmp_path / "saved").read_bytes().decode("utf-8-sig") == "page,price\r\n1,£5\r\n"
+
+
+def test_both_form_exports_become_one_typed_table(spark, tmp_path):
+    # The form and its responses are made up for the test.
+    fields = {"role": ["Étudiant", "Autre"], "types_problemes": ["Lent, très lent", "Perte de données", "Autre"]}
+    form = [{"field_name": name, "is_required": False, "choices": choices} for name, choices in fields.items()]
+    frame(spark, schemas.FORM_FIELDS, form).write.parquet(f"{tmp_path}/form_fields.parquet")
+    contents = {
+        "questions": json.dumps({"role": "Votre rôle ?", "types_problemes": "Lesquels ?"}),
+        "sheet": 'Lesquels ?,response_id,Votre rôle ?,nom\n"Lent, très lent, Autre",1,Étudiant," a\n""b"""\n',
+        "coded": "response_id,rating,role,types_problemes\n2,7,etudiant,perte_de_donnees autre autre\n3,x,pilote,\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    assert main(["forms", *[f"--{name}={tmp_path / name}" for name in contents], "--data", str(tmp_path)], spark) == 0
+    responses = read_table(spark, str(tmp_path), "form_responses")
+    assert sorted(rows_of(responses, "response_id", "role", "types_problemes", "rating", "nom")) == [
+        (1, "Étudiant", ["Lent, très lent", "Autre"], None, ' a\n"b"'),
+        (2, "Étudiant", ["Perte de données", "Autre", "Autre"], 7, None),
+        (3, "pilote", None, None, None),
+    ]

@@ -1,28 +1,40 @@
-"""Fetching, with stand-ins for the network."""
+"""Fetching, with stand-ins for the network. All sites and pages here are made up."""
 
 import io
+import time
 import urllib.request
-from collections import Counter
 from email.message import Message
 from urllib.error import HTTPError
 
 import pytest
 
+from etalage import schemas
+from etalage.operators.cards import BOOK_CARDS
 from etalage.operators.fetches import current_pages
-from etalage.plans.fetch import fetch_into, fetch_log
-from etalage.sources.web import download, fetch_pages
+from etalage.plans.fetch import Sites, fetch_log
+from etalage.plans.live import collect_live, page_accounts
+from etalage.session import overriding
+from etalage.sources.http import Answer, request
+from etalage.sources.warehouse import Warehouse
+from etalage.sources.web import Manners, fetch_pages
 from tests.helpers import frame, rows_of
 
 
+def numbered(spark, addresses):
+    return frame(spark, "fetch_id long, url string", enumerate(addresses))
+
+
 @pytest.fixture
 def requested(monkeypatch):
-    """Answers every request with a made-up Latin-1 page, and lists the addresses asked for."""
+    """Answers every request with a Latin-1 page or a refusal, and lists the addresses asked for."""
     addresses = []
 
-    def answer(request, timeout):
-        addresses.append(request.full_url)
+    def answer(asking, timeout):
+        addresses.append(asking.full_url)
+        if asking.full_url.endswith("gone"):
+            raise HTTPError(asking.full_url, 410, "Gone", Message(), None)
         response = io.BytesIO("<p>café".encode("latin-1"))
-        response.headers = Message()
+        response.status, response.headers = 200, Message()
         response.headers["Content-Type"] = "text/html; charset=iso-8859-1"
         return response
 
@@ -30,50 +42,91 @@ def requested(monkeypatch):
     return addresses
 
 
-def test_download_encodes_the_address_and_decodes_the_page(requested):
-    assert download("https://shop.example/é b%20?page=1", time_limit=5) == "<p>café"
+def test_a_request_encodes_the_address_and_decodes_the_page(requested):
+    answer = request("https://shop.example/é b%20?page=1", time_limit=5)
+    assert (answer.error(5), answer.text()) == (None, "<p>café")
     assert requested == ["https://shop.example/%C3%A9%20b%20?page=1"]
 
 
-def test_download_gives_up_at_the_time_limit(requested):
-    with pytest.raises(TimeoutError):
-        download("https://shop.example/", time_limit=-1)
+def test_slow_refused_and_endless_answers_are_errors(requested, monkeypatch):
+    assert request("https://shop.example/", time_limit=0).error(0) == "timeout"
+    assert request("https://shop.example/gone", time_limit=5).error(5) == "http 410"
+    monkeypatch.setattr("etalage.sources.http.MAX_BODY_BYTES", 3)
+    assert request("https://shop.example/", time_limit=5).error(5) == "too large"
 
 
-def test_download_reads_no_local_files(requested):
-    with pytest.raises(ValueError, match="only http"):
-        download("file:///notes.txt", time_limit=5)
+def test_a_request_reads_no_local_files(requested):
+    assert request("file:///notes.txt", time_limit=5).error(5) == "no connection"
     assert requested == []
 
 
+@pytest.mark.parametrize(
+    ("declared", "actual"),
+    [("ISO-8859-15", "iso-8859-15"), ("iso-8859-1", "cp1252"), ("iso-8859-1", "utf-8-sig"), (None, "utf-16")]
+    + [(unknown, actual) for unknown in (None, "", "x-maison", "base64") for actual in ("utf-8", "cp1252")],
+)
+def test_bodies_are_decoded_as_a_browser_would(declared, actual):
+    assert Answer(200, 0, declared, "é 5 €".encode(actual)).text() == "é 5 €"
+
+
 def test_each_page_or_its_failure_is_stored(spark, tmp_path):
-    def get(url, time_limit):
-        if "down" in url:
-            raise TimeoutError(f"not complete after {time_limit} s")
-        return f"<p>{url}"
-
-    log = fetch_log(spark, str(tmp_path))
-    addresses = frame(
-        spark, "url string", [("http://up.example/",), ("http://down.example/",), ("http://up.example/",)]
-    )
-    assert [fetch_into(log, addresses, time_limit=3, get=get) for _ in range(2)] == [2, 2]
-    failure, page = (None, "TimeoutError: not complete after 3 s"), ("<p>http://up.example/", None)
-    assert sorted(rows_of(log.read(), "fetch_id", "html", "error")) == [
-        (1, *failure),
-        (2, *page),
-        (3, *failure),
-        (4, *page),
-    ]
+    def send(url, time_limit):
+        return Answer(200, 1000 * time_limit + ("slow" in url), None, f"<p>{url}".encode())
+
+    log, sites = fetch_log(spark, str(tmp_path)), Sites(Manners(time_limit=3, send=send))
+    addresses = numbered(spark, ["http://up.example/", "http://slow.example/", "http://up.example/"])
+    assert [sites.fetch_into(log, addresses).count() for _ in range(2)] == [2, 2]
+    outcomes = [(None, "timeout"), ("<p>http://up.example/", None)] * 2
+    assert sorted(rows_of(log.read(), "fetch_id", "html", "error")) == [(n, *one) for n, one in enumerate(outcomes, 1)]
     assert rows_of(current_pages(log.read()), "fetch_id") == [(4,)]
 
 
-def test_a_silent_host_is_given_up_but_one_with_missing_pages_is_not(spark):
-    def get(url, time_limit):
-        raise TimeoutError() if "silent" in url else HTTPError(url, 404, "Not Found", Message(), None)
-
-    addresses = [f"http://{host}.example/{page}" for host in ("silent", "sparse") for page in range(10)]
-    fetched = fetch_pages(
-        frame(spark, "fetch_id long, url string", enumerate(addresses)), tasks=2, connections_per_host=1, get=get
-    )
-    errors = Counter(error[:9] for (error,) in rows_of(fetched, "error"))
-    assert errors == {"TimeoutEr": 3, "not tried": 7, "HTTPError": 10}
+def test_a_host_that_stalls_is_given_longer_pauses_and_then_all_its_other_pages_are_fetched(spark):
+    def send(url, time_limit):
+        return Answer(None, 1e9) if int(url.rpartition("/")[2]) < 3 else Answer(200, 0, None, b"page")
+
+    manners = Manners(connections_per_host=1, pause=0.1, send=send)
+    fetched = fetch_pages(numbered(spark, [f"http://stalling.example/{page}" for page in range(100)]), 2, manners)
+    _, errors, times = zip(*sorted(rows_of(fetched, "fetch_id", "error", "fetched_at")))
+    assert errors == ("timeout",) * 3 + (None,) * 97
+    assert all((times[place + 1] - times[place]).total_seconds() >= 0.1 * 2**place for place in range(3))
+
+
+def test_a_task_asks_several_hosts_at_once_but_none_beyond_its_limit(spark):
+    under_way = []
+
+    def send(url, time_limit):
+        under_way.append(host := url.split("/")[2])
+        time.sleep(0.1)
+        counts = f"{under_way.count(host)} {len(under_way)}"
+        under_way.remove(host)
+        return Answer(200, 0, None, counts.encode())
+
+    addresses = numbered(spark, [f"http://{host}.example/{page}" for host in "abc" for page in range(12)])
+    fetched = fetch_pages(addresses, 1, Manners(connections_per_host=2, requests_per_task=5, send=send))
+    of_host, of_task = zip(*[map(int, html.split()) for (html,) in rows_of(fetched, "html")])
+    assert (max(of_host), max(of_task)) == (2, 5)
+
+
+@pytest.mark.parametrize("with_details", [True, False])
+def test_a_live_collection_sends_no_request_past_the_end(spark, tmp_path, with_details):
+    card = "<article class=product_pod><h3><a href=book title=T></a></h3></article>"
+    bodies = {"a1": card * 2, "a2": card, "a3": "<p>the end", "a4": card, "b2": card, "book": "<table class=table-striped>"}
+    sent = tmp_path / "sent"
+    sent.mkdir()
+
+    def send(url, time_limit):
+        name = url.rpartition("/")[2]
+        (sent / name).touch(exist_ok=False)
+        return Answer(200, 0, None, bodies[name].encode()) if name in bodies else Answer(404)
+
+    templates = [(number, "livres", f"http://shop.example/{shelf}{{}}", 1, None) for number, shelf in enumerate("ab")]
+    targets, warehouse = frame(spark, schemas.CRAWL_TARGETS, templates), Warehouse(spark, str(tmp_path))
+    sites = Sites(Manners(connections_per_host=1, send=send))
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        assert collect_live(warehouse, BOOK_CARDS.source, targets, sites, 9, with_details).rows == 1
+    expected = [("a1", None, 2, 1), ("a2", None, 1, 0), ("a3", None, 0, 0), ("b1", "http 404", 0, 0)]
+    expected += [("book", None, 1, 1)] * with_details
+    accounts = rows_of(page_accounts(warehouse, BOOK_CARDS.source).read(), "url", "error", "n_found", "n_stored")
+    assert sorted((url.rpartition("/")[2], *rest) for url, *rest in accounts) == expected
+    assert sorted(path.name for path in sent.iterdir()) == [name for name, *_ in expected]

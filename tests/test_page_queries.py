@@ -1,5 +1,7 @@
 """The page queries over the sample and the made-up tables, against row-by-row versions in plain Python."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,8 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from etalage import schemas
 from etalage.queries import cleaning_sql, loads, pages
+from etalage.sources.http import Answer
 from tests import plain
-from tests.helpers import assert_same_rows, assert_same_table, load, run_sql
+from tests.helpers import assert_same_rows, assert_same_table, load, rows_of, run_sql
 from tests.plain import Crawl, attribute, inside, link, text
 
 pytestmark = pytest.mark.parametrize("data_dir", ["sf0.01", "odd", "awkward"], indirect=True)
@@ -229,3 +232,49 @@ def test_ingest_restart(spark, data_dir, tmp_path):
         bounds = min(ids, default=None), max(ids, default=None)
         expected.append((target["target_id"], len(plain.frontier(target)), len(ids), len(ids), *bounds))
     assert_same_rows(loads.ingest_restart(spark, data_dir), expected)
+
+
+def test_live_collect(spark, data_dir, tmp_path):
+    recordings = sorted(load(data_dir, "http_answers"), key=lambda row: row["answer_id"])
+    answers = {row["url"]: Answer(*[row[name] for name in Answer._fields]) for row in recordings}
+    visits, stored = {}, Counter()
+
+    def visit(source, kind, url, read):
+        answer = answers.get(url, Answer())
+        error = answer.error(60 if source == "livres" else 65)
+        found = [] if error else list(read(url, plain.Document(answer.text()).root))
+        visits[source, kind, url] = error, len(found)
+        return found
+
+    for source, read in (("livres", plain.book_cards), ("vehicules", plain.vehicle_cards)):
+        scraped = []
+        for target in Crawl(data_dir).of(source):
+            for _, url in plain.frontier(target | {"nb_pages": 100}):
+                if not (cards := visit(source, "listing", url, read)):
+                    break
+                scraped += [card | {"target_id": target["target_id"], "page_url": url} for card in cards]
+        links = {card.get("url") for card in scraped} - {None, ""}
+        usable = {
+            url for url in links if visit(source, "detail", url, lambda _, page: page.find_all("table", "table-striped")[:1])
+        }
+        for row in cleaned(tmp_path, source, scraped):
+            card = scraped[row["row_id"]]
+            stored[source, "listing", card["page_url"]] += 1
+            stored[source, "detail", card.get("url")] += card.get("url") in usable
+    assert_same_rows(loads.live_collect(spark, data_dir), [(*key, *visits[key], stored[key]) for key in visits])
+
+
+def test_publish_sitemap_exports(spark, data_dir):
+    files = {}
+    for query, suffix, missing in ((pages.sitemap_flat, "csv", ""), (pages.sitemap_linked, "json", None)):
+        records = query(spark, data_dir)
+        for target_id, *values in sorted(rows_of(records), key=lambda row: row[:3]):
+            texts = [missing if value is None else str(value) for value in values]
+            files.setdefault(f"sitemap_{target_id}.{suffix}", []).append(zip(records.columns[1:], texts))
+    expected = [
+        (name, file_no, len(files[name]), row_no, col_no, *cell)
+        for file_no, name in enumerate(sorted(files), 1)
+        for row_no, record in enumerate(files[name], 1)
+        for col_no, cell in enumerate(sorted(record) if name.endswith("json") else record, 1)
+    ]
+    assert_same_rows(pages.publish_sitemap_exports(spark, data_dir), expected)

@@ -7,10 +7,14 @@ from importlib.util import find_spec
 import pytest
 
 from etalage.queries import named_queries
-from tests.helpers import assert_same_rows, run_sql, settings, spread_like_large_data
+from etalage.session import overriding
+from tests.helpers import assert_same_rows, run_sql, spread_like_large_data
 
 QUERIES = named_queries()
 
+# Runs are logged, and totals given, even without any input.
+ROWS_FROM_NOTHING = {"run_log_append": 1, "collect_command": 2, "approx_vehicle_kpis": 1}
+
 
 def statement_of(name):
     module = f"{QUERIES[name].__module__}_sql"
@@ -39,7 +43,7 @@ def on_sample_tables(request, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def on_awkward_tables(request, spark, awkward_dir):
-    with spread_like_large_data(spark), settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with spread_like_large_data(spark), overriding(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         return run_selected(request, test_awkward_tables, spark, awkward_dir)
 
 
@@ -53,7 +57,7 @@ def test_sample_tables(on_sample_tables, data_dir, name):
     check(on_sample_tables, data_dir, name)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "fetch_pages"])
+@pytest.mark.parametrize("name", QUERIES)
 def test_awkward_tables(on_awkward_tables, awkward_dir, name):
     check(on_awkward_tables, awkward_dir, name)
 
@@ -61,3 +65,10 @@ def test_awkward_tables(on_awkward_tables, awkward_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(on_empty_tables, empty_dir, name):
     check(on_empty_tables, empty_dir, name)
+    if not statement_of(name):
+        assert len(on_empty_tables[name].result()) == ROWS_FROM_NOTHING.get(name, 0)
+
+
+def test_coerced_prices_are_mostly_numbers(spark, small_dir):
+    prices = QUERIES["coerce_numeric"](spark, small_dir).toArrow()["prix"]
+    assert prices.null_count < len(prices) / 5

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from etalage import schemas
 from etalage.plans import loads
+from etalage.plans.collect import store_collection
 from etalage.plans.page_store import PageStore
 from etalage.plans.seller_runs import SellerRuns
 from etalage.queries import loads_sql, pages_sql
+from etalage.sources.exports import read_csv_export
 from etalage.sources.fallback import choose_source
 from etalage.sources.store import MergingTable, Table
 from etalage.sources.tables import find_table, read_table
+from etalage.sources.versions import VersionedFolder
 from etalage.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, at, frame, rows_of, run_sql
 
@@ -114,6 +117,38 @@ def test_upsert(spark, warehouse, tmp_path):
     loads.upsert_books(warehouse.books, raw, untitled)
     assert_same_rows(warehouse.books.read().drop("collecte_le"), merged.drop("collecte_le", "outcome"))
     assert rows_of(untitled.read(), "row_id") == [(5,)]
+    loads.upsert_books(warehouse.books, frame(spark, schemas.RAW_BOOKS, [{"row_id": 99}]), untitled)
+    assert sorted(rows_of(untitled.read(), "row_id")) == [(5,), (99,)]
+
+
+@pytest.mark.parametrize("failing", ["export data", "log data", "exports/vehicules", "é/vehicules", "journal_scraping"])
+def test_a_failed_collection_leaves_the_old_table_export_and_log(spark, warehouse, monkeypatch, failing):
+    def collect(make):
+        rows = frame(spark, "target_id long, page long, pos long, marque string", [(1, 1, 1, make)])
+        store_collection(warehouse, schemas.VEHICLES, rows, pages=1, started=0)
+
+    def state():
+        fresh = Warehouse(spark, warehouse.root)
+        export = read_csv_export(spark, fresh.export_location(schemas.VEHICLES), schemas.CLEAN_VEHICLES)
+        return rows_of(fresh.vehicles.read(), "marque"), rows_of(export, "marque"), fresh.run_log.read().count()
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    def publish_or_fail(output, version, publish=VersionedFolder.publish):
+        (fail if output.location.endswith(failing) else publish)(output, version)
+
+    collect("old")
+    with monkeypatch.context() as patches, pytest.raises(OSError, match="made up"):
+        patches.setattr(VersionedFolder, "publish", publish_or_fail)
+        if failing == "export data":
+            patches.setattr("etalage.plans.collect.write_csv_files", fail)
+        elif failing == "log data":
+            patches.setattr(warehouse, "log_run", fail)
+        collect("lost")
+    assert state() == ([("old",)], [("old",)], 1)
+    collect("new")
+    assert state() == ([("new",)], [("new",)], 2)
 
 
 def test_a_refused_run_says_why(spark, warehouse):
