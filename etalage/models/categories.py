@@ -47,7 +47,8 @@ def category_weights(examples: DataFrame) -> DataFrame:
     The weight is the log of the word's lift, as in naive Bayes, but discounted while few books bear it out. Words
     that all categories use alike have no rows, which keeps the join with them from multiplying.
     """
-    uses = materialize(examples.select("category", F.explode("words").alias("word")).groupBy("category", "word").count())
+    uses = examples.select("category", F.explode("words").alias("word"))
+    uses = materialize(uses.groupBy("category", "word").count())
     n_words, n_categories = (count or 1 for count in uses.agg(F.sum("count"), F.count_distinct("category")).first())
     for key in ("category", "word"):
         totals = uses.groupBy(key).agg(F.sum("count").alias(f"{key}_total"))

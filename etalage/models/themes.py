@@ -70,7 +70,7 @@ def tag_answers(answers: DataFrame, themes: DataFrame) -> DataFrame:
 
 
 def _word_pairs(answers: DataFrame) -> DataFrame:
-    """How often a ``word`` and a ``partner`` are ``together``. An answer of n words counts 1/n, so essays can't rule."""
+    """How often a ``word`` and a ``partner`` are ``together``. An answer of n words counts 1/n."""
 
     def with_next(word: Column, place: Column) -> Column:
         return F.struct(word.alias("word"), F.slice("words", place + 2, _NEIGHBOURS).alias("next"))

@@ -23,7 +23,7 @@ class Intake(NamedTuple):
 
 
 def import_responses(exports: Sequence[tuple[Dialect, str]], form_fields: DataFrame, location: str) -> DataFrame:
-    """Make the hosted forms' ``exports``, each a dialect with its file or folder, the response table at ``location``."""
+    """Make the forms' ``exports``, each a dialect with its file or folder, the response table at ``location``."""
     spark = form_fields.sparkSession
     form = read_form(form_fields, no_rows(spark, schemas.RESPONSES))
     files = [(dialect, read_csv_files(spark, path)) for dialect, path in exports]

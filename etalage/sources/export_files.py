@@ -81,10 +81,11 @@ def _without_old_versions(files: DataFrame, root: str) -> DataFrame:
     pointers = spark.read.schema("number long, folders array<string>").json(patterns)
     own_location = F.regexp_replace(_relative(_unescaped(F.col("_metadata.file_path")), root), r"[^/]+/[^/]+\z", "")
     latest = pointers.groupBy(own_location.alias("location")).agg(F.max_by("folders", "number").alias("folders"))
-    current = broadcast_if_small(latest.select("location", F.explode("folders").alias("folder"), F.lit(1).alias("found")))
+    current = latest.select("location", F.explode("folders").alias("folder"), F.lit(True).alias("is_current"))
+    placed = files.withColumns({"location": location, "folder": folder})
     return (
-        join_on(files.withColumns({"location": location, "folder": folder}), current, ["location", "folder"], "left")
-        .where((F.col("folder") == "") | F.col("found").isNotNull())
+        join_on(placed, broadcast_if_small(current), ["location", "folder"], "left")
+        .where((F.col("folder") == "") | F.col("is_current"))
         .withColumn("file_path", F.regexp_replace("file_path", in_version, "$1"))
         .select(*files.columns)
     )
@@ -161,7 +162,7 @@ def _json_objects(text: Column) -> Column:
     # elements: only if it is one complete value is the second element the marker, which no file can contain.
     # It would also pass numbers through a double, so each becomes a string between two markers.
     marker = F.col("_marker")
-    protected = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.concat(F.lit('$1"'), marker, F.lit("$2"), marker, F.lit('"')))
+    protected = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.format_string('$1"%s$2%s"', marker, marker))
     wrapped = F.concat(F.lit("["), protected, F.lit(',[{"end":"'), marker, F.lit('"}]]'))
     parsed = F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT_JSON)
 

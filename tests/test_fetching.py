@@ -111,7 +111,8 @@ def test_a_task_asks_several_hosts_at_once_but_none_beyond_its_limit(spark):
 @pytest.mark.parametrize("with_details", [True, False])
 def test_a_live_collection_sends_no_request_past_the_end(spark, tmp_path, with_details):
     card = "<article class=product_pod><h3><a href=book title=T></a></h3></article>"
-    bodies = {"a1": card * 2, "a2": card, "a3": "<p>the end", "a4": card, "b2": card, "book": "<table class=table-striped>"}
+    bodies = {"a1": card * 2, "a2": card, "a3": "<p>the end", "a4": card, "b2": card}
+    bodies["book"] = "<table class=table-striped>"
     sent = tmp_path / "sent"
     sent.mkdir()
 

@@ -196,7 +196,8 @@ def test_themes_of_the_rarest_among_thousands_of_words_tag_their_answers(spark,
 def test_every_one_of_many_categories_can_be_predicted(spark):
     rows = [{"description": f"a tale of w{number}", "type_produit": f"c{number}"} for number in range(1200)]
     books = frame(spark, schemas.CLEAN_BOOKS, rows + rows[:1000])
-    assert all(one == other for one, other in rows_of(predict_categories(books, books), "type_produit", "predicted_category"))
+    predicted = rows_of(predict_categories(books, books), "type_produit", "predicted_category")
+    assert len(predicted) == 2200 and all(category == prediction for category, prediction in predicted)
 
 
 def test_long_names_are_matched_too(spark):
@@ -208,7 +209,8 @@ def test_long_names_are_matched_too(spark):
 
 def test_canonical_top_makes_count_all_spellings(spark, tmp_path):
     makes = ["Kia"] * 21 + ["Citroën"] * 20 + ["CITROEN", "Citrroën", "", None]
-    frame(spark, schemas.STORED_VEHICLES, [{"marque": make} for make in makes]).write.parquet(f"{tmp_path}/vehicules.parquet")
+    ads = frame(spark, schemas.STORED_VEHICLES, [{"marque": make} for make in makes])
+    ads.write.parquet(f"{tmp_path}/vehicules.parquet")
     ranking = rows_of(models.canonical_top_makes(spark, str(tmp_path)), "place", "marque", "n_ads")
     assert sorted(ranking) == [(1, "Citroën", 22), (2, "Kia", 21)]
 

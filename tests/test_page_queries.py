@@ -239,6 +239,9 @@ def test_live_collect(spark, data_dir, tmp_path):
     answers = {row["url"]: Answer(*[row[name] for name in Answer._fields]) for row in recordings}
     visits, stored = {}, Counter()
 
+    def facts_table(_url, page):
+        return page.find_all("table", "table-striped")[:1]
+
     def visit(source, kind, url, read):
         answer = answers.get(url, Answer())
         error = answer.error(60 if source == "livres" else 65)
@@ -254,9 +257,7 @@ def test_live_collect(spark, data_dir, tmp_path):
                     break
                 scraped += [card | {"target_id": target["target_id"], "page_url": url} for card in cards]
         links = {card.get("url") for card in scraped} - {None, ""}
-        usable = {
-            url for url in links if visit(source, "detail", url, lambda _, page: page.find_all("table", "table-striped")[:1])
-        }
+        usable = {url for url in links if visit(source, "detail", url, facts_table)}
         for row in cleaned(tmp_path, source, scraped):
             card = scraped[row["row_id"]]
             stored[source, "listing", card["page_url"]] += 1
