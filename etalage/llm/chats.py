@@ -4,6 +4,9 @@ Services often log a conversation again after every turn, so most of a log is be
 Every turn gets a rolling hash of the conversation up to it. An anti-join then keeps the conversations whose last
 hash is no other's earlier one, and only those are rendered. Both of its sides are aggregated by hash first, so
 a greeting or a whole conversation that very many entries share is one row.
+
+Turns are gathered in *parts* of a bounded range of turn numbers, so even an endless conversation is spread over
+tasks. Its parts exchange only their lengths and their hashes.
 """
 
 from dataclasses import dataclass
@@ -12,7 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from etalage.llm.arrays import bound, running_total
+from etalage.llm.frames import stored
+
+TURNS_PER_PART = 1024
 
+_PART = ["conv_id", "part"]
 _HASH = ["hash_high", "hash_low"]
 
 
@@ -28,13 +35,16 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Render the maximal conversations among ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``n_turns``, ``n_copies``, the rendered ``text``, and its ``trained_spans``: the ``start``
-    and ``end`` of each message of the trained role with its end-of-turn mark. See ``maximal_conversations`` for
-    which stay and for odd rows. A null role is written as the template's unknown role, and a null text as empty.
-    Messages are written whole and as they are; ``has_marks`` tells where one contains the template's own marks.
+    Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, the rendered ``text``, and its ``trained_spans``: the
+    ``start`` and ``end`` of each message of the trained role with its end-of-turn mark. ``maximal_conversations``
+    says which stay, and what becomes of odd rows. A null role is written as the template's unknown role, and a
+    null text as empty. Messages are written whole and as they are; ``has_marks`` tells where one contains the
+    template's own marks.
     """
 
     def heading(message: Column) -> Column:
@@ -56,8 +66,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         return F.exists(marks, lambda mark: F.concat_ws(" ", message["role"], message["text"]).contains(mark))
 
     lengths = F.transform("messages", lambda message: F.length(written(message)))
-    return maximal_conversations(turns).select(
-        "conv_id",
+    return maximal_conversations(turns, turns_per_part).select(
+        *_PART,
         F.size("messages").cast("long").alias("n_turns"),
         "n_copies",
         F.array_join(F.transform("messages", written), "").alias("text"),
@@ -66,41 +76,53 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The conversations that begin no longer one: ``conv_id``, ``messages`` in order, and ``n_copies``.
+def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The conversations that begin no longer one: ``conv_id``, ``part``, its ``messages`` in order, and ``n_copies``.
 
-    Conversations are compared by their roles and texts, not their turn numbers; null differs from empty. Of equal
-    conversations the smallest id stays, and ``n_copies`` counts them. A conversation becomes one row, so its
-    distinct turns must fit in a task.
+    Whole conversations are compared by their roles and texts, not their turn numbers; null differs from empty. Of
+    equal ones the smallest id stays, and ``n_copies`` counts them. Most have only part 0; each further
+    ``turns_per_part`` turn numbers make another row.
 
-    Repeated rows count once. Turns with the same number go by role and text, and those without a number last.
-    Rows with a null ``conv_id`` belong to no conversation. Other columns are ignored, and no rows give no rows.
+    Repeated rows count once. Turns with the same number go by role and text, and those without a number close
+    part 0. Rows with a null ``conv_id`` belong to no conversation. Other columns are ignored, and no rows give no
+    rows.
     """
     message = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", "text")
-    conversations = (
+    parts = (
         turns.where(F.col("conv_id").isNotNull())
-        .groupBy("conv_id")
+        .groupBy("conv_id", F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"))
         .agg(F.sort_array(F.collect_set(message)).alias("messages"))
     )
-    prefixes = _prefix_hashes(conversations)
+    prefixes = _prefix_hashes(parts)
     whole = prefixes.where("is_last").groupBy(*_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
     continued = prefixes.where(~F.col("is_last")).select(*_HASH).distinct()
     maximal = whole.join(continued, _HASH, "left_anti").select("conv_id", F.col("n").alias("n_copies"))
-    return conversations.join(maximal, "conv_id")
+    return parts.join(maximal, "conv_id")
 
 
-def _prefix_hashes(conversations: DataFrame) -> DataFrame:
-    """For every turn, 128 bits that stand for the conversation up to it.
+def _prefix_hashes(parts: DataFrame) -> DataFrame:
+    """For every turn, 128 bits that stand for the conversation up to it, and whether it ``is_last``.
 
     Each turn is hashed together with its place, so the running exclusive-or of the hashes depends on their order.
     """
 
-    def hashes(message: Column, place: Column) -> Column:
-        role, text = message["role"], message["text"]
-        halves = [F.xxhash64(F.lit(half), place, role.isNull(), role, text.isNull(), text) for half in _HASH]
-        return F.struct(place.alias("place"), *[value.alias(half) for value, half in zip(halves, _HASH)])
+    def digest(message: Column) -> Column:
+        return F.unhex(F.md5(F.to_json(F.array(message["role"], message["text"]))))
 
-    turns = conversations.select("conv_id", F.size("messages").alias("n"), F.inline(F.transform("messages", hashes)))
-    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    rolling = [F.bit_xor(half).over(so_far).alias(half) for half in _HASH]
-    return turns.select("conv_id", (F.col("place") == F.col("n") - 1).alias("is_last"), *rolling)
+    digests = stored(parts.select(*_PART, F.transform("messages", digest).alias("digests")), "turn-digests")
+    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    extents = digests.select(*_PART, F.size("digests").alias("n")).select(
+        *_PART,
+        F.zeroifnull(F.sum("n").over(earlier_parts)).alias("n_before"),
+        F.sum("n").over(Window.partitionBy("conv_id")).alias("n_turns"),
+    )
+    place = F.col("n_before") + F.col("pos")
+    hashes = [F.xxhash64(F.lit(half), place, "digest").alias(half) for half in _HASH]
+    turns = digests.join(extents, _PART).select("*", F.posexplode("digests").alias("pos", "digest"))
+    turns = turns.select(*_PART, "pos", (place == F.col("n_turns") - 1).alias("is_last"), *hashes)
+
+    totals = turns.groupBy(*_PART).agg(*[F.bit_xor(half).alias(half) for half in _HASH])
+    before = F.struct(*[F.zeroifnull(F.bit_xor(half).over(earlier_parts)).alias(half) for half in _HASH])
+    so_far = Window.partitionBy(*_PART).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    rolling = [F.bit_xor(half).over(so_far).bitwiseXOR(F.col("before")[half]).alias(half) for half in _HASH]
+    return turns.join(totals.select(*_PART, before.alias("before")), _PART).select("conv_id", "is_last", *rolling)

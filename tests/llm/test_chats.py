@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from etalage.llm.chats import ChatTemplate, format_chats, maximal_conversations
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpora import assert_native, with_clashing_columns
@@ -19,7 +21,8 @@ def logged(spark, conversations):
     return frame(spark, TURNS, rows)
 
 
-def test_only_the_first_of_each_maximal_conversation_stays(spark, many_partitions):
+@pytest.mark.parametrize("turns_per_part", [3, 1024])
+def test_only_the_first_of_each_maximal_conversation_stays(spark, many_partitions, turns_per_part):
     chance = random.Random(1)
     messages = [("user", "a"), ("assistant", "a"), ("user", ""), ("user", None), (None, "user")]
     conversations = [chance.choices(messages, k=chance.randint(1, 5)) for _ in range(600)]
@@ -30,14 +33,15 @@ def test_only_the_first_of_each_maximal_conversation_stays(spark, many_partition
         and not any(len(other) > len(one) and other[: len(one)] == one for other in conversations)
     ]
     assert 100 < len(expected) < 400
-    assert_same_rows(maximal_conversations(logged(spark, conversations)).select("conv_id", "n_copies"), expected)
+    kept = maximal_conversations(logged(spark, conversations), turns_per_part)
+    assert_same_rows(kept.select("conv_id", "n_copies").distinct(), expected)
 
 
 def test_snapshots_collapse_into_one_rendered_conversation(spark):
     whole = [("system", "Be brief."), ("user", "Hi 😀"), ("assistant", "Hello"), ("user", "Bye"), ("assistant", "Adiós")]
     turns = logged(spark, [whole[:2], whole, whole[:3], whole[:4]])
-    ((conv_id, n_turns, n_copies, text, spans, has_marks),) = rows_of(format_chats(turns))
-    assert (conv_id, n_turns, n_copies, has_marks) == (1, 5, 1, False)
+    ((conv_id, part, n_turns, n_copies, text, spans, has_marks),) = rows_of(format_chats(turns))
+    assert (conv_id, part, n_turns, n_copies, has_marks) == (1, 0, 5, 1, False)
     assert text == "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in whole)
     assert [text[span["start"] : span["end"]] for span in spans] == ["Hello<|im_end|>", "Adiós<|im_end|>"]
 
@@ -48,13 +52,15 @@ def test_snapshots_collapse_into_one_rendered_conversation(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, None), (None, 0, "user", "x")]
-    rows += [(2, turn, "assistant", f"{turn:04d}" * 50) for turn in range(3000)] + [(3, 0, "user", "stop|here")]
+    rows = [(1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, None)]
+    rows += [(2, turn, "assistant", f"{turn:04d}" * 50) for turn in range(3000)]
+    rows += [(3, 0, "user", "stop|here"), (None, 0, "user", "x")]
     template = ChatTemplate(before_role="", after_role=":", end_of_turn="|", after_turn="")
     result = format_chats(with_clashing_columns(frame(spark, TURNS, rows)), template)
-    odd, long, marked = sorted(rows_of(result, "conv_id", "text", "trained_spans", "has_marks"))
+    odd, *parts, marked = sorted(rows_of(result, "conv_id", "text", "trained_spans", "has_marks"))
     assert odd == (1, "user:a|user:b|unknown:|", [], False) and marked == (3, "user:stop|here|", [], True)
-    assert [long[1][span["start"] : span["end"]] for span in long[2]] == [f"{n:04d}" * 50 + "|" for n in range(3000)]
+    trained = [text[span["start"] : span["end"]] for _, text, spans, _ in parts for span in spans]
+    assert len(parts) == 3 and trained == [f"{turn:04d}" * 50 + "|" for turn in range(3000)]
     assert format_chats(frame(spark, TURNS, [])).count() == 0
 
 
