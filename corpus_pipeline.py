@@ -6,6 +6,8 @@ more than part of one stage. All stages but the last return the columns that the
 Null, empty and very long texts are welcome, and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from etalage.llm.mixing import plan_mix, sized_by_words, take_mix
 from etalage.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, corpus_lexicon, corpus_table
 from etalage.llm.secrets import labelled_samples, redact_secrets, train_secret_model
 from etalage.llm.toxicity import score_toxicity
+from etalage.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,3 +72,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -53,7 +53,8 @@ def benchmark_overlaps(
         return (fitting[0].windows(words) if fitting else [],)
 
     items = with_computed(benchmark.select("item_id", "text"), item_windows, [readable("text")], _WINDOWS)
-    items = items.select("item_id", F.inline("windows")).groupBy("words", "seeds").agg(F.min("item_id").alias("item_id"))
+    items = items.select("item_id", F.inline("windows"))
+    items = items.groupBy("words", "seeds").agg(F.min("item_id").alias("item_id"))
     tests = stored(items.select("item_id", F.col("words").alias("wanted"), F.explode("seeds").alias("seed")), "seeds")
     n_seeds, widths = tests.agg(F.count("*"), F.collect_set(F.size("wanted"))).first()
     sought = [family for family in families if family.width in widths]

@@ -46,7 +46,9 @@ def standard_templates() -> list[Template]:
     return [Template(name, text) for name, texts in notices.items() for text in texts]
 
 
-def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.75) -> DataFrame:
+def find_licenses(
+    docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.75
+) -> DataFrame:
     """``docs`` with the ``licenses`` in their whole ``text``: ``license``, ``coverage``, ``start`` and ``end``.
 
     Coverage is the share of a template's words that the alignment matched; case and punctuation don't count. Of

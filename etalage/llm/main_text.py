@@ -27,9 +27,9 @@ _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _REGIONS = frozenset("article div main section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"p", "pre", "blockquote"}
-_OTHER_BLOCKS = frozenset("address body caption dd details dl dt figcaption figure hr li ol summary table th tr ul".split())
-_BLOCKS = _FURNITURE | _REGIONS | _PROSE | _OTHER_BLOCKS
 _CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
+_OTHER_BLOCKS = frozenset("address body caption details dl figcaption figure hr ol summary table ul".split())
+_BLOCKS = _FURNITURE | _REGIONS | _PROSE | _CLOSED_BY_NEXT | _OTHER_BLOCKS
 
 # Words in classes, ids and roles by which sites commonly mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(

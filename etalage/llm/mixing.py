@@ -17,7 +17,7 @@ from etalage.llm.frames import stored
 from etalage.llm.quotas import Pattern, Source, cheapest_flow, share_budget
 from etalage.llm.words import WORD_PATTERN
 from etalage.operators.columns import small_table
-from etalage.operators.keys import first_per_key, join_on
+from etalage.operators.keys import first_per_key
 from etalage.operators.ordering import over_groups, sum_before
 
 # Weights by source, or a rule that gives them for the sources found, which come by code point with null last.
@@ -72,7 +72,8 @@ def plan_mix(
     stretches = _stretches({tuple(pattern): total for pattern, total in totals}, weights, share, max_repeats)
     plan = F.broadcast(small_table(docs.sparkSession, stretches, _PLAN))
 
-    drawn = docs.join(plan, "sources").select("doc_id", "size", "pattern", F.xxhash64(F.lit(seed), "doc_id").alias("lot"))
+    lot = F.xxhash64(F.lit(seed), "doc_id").alias("lot")
+    drawn = docs.join(plan, "sources").select("doc_id", "size", "pattern", lot)
     laid_out = over_groups(drawn, ["pattern"], ["lot", "doc_id", "size"], offset=sum_before(F.col("size")))
     shares = laid_out.join(plan, "pattern").select("doc_id", "size", F.transform("stretches", _share).alias("shares"))
     n_copies = F.aggregate("shares.n_copies", F.lit(0).cast("long"), lambda total, count: total + count)
@@ -84,10 +85,11 @@ def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows that share an id, null included, are all represented by the one with the least text.
     """
-    taken = plan.where(F.col("n_copies") > 0).groupBy("doc_id").agg(F.sum("n_copies").alias("n_copies"))
-    packed = join_on(docs.select("doc_id", F.struct("*").alias("row")), taken, ["doc_id"])
-    each_copy = F.explode(F.sequence(F.lit(1), F.col("n_copies")))
-    copies = first_per_key(packed, ["doc_id"], ["row.text"]).select("row", each_copy.alias("copy"))
+    # As part of a struct a null id matches, and one shuffle of the texts serves both the choice and the join.
+    key = F.struct("doc_id").alias("key")
+    taken = plan.where(F.col("n_copies") > 0).groupBy(key).agg(F.sum("n_copies").alias("n_copies"))
+    packed = first_per_key(docs.select(key, F.struct("*").alias("row")), ["key"], ["row.text"])
+    copies = packed.join(taken, "key").select("row", F.explode(F.sequence(F.lit(1), "n_copies")).alias("copy"))
     return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 

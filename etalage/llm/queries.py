@@ -58,7 +58,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest inner product, after quantizing to 1/1024."""
-    vectors = corpus_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding")).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 

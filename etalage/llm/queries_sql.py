@@ -7,7 +7,7 @@ WITH usable AS (
     WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
 ), scored AS (
     SELECT asking.vec_id AS query_id, offered.vec_id,
-           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(asking.vector, offered.vector)]), 0)::BIGINT AS score
+           coalesce(list_sum([xy[1] * xy[2] FOR xy IN list_zip(asking.vector, offered.vector)]), 0)::BIGINT AS score
     FROM usable AS asking JOIN usable AS offered ON asking.vec_id <> offered.vec_id
     WHERE asking.vec_id % 100 = 0
 )

@@ -46,10 +46,9 @@ def test_passages_have_spans_whatever_their_case_and_punctuation(spark):
     restyled, altered = ", ".join(item).upper(), " ".join([*item[:7], "changed", *item[8:]])
     texts = [f"é😀 {restyled}!", f"{altered} {prose(3, 20)} {' '.join(item)}", " ".join(short_item), "one two three"]
     items = [(4, " ".join(item)), (9, " ".join(item)), (5, " ".join(short_item)), (6, "one two three")]
-    assert_same_rows(
-        benchmark_overlaps(documents(spark, texts), frame(spark, ITEMS, items)),
-        [(0, 4, 3, 3 + len(restyled), 3, 0), (1, 4, 0, len(altered), 3, 3), (1, 4, 246, 350, 3, 0), (2, 5, 0, 55, 1, 0)],
-    )
+    expected = [(0, 4, 3, 3 + len(restyled), 3, 0), (1, 4, 0, len(altered), 3, 3)]
+    expected += [(1, 4, 246, 350, 3, 0), (2, 5, 0, 55, 1, 0)]
+    assert_same_rows(benchmark_overlaps(documents(spark, texts), frame(spark, ITEMS, items)), expected)
 
 
 def test_odd_rows(spark):

@@ -38,7 +38,7 @@ CASES = {
         "A&B &amp; été bold link on\nopen\nnext",
     ),
     "an article's own header gives its title": (
-        f"<body class=has-sidebar><article><header><h1>Title</h1><p>Posted today</header><p>{ONE}<footer>Share</footer>",
+        f"<body class=has-sidebar><article><header><h1>Title</h1><p>Today</header><p>{ONE}<footer>Share</footer>",
         f"Title\n{ONE}",
     ),
     "lists and tables are blocks": (

@@ -24,7 +24,8 @@ def test_the_excess_of_a_full_source_is_shared_again_and_again():
 def test_no_other_flow_is_larger_or_repeats_less(seed):
     chance = random.Random(seed)
     patterns = chance.sample([("a",), ("b",), ("c",), ("a", "b"), ("b", "c"), ("a", "c")], 4)
-    sizes, quotas = {pattern: chance.randint(1, 2) for pattern in patterns}, {name: chance.randint(0, 4) for name in "abc"}
+    sizes = {pattern: chance.randint(1, 2) for pattern in patterns}
+    quotas = {name: chance.randint(0, 4) for name in "abc"}
     arcs = [(pattern, source) for pattern in patterns for source in pattern]
 
     def merit(amounts):

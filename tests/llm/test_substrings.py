@@ -35,7 +35,8 @@ def test_patchworks_of_shared_passages(spark, many_partitions, width, seed_words
 
     def patch():
         first = chance.randrange(len(stock))
-        return stock[first : first + chance.randint(1, 2 * width)] + made_up_words(chance.random(), chance.randint(0, 3))
+        passage = stock[first : first + chance.randint(1, 2 * width)]
+        return passage + made_up_words(chance.random(), chance.randint(0, 3))
 
     texts = [chance.choice(" \n\t").join(sum((patch() for _ in range(chance.randint(0, 5))), [])) for _ in range(150)]
     expected = brute_force(texts, width)
@@ -54,7 +55,8 @@ def test_fifty_words_go_and_forty_nine_stay_with_the_layout_around_them(spark):
 
 def test_odd_rows(spark):
     long, short = prose(3, 120_000), prose(4, 60)
-    rows = [(None, short), (1, None), (2, ""), (3, short), (3, short), (4, long), (5, f"new {long} {short}"), (None, long)]
+    rows = [(None, short), (1, None), (2, ""), (3, short), (3, short)]
+    rows += [(4, long), (5, f"new {long} {short}"), (None, long)]
     result = remove_repeated_passages(with_clashing_columns(frame(spark, DOCS, rows)))
     assert_same_rows(
         result.select("doc_id", "n_words", "n_removed"),

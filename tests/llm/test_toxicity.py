@@ -72,7 +72,8 @@ def test_odd_rows(spark):
     long = "harmless words " * 75_000 + "idiot"
     docs = with_clashing_columns(frame(spark, DOCS, [(1, None), (2, ""), (3, "trash"), (3, "trash"), (None, long)]))
     result = score_toxicity(docs, LEXICON)
-    assert_same_rows(result.select("doc_id", "terms"), [(1, []), (2, []), (3, ["trash"]), (3, ["trash"]), (None, ["idiot"])])
+    expected = [(1, []), (2, []), (3, ["trash"]), (3, ["trash"]), (None, ["idiot"])]
+    assert_same_rows(result.select("doc_id", "terms"), expected)
     assert "Exchange" not in plan_of(result)
     assert score_toxicity(documents(spark, []), LEXICON).count() == 0
 
