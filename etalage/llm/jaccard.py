@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from etalage.llm.frames import readable, stored, with_computed
 from etalage.llm.shingles import PROFILE, Shingles
 from etalage.operators.graphs import connected_components
-from etalage.operators.keys import Salted, first_per_key, join_on
+from etalage.operators.keys import Salted, broadcast_if_small, first_per_key, join_on
 from etalage.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -58,7 +58,7 @@ def similarity_classes(
     leaders = copies.per_key(leader=F.min("doc_id"))
 
     members = stored(_circles(profiles.where(F.col("doc_id").isNotNull()), leaders), "circles")
-    wanted = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
+    wanted = broadcast_if_small(members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct())
     texts = stored(texts.join(wanted, "doc_id", "left_semi").distinct(), "circle-texts")
     links = _link_tiles(_tiles_around_pivots(members, chunk_rows), texts, shingles)
     links = links.union(_link_tiles(_tiles_for_strays(links, chunk_rows), texts, shingles))
