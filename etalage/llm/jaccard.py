@@ -8,8 +8,8 @@ and sorted arrays are intersected for the rest. Tiling whole bands would be quad
 2. Each text has keys that any partner must share (see ``Shingles``). Keys are counted over all documents, and a
    text gives up its spare ones where they are most common, which is where boilerplate lies.
 3. Its other keys put it in the circle of their first holder, the *pivot*.
-4. A large circle is split into tiles that each hold the pivot. Only members that found no way to the pivot
-   there go on to meet all others, so a huge group of close copies takes linear work.
+4. A large circle is split into tiles that each hold the pivot. Only *strays*, which the links found so far leave
+   outside the circle's largest class, go on to meet all others. So a huge group of close copies takes linear work.
 
 Tiles return one link per member rather than all pairs, and connected components join these.
 """
@@ -27,6 +27,7 @@ from etalage.llm.shingles import PROFILE, Shingles
 from etalage.operators.graphs import connected_components
 from etalage.operators.keys import Salted, broadcast_if_small, first_per_key, join_on
 from etalage.session import send_with_tasks
+from etalage.workspace import materialize
 
 send_with_tasks(__name__)
 
@@ -61,12 +62,14 @@ def similarity_classes(
     wanted = broadcast_if_small(members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct())
     texts = stored(texts.join(wanted, "doc_id", "left_semi").distinct(), "circle-texts")
     links = _link_tiles(_tiles_around_pivots(members, chunk_rows), texts, shingles)
-    links = links.union(_link_tiles(_tiles_for_strays(links, chunk_rows), texts, shingles))
+    roots = connected_components(links.select("doc_id", "root"))
+    further_links = _link_tiles(_tiles_for_strays(links, roots, chunk_rows), texts, shingles)
+    if not further_links.isEmpty():
+        roots = connected_components(roots.union(further_links.select("doc_id", "root")))
 
-    roots = connected_components(links.select("doc_id", "root")).withColumnRenamed("node", "leader")
     is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     component = F.when(is_linkable, F.coalesce("root", "leader")).otherwise(F.col("doc_id"))
-    classed = copies.join(leaders.join(roots, "leader", "left"))
+    classed = copies.join(leaders.join(roots.toDF("leader", "root"), "leader", "left"))
     return classed.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
@@ -109,19 +112,23 @@ def _tiles_around_pivots(members: DataFrame, chunk_rows: int) -> DataFrame:
     return dealt.union(pivots).withColumns({"other_chunk": F.col("chunk"), "root": F.col("doc_id")})
 
 
-def _tiles_for_strays(links: DataFrame, chunk_rows: int) -> DataFrame:
-    """In circles of several tiles, pair each chunk of members not yet linked to the pivot with every other chunk."""
-    is_stray = F.col("root") != F.col("pivot")
-    circles = links.groupBy(*_CIRCLE).agg(
-        _n_chunks(F.count_if(is_stray), chunk_rows).alias("n_stray"),
-        _n_chunks(F.count_if(~is_stray), chunk_rows).alias("n_linked"),
-        F.max("chunk").alias("last_chunk"),
+def _tiles_for_strays(links: DataFrame, roots: DataFrame, chunk_rows: int) -> DataFrame:
+    """In circles of several tiles, pair each chunk of members outside the largest class with every other chunk."""
+    split = links.where(F.col("chunk") > 0).select(*_CIRCLE).distinct()
+    members = join_on(links.where(F.col("doc_id") != F.col("pivot")).drop("root"), split, _CIRCLE, "left_semi")
+    members = join_on(members, roots.toDF("doc_id", "root"), ["doc_id"], "left")
+    members = materialize(members.select(*_CIRCLE, "doc_id", F.coalesce("root", "doc_id").alias("root")))
+    class_sizes = members.groupBy(*_CIRCLE, "root").count()
+    circles = class_sizes.groupBy(*_CIRCLE).agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        _n_chunks(F.max("count"), chunk_rows).alias("n_linked"),
+        _n_chunks(F.sum("count") - F.max("count"), chunk_rows).alias("n_stray"),
     )
-    members = join_on(links, circles.where((F.col("last_chunk") > 0) & (F.col("n_stray") > 0)), _CIRCLE)
+    is_stray = F.col("root") != F.col("largest")
     own = F.when(is_stray, _chunk_among("n_stray")).otherwise(F.col("n_stray") + _chunk_among("n_linked"))
     n_partners = F.col("n_stray") + F.when(is_stray, F.col("n_linked")).otherwise(0)
     return (
-        members.where(F.col("doc_id") != F.col("pivot"))
+        join_on(members, circles.where(F.col("n_stray") > 0), _CIRCLE)
         .select(*_CIRCLE, "doc_id", "root", own.alias("own"), _each_below(n_partners).alias("partner"))
         .where(F.col("own") != F.col("partner"))
         .withColumns({"chunk": F.least("own", "partner"), "other_chunk": F.greatest("own", "partner")})

@@ -41,15 +41,15 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, seed_words
     Other columns are ignored, and no rows give no rows.
     """
     ladder = _Ladder(doubling_lengths(seed_words, window_words))
-    known, verdicts = docs.select("doc_id", "text"), []
+    known, owned = docs.select("doc_id", "text"), []
     for length in ladder.lengths:
-        candidates = with_computed(known, ladder.candidates, [readable("text"), *verdicts], _CANDIDATES)
+        candidates = with_computed(known, ladder.candidates, [readable("text"), *owned], _CANDIDATES)
         owners = _first_holders(candidates) if length == window_words else _sole_holders(candidates)
-        verdicts.append(f"owned_{length}")
+        owned.append(f"owned_{length}")
         # All levels join by id, so the texts are shuffled once and that shuffle is read again.
-        known = known.join(owners.groupBy("doc_id").agg(F.collect_list("window").alias(verdicts[-1])), "doc_id", "left")
-    cut = with_computed(known, ladder.cut, [readable("text"), F.col("doc_id").isNotNull(), *verdicts], _RESULT)
-    return cut.drop(*verdicts)
+        known = known.join(owners.groupBy("doc_id").agg(F.collect_list("window").alias(owned[-1])), "doc_id", "left")
+    cut = with_computed(known, ladder.cut, [readable("text"), F.col("doc_id").isNotNull(), *owned], _RESULT)
+    return cut.drop(*owned)
 
 
 def doubling_lengths(seed_words: int, window_words: int) -> list[int]:
