@@ -1,5 +1,6 @@
 """Adding computed columns to tables of long texts, and keeping large intermediate results."""
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -62,6 +63,17 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def sampled_by_id(docs: DataFrame, n_rows: int) -> DataFrame:
+    """About the ``n_rows`` documents whose id has the lowest hash, and never more.
+
+    A bare limit would have every task send that many to a single one, so the hash first thins all rows to about
+    twice the number wanted.
+    """
+    share = min((2 * n_rows + 100) / max(docs.count(), 1), 1)
+    lot = F.xxhash64("doc_id")
+    return docs.where(lot <= math.ceil(share * 2**64) - 2**63 - 1).orderBy(lot, *docs.columns).limit(n_rows)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as a table in the cluster's shared folder, and read them from there.
 

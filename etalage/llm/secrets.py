@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etalage.llm.arrays import bound, running, running_total
-from etalage.llm.frames import readable, with_fields
+from etalage.llm.frames import readable, sampled_by_id, with_fields
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"
@@ -77,7 +77,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1_000) -> DataFrame:
     Ordinary identifiers are the documents' own words, joined in threes by the usual naming conventions, so the
     model learns the corpus's languages. Random strings are digests of them in the usual encodings of keys.
     """
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(max_documents)
+    chosen = sampled_by_id(docs.select("doc_id", "text"), max_documents)
     three_words = F.regexp_extract_all(readable("text"), F.lit(r"(?<!\S)[A-Za-z]?[a-z]+ [a-z]+ [a-z]+(?![^\s.,])"), 0)
     phrases = chosen.select(F.explode(three_words).alias("phrase")).distinct()
     phrase, digest = F.col("phrase"), F.sha2("phrase", 256)
