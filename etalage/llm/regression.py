@@ -9,8 +9,8 @@ def fit_nonnegative_logistic(
     values: np.ndarray,
     labels: np.ndarray,
     n_features: int,
-    ridge: float = 0.01,
-    lasso: float = 0.02,
+    ridge: float = 1e-4,
+    lasso: float = 2e-3,
     tolerance: float = 1e-3,
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias for a matrix given by its cells (``rows``, ``features``, ``values``).

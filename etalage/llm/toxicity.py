@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etalage.llm.frames import keep_batches_small, readable, with_computed
+from etalage.llm.frames import keep_batches_small, readable, sampled_by_id, with_computed
 from etalage.llm.regression import fit_nonnegative_logistic
 from etalage.llm.words import WordReader, letters_and_digits
 from etalage.operators.keys import broadcast_if_small
@@ -80,7 +80,7 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int = 5_000,
     exceptions: Sequence[str] = DEFAULT_EXCEPTIONS,
 ) -> Lexicon:
     """Learn the words and stems that mark documents as toxic, from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
@@ -95,7 +95,7 @@ def learn_lexicon(
     keep_batches_small(spark)
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic")).dropna()
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = broadcast_if_small(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
+    chosen = broadcast_if_small(sampled_by_id(materialize(known), max_training_rows))
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")
     examples = materialize(examples.groupBy("doc_id", "is_toxic").agg(F.min(readable("text")).alias("text")))
 
@@ -137,6 +137,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     other_density = (F.col("other") + _density(1, _PADDING_WORDS)) / max(n_all - n_toxic, 1)
     lift = F.round(F.col("toxic") / max(n_toxic, 1) / other_density, 3)
     telling = terms.where((F.col("n_docs") >= _MIN_TOXIC_DOCUMENTS) & (lift >= _MIN_LIFT))
+    # A stem that matches nothing but a longer term's hits would only add false alarms in other texts.
+    longest = F.max_by("term", F.struct(F.length("term"), "term")).alias("term")
+    telling = telling.groupBy(F.left("term", F.lit(_STEM_LENGTHS[0])), "n_docs", "toxic", "other").agg(longest)
     best = telling.orderBy(F.desc(F.col("n_docs") * F.log(lift)), "term").limit(max_terms)
     return sorted(row.term for row in best.select("term").collect())
 
