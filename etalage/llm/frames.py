@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from etalage.session import send_with_tasks
+from etalage.session import overriding, send_with_tasks
 from etalage.workspace import working_folder
 
 send_with_tasks(__name__)
@@ -82,10 +82,6 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = working_folder(spark, label)
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, True)
-    try:
+    with overriding(spark, {_CLEANUP_SETTING: True}):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(folder)
