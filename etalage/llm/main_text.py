@@ -2,13 +2,14 @@
 
 The standard library's parser streams a page's events into *lines*, one per block of text, without building a tree.
 Each line has a ratio of text to tags. The ratios are smoothed with a Gaussian kernel and clustered into high and
-low, and the regions of the page that hold high lines are its content, short headings and paragraphs included.
+low. The region of the page with most text in high lines is its content, short headings and paragraphs included.
 Link text has no weight, nor has text that the markup itself declares to be navigation, advertising or the like.
 """
 
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -40,9 +41,12 @@ _FURNITURE_WORDS = frozenset(
 # First words of classes that describe a layout, as in "has-sidebar", rather than name the element.
 _LAYOUT_WORDS = frozenset("has no with without category tag".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PAGE = 0
+# Text under the page's title counts so many times over, so that long comments don't outweigh a short article.
+_TITLE_BONUS = 4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -55,7 +59,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """
 
     def main_text(html: str) -> tuple:
-        return ("\n".join(line.text for line in _content(_LineReader.lines_of(html), sigma)),)
+        return ("\n".join(line.text for line in _content(*_LineReader.read(html), sigma)),)
 
     return with_computed(pages, main_text, [readable("html")], "text string")
 
@@ -66,13 +70,23 @@ class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
     region: int = _PAGE
-    outer_region: int = _PAGE
     in_article: bool = False
     in_link: bool = False
     is_furniture: bool = False
     is_unseen: bool = False
 
 
+@dataclass
+class _Region:
+    """An article or division: the region around it, its tag and class, and the range of its lines."""
+
+    outer: int = _PAGE
+    tag: str = ""
+    classes: str = ""
+    first: int = 0
+    end: int | None = None
+
+
 class _Line(NamedTuple):
     text: str
     n_tags: int
@@ -89,8 +103,36 @@ class _Line(NamedTuple):
         return not (self.element.is_furniture or is_link_list)
 
 
-def _content(lines: Sequence[_Line], sigma: float) -> list[_Line]:
-    """The lines of the regions in which the smoothed ratios are high."""
+def _content(lines: Sequence[_Line], regions: Sequence[_Region], sigma: float) -> list[_Line]:
+    """The lines from the title to the end of the heaviest region and of its like beside it."""
+    peaks = _high_lines(lines, sigma)
+    if not peaks:
+        return []
+    titles = [place for place, line in enumerate(lines) if line.element.block == "h1" and line.may_be_content]
+    masses = Counter()
+    for place in peaks:
+        masses[lines[place].element.region] += len(lines[place].text)
+    for under_title in {lines[min(title + 1, len(lines) - 1)].element.region for title in titles} & masses.keys():
+        masses[under_title] *= _TITLE_BONUS
+    heaviest = max(masses, key=masses.get)
+    own = [place for place, line in enumerate(lines) if line.element.region == heaviest and line.ratio]
+    if heaviest == _PAGE:
+        first, end = own[0], own[-1] + 1
+    else:
+        main = regions[heaviest]
+        # Plain divisions of paragraphs are too alike for their likeness to mean anything.
+        may_continue = main.classes or main.tag != "div" or all(lines[place].element.block == "div" for place in own)
+        parts = [regions[number] for number in masses if may_continue or number == heaviest]
+        parts = [part for part in parts if (part.outer, part.tag, part.classes) == (main.outer, main.tag, main.classes)]
+        first, end = parts[0].first, parts[-1].end
+        earliest = first - 1 if main.outer == _PAGE else regions[main.outer].first
+        if not any(first <= title < (end or len(lines)) for title in titles):
+            first = max((title for title in titles if earliest <= title < first), default=first)
+    return [line for line in lines[first:end] if line.may_be_content]
+
+
+def _high_lines(lines: Sequence[_Line], sigma: float) -> list[int]:
+    """The places of the lines in the upper cluster of the smoothed ratios."""
     ratios = np.array([line.ratio for line in lines], float)
     in_article = np.array([line.element.in_article for line in lines], bool)
     # Where a page marks an article with text in it, nothing outside can be the article.
@@ -102,16 +144,7 @@ def _content(lines: Sequence[_Line], sigma: float) -> list[_Line]:
     heights = np.sqrt(ratios)
     smooth = gaussian_smoothed(heights, sigma)
     threshold = two_means_threshold(smooth)
-    is_high = smooth >= threshold
-    peaks = np.flatnonzero(is_high & (heights >= threshold) | (heights == heights.max()))
-    regions = {lines[place].element.region for place in peaks}
-
-    def is_content(place: int, element: _Element) -> bool:
-        is_inside = element.region in regions or element.outer_region in regions and element.outer_region != _PAGE
-        is_between = peaks[0] < place < peaks[-1] and is_high[place] and ratios[place] > 0
-        return is_inside or is_between or element.block == "h1" and place == peaks[0] - 1 and not in_article[peaks[0]]
-
-    return [line for place, line in enumerate(lines) if line.may_be_content and is_content(place, line.element)]
+    return np.flatnonzero((np.minimum(smooth, heights) >= threshold) | (heights == heights.max())).tolist()
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -137,20 +170,21 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self._lines: list[_Line] = []
+        self._regions = [_Region()]
         self._open, self._n_open = [_Element()], Counter()
         self._pieces: list[str] = []
-        self._n_tags = self._n_link_chars = self._n_regions = 0
+        self._n_tags = self._n_link_chars = 0
 
     @classmethod
-    def lines_of(cls, html: str) -> list[_Line]:
+    def read(cls, html: str) -> tuple[list[_Line], list[_Region]]:
         reader = cls()
-        # Browsers take a marked section for a comment, while the parser may refuse it.
-        reader.feed(html.replace("<![", "<!-["))
+        # The parser may refuse a marked section, which browsers take for a comment, and a number of many digits.
+        reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!-[")))
         # Closing would pass on a tag or comment that the page's end cut off as text.
         if not _MARKUP_START.match(reader.rawdata):
             reader.close()
         reader._end_line()
-        return reader._lines
+        return reader._lines, reader._regions
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -178,20 +212,21 @@ class _LineReader(HTMLParser):
 
     def _opened(self, tag: str, attributes: dict) -> _Element:
         parent = self._open[-1]
-        is_marked = tag in _FURNITURE or bool(attributes) and _is_named_furniture(attributes)
+        is_comment = tag == "article" and parent.in_article
+        is_marked = tag in _FURNITURE or is_comment or bool(attributes) and _is_named_furniture(attributes)
         is_unseen = parent.is_unseen or tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)
         if tag not in _BLOCKS:
             is_unseen = is_unseen or is_marked and tag != "html"
             return parent._replace(tag=tag, in_link=parent.in_link or "href" in attributes, is_unseen=is_unseen)
         is_own_title = tag in _HEADINGS and parent.in_article and parent.tag == "header"
         is_furniture = self._open[-2].is_furniture if is_own_title else parent.is_furniture or is_marked
-        regions = parent.region, parent.outer_region
+        region = parent.region
         if tag in _REGIONS and not parent.in_article:
-            self._n_regions += 1
-            regions = self._n_regions, parent.region
+            region = len(self._regions)
+            self._regions.append(_Region(parent.region, tag, attributes.get("class") or "", len(self._lines)))
         in_article = parent.in_article or tag == "article"
         is_furniture = is_furniture and tag not in ("body", "main")
-        return _Element(tag, tag, *regions, in_article, parent.in_link, is_furniture, is_unseen)
+        return _Element(tag, tag, region, in_article, parent.in_link, is_furniture, is_unseen)
 
     def _close(self, tag: str) -> None:
         """Close the innermost ``tag`` and what is still open in it. A stray end tag closes nothing."""
@@ -199,7 +234,10 @@ class _LineReader(HTMLParser):
         while self._n_open[tag] > n_left:
             if self._open[-1].tag in _BLOCKS:
                 self._end_line()
-            self._n_open[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._n_open[closed.tag] -= 1
+            if closed.region != self._open[-1].region:
+                self._regions[closed.region].end = len(self._lines)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):

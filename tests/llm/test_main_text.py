@@ -23,7 +23,18 @@ CASES = {
         <p>{TWO}</p><p>End.</p></div><div><ul>{MENU}</ul></div><div><span>© 2025</span> <b>Made up</b></div>""",
         f"Title\n{ONE}\nYes.\n{TWO}\nEnd.",
     ),
-    "smoothing keeps a short division between long ones": (
+    "unlabelled notices and comments lie outside the heaviest region": (
+        f"""<div class=x1>{TWO} <button>OK</button></div><div class=x2><div class=x3><h1>Title</h1><p>{ONE}<p>End.</div>
+        <div class=x4>{f"<div class=x5><b>Someone</b><p>{NOISE}</div>" * 5}</div></div><div class=x6><p>{TWO}</div>""",
+        f"Title\n{ONE}\nEnd.",
+    ),
+    "sections of one kind are one article, from its title on": (
+        f"""<div>{MENU}</div><div><h1>Title</h1><p>Lead.</p><section><h2>A</h2><p>{ONE}</section>
+        <section><p>{TWO}<p>End.</section><div><p>{TWO}</div></div>""",
+        f"Title\nLead.\nA\n{ONE}\n{TWO}\nEnd.",
+    ),
+    "an article in an article is a comment": (f"<article><p>{ONE}<article><p>{NOISE}</article></article>", ONE),
+    "a short division between long ones stays": (
         f"<div>{MENU}</div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div><div>{MENU}</div><div>© 2025</div>",
         f"{ONE}\nYes.\n{TWO}",
     ),
@@ -47,6 +58,7 @@ CASES = {
     ),
     "repeated paragraphs stay": (f"<article><p>{ONE}<p>{ONE}</article>", f"{ONE}\n{ONE}"),
     "broken markup is read as far as it goes": (f"</div><![bogus[ x ]]><article></span><p>{ONE}</p><p cla", ONE),
+    "an absurd character number is replaced": (f"<p>a&#{'9' * 5000};", "a\N{REPLACEMENT CHARACTER}"),
     "a page of menus has no text": (f"<nav>{MENU}</nav><ul>{MENU}</ul>", ""),
     "bare text is an article": ("just  words", "just words"),
 }
