@@ -6,10 +6,9 @@ import logging
 from pyspark.sql import SparkSession
 
 from etalage import schemas
-from etalage.operators.columns import no_rows
-from etalage.plans.reports import REPORTS, write_report_from_csv
+from etalage.plans.reports import REPORTS, write_report, write_report_from_csv
 from etalage.sources.export_files import read_csv_files
-from etalage.sources.filesystem import FileSystem
+from etalage.sources.exports import read_csv_export
 from etalage.sources.versions import VersionedFolder
 from etalage.sources.warehouse import Warehouse
 
@@ -27,11 +26,13 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     table = warehouse.tables[options.source].read()
-    path = options.csv or warehouse.export_location(options.source)
-    if options.csv or FileSystem(spark, path).exists(path):
-        files = read_csv_files(spark, path)
+    if options.csv:
+        files = read_csv_files(spark, options.csv)
+        written = write_report_from_csv(options.source, files, options.output, options.select, table)
     else:
-        files = no_rows(spark, schemas.EXPORT_FILES)
-    if not write_report_from_csv(options.source, files, options.output, options.select, table):
+        layout = schemas.CLEAN_LAYOUTS[options.source]
+        export = read_csv_export(spark, warehouse.export_location(options.source), layout)
+        written = write_report(spark, REPORTS[options.source], options.output, options.select, table, export)
+    if not written:
         _log.warning("there are no rows of %s yet; collect them first", options.source)
     print(VersionedFolder(spark, options.output).current_folder())

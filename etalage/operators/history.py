@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from etalage.functions.dates import utc_day, utc_month
 from etalage.functions.text import collapse_whitespace, is_blank
-from etalage.operators.cleaning import AD_KEY, clean_vehicles, parse_ad_key, parse_book_details
+from etalage.operators.cleaning import AD_KEY, clean_vehicles, parse_ad_key, parse_book_details, split_titles
 from etalage.operators.clusters import cluster_rows
 from etalage.operators.keys import broadcast_if_small, first_per_key, join_on
 from etalage.operators.ordering import following, group_sum, over_groups, previous, sum_before
