@@ -11,13 +11,14 @@ and sorted arrays are intersected for the rest. Tiling whole bands would be quad
 4. A large circle is split into tiles that each hold the pivot. Only *strays*, which the links found so far leave
    outside the circle's largest class, go on to meet all others. So a huge group of close copies takes linear work.
 
-Tiles return one link per member rather than all pairs, and connected components join these.
+To find classes, tiles return one link per member rather than their pairs, and connected components join these.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,52 +34,114 @@ send_with_tasks(__name__)
 
 _CIRCLE = ["band", "pivot"]
 _TILE = [*_CIRCLE, "chunk", "other_chunk"]
-_LINKS = pa.schema([(name, pa.int64()) for name in (*_CIRCLE, "chunk", "doc_id", "root")])
-_LINKS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 _SHINGLES_PER_CHUNK = 1 << 20
 
 
-def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_rows: int = 1024
-) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+class JaccardJoin:
+    """The links among ``docs``: as ``classes``, or as ``pairs`` of different texts with their ``membership``.
 
     Words lie between ASCII white space, with A to Z in lower case. A document's set holds its distinct runs of
     ``shingle_words`` words, or all its words as one run if they are fewer. Two documents link when their
     intersection is at least ``threshold`` of their union. A tile holds up to two chunks of about ``chunk_rows``
-    texts, fewer if these are long; that never changes the result.
+    texts, fewer if these are long; that never changes the result. The circles are found at once.
 
     A null or wordless text has no shingles and links with nothing. Long texts are read whole. Repeated rows get the
     same answer; different texts under one id are each compared, and their links count for that id. A row with a
-    null id links with nothing and has a null component. Other columns are ignored, and no rows give no rows.
+    null id links with nothing and has a null class. Other columns are ignored, and no rows give no rows.
     """
-    shingles = Shingles(shingle_words, threshold)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"))
-    profiles = stored(with_computed(texts, shingles.profile, ["text"], PROFILE).drop("text"), "shingle-profiles")
-    copies = Salted(profiles.drop("bands"), ["fingerprint"], by=["doc_id"])
-    leaders = copies.per_key(leader=F.min("doc_id"))
-
-    members = stored(_circles(profiles.where(F.col("doc_id").isNotNull()), leaders), "circles")
-    wanted = broadcast_if_small(members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct())
-    texts = stored(texts.join(wanted, "doc_id", "left_semi").distinct(), "circle-texts")
-    links = _link_tiles(_tiles_around_pivots(members, chunk_rows), texts, shingles)
-    roots = connected_components(links.select("doc_id", "root"))
-    further_links = _link_tiles(_tiles_for_strays(links, roots, chunk_rows), texts, shingles)
-    if not further_links.isEmpty():
-        roots = connected_components(roots.union(further_links.select("doc_id", "root")))
-
-    is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    component = F.when(is_linkable, F.coalesce("root", "leader")).otherwise(F.col("doc_id"))
-    classed = copies.join(leaders.join(roots.toDF("leader", "root"), "leader", "left"))
-    return classed.select("doc_id", "n_shingles", component.alias("component_id"))
+
+    def __init__(self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_rows: int = 1024):
+        self._shingles, self._chunk_rows = Shingles(shingle_words, threshold), chunk_rows
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"))
+        profiles = stored(with_computed(texts, self._shingles.profile, ["text"], PROFILE).drop("text"), "profiles")
+        self._copies = Salted(profiles.drop("bands"), ["fingerprint"], by=["doc_id"])
+        self._leaders = self._copies.per_key(leader=F.min("doc_id"))
+        members = stored(_circles(profiles.where(F.col("doc_id").isNotNull()), self._leaders), "circles")
+        wanted = broadcast_if_small(members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct())
+        self._texts = stored(texts.join(wanted, "doc_id", "left_semi").distinct(), "circle-texts")
+        self._circles = members.groupBy(*_CIRCLE).agg(_n_chunks(F.count("*"), chunk_rows).alias("n_chunks"))
+        self._members = join_on(members, self._circles, _CIRCLE).withColumn("chunk", _chunk_among("n_chunks"))
+
+    def classes(self) -> DataFrame:
+        """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+        links = self._roots_in(self._tiles_around_pivots())
+        roots = connected_components(links.select("doc_id", "root"))
+        further_links = self._roots_in(_tiles_for_strays(links, roots, self._chunk_rows))
+        if not further_links.isEmpty():
+            roots = connected_components(roots.union(further_links.select("doc_id", "root")))
+        leaders = self._leaders.join(roots.toDF("leader", "root"), "leader", "left")
+        return self._for_each_row(leaders, F.coalesce("root", "leader"), "component_id")
+
+    def membership(self) -> DataFrame:
+        """For each row: ``doc_id``, ``n_shingles`` and ``leader_id``, the first document with the very same set."""
+        return self._for_each_row(self._leaders, F.col("leader"), "leader_id")
+
+    def pairs(self) -> DataFrame:
+        """Every link between two leaders: ``left_id``, the greater ``right_id``, ``n_shared`` and ``n_united``.
+
+        Copies aren't expanded, but many different texts that are all alike have very many links; see ``classes``.
+        """
+        shingles = self._shingles
+
+        def pairs_in(_tile: Sequence, ids: Sequence, _roots: Sequence, sets: Sequence) -> Iterator[tuple]:
+            for one, other, n_shared in shingles.links(sets, np.array(ids)):
+                yield *sorted((ids[one], ids[other])), n_shared, len(sets[one]) + len(sets[other]) - n_shared
+
+        across = _with_other_chunks(self._members.withColumn("root", F.col("doc_id")), F.col("n_chunks"))
+        columns = ["left_id", "right_id", "n_shared", "n_united"]
+        return self._solve(self._tiles_around_pivots().unionByName(across), pairs_in, columns).distinct()
+
+    def _for_each_row(self, leaders: DataFrame, value: Column, name: str) -> DataFrame:
+        is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+        value = F.when(is_linkable, value).otherwise(F.col("doc_id"))
+        return self._copies.join(leaders).select("doc_id", "n_shingles", value.alias(name))
+
+    def _tiles_around_pivots(self) -> DataFrame:
+        """A tile for every chunk of a circle, with the pivot."""
+        pivots = self._circles.select(*_CIRCLE, _each_below(F.col("n_chunks")), F.col("pivot").alias("doc_id"))
+        tiles = self._members.select(*_CIRCLE, "chunk", "doc_id").union(pivots)
+        return tiles.withColumns({"other_chunk": F.col("chunk"), "root": F.col("doc_id")})
+
+    def _roots_in(self, tiles: DataFrame) -> DataFrame:
+        """Every member of every tile with the least ``root`` that it is linked to there."""
+        shingles = self._shingles
+
+        def roots_in(tile: Sequence, ids: Sequence, roots: Sequence, sets: Sequence) -> Iterator[tuple]:
+            return ((*tile, *link) for link in zip(ids, shingles.merged_roots(sets, roots)))
+
+        return stored(self._solve(tiles, roots_in, [*_TILE, "doc_id", "root"]), "links")
+
+    def _solve(self, tiles: DataFrame, solve: Callable[..., Iterator[tuple]], columns: Sequence[str]) -> DataFrame:
+        """The rows of whole numbers that ``solve`` gives for each tile's key, ids, roots and sets, by set size."""
+        shingles, layout = self._shingles, pa.schema([(name, pa.int64()) for name in columns])
+
+        def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in batches:
+                for *tile, doc_id, root, text in zip(*batch.to_pydict().values()):
+                    yield tile, doc_id, root, shingles.of(text)
+
+        def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for tile, its_members in groupby(members(batches), itemgetter(0)):
+                _, ids, roots, sets = zip(*sorted(its_members, key=lambda member: len(member[-1])))
+                yield from solve(tile, ids, roots, sets)
+
+        def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = solved(batches)
+            while some := list(islice(rows, _ROWS_PER_BATCH)):
+                yield pa.record_batch(list(zip(*some)), schema=layout)
+
+        filled = tiles.join(self._texts, "doc_id").select(*_TILE, "doc_id", "root", "text")
+        in_tiles = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
+        return in_tiles.mapInArrow(solve_batches, ", ".join(f"{name} long" for name in columns))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The first document of each of the ``similarity_classes``, with all its columns.
+    """The first document of each class of the ``JaccardJoin``, with all its columns.
 
     Of rows that share an id, the one with the least text stays. Rows with a null id all stay.
     """
-    classes = similarity_classes(docs, shingle_words, threshold)
+    classes = JaccardJoin(docs, shingle_words, threshold).classes()
     firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     packed = docs.select("doc_id", F.struct("*").alias("row"))
     kept = first_per_key(packed, ["doc_id"], ["row.text"]).join(firsts, "doc_id", "left_semi")
@@ -104,14 +167,6 @@ def _circles(profiles: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_around_pivots(members: DataFrame, chunk_rows: int) -> DataFrame:
-    """Deal each circle into chunks, and make a tile of every chunk with the pivot."""
-    circles = members.groupBy(*_CIRCLE).agg(_n_chunks(F.count("*"), chunk_rows).alias("n_chunks"))
-    dealt = join_on(members, circles, _CIRCLE).select(*_CIRCLE, _chunk_among("n_chunks").alias("chunk"), "doc_id")
-    pivots = circles.select(*_CIRCLE, _each_below(F.col("n_chunks")), F.col("pivot").alias("doc_id"))
-    return dealt.union(pivots).withColumns({"other_chunk": F.col("chunk"), "root": F.col("doc_id")})
-
-
 def _tiles_for_strays(links: DataFrame, roots: DataFrame, chunk_rows: int) -> DataFrame:
     """In circles of several tiles, pair each chunk of members outside the largest class with every other chunk."""
     split = links.where(F.col("chunk") > 0).select(*_CIRCLE).distinct()
@@ -127,12 +182,15 @@ def _tiles_for_strays(links: DataFrame, roots: DataFrame, chunk_rows: int) -> Da
     is_stray = F.col("root") != F.col("largest")
     own = F.when(is_stray, _chunk_among("n_stray")).otherwise(F.col("n_stray") + _chunk_among("n_linked"))
     n_partners = F.col("n_stray") + F.when(is_stray, F.col("n_linked")).otherwise(0)
-    return (
-        join_on(members, circles.where(F.col("n_stray") > 0), _CIRCLE)
-        .select(*_CIRCLE, "doc_id", "root", own.alias("own"), _each_below(n_partners).alias("partner"))
-        .where(F.col("own") != F.col("partner"))
-        .withColumns({"chunk": F.least("own", "partner"), "other_chunk": F.greatest("own", "partner")})
-    )
+    members = join_on(members, circles.where(F.col("n_stray") > 0), _CIRCLE)
+    return _with_other_chunks(members.withColumn("chunk", own), n_partners)
+
+
+def _with_other_chunks(members: DataFrame, n_partners: Column) -> DataFrame:
+    """Each member in the tiles that its ``chunk`` makes with each other one among the first ``n_partners``."""
+    paired = members.withColumn("partner", _each_below(n_partners)).where(F.col("chunk") != F.col("partner"))
+    chunks = F.least("chunk", "partner").alias("chunk"), F.greatest("chunk", "partner").alias("other_chunk")
+    return paired.select(*_CIRCLE, *chunks, "doc_id", "root")
 
 
 def _n_chunks(n_members: Column, chunk_rows: int) -> Column:
@@ -146,27 +204,3 @@ def _chunk_among(n_chunks: str) -> Column:
 
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
-
-
-def _link_tiles(tiles: DataFrame, texts: DataFrame, shingles: Shingles) -> DataFrame:
-    """Every member of every tile with the least ``root`` that it is linked to there."""
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for *tile, doc_id, root, text in zip(*batch.to_pydict().values()):
-                yield tile, doc_id, root, shingles.of(text)
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (band, pivot, chunk, _), tile in groupby(members(batches), itemgetter(0)):
-            _, ids, roots, sets = zip(*sorted(tile, key=lambda member: len(member[-1])))
-            for doc_id, root in zip(ids, shingles.link(sets, roots).tolist()):
-                yield band, pivot, chunk, doc_id, root
-
-    def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = links(batches)
-        while some := list(islice(rows, _LINKS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=_LINKS)
-
-    filled = tiles.join(texts, "doc_id").select(*_TILE, "doc_id", "root", "text")
-    layout = ", ".join(f"{name} long" for name in _LINKS.names)
-    return stored(filled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(link_batches, layout), "links")

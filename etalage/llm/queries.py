@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from etalage.llm.chats import format_chats
 from etalage.llm.decontamination import benchmark_overlaps
-from etalage.llm.jaccard import similarity_classes
+from etalage.llm.jaccard import JaccardJoin
 from etalage.llm.licenses import find_licenses
 from etalage.llm.main_text import extract_main_text
 from etalage.llm.mixing import cycling_weights, plan_mix, sized_by_words
@@ -119,7 +119,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class, where a Jaccard similarity of 0.85 between sets of four-word shingles is a link."""
-    return similarity_classes(_texts(spark, data_dir), shingle_words=4, threshold=0.85)
+    return JaccardJoin(_texts(spark, data_dir), shingle_words=4, threshold=0.85).classes()
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The arithmetic of the Jaccard join: one text's shingle set and blocking keys, and the links inside one tile."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from hashlib import blake2b
 from math import ceil, floor
@@ -65,13 +65,21 @@ class Shingles:
         fullest = np.argsort(-np.bincount(parts, minlength=n_parts), kind="stable")[:n_keys]
         return band, n_spare, contents[fullest].view(np.int64)
 
-    def link(self, sets: Sequence[np.ndarray], roots: Sequence[int]) -> np.ndarray:
-        """Merge the classes ``roots`` of linked ``sets``, which come in order of size. A class keeps its least root.
+    def merged_roots(self, sets: Sequence[np.ndarray], roots: Sequence[int]) -> list[int]:
+        """The classes ``roots`` of ``sets``, merged along all links. A class keeps its least root."""
+        roots = np.array(roots)
+        for one, other, _ in self.links(sets, roots):
+            low, high = sorted((roots[one], roots[other]))
+            roots[roots == high] = low
+        return roots.tolist()
 
-        A pair is passed over if it is in one class already, if its sizes are too far apart, or if its bitmaps
+    def links(self, sets: Sequence[np.ndarray], roots: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The two places and the overlap of each linked pair among ``sets``, which come in order of size.
+
+        A pair is passed over if its ``roots`` are equal by then, if its sizes are too far apart, or if its bitmaps
         bound its overlap below what a link needs. Only the rest are intersected.
         """
-        roots, sizes = np.array(roots), np.array([len(shingles) for shingles in sets])
+        sizes = np.array([len(shingles) for shingles in sets])
         bitmaps = _bitmaps(sets, int(sizes[-1]) * _SIGNATURE_BITS_PER_SHINGLE)
         over, under = self._threshold.as_integer_ratio()
         smallest_partners = (sizes * under).searchsorted(sizes * over)
@@ -84,10 +92,10 @@ class Shingles:
             at_most = (both_sizes - np.bitwise_count(bitmaps[others] ^ bitmaps[this]).sum(axis=1, dtype=int)) // 2
             possible = at_most >= needed
             for other, least in zip(others[possible].tolist(), needed[possible].tolist()):
-                if roots[other] != roots[this] and np.count_nonzero(is_among(sets[other], sets[this])) >= least:
-                    low, high = sorted((roots[other], roots[this]))
-                    roots[roots == high] = low
-        return roots
+                if roots[other] != roots[this]:
+                    n_shared = int(np.count_nonzero(is_among(sets[other], sets[this])))
+                    if n_shared >= least:
+                        yield other, this, n_shared
 
 
 def _bitmaps(sets: Sequence[np.ndarray], min_bits: int) -> np.ndarray:
