@@ -42,7 +42,7 @@ def with_computed(
 
     Rows travel in Arrow batches and are decoded one at a time. Arrays arrive as NumPy arrays and may leave as such.
     """
-    keep_batches_small(rows.sparkSession)
+    _keep_batches_small(rows.sparkSession)
     fields = StructType.fromDDL(layout)
     arrow_fields = to_arrow_type(fields)
 
@@ -57,7 +57,7 @@ def _decoded(value: pa.Scalar) -> object:
     return value.values.to_numpy() if isinstance(value, pa.ListScalar) and value.is_valid else value.as_py()
 
 
-def keep_batches_small(spark: SparkSession) -> None:
+def _keep_batches_small(spark: SparkSession) -> None:
     """Bound the text that a Python worker holds at once, unless the session has chosen a bound of its own."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

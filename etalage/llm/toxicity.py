@@ -9,17 +9,16 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etalage.llm.frames import keep_batches_small, readable, sampled_by_id, with_computed
+from etalage.llm.frames import readable, sampled_by_id, with_computed
 from etalage.llm.regression import fit_nonnegative_logistic
 from etalage.llm.words import WordReader, letters_and_digits
 from etalage.operators.keys import broadcast_if_small
@@ -91,8 +90,6 @@ def learn_lexicon(
     Null ids and labels are left out, and a null text is empty. An id with both labels is toxic, and of its several
     texts the least counts. Without toxic examples the lexicon is empty and rejects nothing.
     """
-    spark = docs.sparkSession
-    keep_batches_small(spark)
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic")).dropna()
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = broadcast_if_small(sampled_by_id(materialize(known), max_training_rows))
@@ -118,18 +115,11 @@ def learn_lexicon(
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The words and stems that are far denser in toxic examples than in the others."""
-    folder = _Folder()
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [folder.spaced(text).strip() for text in batch["text"].to_pylist()]
-            yield from _term_totals(pa.array(texts, pa.string()), batch["is_toxic"]).to_batches()
-
     n_toxic, n_all = examples.agg(F.count_if("is_toxic"), F.count("*")).first()
-    totals = examples.mapInArrow(count_terms, "term string, is_toxic boolean, n_docs long, density double")
-    toxic, density = F.col("is_toxic"), F.col("density").cast("decimal(20, 9)")
-    terms = totals.groupBy("term").agg(
-        F.sum(F.when(toxic, F.col("n_docs"))).alias("n_docs"),
+    # As decimals, densities add up alike in any order.
+    toxic, density = F.col("is_toxic"), F.col("density").cast("decimal(8, 7)")
+    terms = _term_densities(examples).groupBy("term").agg(
+        F.count_if(toxic).alias("n_docs"),
         F.sum(F.when(toxic, density)).cast("double").alias("toxic"),
         F.sum(F.when(~toxic, density).otherwise(0)).cast("double").alias("other"),
     )
@@ -144,23 +134,18 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return sorted(row.term for row in best.select("term").collect())
 
 
-def _term_totals(texts: pa.Array, is_toxic: pa.Array) -> pa.Table:
-    """For each word and stem of some folded texts, and each label: the texts that have it, and its summed density."""
-    words = pc.split_pattern(texts, " ")
-    found = pa.table({"row": pc.list_parent_indices(words), "term": pc.list_flatten(words)})
-    found = found.filter(pc.field("term") != "").group_by(["row", "term"], use_threads=False)
-    found = found.aggregate([([], "count_all")])
-    tables = [found]
-    for length in _STEM_LENGTHS:
-        longer = found.filter(pc.utf8_length(pc.field("term")) >= length)
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer["term"], 0, length), "*", "")
-        tables.append(longer.set_column(1, "term", stems))
-    counts = pa.concat_tables(tables).group_by(["row", "term"], use_threads=False).aggregate([("count_all", "sum")])
-    rows = counts["row"].to_numpy()
-    density = _density(counts["count_all_sum"].to_numpy(), pc.list_value_length(words).to_numpy()[rows])
-    totals = pa.table({"term": counts["term"], "is_toxic": is_toxic.take(rows), "density": density})
-    totals = totals.group_by(["term", "is_toxic"], use_threads=False).aggregate([([], "count_all"), ("density", "sum")])
-    return totals.rename_columns(["term", "is_toxic", "n_docs", "density"])
+def _term_densities(examples: DataFrame) -> DataFrame:
+    """The ``density`` of every word and stem (``term``) in every example."""
+    folder, word = _Folder(), F.col("word")
+    # Partitioned by id, an example's words are counted where they are.
+    folded = with_computed(examples.repartition("doc_id"), lambda text: (folder.spaced(text),), ["text"], "text string")
+    words = folded.withColumn("words", F.split(F.trim("text"), " ")).withColumn("n_words", F.size("words"))
+    about = ["doc_id", "is_toxic", "n_words"]
+    counted = words.select(*about, F.explode("words").alias("word")).where(word != "").groupBy(*about, "word").count()
+    stems = [F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in _STEM_LENGTHS]
+    terms = counted.withColumn("term", F.explode(F.array(word, *stems))).where(F.col("term").isNotNull())
+    density = F.least(F.sum("count") / F.sqrt(F.col("n_words") + _PADDING_WORDS), F.lit(_MAX_DENSITY))
+    return terms.groupBy(*about, "term").agg(density.alias("density"))
 
 
 def _density(n_hits: np.ndarray | int, n_words: np.ndarray | int) -> np.ndarray:
