@@ -117,19 +117,23 @@ def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = "[RED
 
     All rows and other columns stay, and a text without secrets, null included, stays as it is.
     """
-    text = F.col("text")
 
-    def redacted(spans: Column, reached: Column) -> Column:
-        def up_to(span: Column, place: Column) -> Column:
-            gap = span["start"] - reached[place]
-            return F.when(gap >= 0, F.concat(F.substr(text, reached[place] + 1, gap), F.lit(placeholder)))
+    def redacted(text: Column) -> Column:
+        def unless_clean(spans: Column) -> Column:
+            replaced = bound(_reached(spans), lambda reached: _replaced(text, spans, reached, placeholder))
+            return F.when(F.size(spans) == 0, F.col("text")).otherwise(replaced)
 
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.element_at(reached, -1) + 1))
+        return bound(_secrets(text, model), unless_clean)
 
-    def without(spans: Column) -> Column:
-        return F.when(F.size(spans) == 0, text).otherwise(bound(_reached(spans), lambda ends: redacted(spans, ends)))
+    return with_fields(docs, F.struct(bound(readable("text"), redacted).alias("text")))
 
-    return with_fields(docs, F.struct(bound(_secrets(F.coalesce(text, F.lit("")), model), without).alias("text")))
+
+def _replaced(text: Column, spans: Column, reached: Column, placeholder: str) -> Column:
+    def up_to(span: Column, place: Column) -> Column:
+        gap = span["start"] - reached[place]
+        return F.when(gap >= 0, F.concat(F.substr(text, reached[place] + 1, gap), F.lit(placeholder)))
+
+    return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.element_at(reached, -1) + 1))
 
 
 def _secrets(text: Column, model: SecretModel) -> Column:
