@@ -149,15 +149,16 @@ class Page:
         root.tag, root.index, root.text_start, root.parent = tags("<html>"), -1, 0, None
 
         self._prepare_for_text()
+        n_open = self._n_open
         for tag in map(tags, pieces[1::2]):
             self._place += 1
             if tag and tag.is_end:
                 self._end(tag.name)
             elif tag:
                 self._start(tag)
-            if self._interrupted or not self._n_open["body"]:
+            if self._interrupted or not n_open["body"]:
                 self._prepare_for_text()
-            if self._current.tag.name in _BETWEEN_CELLS and self._texts[self._place].strip():
+            if n_open["table"] and self._current.tag.name in _BETWEEN_CELLS and self._texts[self._place].strip():
                 self._move_before_table(2 * self._place, 2 * self._place + 1)
         self._place = len(self._texts)
         while self._current is not root:
