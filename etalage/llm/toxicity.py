@@ -116,12 +116,12 @@ def learn_lexicon(
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The words and stems that are far denser in toxic examples than in the others."""
     n_toxic, n_all = examples.agg(F.count_if("is_toxic"), F.count("*")).first()
-    # As decimals, densities add up alike in any order.
-    toxic, density = F.col("is_toxic"), F.col("density").cast("decimal(8, 7)")
+    # As whole billionths, densities add up alike in any order.
+    toxic, billionths = F.col("is_toxic"), F.floor(F.col("density") * 1e9)
     terms = _term_densities(examples).groupBy("term").agg(
         F.count_if(toxic).alias("n_docs"),
-        F.sum(F.when(toxic, density)).cast("double").alias("toxic"),
-        F.sum(F.when(~toxic, density).otherwise(0)).cast("double").alias("other"),
+        (F.sum(F.when(toxic, billionths)) / 1e9).alias("toxic"),
+        (F.sum(F.when(~toxic, billionths).otherwise(0)) / 1e9).alias("other"),
     )
     # Smoothed by one imagined hit in a short harmless text.
     other_density = (F.col("other") + _density(1, _PADDING_WORDS)) / max(n_all - n_toxic, 1)
@@ -137,9 +137,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 def _term_densities(examples: DataFrame) -> DataFrame:
     """The ``density`` of every word and stem (``term``) in every example."""
     folder, word = _Folder(), F.col("word")
-    # Partitioned by id, an example's words are counted where they are.
-    folded = with_computed(examples.repartition("doc_id"), lambda text: (folder.spaced(text),), ["text"], "text string")
-    words = folded.withColumn("words", F.split(F.trim("text"), " ")).withColumn("n_words", F.size("words"))
+    folded = with_computed(examples, lambda text: (folder.spaced(text).strip(),), ["text"], "text string")
+    # Partitioned by id, an example's words are counted where they are. Spark forgets that across a Python function.
+    words = folded.repartition("doc_id").withColumn("words", F.split("text", " "))
+    words = words.withColumn("n_words", F.size("words"))
     about = ["doc_id", "is_toxic", "n_words"]
     counted = words.select(*about, F.explode("words").alias("word")).where(word != "").groupBy(*about, "word").count()
     stems = [F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in _STEM_LENGTHS]
