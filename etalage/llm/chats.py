@@ -83,33 +83,35 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
     equal ones the smallest id stays, and ``n_copies`` counts them. Most have only part 0; each further
     ``turns_per_part`` turn numbers make another row.
 
-    Repeated rows count once. Turns with the same number go by role and text, and those without a number close
-    part 0. Rows with a null ``conv_id`` belong to no conversation. Other columns are ignored, and no rows give no
-    rows.
+    Repeated rows count once. Turns with the same number go by role and then by a digest of their text, and those
+    without a number close part 0. Rows with a null ``conv_id`` belong to no conversation. Other columns are
+    ignored, and no rows give no rows.
     """
-    message = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", "text")
-    parts = (
+    # Which conversations stay is settled on digests, so that the texts are shuffled only once.
+    digests = stored(_parts(turns, turns_per_part).select(*_PART, F.col("messages.digest").alias("digests")), "digests")
+    prefixes = stored(_prefix_hashes(digests), "prefixes")
+    whole = prefixes.where("is_last").groupBy(*_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
+    continued = prefixes.where(~F.col("is_last")).select(*_HASH).distinct()
+    maximal = whole.join(continued, _HASH, "left_anti").select("conv_id", F.col("n").alias("n_copies"))
+    return _parts(turns, turns_per_part, "text").join(digests.select(*_PART).join(maximal, "conv_id"), _PART)
+
+
+def _parts(turns: DataFrame, turns_per_part: int, *carried: str) -> DataFrame:
+    """Each part's distinct ``messages`` in order, with their ``turn``, ``role``, ``digest`` and ``carried`` columns."""
+    digest = F.unhex(F.md5(F.to_json(F.array("role", "text")))).alias("digest")
+    message = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", digest, *carried)
+    return (
         turns.where(F.col("conv_id").isNotNull())
         .groupBy("conv_id", F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"))
         .agg(F.sort_array(F.collect_set(message)).alias("messages"))
     )
-    prefixes = _prefix_hashes(parts)
-    whole = prefixes.where("is_last").groupBy(*_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
-    continued = prefixes.where(~F.col("is_last")).select(*_HASH).distinct()
-    maximal = whole.join(continued, _HASH, "left_anti").select("conv_id", F.col("n").alias("n_copies"))
-    return parts.join(maximal, "conv_id")
 
 
-def _prefix_hashes(parts: DataFrame) -> DataFrame:
+def _prefix_hashes(digests: DataFrame) -> DataFrame:
     """For every turn, 128 bits that stand for the conversation up to it, and whether it ``is_last``.
 
     Each turn is hashed together with its place, so the running exclusive-or of the hashes depends on their order.
     """
-
-    def digest(message: Column) -> Column:
-        return F.unhex(F.md5(F.to_json(F.array(message["role"], message["text"]))))
-
-    digests = stored(parts.select(*_PART, F.transform("messages", digest).alias("digests")), "turn-digests")
     earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     extents = digests.select(*_PART, F.size("digests").alias("n")).select(
         *_PART,

@@ -58,7 +58,7 @@ def test_odd_rows(spark):
     template = ChatTemplate(before_role="", after_role=":", end_of_turn="|", after_turn="")
     result = format_chats(with_clashing_columns(frame(spark, TURNS, rows)), template)
     odd, *parts, marked = sorted(rows_of(result, "conv_id", "text", "trained_spans", "has_marks"))
-    assert odd == (1, "user:a|user:b|unknown:|", [], False) and marked == (3, "user:stop|here|", [], True)
+    assert odd == (1, "user:b|user:a|unknown:|", [], False) and marked == (3, "user:stop|here|", [], True)
     trained = [text[span["start"] : span["end"]] for _, text, spans, _ in parts for span in spans]
     assert len(parts) == 3 and trained == [f"{turn:04d}" * 50 + "|" for turn in range(3000)]
     assert format_chats(frame(spark, TURNS, [])).count() == 0
