@@ -44,6 +44,8 @@ _MAX_DENSITY = 0.5
 # A term is tried if so many toxic documents have it, at so many times its density in the others.
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_LIFT = 8
+# An example has about a thousand terms, so tasks are sized by examples rather than by their few bytes.
+_EXAMPLES_PER_TASK = 400
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     n_toxic, n_all = examples.agg(F.count_if("is_toxic"), F.count("*")).first()
     # As whole billionths, densities add up alike in any order.
     toxic, billionths = F.col("is_toxic"), F.floor(F.col("density") * 1e9)
-    terms = _term_densities(examples).groupBy("term").agg(
+    terms = _term_densities(examples, n_all // _EXAMPLES_PER_TASK + 1).groupBy("term").agg(
         F.count_if(toxic).alias("n_docs"),
         (F.sum(F.when(toxic, billionths)) / 1e9).alias("toxic"),
         (F.sum(F.when(~toxic, billionths).otherwise(0)) / 1e9).alias("other"),
@@ -134,12 +136,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return sorted(row.term for row in best.select("term").collect())
 
 
-def _term_densities(examples: DataFrame) -> DataFrame:
+def _term_densities(examples: DataFrame, n_tasks: int) -> DataFrame:
     """The ``density`` of every word and stem (``term``) in every example."""
     folder, word = _Folder(), F.col("word")
     folded = with_computed(examples, lambda text: (folder.spaced(text).strip(),), ["text"], "text string")
     # Partitioned by id, an example's words are counted where they are. Spark forgets that across a Python function.
-    words = folded.repartition("doc_id").withColumn("words", F.split("text", " "))
+    words = folded.repartition(n_tasks, "doc_id").withColumn("words", F.split("text", " "))
     words = words.withColumn("n_words", F.size("words"))
     about = ["doc_id", "is_toxic", "n_words"]
     counted = words.select(*about, F.explode("words").alias("word")).where(word != "").groupBy(*about, "word").count()
