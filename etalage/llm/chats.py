@@ -5,8 +5,8 @@ Every turn gets a rolling hash of the conversation up to it. An anti-join then k
 hash is no other's earlier one, and only those are rendered. Both of its sides are aggregated by hash first, so
 a greeting or a whole conversation that very many entries share is one row.
 
-Turns are gathered in *parts* of a bounded range of turn numbers, so even an endless conversation is spread over
-tasks. Its parts exchange only their lengths and their hashes.
+Turns are gathered in *parts* of a bounded number of turns, so even an endless conversation is spread over tasks,
+however its turns are numbered. Its parts exchange only their hashes.
 """
 
 from dataclasses import dataclass
@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from etalage.llm.arrays import bound, running_total
 from etalage.llm.frames import stored
+from etalage.operators.keys import is_small, join_on
+from etalage.operators.ordering import number_rows
 
 TURNS_PER_PART = 1024
 
 _PART = ["conv_id", "part"]
+_TURN = ["conv_id", "turn", "digest"]
+_TURN_ORDER = ["is_unnumbered", "turn", "role", "digest"]
 _HASH = ["hash_high", "hash_low"]
 
 
@@ -80,51 +84,67 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
     """The conversations that begin no longer one: ``conv_id``, ``part``, its ``messages`` in order, and ``n_copies``.
 
     Whole conversations are compared by their roles and texts, not their turn numbers; null differs from empty. Of
-    equal ones the smallest id stays, and ``n_copies`` counts them. Most have only part 0; each further
-    ``turns_per_part`` turn numbers make another row.
+    equal ones the smallest id stays, and ``n_copies`` counts them. A conversation of up to ``turns_per_part`` turns
+    is one row, part 0; each further ``turns_per_part`` turns make another.
 
     Repeated rows count once. Turns with the same number go by role and then by a digest of their text, and those
-    without a number close part 0. Rows with a null ``conv_id`` belong to no conversation. Other columns are
+    without a number come last. Rows with a null ``conv_id`` belong to no conversation. Other columns are
     ignored, and no rows give no rows.
     """
-    # Which conversations stay is settled on digests, so that the texts are shuffled only once.
-    digests = stored(_parts(turns, turns_per_part).select(*_PART, F.col("messages.digest").alias("digests")), "digests")
-    prefixes = stored(_prefix_hashes(digests), "prefixes")
+    digest = F.unhex(F.md5(F.to_json(F.array("role", "text")))).alias("digest")
+    turns = turns.select("conv_id", F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", digest, "text")
+    turns = _with_parts(turns.where(F.col("conv_id").isNotNull()), turns_per_part)
+    # Which conversations stay is settled on digests, so that the texts are gathered only once.
+    digests = stored(_gathered(turns).select(*_PART, F.col("messages.digest").alias("digests")), "digests")
+    prefixes = stored(_prefix_hashes(digests, turns_per_part), "prefixes")
     whole = prefixes.where("is_last").groupBy(*_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
     continued = prefixes.where(~F.col("is_last")).select(*_HASH).distinct()
     maximal = whole.join(continued, _HASH, "left_anti").select("conv_id", F.col("n").alias("n_copies"))
-    return _parts(turns, turns_per_part, "text").join(digests.select(*_PART).join(maximal, "conv_id"), _PART)
+    return _gathered(turns, "text").join(digests.select(*_PART).join(maximal, "conv_id"), _PART)
+
+
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``turns`` with their ``part``. Only long conversations are ranked, by a range sort that carries no text."""
+    long_ones = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    long_ones = _lookup_table(long_ones.select("conv_id"), "long-conversations")
+    if long_ones.isEmpty():
+        return turns.withColumn("part", F.lit(0).cast("long"))
+    distinct = join_on(turns.drop("text"), long_ones, ["conv_id"], "left_semi").distinct()
+    numbered = number_rows(distinct, ["conv_id", *_TURN_ORDER], "number").rows
+    firsts = _lookup_table(numbered.groupBy("conv_id").agg(F.min("number").alias("first")), "first-turns")
+    part = F.floor((F.col("number") - F.col("first")) / turns_per_part).alias("part")
+    later = join_on(numbered, firsts, ["conv_id"]).select(*_TURN, part).where(F.col("part") > 0)
+    return join_on(turns, _lookup_table(later, "later-turns"), _TURN, "left").fillna(0, "part")
 
 
-def _parts(turns: DataFrame, turns_per_part: int, *carried: str) -> DataFrame:
+def _lookup_table(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` stored and measured: marked to be broadcast if they are few, else to be shuffled."""
+    rows = stored(rows, label)
+    return rows.hint("broadcast" if is_small(rows) else "merge")
+
+
+def _gathered(turns: DataFrame, *carried: str) -> DataFrame:
     """Each part's distinct ``messages`` in order, with their ``turn``, ``role``, ``digest`` and ``carried`` columns."""
-    digest = F.unhex(F.md5(F.to_json(F.array("role", "text")))).alias("digest")
-    message = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", digest, *carried)
-    return (
-        turns.where(F.col("conv_id").isNotNull())
-        .groupBy("conv_id", F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_set(message)).alias("messages"))
-    )
+    return turns.groupBy(*_PART).agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, *carried))).alias("messages"))
 
 
-def _prefix_hashes(digests: DataFrame) -> DataFrame:
+def _prefix_hashes(digests: DataFrame, turns_per_part: int) -> DataFrame:
     """For every turn, 128 bits that stand for the conversation up to it, and whether it ``is_last``.
 
     Each turn is hashed together with its place, so the running exclusive-or of the hashes depends on their order.
     """
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    extents = digests.select(*_PART, F.size("digests").alias("n")).select(
-        *_PART,
-        F.zeroifnull(F.sum("n").over(earlier_parts)).alias("n_before"),
-        F.sum("n").over(Window.partitionBy("conv_id")).alias("n_turns"),
-    )
-    place = F.col("n_before") + F.col("pos")
+    place = F.col("part") * turns_per_part + F.col("pos")
     hashes = [F.xxhash64(F.lit(half), place, "digest").alias(half) for half in _HASH]
-    turns = digests.join(extents, _PART).select("*", F.posexplode("digests").alias("pos", "digest"))
-    turns = turns.select(*_PART, "pos", (place == F.col("n_turns") - 1).alias("is_last"), *hashes)
+    turns = digests.select(*_PART, F.size("digests").alias("n_turns"), F.posexplode("digests").alias("pos", "digest"))
+    turns = turns.select(*_PART, "pos", (F.col("pos") == F.col("n_turns") - 1).alias("ends_part"), *hashes)
 
-    totals = turns.groupBy(*_PART).agg(*[F.bit_xor(half).alias(half) for half in _HASH])
+    by_part = Window.partitionBy("conv_id").orderBy("part")
+    earlier_parts = by_part.rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*[F.zeroifnull(F.bit_xor(half).over(earlier_parts)).alias(half) for half in _HASH])
+    totals = turns.groupBy(*_PART).agg(*[F.bit_xor(half).alias(half) for half in _HASH])
+    parts = totals.select(*_PART, before.alias("before"), F.lead("part").over(by_part).isNull().alias("is_last_part"))
+
     so_far = Window.partitionBy(*_PART).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     rolling = [F.bit_xor(half).over(so_far).bitwiseXOR(F.col("before")[half]).alias(half) for half in _HASH]
-    return turns.join(totals.select(*_PART, before.alias("before")), _PART).select("conv_id", "is_last", *rolling)
+    is_last = (F.col("ends_part") & F.col("is_last_part")).alias("is_last")
+    return turns.join(parts, _PART).select("conv_id", is_last, *rolling)

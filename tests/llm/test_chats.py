@@ -1,6 +1,7 @@
 """Collapsing and rendering chat logs. All conversations here are made up for the tests."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -51,6 +52,23 @@ def test_snapshots_collapse_into_one_rendered_conversation(spark):
     assert [text[span["start"] : span["end"]] for span in spans] == ["Hi 😀", "Bye"]
 
 
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    turns = frame(spark, TURNS, [(1, turn, "user", str(turn)) for turn in (-5, 1023, 1024, 1_700_000_000, None)])
+    ((part, messages),) = rows_of(maximal_conversations(turns), "part", "messages")
+    assert (part, [message["text"] for message in messages]) == (0, ["-5", "1023", "1024", "1700000000", "None"])
+
+
+@pytest.mark.parametrize("few_long_turns", [True, False])
+def test_turns_with_one_number_or_none_are_still_split_into_parts(spark, many_partitions, few_long_turns):
+    tied = [(conv_id, 7, "user", f"tied {place}") for conv_id in (1, 2) for place in range(25)]
+    unnumbered = [(2, None, None, f"unnumbered {place}") for place in range(20)]
+    with patch("etalage.llm.chats.is_small", return_value=few_long_turns):
+        kept = maximal_conversations(frame(spark, TURNS, 2 * tied + unnumbered), turns_per_part=10)
+    ids, parts, messages = zip(*sorted(rows_of(kept, "conv_id", "part", "messages")))
+    assert (set(ids), parts, list(map(len, messages))) == ({2}, (0, 1, 2, 3, 4), [10, 10, 10, 10, 5])
+    assert [message["turn"] for some in messages for message in some] == [7] * 25 + [None] * 20
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, None)]
     rows += [(2, turn, "assistant", f"{turn:04d}" * 50) for turn in range(3000)]
