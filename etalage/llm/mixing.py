@@ -1,35 +1,38 @@
 """Mixing sources to target weights, where a document may belong to several sources.
 
 Documents are summed up by their membership *pattern*, the set of sources that they belong to. A min-cost flow over
-these few totals decides how much each pattern gives to each source, repeating as little as possible. Then every
+these totals decides how much each pattern gives to each source, repeating as little as possible. Then every
 pattern's documents are laid end to end in a seeded order, as often as they may repeat, and each source takes its
 stretch of that tape. The running sums are computed in blocks, so a huge source is spread over all tasks.
 """
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate, cycle
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etalage.llm.frames import stored
-from etalage.llm.quotas import Pattern, Source, cheapest_flow, share_budget
+from etalage.llm.quotas import Source, route_targets, share_budget
 from etalage.llm.words import WORD_PATTERN
 from etalage.operators.columns import small_table
-from etalage.operators.keys import first_per_key
-from etalage.operators.ordering import over_groups, sum_before
+from etalage.operators.keys import first_per_key, is_small, join_on
+from etalage.operators.ordering import number_rows, over_groups, sum_before
+from etalage.workspace import materialize
 
-# Weights by source, or a rule that gives them for the sources found, which come by code point with null last.
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
-
-_PLAN = """sources array<string>, pattern int, pattern_size long,
-    stretches array<struct<source: string, source_size: long, target: double, start: long, end: long>>"""
+# Weights by source, or a rule that adds the column ``weight`` to a table of ``source`` and ``source_size``.
+Weights = Mapping[Source, float] | Callable[[DataFrame], DataFrame]
 
 
 def cycling_weights(*weights: float) -> Weights:
-    """The rule that deals out ``weights`` to the sources in turn."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    """The rule that deals out ``weights`` to the sources in turn, by code point with null last."""
+
+    def weighed(sources: DataFrame) -> DataFrame:
+        flagged = sources.withColumn("is_unnamed", F.col("source").isNull())
+        placed = number_rows(flagged, ["is_unnamed", "source"], "place", start=0).rows
+        weight = F.lit(list(map(float, weights)))[F.col("place") % len(weights)]
+        return placed.select(*sources.columns, weight.alias("weight"))
+
+    return weighed
 
 
 def sized_by_words(docs: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def plan_mix(
 
     Returns ``doc_id``, ``size``, ``n_copies``, and ``shares``: for each of the document's sources its ``source``,
     ``source_size``, ``target`` and ``n_copies``. The same ``seed`` gives the same result, however rows are spread.
-    One row per pattern is collected and broadcast; more than ``max_patterns`` are refused.
+    Sources may be any number, but those that overlap are refused if they make more than ``max_patterns`` patterns.
 
     A null size is 0, and such documents are never taken. A null source is a source, but a null or empty list is
     none. Every row is a document, also if it repeats another or has a null id. Other columns are ignored, and no
@@ -66,16 +69,17 @@ def plan_mix(
     sources = F.array_sort(F.array_distinct(F.coalesce(F.col("sources").cast("array<string>"), F.array())))
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     docs = stored(docs.select("doc_id", size.alias("size"), sources.alias("sources")), "sizes")
-    totals = docs.groupBy("sources").agg(F.sum("size")).orderBy("sources").limit(max_patterns + 1).collect()
-    if len(totals) > max_patterns:
-        raise ValueError(f"the documents have more than {max_patterns} combinations of sources")
-    stretches = _stretches({tuple(pattern): total for pattern, total in totals}, weights, share, max_repeats)
-    plan = F.broadcast(small_table(docs.sparkSession, stretches, _PLAN))
-
-    lot = F.xxhash64(F.lit(seed), "doc_id").alias("lot")
-    drawn = docs.join(plan, "sources").select("doc_id", "size", "pattern", lot)
-    laid_out = over_groups(drawn, ["pattern"], ["lot", "doc_id", "size"], offset=sum_before(F.col("size")))
-    shares = laid_out.join(plan, "pattern").select("doc_id", "size", F.transform("stretches", _share).alias("shares"))
+    patterns = materialize(docs.groupBy("sources").agg(F.sum("size").alias("pattern_size")))
+    arcs = patterns.select("*", F.posexplode("sources").alias("place", "source"))
+    budget = share * patterns.agg(F.zeroifnull(F.sum("pattern_size"))).first()[0]
+    weighed = _weighed(arcs.groupBy("source").agg(F.sum("pattern_size").alias("source_size")), weights)
+    targets = share_budget(weighed.withColumn("limit", F.col("source_size") * max_repeats), budget)
+    plan = _stretches(route_targets(arcs, targets.select("source", "source_size", "target"), max_repeats, max_patterns))
+
+    drawn = docs.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
+    laid_out = over_groups(drawn, ["sources"], ["lot", "doc_id", "size"], offset=sum_before(F.col("size")))
+    own_shares = F.coalesce(F.transform("stretches", _share), F.array()).alias("shares")
+    shares = join_on(laid_out, plan, ["sources"], "left").select("doc_id", "size", own_shares)
     n_copies = F.aggregate("shares.n_copies", F.lit(0).cast("long"), lambda total, count: total + count)
     return shares.select("doc_id", "size", n_copies.alias("n_copies"), "shares")
 
@@ -93,29 +97,19 @@ def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
-def _stretches(sizes: Mapping[Pattern, int], weights: Weights, share: float, max_repeats: int) -> list[dict]:
-    """For each pattern, the stretch of its tape that each of its sources takes."""
-    source_sizes = Counter()
-    for pattern, size in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, size))
-    sources = sorted(source_sizes, key=lambda source: (source is None, source))
-    limits = {source: source_sizes[source] * max_repeats for source in sources}
-    targets = share_budget(share * sum(sizes.values()), weights(sources) if callable(weights) else weights, limits)
-    flows = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_repeats)
-
-    def stretch(source: Source, length: int, end: int) -> dict:
-        about = {"source": source, "source_size": source_sizes[source], "target": float(targets[source])}
-        return {**about, "start": end - length, "end": end}
-
-    return [
-        {
-            "sources": list(pattern),
-            "pattern": number,
-            "pattern_size": sizes[pattern],
-            "stretches": list(map(stretch, flow, flow.values(), accumulate(flow.values()))),
-        }
-        for number, (pattern, flow) in enumerate(flows.items())
-    ]
+def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        return weights(sources)
+    rows = [{"source": source, "weight": float(weight)} for source, weight in weights.items()]
+    return join_on(sources, small_table(sources.sparkSession, rows, "source string, weight double"), ["source"], "left")
+
+
+def _stretches(routed: DataFrame) -> DataFrame:
+    """For each pattern, the stretch of its tape that each of its sources takes; to be broadcast if measured small."""
+    routed = materialize(routed)
+    stretches = F.sort_array(F.collect_list(F.struct("place", "source", "source_size", "target", "start", "end")))
+    plan = routed.groupBy("sources", "pattern_size").agg(stretches.alias("stretches"))
+    return plan.hint("broadcast" if is_small(routed) else "merge")
 
 
 def _share(stretch: Column) -> Column:

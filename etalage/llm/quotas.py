@@ -1,24 +1,76 @@
-"""Planning a mix from its totals alone: how much each source is due, and which documents' patterns supply it."""
+"""Planning a mix from its totals alone: how much each source is due, and which documents' patterns supply it.
+
+Sources that share documents, directly or through others, form a *network*. No flow passes between networks, so
+each is solved in a task of its own, and there may be as many sources as there are hosts on the web.
+"""
 
 from collections import defaultdict, deque
 from collections.abc import Mapping
-from fractions import Fraction
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from etalage.operators.graphs import connected_components
+from etalage.operators.keys import join_on
+from etalage.session import send_with_tasks
+from etalage.workspace import materialize
+
+send_with_tasks(__name__)
 
 Source = str | None
 Pattern = tuple[Source, ...]
 
 
-def share_budget(
-    budget: float, weights: Mapping[Source, float], limits: Mapping[Source, int]
-) -> dict[Source, Fraction]:
-    """Share ``budget`` by weight. A source stops at its limit, and the excess is shared among the others."""
-    targets = dict.fromkeys(limits, Fraction(0))
-    wanted = {source: Fraction(weights[source]) for source in limits if weights.get(source, 0) > 0}
-    left, weight_left = Fraction(budget), sum(wanted.values())
-    for source in sorted(wanted, key=lambda source: limits[source] / wanted[source]):
-        targets[source] = min(left * wanted[source] / weight_left, Fraction(limits[source]))
-        left, weight_left = left - targets[source], weight_left - wanted[source]
-    return targets
+def share_budget(sources: DataFrame, budget: float) -> DataFrame:
+    """``sources`` (``weight``, ``limit``) with their ``target``, a share of ``budget`` by weight.
+
+    A source stops at its limit, and the excess is shared among the others until none is above. A null or negative
+    weight is 0. Each step collects three totals.
+    """
+    sources = materialize(sources)
+    weight, limit = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), F.col("limit")
+    per_weight, n_full_before = 0.0, None
+    while True:
+        is_full = limit <= weight * per_weight
+        # As decimals, weights add up alike in any order.
+        open_weight = F.sum(F.when(~is_full, weight.cast("decimal(38, 18)")))
+        reached_limits = F.zeroifnull(F.sum(F.when(is_full, limit)))
+        n_full, spent, weight_left = sources.agg(F.count_if(is_full), reached_limits, open_weight).first()
+        if n_full == n_full_before or not weight_left:
+            return sources.withColumn("target", F.least(weight * per_weight, limit))
+        per_weight, n_full_before = max(per_weight, (budget - spent) / float(weight_left)), n_full
+
+
+def route_targets(arcs: DataFrame, targets: DataFrame, max_repeats: int, max_patterns: int) -> DataFrame:
+    """``arcs`` with their source's row of ``targets``, and the ``start`` and ``end`` of the stretch that it takes.
+
+    An arc leads from a pattern (``sources``, ``pattern_size``) to the ``source`` at one ``place`` in it. A network
+    of more than ``max_patterns`` patterns is refused, since one task has to hold it.
+    """
+    node = F.xxhash64("source")
+    roots = connected_components(arcs.select(node, F.xxhash64(F.col("sources")[0])))
+    targets = targets.withColumn("node", node).join(roots, "node", "left")
+    arcs = join_on(arcs, targets.withColumn("network", F.coalesce("root", "node")).drop("node", "root"), ["source"])
+    arcs = materialize(arcs)
+    if not arcs.where(F.col("place") == 0).groupBy("network").count().where(F.col("count") > max_patterns).isEmpty():
+        raise ValueError(f"sources that overlap occur in more than {max_patterns} combinations")
+
+    def route(network: pa.Table) -> pa.Table:
+        patterns = [tuple(sources) for sources in network["sources"].to_pylist()]
+        # Several flows may be equally cheap, so the patterns mustn't come in the order of the shuffle.
+        sizes = dict(sorted(zip(patterns, network["pattern_size"].to_pylist()), key=repr))
+        quotas = dict(zip(network["source"].to_pylist(), map(round, network["target"].to_pylist())))
+        flows = cheapest_flow(sizes, quotas, max_repeats)
+        cuts = {pattern: list(accumulate(flow.values(), initial=0)) for pattern, flow in flows.items()}
+        stretches = [cuts[pattern][place : place + 2] for pattern, place in zip(patterns, network["place"].to_pylist())]
+        starts, ends = (pa.array(places, pa.int64()) for places in zip(*stretches))
+        return network.append_column("start", starts).append_column("end", ends)
+
+    layout = StructType([*arcs.schema, *StructType.fromDDL("start long, end long")])
+    return arcs.groupBy("network").applyInArrow(route, layout)
 
 
 def cheapest_flow(

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 
@@ -14,10 +15,14 @@ from tests.llm.corpora import with_clashing_columns
 SIZED = "doc_id long, size long, sources array<string>"
 
 
-def test_the_excess_of_a_full_source_is_shared_again_and_again():
-    targets = share_budget(100, {"a": 6, "b": 3, "c": 1, "d": 0}, {"a": 10, "b": 50, "c": 90, "d": 90, None: 5})
-    assert targets == {"a": 10, "b": 50, "c": 40, "d": 0, None: 0}
-    assert share_budget(100, {"a": 1}, {"a": 30}) == {"a": 30}
+def test_the_excess_of_a_full_source_is_shared_again_and_again(spark):
+    def targets(*sources):
+        shared = share_budget(frame(spark, "source string, weight double, limit long", sources), 100)
+        return dict(rows_of(shared, "source", "target"))
+
+    found = targets(("a", 6, 10), ("b", 3, 50), ("c", 1, 90), ("d", 0, 90), (None, None, 5))
+    assert found == {"a": 10, "b": 50, "c": 40, "d": 0, None: 0}
+    assert targets(("a", 1, 30)) == {"a": 30}
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -83,5 +88,17 @@ def test_odd_rows(spark):
     homeless = with_clashing_columns(frame(spark, SIZED, [(1, 5, None), (2, None, []), (3, 5, ["a", "a"])]))
     assert_same_rows(plan_mix(homeless, {"a": 1}).select("doc_id", "n_copies"), [(1, 0), (2, 0), (3, 2)])
     assert plan_mix(frame(spark, SIZED, []), {"a": 1}).count() == 0
+
+
+def test_only_sources_that_overlap_count_towards_the_bound_on_patterns(spark):
+    hosts = [(doc_id, 10, [f"host {doc_id // 2:03d}"]) for doc_id in range(600)]
+    with patch("etalage.llm.mixing.is_small", return_value=False):
+        plan = plan_mix(frame(spark, SIZED, hosts), cycling_weights(1, 2, 3), max_patterns=2)
+    taken = Counter()
+    for doc_id, n_copies in rows_of(plan, "doc_id", "n_copies"):
+        taken[doc_id // 2] += n_copies
+    assert taken == {host: host % 3 + 1 for host in range(300)}
+
+    chain = frame(spark, SIZED, [(1, 5, ["a", "b"]), (2, 5, ["b", "c"]), (3, 5, ["c", None])])
     with pytest.raises(ValueError, match="combinations"):
-        plan_mix(homeless, {"a": 1}, max_patterns=1)
+        plan_mix(chain, {"a": 1}, max_patterns=2)
