@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,12 @@ send_with_tasks(__name__)
 # Kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _REGIONS = frozenset("article div main section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"p", "pre", "blockquote"}
 _CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
-_OTHER_BLOCKS = frozenset("address body caption details dl figcaption figure hr ol summary table ul".split())
+_OTHER_BLOCKS = frozenset("address body caption details dl figcaption figure form hr ol summary table ul".split())
 _BLOCKS = _FURNITURE | _REGIONS | _PROSE | _CLOSED_BY_NEXT | _OTHER_BLOCKS
 
 # Words in classes, ids and roles by which sites commonly mark what surrounds an article.
@@ -45,6 +46,10 @@ _LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PAGE = 0
+# An element's mark: none, or furniture by its tag. A form, or a name that suggests furniture, gets a number of its own.
+_UNMARKED, _DECLARED = 0, -1
+# So much text under a title is taken for an article, even against the markup's hints.
+_MIN_ARTICLE_CHARS = 200
 # Text under the page's title counts so many times over, so that long comments don't outweigh a short article.
 _TITLE_BONUS = 4
 
@@ -59,7 +64,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """
 
     def main_text(html: str) -> tuple:
-        return ("\n".join(line.text for line in _content(*_LineReader.read(html), sigma)),)
+        lines, regions = _LineReader.read(html)
+        return ("\n".join(line.text for line in _content(_unwrapped(lines), regions, sigma)),)
 
     return with_computed(pages, main_text, [readable("html")], "text string")
 
@@ -72,8 +78,9 @@ class _Element(NamedTuple):
     region: int = _PAGE
     in_article: bool = False
     in_link: bool = False
-    is_furniture: bool = False
+    mark: int = _UNMARKED
     is_unseen: bool = False
+    is_header: bool = False
 
 
 @dataclass
@@ -93,22 +100,44 @@ class _Line(NamedTuple):
     n_link_chars: int
     element: _Element
 
+    @property
+    def n_plain_chars(self) -> int:
+        return max(len(self.text) - self.n_link_chars, 0)
+
     @property
     def ratio(self) -> float:
-        return 0 if self.element.is_furniture else max(len(self.text) - self.n_link_chars, 0) / max(self.n_tags, 1)
+        return self.n_plain_chars / max(self.n_tags, 1) if self.element.mark == _UNMARKED else 0
 
     @property
     def may_be_content(self) -> bool:
         is_link_list = 2 * self.n_link_chars > len(self.text) and self.element.block not in _PROSE
-        return not (self.element.is_furniture or is_link_list)
+        return self.element.mark == _UNMARKED and not is_link_list
+
+
+def _unwrapped(lines: Sequence[_Line]) -> Sequence[_Line]:
+    """Lift the mark of a form or a named element that holds the title and the text of an otherwise bare page."""
+    titled = {line.element.mark for line in lines if line.element.block == "h1"} - {_DECLARED}
+    if not titled or _UNMARKED in titled or any(line.element.in_article and line.ratio for line in lines):
+        return lines
+    masses = Counter()
+    for line in lines:
+        masses[line.element.mark] += line.n_plain_chars
+    wrapper = max(sorted(titled), key=masses.get)
+    if not masses[_UNMARKED] < _MIN_ARTICLE_CHARS <= masses[wrapper]:
+        return lines
+    return [
+        line._replace(element=line.element._replace(mark=_UNMARKED)) if line.element.mark == wrapper else line
+        for line in lines
+    ]
 
 
 def _content(lines: Sequence[_Line], regions: Sequence[_Region], sigma: float) -> list[_Line]:
     """The lines from the title to the end of the heaviest region and of its like beside it."""
-    peaks = _high_lines(lines, sigma)
+    titles = [place for place, line in enumerate(lines) if line.element.block == "h1" and line.may_be_content]
+    titled = {lines[title].element.region for title in titles}
+    peaks = _high_lines(_ratios(lines, titled), sigma)
     if not peaks:
         return []
-    titles = [place for place, line in enumerate(lines) if line.element.block == "h1" and line.may_be_content]
     masses = Counter()
     for place in peaks:
         masses[lines[place].element.region] += len(lines[place].text)
@@ -122,7 +151,8 @@ def _content(lines: Sequence[_Line], regions: Sequence[_Region], sigma: float) -
         main = regions[heaviest]
         # Plain divisions of paragraphs are too alike for their likeness to mean anything.
         may_continue = main.classes or main.tag != "div" or all(lines[place].element.block == "div" for place in own)
-        parts = [regions[number] for number in masses if may_continue or number == heaviest]
+        is_whole = main.tag == "article" and heaviest in titled
+        parts = [regions[number] for number in masses] if may_continue and not is_whole else [main]
         parts = [part for part in parts if (part.outer, part.tag, part.classes) == (main.outer, main.tag, main.classes)]
         first, end = parts[0].first, parts[-1].end
         earliest = first - 1 if main.outer == _PAGE else regions[main.outer].first
@@ -131,13 +161,21 @@ def _content(lines: Sequence[_Line], regions: Sequence[_Region], sigma: float) -
     return [line for line in lines[first:end] if line.may_be_content]
 
 
-def _high_lines(lines: Sequence[_Line], sigma: float) -> list[int]:
-    """The places of the lines in the upper cluster of the smoothed ratios."""
+def _ratios(lines: Sequence[_Line], titled: set[int]) -> np.ndarray:
+    """The lines' ratios. Where a page marks an article with text in it, those outside count as 0.
+
+    But if no article has a title and another of the ``titled`` regions has text, the articles may be mere comments.
+    """
     ratios = np.array([line.ratio for line in lines], float)
     in_article = np.array([line.element.in_article for line in lines], bool)
-    # Where a page marks an article with text in it, nothing outside can be the article.
-    if ratios[in_article].any():
-        ratios *= in_article
+    beside_title = [line for line in lines if line.element.region in titled and line.may_be_content]
+    has_text = sum(line.n_plain_chars for line in beside_title) >= _MIN_ARTICLE_CHARS
+    lies_elsewhere = has_text and not any(line.element.in_article for line in beside_title)
+    return ratios * in_article if ratios[in_article].any() and not lies_elsewhere else ratios
+
+
+def _high_lines(ratios: np.ndarray, sigma: float) -> list[int]:
+    """The places of the lines in the upper cluster of the smoothed ``ratios``."""
     if not ratios.any():
         return []
     # On a root scale, one very long paragraph doesn't make all others look low.
@@ -174,6 +212,7 @@ class _LineReader(HTMLParser):
         self._open, self._n_open = [_Element()], Counter()
         self._pieces: list[str] = []
         self._n_tags = self._n_link_chars = 0
+        self._marks = count(1)
 
     @classmethod
     def read(cls, html: str) -> tuple[list[_Line], list[_Region]]:
@@ -211,22 +250,39 @@ class _LineReader(HTMLParser):
             self._n_link_chars += len(data.strip()) * self._open[-1].in_link
 
     def _opened(self, tag: str, attributes: dict) -> _Element:
-        parent = self._open[-1]
-        is_comment = tag == "article" and parent.in_article
-        is_marked = tag in _FURNITURE or is_comment or bool(attributes) and _is_named_furniture(attributes)
+        parent, names = self._open[-1], self._furniture_names(tag, attributes)
         is_unseen = parent.is_unseen or tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)
         if tag not in _BLOCKS:
-            is_unseen = is_unseen or is_marked and tag != "html"
+            is_unseen = is_unseen or bool(names) and tag != "html"
             return parent._replace(tag=tag, in_link=parent.in_link or "href" in attributes, is_unseen=is_unseen)
-        is_own_title = tag in _HEADINGS and parent.in_article and parent.tag == "header"
-        is_furniture = self._open[-2].is_furniture if is_own_title else parent.is_furniture or is_marked
         region = parent.region
         if tag in _REGIONS and not parent.in_article:
             region = len(self._regions)
             self._regions.append(_Region(parent.region, tag, attributes.get("class") or "", len(self._lines)))
         in_article = parent.in_article or tag == "article"
-        is_furniture = is_furniture and tag not in ("body", "main")
-        return _Element(tag, tag, region, in_article, parent.in_link, is_furniture, is_unseen)
+        is_header = parent.in_article and (tag == "header" or names == {"header"})
+        return _Element(tag, tag, region, in_article, parent.in_link, self._mark(tag, names), is_unseen, is_header)
+
+    def _mark(self, tag: str, names: set[str]) -> int:
+        parent = self._open[-1]
+        if tag in ("body", "main"):
+            return _UNMARKED
+        # An article's own header is furniture, but for the title in it.
+        if tag in _HEADINGS and parent.is_header:
+            return self._open[-2].mark
+        if parent.mark == _DECLARED or tag in _FURNITURE or tag == "article" and parent.in_article:
+            return _DECLARED
+        return next(self._marks) if names or tag == "form" else parent.mark
+
+    def _furniture_names(self, tag: str, attributes: dict) -> set[str]:
+        """The words for furniture in an element's names, except those that colour code or are a heading's anchor."""
+        if not attributes or self._n_open["pre"] or self._n_open["code"]:
+            return set()
+        is_heading = tag in _HEADINGS or self._open[-1].block in _HEADINGS
+        keys = ("class", "role") if is_heading else ("class", "id", "role")
+        names = " ".join(attributes.get(key) or "" for key in keys).split()
+        parted = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
+        return {part for parts in parted for part in parts if parts[0] not in _LAYOUT_WORDS} & _FURNITURE_WORDS
 
     def _close(self, tag: str) -> None:
         """Close the innermost ``tag`` and what is still open in it. A stray end tag closes nothing."""
@@ -245,11 +301,5 @@ class _LineReader(HTMLParser):
         self._pieces, self._n_tags, self._n_link_chars = [], 0, 0
 
 
-def _is_named_furniture(attributes: dict) -> bool:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    parted = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    return any(_FURNITURE_WORDS.intersection(parts) and parts[0] not in _LAYOUT_WORDS for parts in parted)
-
-
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))

@@ -34,6 +34,36 @@ CASES = {
         f"Title\nLead.\nA\n{ONE}\n{TWO}\nEnd.",
     ),
     "an article in an article is a comment": (f"<article><p>{ONE}<article><p>{NOISE}</article></article>", ONE),
+    "an untitled article beside the titled one is a comment": (
+        f"<article><h1>Title</h1><p>{ONE}</article><article><p>{NOISE}</article>",
+        f"Title\n{ONE}",
+    ),
+    "comments marked as articles don't beat the text under the title": (
+        f"<main><h1>Title</h1><p>{ONE}</main><div>{f'<article><p>{NOISE}</article>' * 3}</div>",
+        f"Title\n{ONE}",
+    ),
+    "a site's name above an article is no reason to doubt it": (
+        f"<div><h1>Site</h1><p>Made up</div><div>{NOISE}</div><article><h2>Title</h2><p>{TWO}</article>",
+        f"Title\n{TWO}",
+    ),
+    "a form around the whole page is layout": (
+        f"<form><nav>{MENU}</nav><div><h1>Title</h1><p>{ONE}<div class=ad>{NOISE}</div><p>End.</div></form>",
+        f"Title\n{ONE}\nEnd.",
+    ),
+    "a wrapper named after its sidebar is layout": (
+        f"<div id=content-sidebar><article><h1>Title</h1><p>{ONE}</article><div id=sidebar>{NOISE}</div></div>© 2025",
+        f"Title\n{ONE}",
+    ),
+    "a notice with a title of its own is no wrapper": (
+        f"<div class=cookie-modal><h1>Privacy</h1><p>{NOISE}</div><article><p>Hi</article>",
+        "Hi",
+    ),
+    "a page with only a form has no text": ("<form><h1>Sign in</h1><p>Name <input></form>", ""),
+    "heading anchors and coloured code are no furniture": (
+        f"""<article><div class=entry-header><h1>Title</h1><p>Today</div><h2 id=market-share>Market share</h2><p>{ONE}
+        <pre>x <span class=comment># why</span></pre></article>""",
+        f"Title\nMarket share\n{ONE}\nx # why",
+    ),
     "a short division between long ones stays": (
         f"<div>{MENU}</div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div><div>{MENU}</div><div>© 2025</div>",
         f"{ONE}\nYes.\n{TWO}",
