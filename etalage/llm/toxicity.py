@@ -9,8 +9,9 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -30,11 +31,18 @@ send_with_tasks(__name__)
 # Harmless phrases that contain a word of abuse.
 DEFAULT_EXCEPTIONS = ("trash can", "trash bag", "pond scum", "soap scum", "clown fish", "idiot proof", "dumb waiter")
 
-# Cyrillic and Greek letters, in lower case, and the Latin letters that they or their capitals resemble.
-_HOMOGLYPHS = str.maketrans("авекмнорстухѕіј" + "αβεικνορτυχ", "abekmhopctyxsij" + "abeikvoptux")
-# Digits and signs that are typed in place of letters, and characters without width.
-_SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi", "\u00ad\u200b\u200c\u200d\u2060\ufeff")
-_SUSPECTS = re.compile("[0-9@$!\u00ad\u200b-\u200d\u2060\ufeff]+")
+# Cyrillic, Greek and phonetic letters, in lower case, and the Latin letters that they or their capitals resemble.
+_HOMOGLYPHS = str.maketrans(
+    "авекмнорстухѕіјһӏԁԛԝ" + "αβεικνορτυχ" + "ıɑɡ",
+    "abekmhopctyxsijhldqw" + "abeikvoptux" + "iag",
+)
+# Greek capitals that resemble another Latin letter than their small forms do.
+_CAPITAL_HOMOGLYPHS = str.maketrans("ΖΗΜΝΥ", "ZHMNY")
+# Characters without width, and the strokes that are laid over or under a letter.
+_INVISIBLE = "­̴̵̶̷̸̲̳​‌‍⁠﻿"
+# Digits and signs that are typed in place of letters. A 1 may be an i or an l, so there are two readings.
+_READINGS = [str.maketrans("0134578@$!", f"o{one}eastbasi", _INVISIBLE) for one in "il"]
+_SUSPECTS = re.compile(f"[0-9@$!{_INVISIBLE}]+")
 
 _STEM_LENGTHS = range(3, 9)
 # Added to every text's length, so that one hit in a few words isn't overwhelming evidence.
@@ -163,14 +171,23 @@ class _Folder:
 
     def spaced(self, text: str) -> str:
         """The folded words of ``text``, with one space before, between and after them."""
-        return self._reader.spaced(_SUSPECTS.sub(self._spelt_out, unicodedata.normalize("NFKC", text)))
+        return next(self.readings(text))
+
+    def readings(self, text: str) -> Iterator[str]:
+        """``text`` as ``spaced`` gives it, and then in the other reading of its digits if that differs."""
+        text, previous = unicodedata.normalize("NFKC", text), None
+        for reading in _READINGS if "1" in text else _READINGS[:1]:
+            spelt = _SUSPECTS.sub(partial(self._spelt_out, reading), text)
+            if spelt != previous:
+                yield self._reader.spaced(spelt)
+            previous = spelt
 
     @staticmethod
     def _letter(character: str) -> str:
-        return letters_and_digits(character).translate(_HOMOGLYPHS)
+        return letters_and_digits(character.translate(_CAPITAL_HOMOGLYPHS)).translate(_HOMOGLYPHS)
 
     @staticmethod
-    def _spelt_out(found: re.Match) -> str:
+    def _spelt_out(reading: Mapping[int, int | None], found: re.Match) -> str:
         """Digits stand for letters when they touch one; signs only when they are single and a word goes on."""
         run, text = found[0], found.string
         follows_letter = text[max(found.start() - 1, 0) : found.start()].isalpha()
@@ -179,7 +196,7 @@ class _Folder:
         is_ornament = len(body) > 2 and not body.strip("@$!") or not follows_letter and body.startswith("!")
         if is_ornament or not (follows_letter or precedes_letter):
             return run
-        return body.translate(_SUBSTITUTIONS) + run[len(body) :]
+        return body.translate(reading) + run[len(body) :]
 
 
 class _Matcher:
@@ -198,7 +215,12 @@ class _Matcher:
 
     def densities(self, text: str) -> tuple[list[int], list[float]]:
         """The terms that count in ``text``, and the density of each."""
-        text = self._folder.spaced(text)
+        counts = Counter()
+        for reading in self._folder.readings(text):
+            counts |= self._hits(reading)
+        return list(counts), _density(np.array(list(counts.values())), reading.count(" ") - 1).tolist()
+
+    def _hits(self, text: str) -> Counter[int]:
         matches = self._automaton.iter(text) if len(self._automaton) else ()
         counts, excused_until = Counter(), -1
         # By start and longest first, so that an exception comes before the hits inside it.
@@ -207,7 +229,7 @@ class _Matcher:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
                 counts.update(numbers)
-        return list(counts), _density(np.array(list(counts.values())), text.count(" ") - 1).tolist()
+        return counts
 
     def _pattern(self, term: str) -> str:
         pattern = self._folder.spaced(term)

@@ -17,6 +17,10 @@ LEXICON = Lexicon({"idiot": 30, "trash": 30, "shut up": 20, "loser*": 10}, bias=
 TERMS = {
     "You IDIOT!!": ["idiot"],
     "1d10t": ["idiot"],
+    "1d10t 1osers": ["idiot", "loser*"],
+    "S\N{GREEK CAPITAL LETTER ETA}UT UP i\N{CYRILLIC SMALL LETTER KOMI DE}iot": ["shut up", "idiot"],
+    "\N{COMBINING LONG STROKE OVERLAY}".join("trash "): ["trash"],
+    "room 1053, 10 53r": [],
     "id!ot, tr@$h": ["idiot", "trash"],
     "\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}di\N{GREEK SMALL LETTER OMICRON}t": ["idiot"],
     "\N{FULLWIDTH LATIN CAPITAL LETTER T}ra\N{ZERO WIDTH SPACE}sh": ["trash"],
