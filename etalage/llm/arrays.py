@@ -39,3 +39,19 @@ def running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Colum
 def running_total(numbers: Column) -> Column:
     """The sum of the numbers before each of ``numbers``, and last that of all."""
     return running(numbers, lambda total, number: total + number)
+
+
+def largest_stretch_sum(numbers: Column, min_length: int) -> Column:
+    """The largest sum of ``min_length`` or more consecutive ``numbers``, in one pass; null if they are fewer.
+
+    The best stretch that ends at a place is either the shortest one, or the best before it made one longer.
+    """
+
+    def extended(sums: Column, place: Column) -> Column:
+        shortest = sums["shortest"] + numbers[place] - F.zeroifnull(F.get(numbers, place - min_length))
+        ending = F.greatest(shortest, sums["ending"] + numbers[place])
+        best = F.when(place >= min_length - 1, F.greatest(sums["best"], ending))
+        return F.struct(shortest.alias("shortest"), ending.alias("ending"), best.alias("best"))
+
+    nothing_yet = F.expr("named_struct('shortest', 0D, 'ending', 0D, 'best', double(null))")
+    return F.aggregate(F.transform(numbers, lambda _, place: place), nothing_yet, extended)["best"]

@@ -2,7 +2,7 @@
 
 Three patterns find the well-known shapes. For all others, two first-order Markov models of characters are trained,
 one on random strings and one on ordinary identifiers. A long token is a secret if the log-likelihood ratio of the
-two says that it is random.
+two says that it is random, or that a long stretch of it is, as where a key follows the path of an address.
 """
 
 import string
@@ -13,7 +13,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from etalage.llm.arrays import bound, running, running_total
+from etalage.llm.arrays import bound, largest_stretch_sum, running, running_total
 from etalage.llm.frames import readable, sampled_by_id, with_fields
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -35,19 +35,19 @@ _IMAGINED_COUNT = 0.5
 class SecretModel:
     """For every pair of ASCII characters, the log of how much likelier the second follows the first at random.
 
-    A token of ``min_length`` characters or more is a secret if its pairs' mean ratio reaches ``threshold``.
+    A token is a secret if, over some ``min_length`` or more of its characters, the mean ratio reaches ``threshold``.
     """
 
     log_ratios: Sequence[float]
     min_length: int = 20
     threshold: float = 0.5
 
-    def mean_log_ratio(self, token: Column) -> Column:
-        """The evidence per pair of characters that an ASCII ``token`` is random."""
+    def best_margin(self, token: Column) -> Column:
+        """By how much the ratios exceed the threshold, in sum, over the best long stretch of an ASCII ``token``."""
         # One string reaches the JVM much faster than thousands of literals, and is folded to the same constant.
         table = F.split(F.lit(" ".join(f"{ratio:.4g}" for ratio in self.log_ratios)), " ").cast("array<double>")
-        total = F.aggregate(_pair_numbers(token), F.lit(0.0), lambda so_far, pair: so_far + table[pair])
-        return F.try_divide(total, F.length(token) - 1)
+        margins = F.transform(_pair_numbers(token), lambda pair: table[pair] - self.threshold)
+        return bound(margins, lambda numbers: largest_stretch_sum(numbers, self.min_length - 1))
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
@@ -141,7 +141,7 @@ def _secrets(text: Column, model: SecretModel) -> Column:
         return F.length(F.regexp_extract(match["text"], _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_LENGTH
 
     def looks_random(match: Column) -> Column:
-        return model.mean_log_ratio(match["text"]) >= model.threshold
+        return model.best_margin(match["text"]) >= 0
 
     def ranked(matches: Column, rank: int) -> Column:
         return F.transform(

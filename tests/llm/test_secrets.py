@@ -6,8 +6,9 @@ import string
 
 import pytest
 
+from etalage.llm.arrays import largest_stretch_sum
 from etalage.llm.secrets import find_secrets, labelled_samples, redact_secrets, train_secret_model
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import apply_to, assert_same_rows, frame, rows_of
 from tests.llm.corpora import DOCS, assert_native, documents, made_up_words, plan_of, prose, with_clashing_columns
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -55,6 +56,22 @@ def test_the_models_tell_unseen_random_strings_from_unseen_identifiers(spark, mo
     assert not any(found[len(keys) :])
 
 
+def test_a_key_is_found_in_a_long_path_and_the_path_alone_is_not(spark, model):
+    paths = ["/".join(made_up_words(2000 + seed, 12)) for seed in range(100)]
+    keyed = [f"{path}/{RANDOM_TOKEN}/{path}" for path in paths]
+    assert spans_of(spark, keyed + paths, model) == [[("random", 0, len(path))] for path in keyed] + [[]] * len(paths)
+
+
+def test_the_largest_stretch_is_that_found_by_trying_all(spark):
+    chance = random.Random(3)
+    arrays = [[float(chance.randint(-9, 6)) for _ in range(chance.randint(0, 15))] for _ in range(200)]
+    expected = [
+        max((sum(array[start:end]) for end in range(len(array) + 1) for start in range(end - 3)), default=None)
+        for array in arrays
+    ]
+    assert apply_to(spark, lambda numbers: largest_stretch_sum(numbers, 4), arrays, "array<double>") == expected
+
+
 def test_redacting_merges_overlaps_and_leaves_nothing_to_find(spark, model):
     texts = [f'😀 token = "{"a1" * 20}" and {RANDOM_TOKEN}.', f"AKIA{'Z9' * 8}", "nothing here", "", None]
     redacted = redact_secrets(documents(spark, texts), model)
