@@ -107,8 +107,6 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """``turns`` with their ``part``. Only long conversations are ranked, by a range sort that carries no text."""
     long_ones = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
     long_ones = _lookup_table(long_ones.select("conv_id"), "long-conversations")
-    if long_ones.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("long"))
     distinct = join_on(turns.drop("text"), long_ones, ["conv_id"], "left_semi").distinct()
     numbered = number_rows(distinct, ["conv_id", *_TURN_ORDER], "number").rows
     firsts = _lookup_table(numbered.groupBy("conv_id").agg(F.min("number").alias("first")), "first-turns")

@@ -1,13 +1,15 @@
 """Collapsing and rendering chat logs. All conversations here are made up for the tests."""
 
 import random
+import re
 from unittest.mock import patch
 
 import pytest
 
 from etalage.llm.chats import ChatTemplate, format_chats, maximal_conversations
+from etalage.session import overriding
 from tests.helpers import assert_same_rows, frame, rows_of
-from tests.llm.corpora import assert_native, with_clashing_columns
+from tests.llm.corpora import assert_native, plan_of, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -82,5 +84,11 @@ def test_odd_rows(spark):
     assert format_chats(frame(spark, TURNS, [])).count() == 0
 
 
+def test_gathered_texts_are_not_shuffled_again(spark, small_dir):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(format_chats(spark.read.parquet(f"{small_dir}/conversations.parquet")))
+    assert len(re.findall(r"Exchange.*\n.*ObjectHashAggregate", plan)) == 1
+
+
 def test_no_python_runs(spark, small_dir):
     assert_native(format_chats(spark.read.parquet(f"{small_dir}/conversations.parquet")))
