@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from etalage.session import overriding, send_with_tasks
+from etalage.session import keep_batches_small, overriding, send_with_tasks
 from etalage.workspace import working_folder
 
 send_with_tasks(__name__)
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,7 +40,7 @@ def with_computed(
 
     Rows travel in Arrow batches and are decoded one at a time. Arrays arrive as NumPy arrays and may leave as such.
     """
-    _keep_batches_small(rows.sparkSession)
+    keep_batches_small(rows.sparkSession)
     fields = StructType.fromDDL(layout)
     arrow_fields = to_arrow_type(fields)
 
@@ -57,12 +55,6 @@ def _decoded(value: pa.Scalar) -> object:
     return value.values.to_numpy() if isinstance(value, pa.ListScalar) and value.is_valid else value.as_py()
 
 
-def _keep_batches_small(spark: SparkSession) -> None:
-    """Bound the text that a Python worker holds at once, unless the session has chosen a bound of its own."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def sampled_by_id(docs: DataFrame, n_rows: int) -> DataFrame:
     """About the ``n_rows`` documents whose id has the lowest hash, and never more.
 

@@ -19,11 +19,12 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 
 from etalage.markup.css import Selector
 from etalage.markup.tree import Element, Page, read_tag
-from etalage.session import send_with_tasks
+from etalage.session import keep_batches_small, send_with_tasks
 
 send_with_tasks(__name__, Selector.__module__, Page.__module__)
 
-# Pages of one site repeat the same few tags, so each task remembers the latest it has read.
+# Pages of one site repeat the same few tags, so the latest are remembered. A tag may hold a whole script, so none
+# is kept beyond its batch.
 _REMEMBERED_TAGS = 1024
 
 
@@ -131,6 +132,7 @@ class Count(_Selection):
 
 def extract(pages: DataFrame, keep: Sequence[str], /, **fields: Field) -> DataFrame:
     """One row per page: the ``keep`` columns, and ``fields`` read from ``html`` (all null for null html)."""
+    keep_batches_small(pages.sparkSession)
     record = Record(**fields)
     arrow_type = to_arrow_type(record.data_type)
     keep = list(keep)
@@ -147,6 +149,7 @@ def extract(pages: DataFrame, keep: Sequence[str], /, **fields: Field) -> DataFr
 
         for batch in batches:
             values = pa.array([read_page(content.as_py()) for content in batch["html"]], arrow_type)
+            tags.cache_clear()
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *values.flatten()], [*keep, *fields])
 
     schema = StructType([*[pages.schema[name] for name in keep], *record.data_type])

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from etalage import schemas
 from etalage.operators.keys import join_on, last_per_key
-from etalage.session import send_with_tasks
+from etalage.session import keep_batches_small, send_with_tasks
 from etalage.sources.http import TIMEOUT, Answer, request
 
 send_with_tasks(__name__)
@@ -59,6 +59,7 @@ def fetch_pages(
     ``goes_on``, the requests of each ``walk`` are made in order of id, up to and including the first that fails or
     whose page ``goes_on`` refuses; the rest are neither sent nor returned.
     """
+    keep_batches_small(requests.sparkSession)
     host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
     requests = requests.select("fetch_id", "url", F.col("walk" if goes_on else "fetch_id").alias("walk"))
     if recorded is None:
