@@ -7,7 +7,9 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from etalage import schemas
 from etalage.markup.fields import First, extract
+from etalage.plans.collect import collect_vehicles
 from etalage.session import keep_batches_small, overriding
+from etalage.sources.warehouse import Warehouse
 from etalage.sources.web import fetch_pages
 from tests.helpers import at, frame, rows_of
 
@@ -61,3 +63,10 @@ def test_recorded_answers_are_replayed_in_small_batches(spark):
 def test_pages_are_parsed_in_small_batches(spark):
     headings = extract(long_pages(spark, "<h1>{}</h1>"), ["fetch_id"], heading=First("h1"))
     assert sorted(rows_of(headings)) == [(page, str(page)) for page in URLS]
+
+
+def test_a_logged_collection_reads_its_pages_in_small_batches(spark, tmp_path):
+    targets = frame(spark, schemas.CRAWL_TARGETS, [(1, schemas.VEHICLES, TEMPLATE, len(URLS), None)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    collect_vehicles(warehouse, targets, long_pages(spark, "<div class=ad-specification><h4>Car {}</h4></div>"))
+    assert rows_of(warehouse.run_log.read(), "nb_pages", "nb_lignes") == [(len(URLS), len(URLS))]
