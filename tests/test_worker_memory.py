@@ -7,7 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from etalage import schemas
 from etalage.markup.fields import First, extract
-from etalage.plans.collect import collect_vehicles
+from etalage.plans.collect import collect_books, collect_vehicles
 from etalage.session import keep_batches_small, overriding
 from etalage.sources.warehouse import Warehouse
 from etalage.sources.web import fetch_pages
@@ -70,3 +70,9 @@ def test_a_logged_collection_reads_its_pages_in_small_batches(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     collect_vehicles(warehouse, targets, long_pages(spark, "<div class=ad-specification><h4>Car {}</h4></div>"))
     assert rows_of(warehouse.run_log.read(), "nb_pages", "nb_lignes") == [(len(URLS), len(URLS))]
+
+
+def test_asking_for_more_pages_keeps_batches_small(spark, tmp_path):
+    targets = frame(spark, schemas.CRAWL_TARGETS, [(1, schemas.BOOKS, TEMPLATE, 1, None)])
+    listings = long_pages(spark, "<article class=product_pod><h3><a href=book{} title=T></a></h3></article>")
+    assert collect_books(Warehouse(spark, str(tmp_path)), targets, listings, None, len(URLS)).rows == len(URLS)
