@@ -8,6 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from etalage import schemas
 from etalage.markup.fields import First, extract
 from etalage.plans.collect import collect_books, collect_vehicles
+from etalage.plans.scrape import linked_page_depth
 from etalage.session import keep_batches_small, overriding
 from etalage.sources.warehouse import Warehouse
 from etalage.sources.web import fetch_pages
@@ -76,3 +77,10 @@ def test_asking_for_more_pages_keeps_batches_small(spark, tmp_path):
     targets = frame(spark, schemas.CRAWL_TARGETS, [(1, schemas.BOOKS, TEMPLATE, 1, None)])
     listings = long_pages(spark, "<article class=product_pod><h3><a href=book{} title=T></a></h3></article>")
     assert collect_books(Warehouse(spark, str(tmp_path)), targets, listings, None, len(URLS)).rows == len(URLS)
+
+
+def test_links_are_read_in_small_batches(spark):
+    listings = long_pages(spark, "<article class=product_pod><h3><a href={}></a></h3></article>")
+    found = linked_page_depth(listings, long_pages(spark, "<div class=related><a href=unlisted></a></div>"))
+    expected = [(url, 0, True, None) for url in URLS.values()] + [(TEMPLATE.format("unlisted"), 1, False, URLS[1])]
+    assert sorted(rows_of(found)) == sorted(expected)
