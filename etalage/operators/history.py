@@ -7,7 +7,7 @@ from etalage.functions.dates import utc_day, utc_month
 from etalage.functions.text import collapse_whitespace, is_blank
 from etalage.operators.cleaning import AD_KEY, clean_vehicles, parse_ad_key, parse_book_details, split_titles
 from etalage.operators.clusters import cluster_rows
-from etalage.operators.keys import broadcast_if_small, first_per_key, join_on
+from etalage.operators.keys import broadcast_if_small, join_on
 from etalage.operators.ordering import following, group_sum, over_groups, previous, sum_before
 from etalage.operators.quantiles import quantiles, rank_values, value_counts
 from etalage.workspace import materialize
@@ -47,27 +47,40 @@ def book_price_history(raw_books: DataFrame) -> DataFrame:
 def seller_run_changes(raw_ads: DataFrame) -> DataFrame:
     """Each run against the same seller's previous one: ads added, removed, cheaper, dearer and unchanged.
 
-    Since prices move, an ad is here a title and a mileage.
+    Since prices move, an ad is here a title and a mileage. Each ad is compared with its own last sighting, so the ads
+    are neither stored nor joined, and only their counts are needed to compare the runs.
     """
-    ad = ["vendeur", "titre_annonce", "kilometrage"]
-    firsts = first_per_key(parse_ad_key(raw_ads), [*ad, "run_id"], ["row_id"])
-    # As the leading join key, a hash spares the join's sort most of its text comparisons.
-    ads = materialize(firsts.select(F.xxhash64(*ad).alias("ad_hash"), *ad, "run_id", "prix"))
-    sizes = ads.groupBy("vendeur", "run_id").agg(F.count("*").alias("n_ads"))
-    runs = over_groups(sizes, ["vendeur"], ["run_id"], last=previous(F.struct("run_id", "n_ads"))).select(
-        "vendeur", "run_id", F.col("last.run_id").alias("previous_run_id"), F.zeroifnull("last.n_ads").alias("had")
+    ad, run = ["vendeur", "titre_annonce", "kilometrage"], ["vendeur", "run_id"]
+    ads = parse_ad_key(raw_ads).groupBy(*ad, "run_id").agg(F.min_by("prix", "row_id").alias("prix"))
+    # The window sees one row per run that showed the ad, however many ads or repeats a seller has. As its leading
+    # key, a hash spares the sort most of its text comparisons; it doesn't compress, so it is added after the shuffle.
+    sightings = Window.partitionBy(F.xxhash64(*ad), *ad).orderBy("run_id")
+    by_last_sighting = (
+        ads.repartition(*ad)
+        .withColumns({"seen_in": F.lag(F.struct("run_id")).over(sightings), "was": F.lag("prix").over(sightings)})
+        .groupBy(*run, "seen_in")
+        .agg(
+            F.count("*").alias("n_ads"),
+            F.count_if(F.col("prix") < F.col("was")).alias("cheaper"),
+            F.count_if(F.col("prix") > F.col("was")).alias("dearer"),
+        )
     )
-    before = ads.select("ad_hash", *ad, F.col("run_id").alias("previous_run_id"), F.struct("prix").alias("before"))
-    now = join_on(ads, broadcast_if_small(runs), ["vendeur", "run_id"])
-    compared = join_on(now, before, ["ad_hash", *ad, "previous_run_id"], "left")
-
-    stayed = F.count("before")
-    cheaper = F.count_if(F.col("prix") < F.col("before.prix"))
-    dearer = F.count_if(F.col("prix") > F.col("before.prix"))
-    return compared.groupBy("vendeur", "run_id", "previous_run_id").agg(
-        F.count("*").alias("n_ads"),
-        (F.count("*") - stayed).alias("added"),
-        (F.max("had") - stayed).alias("removed"),
+    # Only the ads seen most recently can have been in the previous run. All others are new, or back after a gap.
+    totals = by_last_sighting.groupBy(*run).agg(
+        F.sum("n_ads").alias("n_ads"), F.max(F.struct("seen_in", "n_ads", "cheaper", "dearer")).alias("recent")
+    )
+    runs = over_groups(totals, ["vendeur"], ["run_id"], last=previous(F.struct("run_id", "n_ads")))
+
+    in_both = F.col("recent.seen_in") == F.struct("last.run_id")
+    stayed, cheaper, dearer = (
+        F.when(in_both, F.col("recent")[name]).otherwise(0) for name in ("n_ads", "cheaper", "dearer")
+    )
+    return runs.select(
+        *run,
+        F.col("last.run_id").alias("previous_run_id"),
+        "n_ads",
+        (F.col("n_ads") - stayed).alias("added"),
+        (F.zeroifnull("last.n_ads") - stayed).alias("removed"),
         cheaper.alias("cheaper"),
         dearer.alias("dearer"),
         (stayed - cheaper - dearer).alias("unchanged"),

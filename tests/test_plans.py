@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from etalage.operators.details import add_details
 from etalage.operators.graphs import breadth_first
+from etalage.operators.history import seller_run_changes
 from etalage.operators.keys import Salted, broadcast_if_small, join_on
 from etalage.operators.ordering import number_rows, over_groups, sum_before
 from etalage.queries import cleaning, files, pages, reports, responses
@@ -106,6 +107,28 @@ def test_a_search_level_shuffles_only_its_frontier(spark):
     assert len(plans) > 8 and shuffling_links == [plans[1]]
 
 
+def test_runs_are_compared_without_storing_or_joining_their_ads(spark, many_partitions):
+    # Made-up ads: 'A' misses a run and comes back, 'B' is listed twice in one, and one has no title.
+    runs = {
+        1: [("A", "9000000"), ("B", "5000000"), (None, None)],
+        4: [("B", "4000000"), ("B", "6000000"), (None, "3000000")],
+        5: [("A", "8000000"), ("B", "4500000")],
+        9: [(None, "2000000")],
+    }
+    ads = [("seller", run, title, None, price) for run, listed in runs.items() for title, price in listed]
+    layout = "row_id long, vendeur string, run_id long, titre_annonce string, kilometrage string, prix string"
+    with noting_checkpoints() as plans:
+        changes = seller_run_changes(frame(spark, layout, [(row_id, *ad) for row_id, ad in enumerate(ads)] * 2))
+    assert sorted(rows_of(changes.drop("vendeur"))) == [
+        (1, None, 3, 3, 0, 0, 0, 0),
+        (4, 1, 2, 0, 1, 1, 0, 1),
+        (5, 4, 2, 1, 1, 0, 1, 0),
+        (9, 5, 1, 1, 2, 0, 0, 0),
+    ]
+    (counting,) = plans
+    assert "Join" not in counting and "titre_annonce" not in final_plan(changes)
+
+
 def test_overlapping_overrides_restore_a_setting_once(spark):
     name = "spark.sql.maxMetadataStringLength"
     first, second = (overriding(spark, {name: 1000}) for _ in range(2))
