@@ -12,7 +12,7 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from etalage.session import send_with_tasks
+from etalage.session import keep_batches_small, send_with_tasks
 from etalage.sources.filesystem import FileSystem
 
 send_with_tasks(__name__)
@@ -36,6 +36,7 @@ def write_named_files(lines: DataFrame, folder: str, frame: Frame, per_task: boo
     meets half a file. An earlier file of that name is kept in '_replaced', and other files are left alone. All
     lines of a name must lie in one partition, unless names are ``per_task``: then each gets its task's number.
     """
+    keep_batches_small(lines.sparkSession)
     files = FileSystem(lines.sparkSession, folder)
     files.make_folder(folder)
     address = quote(files.qualified(folder), safe=":/@")

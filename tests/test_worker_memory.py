@@ -1,5 +1,6 @@
 """What a Python worker holds at once doesn't grow with its task. All pages and texts are made up for the tests."""
 
+import json
 from unittest.mock import patch
 
 import pytest
@@ -9,6 +10,7 @@ from etalage import schemas
 from etalage.markup.fields import First, extract
 from etalage.plans.collect import collect_books, collect_vehicles
 from etalage.plans.scrape import linked_page_depth
+from etalage.plans.sitemaps import publish_by_target
 from etalage.session import keep_batches_small, overriding
 from etalage.sources.warehouse import Warehouse
 from etalage.sources.web import fetch_pages
@@ -84,3 +86,9 @@ def test_links_are_read_in_small_batches(spark):
     found = linked_page_depth(listings, long_pages(spark, "<div class=related><a href=unlisted></a></div>"))
     expected = [(url, 0, True, None) for url in URLS.values()] + [(TEMPLATE.format("unlisted"), 1, False, URLS[1])]
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_an_export_is_written_whole_from_small_batches(spark, tmp_path):
+    records = frame(spark, "target_id long, page long, text string", [(7, page, PADDING) for page in URLS])
+    publish_by_target(records, str(tmp_path), "json")
+    assert json.loads((tmp_path / "sitemap_7.json").read_text()) == [{"page": page, "text": PADDING} for page in URLS]
