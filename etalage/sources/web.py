live_collect: stop shuffling recorded pages again to replay them

Symptom: live_collect shuffled 546 MB for 27 MB of input.
Evidence: Each of its three fetches shuffled every recorded body to pick the latest (52 MB) and again for a null-safe join (54 MB); detail pages then moved a third time, into lanes (17 MB).
Fix: Join the requests where the latest recording was picked, and replay them right there unless they belong to a walk, which needs its pages in order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2086 -> 2053 s, shuffle 5.90 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.53 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 10172 -> 9435 s, shuffle 35.69 -> 21.97 GB, spill 2.53 -> 2.53 GB, read 9.22 -> 9.20 GB, longest task 61 -> 62 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 2113 -> 1829 s, shuffle 5.90 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from etalage import schemas
-from etalage.operators.keys import join_on, last_per_key
+from etalage.operators.keys import last_per_key
 from etalage.session import keep_batches_small, send_with_tasks
 from etalage.sources.http import TIMEOUT, Answer, request
 
@@ -57,7 +57,8 @@ def fetch_pages(
 
     With ``recorded`` answers nothing is sent: an address gets its latest recording, or no connection. With
     ``goes_on``, the requests of each ``walk`` are made in order of id, up to and including the first that fails or
-    whose page ``goes_on`` refuses; the rest are neither sent nor returned.
+    whose page ``goes_on`` refuses; the rest are neither sent nor returned. Requests are dealt out to ``tasks``
+    tasks, unless they are replayed without walks: then there is no host to spare and no order to keep.
     """
     keep_batches_small(requests.sparkSession)
     host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
@@ -65,9 +66,8 @@ def fetch_pages(
     if recorded is None:
         lane = F.xxhash64(host, F.pmod(F.xxhash64("walk"), F.lit(manners.connections_per_host)))
     else:
-        lane = F.col("walk")
-        latest = last_per_key(recorded, ["url"], ["answer_id"]).select("url", *Answer._fields)
-        requests = join_on(requests, latest.hint("merge"), ["url"], "left")
+        lane = F.col("walk") if goes_on else F.pmod("walk", F.lit(manners.requests_per_task))
+        requests = _with_latest_answers(requests, recorded)
     layout = to_arrow_schema(schemas.FETCH_LOG)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +82,21 @@ def fetch_pages(
                     fetched = []
         yield pa.RecordBatch.from_pylist(fetched, layout)
 
-    in_lanes = requests.withColumn("lane", lane).repartition(tasks, "lane").sortWithinPartitions("fetch_id")
+    in_lanes = requests.withColumn("lane", lane)
+    if recorded is None or goes_on:
+        in_lanes = in_lanes.repartition(tasks, "lane").sortWithinPartitions("fetch_id")
     return in_lanes.mapInArrow(fetch_batches, schemas.FETCH_LOG)
 
 
+def _with_latest_answers(requests: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Add the fields of each address's latest recording. One shuffle of the recordings serves choice and join."""
+    # A null-safe join would shuffle the bodies again. Wrapped, null addresses are equal in a plain join too.
+    address = F.struct("url")
+    answers = recorded.select(address.alias("address"), "answer_id", *Answer._fields)
+    latest = last_per_key(answers, ["address"], ["answer_id"])
+    return requests.join(latest.hint("merge"), address == F.col("address"), "left").drop("address", "answer_id")
+
+
 class _Lane:
     """Requests that are made one after another."""
 

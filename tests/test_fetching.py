@@ -81,6 +81,21 @@ def test_each_page_or_its_failure_is_stored(spark, tmp_path):
     assert rows_of(current_pages(log.read()), "fetch_id") == [(4,)]
 
 
+@pytest.mark.parametrize("goes_on", [None, bool])
+def test_null_empty_and_repeated_addresses_get_their_own_latest_recording(spark, many_partitions, goes_on):
+    answers = [(1, "a", b"old"), (2, "a", b"new"), (2, "a", b"new"), (3, None, b"null"), (4, "", b"empty")]
+    answers = [{"answer_id": number, "url": url, "status": 200, "body": body} for number, url, body in answers]
+    answers += [{"answer_id": 5, "url": "b", "status": 200}, {"answer_id": 6, "url": "b", "status": 404}]
+    requests = numbered(spark, ["a", "a", None, "", "b", "c"]).selectExpr("*", "fetch_id AS walk")
+
+    def replayed(recorded):
+        fetched = fetch_pages(requests, 2, recorded=frame(spark, schemas.HTTP_ANSWERS, recorded), goes_on=goes_on)
+        return [html or error for _, html, error in sorted(rows_of(fetched, "fetch_id", "html", "error"))]
+
+    assert replayed(answers) == ["new", "new", "null", "empty", "http 404", "no connection"]
+    assert replayed([]) == ["no connection"] * 6
+
+
 def test_a_host_that_stalls_is_given_longer_pauses_and_then_all_its_other_pages_are_fetched(spark):
     def send(url, time_limit):
         return Answer(None, 1e9) if int(url.rpartition("/")[2]) < 3 else Answer(200, 0, None, b"page")

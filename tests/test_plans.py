@@ -16,6 +16,7 @@ from etalage.operators.ordering import number_rows, over_groups, sum_before
 from etalage.queries import cleaning, files, pages, reports, responses
 from etalage.session import overriding
 from etalage.sources.tables import read_table
+from etalage.sources.web import fetch_pages
 from etalage.workspace import shared_folder
 from tests.helpers import assert_same_rows, frame, noting_checkpoints, rows_of
 
@@ -92,6 +93,15 @@ def test_a_walk_shuffles_neither_unrequested_pages_nor_its_cards_again(spark, sm
     assert "Exchange hashpartitioning" not in final_plan(ads)
 
 
+@pytest.mark.parametrize(("goes_on", "n_lane_shuffles"), [(None, 0), (bool, 1)])
+def test_recordings_are_shuffled_once_and_only_those_of_walks_again(spark, small_dir, goes_on, n_lane_shuffles):
+    requests = frame(spark, "fetch_id long, walk long, url string", [(1, 1, "a"), (2, 1, "b")])
+    plan = final_plan(fetch_pages(requests, 2, recorded=read_table(spark, small_dir, "http_answers"), goes_on=goes_on))
+    above, below = plan.split("SortMergeJoin")
+    assert (above.count("Exchange"), below.count("Exchange")) == (n_lane_shuffles, 2)
+    assert "Partial" in below and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("count", [10, 60_000])
 def test_rows_are_numbered_with_one_shuffle_and_one_checkpoint(spark, count):
     with noting_checkpoints() as plans:
