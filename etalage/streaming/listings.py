@@ -7,7 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from etalage import schemas
 from etalage.markup.fields import extract
 from etalage.operators.cards import VEHICLE_CARDS
-from etalage.operators.cleaning import AD_KEY, ROW_ORDER, clean_vehicles, parse_book_details, parse_book_key
+from etalage.operators.cleaning import (
+    AD_KEY,
+    ROW_ORDER,
+    clean_vehicles,
+    parse_ad_key,
+    parse_book_details,
+    parse_book_key,
+)
 from etalage.operators.keys import first_per_key, last_per_key
 from etalage.sources.store import MergingTable
 from etalage.streaming.job import AppendingJob, StreamJob
@@ -39,7 +46,10 @@ class VehicleCleaning(StreamJob):
         return self._table.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.dropDuplicates(["row_id"]).writeStream.foreachBatch(self._upsert)
+        # Spark can't see what a batch's function needs, so rows are narrowed here, before their first shuffle.
+        # Price and mileage travel as numbers, which cleaning leaves as they are.
+        ads = parse_ad_key(rows.drop("run_id", "vendeur"))
+        return ads.dropDuplicates(["row_id"]).writeStream.foreachBatch(self._upsert)
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         seen = {"sightings": F.count("*"), "first_seen": F.min("scraped_at"), "last_seen": F.max("scraped_at")}

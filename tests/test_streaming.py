@@ -1,7 +1,9 @@
 """Streams give the same table for late and repeated rows, across restarts and replayed batches."""
 
 from datetime import date
+from unittest.mock import patch
 
+from etalage.operators.cleaning import clean_vehicles
 from etalage.operators.questionnaire import BAND, with_band
 from etalage.session import overriding
 from etalage.streaming.listings import LatestBooks, VehicleCleaning, VehicleExtraction
@@ -98,6 +100,28 @@ def test_the_first_collected_ad_wins_even_if_it_comes_last(spark, tmp_path):
     ]
 
 
+def test_ads_are_narrowed_before_repeats_are_dropped(spark, tmp_path):
+    with patch("etalage.streaming.listings.clean_vehicles", wraps=clean_vehicles) as cleaning:
+        stream(spark, tmp_path, VehicleCleaning, [{"row_id": 1}])
+    shuffled = dict(cleaning.call_args.args[0].dtypes)
+    assert not {"run_id", "vendeur"} & set(shuffled)
+    assert shuffled["prix"] == shuffled["kilometrage"] == "bigint"
+
+
+def test_odd_numbers_null_ids_and_reused_ids_are_tracked(spark, tmp_path):
+    def ad(number, title, price, mileage):
+        return {"row_id": number, "titre_annonce": title, "prix": price, "kilometrage": mileage}
+
+    # Made-up ads. The second delivery reuses two ids for other ads, which therefore count as repeats.
+    first = [ad(1, "Kia", str(2**63 - 1), "-0 km"), ad(2, "", "9" * 20, "007"), ad(None, None, None, None)]
+    second = [ad(1, "Fiat", "5", "5"), ad(None, "Opel", "1", "1"), ad(3, "", "0 F", "7,"), ad(4, None, "nan", "")]
+    stored = stream(spark, tmp_path, VehicleCleaning, first, second)
+    assert_same_rows(
+        stored.select("row_id", "titre_annonce", "prix", "kilometrage", "sightings"),
+        [(1, "Kia", 2**63 - 1, 0, 1), (2, "", None, 7, 2), (None, None, None, None, 2)],
+    )
+
+
 def test_a_late_row_only_lowers_the_lowest_price(spark, tmp_path):
     def book(number, day, price, url="u"):
         return {"row_id": number, "scraped_at": at(day), "prix": price, "url": url, "titre": " t "}
