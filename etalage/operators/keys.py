@@ -30,14 +30,15 @@ def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], totals: dict[str, Column], last: bool
 ) -> DataFrame:
     columns = list(dict.fromkeys([*rows.columns, *totals]))
-    if len(keys) > 1:
-        # Rows get sorted by key, which is about twice as fast when a hash decides nearly every comparison.
-        rows, keys = rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
     if totals:
+        # Partial results are shuffled in key order, where similar rows are neighbours and compress well.
         others = F.struct(*[name for name in columns if name not in (*keys, *totals)])
         picked = (F.max_by if last else F.min_by)(others, F.struct(*order_by)).alias("_picked")
         merged = rows.groupBy(*keys).agg(picked, *[value.alias(name) for name, value in totals.items()])
         return merged.select("*", "_picked.*").select(*columns)
+    if len(keys) > 1:
+        # Rows get sorted by key, which is about twice as fast when a hash decides nearly every comparison.
+        rows, keys = rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
     # Spark applies a limit on the row number before the shuffle too, so this window never holds a key's rows.
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc if last else F.asc, order_by)))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*columns)

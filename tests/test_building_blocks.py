@@ -168,3 +168,14 @@ def test_trimming_equals_numpy(spark, max_task_prices):
     found = trimmed_price_ranges(frame(spark, "marque string, prix long", ads), max_task_prices)
     assert max(row[3] for row in expected) > 2
     assert_same_rows(found, expected)
+
+
+def test_totals_are_shuffled_by_their_keys_alone_and_null_keys_are_equal(spark, many_partitions):
+    rows = [(3, "a", 1), (1, "a", 1), (1, "a", 1), (5, None, 1), (4, None, 1), (6, "", 1), (7, "a", None)]
+    rows += [(8, None, None), (None, None, None)]
+    ads = frame(spark, "place long, title string, price long", rows)
+    counted = first_per_key(ads, ["title", "price"], ["place"], n=F.count("*"))
+    expected = [(1, "a", 1, 3), (4, None, 1, 2), (6, "", 1, 1), (7, "a", None, 1), (None, None, None, 2)]
+    assert_same_rows(counted, expected)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(title" in plan and "partial_count" in plan and "xxhash64" not in plan
