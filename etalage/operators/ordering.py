table_append: clean and number the runs' ads with one shuffle

Symptom: table_append wrote 358 MB and read 529 MB of shuffle for 35 MB of input.
Evidence: All ads were shuffled by hash to drop duplicates (170 MB, read twice because the next step samples it) and again by range to give ids (188 MB).
Fix: Shuffle once into ranges of whole runs, and clean and number them there. Runs are counted first; one too large for a task loses its duplicates by hash as before and is then cut by row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 803 -> 820 s, shuffle 3.58 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.97 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3823 -> 3589 s, shuffle 21.62 -> 7.72 GB, spill 9.54 -> 6.83 GB, read 4.38 -> 5.64 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 1040 -> 1007 MB; with hot keys, at 1 GB of input CPU 692 -> 889 s, shuffle 3.42 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.25 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -35,9 +35,10 @@ def place_in_partition() -> Column:
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> Numbered:
     """Add the column ``name``, counting from ``start`` without gaps in ``order_by`` order.
 
-    The rows are shuffled once and checkpointed once; all that is collected is one count per partition.
+    The rows are checkpointed once, and shuffled once unless they already lie in ranges of the leading ``order_by``
+    columns. All that is collected is one count per partition.
     """
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ordered = rows.orderBy(*order_by)
     blocks = materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), name: place_in_partition()}))
     sizes = dict(blocks.groupBy(_BLOCK).count().collect())
     firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)

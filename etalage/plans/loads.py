@@ -1,5 +1,7 @@
 """Ways of loading raw rows into a stored table, beyond its plain replace and append."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,21 +12,50 @@ from etalage.operators.cleaning import (
     ROW_ORDER,
     clean_books,
     clean_vehicles,
+    parse_ad_key,
     parse_book_details,
     parse_book_key,
     with_plausible_year,
 )
 from etalage.operators.columns import fit_to_schema
-from etalage.operators.keys import Salted, broadcast_if_small, join_on, last_per_key
+from etalage.operators.keys import Salted, broadcast_if_small, first_per_key, join_on, last_per_key
 from etalage.sources.store import Load, MergingTable, StoredTable, Table, id_ranges, last_id
 from etalage.workspace import materialize
 
 _RUN_ORDER = ("run_id", "row_id")
 
+# Smaller ranges of runs aren't worth a task and a file each.
+_MIN_ROWS_PER_RANGE = 50_000
+# The part of a range that a run may fill and still be kept whole.
+_MAX_RUN_SHARE = 1 / 8
+
 
 def append_vehicle_runs(table: StoredTable, raw_ads: DataFrame) -> Load:
-    """Append every run's ads, cleaned alone, in run order. An ad that several runs saw is stored each time."""
-    return table.append(clean_vehicles(raw_ads, per=["run_id"]), _RUN_ORDER)
+    """Append every run's ads, cleaned alone, in run order. An ad that several runs saw is stored each time.
+
+    One shuffle into ranges of whole runs serves both cleaning and numbering. Only a run too large for that is
+    shuffled twice: it loses its duplicates first, and may then be cut between any two rows.
+    """
+    n_ranges, large_runs = _plan_ranges(raw_ads)
+    ads, parts = parse_ad_key(raw_ads), ["run_id"]
+    if large_runs:
+        is_large = F.col("run_id").isin(large_runs - {None})
+        is_large = is_large | F.isnull("run_id") if None in large_runs else is_large & F.isnotnull("run_id")
+        distinct = first_per_key(ads.where(is_large), ["run_id", *AD_KEY], ROW_ORDER)
+        ads = ads.where(~is_large).unionByName(distinct).withColumn("_part", F.when(is_large, F.col("row_id")))
+        parts.append("_part")
+    return table.append(clean_vehicles(ads.repartitionByRange(n_ranges, *parts), per=parts), [*parts, *ROW_ORDER])
+
+
+def _plan_ranges(raw: DataFrame) -> tuple[int, set[int | None]]:
+    """How many ranges of runs to make, and the runs too large to stay whole, of which there are few per range."""
+    sizes = materialize(raw.groupBy("run_id").count())
+    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    # A task sorts its range twice, by ad and by row, so it gets well under half the rows of a usual partition.
+    most_ranges = 3 * int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_range = max(math.ceil(n_rows / most_ranges), _MIN_ROWS_PER_RANGE)
+    large = sizes.where(F.col("count") > _MAX_RUN_SHARE * rows_per_range).collect()
+    return max(math.ceil(n_rows / rows_per_range), 1), {run["run_id"] for run in large}
 
 
 def insert_new_vehicles(table: StoredTable, raw_ads: DataFrame) -> Load:
