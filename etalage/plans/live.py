live_collect: shuffle only what the account of pages reports

Symptom: live_collect still shuffled 369 MB for 27 MB of input.
Evidence: To give two counts per address, it shuffled all fetched markup (29 MB) and every page that any target could ask for (13 MB).
Fix: Count on each page where it is read and choose the best fetch afterwards; list a target's pages only up to its last stored row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2086 -> 2053 s, shuffle 5.90 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.53 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 10172 -> 9435 s, shuffle 35.69 -> 21.97 GB, spill 2.53 -> 2.53 GB, read 9.22 -> 9.20 GB, longest task 61 -> 62 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 2113 -> 1829 s, shuffle 5.90 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -10,7 +10,7 @@ from etalage.markup.fields import Count, extract
 from etalage.operators.cards import BOOK_CARDS, VEHICLE_CARDS
 from etalage.operators.cleaning import clean_books, clean_vehicles
 from etalage.operators.details import FACTS_TABLE
-from etalage.operators.fetches import best_fetches
+from etalage.operators.fetches import FETCH_ORDER, best_fetches
 from etalage.operators.frontier import page_frontier, with_page_count
 from etalage.plans.collect import Run, store_collection
 from etalage.plans.fetch import Sites, fetch_log
@@ -51,23 +51,34 @@ def collect_live(
             details = sites.fetch_into(fetch_log(spark, f"{warehouse.root}/detail_pages"), listed_books(listings))
         rows = materialize(clean_books(scrape_books(targets, listings, details), COLLECTION_ORDER))
 
-    origins = rows.select("target_id", "page").join(page_frontier(targets).hint("merge"), ["target_id", "page"])
-    accounts = _accounts("listing", listings, layout.count(), origins)
+    pages = _count_on_pages("listing", listings, layout.count())
+    origins = _listings_of(rows, targets).select(F.lit("listing").alias("kind"), "url")
     if details is not None:
-        of_details = _accounts("detail", details, FACTS_TABLE, rows)
-        accounts = accounts.union(of_details.withColumn("n_found", F.least("n_found", F.lit(1))))
-    beside = {page_accounts(warehouse, source): accounts.withColumn("source", F.lit(source))}
+        of_details = _count_on_pages("detail", details, FACTS_TABLE)
+        pages = pages.union(of_details.withColumn("n_found", F.least("n_found", F.lit(1))))
+        origins = origins.union(rows.select(F.lit("detail"), "url"))
+    beside = {page_accounts(warehouse, source): _accounts(pages, origins).withColumn("source", F.lit(source))}
     return store_collection(warehouse, source, rows, page_count, started, beside)
 
 
-def _accounts(kind: str, fetches: DataFrame, found: Count, origins: DataFrame) -> DataFrame:
-    """One row per fetched address. ``origins`` has the ``url`` that each stored row took something from."""
-    pages = extract(best_fetches(fetches), ["url", "error"], n_found=found)
-    uses = origins.groupBy("url").count()
-    return pages.join(uses, "url", "left").select(
-        F.lit(kind).alias("kind"),
-        "url",
-        "error",
-        F.zeroifnull("n_found").alias("n_found"),
-        F.zeroifnull(F.when(F.col("n_found") > 0, F.col("count"))).alias("n_stored"),
-    )
+def _listings_of(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ``url`` of the listing that each row's card was on. Pages past a target's last row aren't shuffled."""
+    cards = rows.select("target_id", "page")
+    ends = cards.groupBy("target_id").agg(F.max("page").alias("last_page"))
+    pages = page_frontier(targets.join(ends.hint("merge"), "target_id")).where(F.col("page") <= F.col("last_page"))
+    return cards.join(pages.hint("merge"), ["target_id", "page"])
+
+
+def _count_on_pages(kind: str, fetches: DataFrame, found: Count) -> DataFrame:
+    """One row per fetched address, with the ``error`` of its best fetch and the count ``n_found``."""
+    counted = extract(fetches, ["url", "error", *FETCH_ORDER], n_found=found)
+    # To choose among an address's fetches it is enough to know which had markup, so none is shuffled.
+    best = best_fetches(counted.withColumn("html", F.when(F.col("n_found").isNotNull(), "")))
+    return best.select(F.lit(kind).alias("kind"), "url", "error", F.zeroifnull("n_found").alias("n_found"))
+
+
+def _accounts(pages: DataFrame, origins: DataFrame) -> DataFrame:
+    """``pages`` with ``n_stored``. ``origins`` has the ``kind`` and ``url`` of each page that a stored row drew on."""
+    uses = origins.groupBy("kind", "url").count()
+    n_stored = F.zeroifnull(F.when(F.col("n_found") > 0, F.col("count")))
+    return pages.join(uses, ["kind", "url"], "left").select(*pages.columns, n_stored.alias("n_stored"))

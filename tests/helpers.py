@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from collections import namedtuple
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from etalage.session import overriding
 
+Shuffle = namedtuple("Shuffle", "columns n_rows n_bytes")
+
 
 def at(day, hour=0, month=1):
     """An instant of 2025."""
@@ -89,6 +92,24 @@ def spread_like_large_data(spark):
     return overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def shuffles_of(result):
+    """Compute a DataFrame, and give the column names, rows and bytes that each of its shuffles wrote."""
+
+    def under(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return under(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        found = [one for place in range(node.children().size()) for one in under(node.children().apply(place))]
+        if node.nodeName() == "Exchange":
+            written = [node.metrics().apply(f"shuffle{what}Written").value() for what in ("Records", "Bytes")]
+            found.append(Shuffle(list(node.schema().fieldNames()), *written))
+        return found
+
+    result.collect()
+    return under(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def noting_checkpoints():
     """Give a list that gets the physical plan of every DataFrame checkpointed within the block."""

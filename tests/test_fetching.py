@@ -146,3 +146,30 @@ def test_a_live_collection_sends_no_request_past_the_end(spark, tmp_path, with_d
     accounts = rows_of(page_accounts(warehouse, BOOK_CARDS.source).read(), "url", "error", "n_found", "n_stored")
     assert sorted((url.rpartition("/")[2], *rest) for url, *rest in accounts) == expected
     assert sorted(path.name for path in sent.iterdir()) == [name for name, *_ in expected]
+
+
+def test_an_address_that_several_targets_ask_for_is_accounted_by_its_best_fetch(spark, tmp_path, many_partitions):
+    card = "<div class=ad-specification><h4>{}</h4></div>"
+    bodies = {"a1": card.format("Kia") + card.format("Fiat"), "a2": "", "b7": card.format("Kia")}
+    bodies["b8"] = card.format("Opel")
+
+    def send(url, time_limit):
+        name = url.rpartition("/")[2]
+        if (tmp_path / name).exists() or name not in bodies:
+            return Answer(404)
+        (tmp_path / name).touch()
+        return Answer(200, 0, None, bodies[name].encode())
+
+    shelves = [(1, "a{}"), (2, "a[1-1]"), (3, "b[7-20]"), (4, "b[8-8]"), (5, "c{}"), (5, "c{}"), (6, None)]
+    templates = [(number, "vehicules", shelf and f"http://cars.example/{shelf}", 1, None) for number, shelf in shelves]
+    targets, warehouse = frame(spark, schemas.CRAWL_TARGETS, templates), Warehouse(spark, str(tmp_path))
+    collect_live(warehouse, schemas.VEHICLES, targets, Sites(Manners(connections_per_host=1, send=send)), 9)
+    accounts = rows_of(page_accounts(warehouse, schemas.VEHICLES).read(), "url", "error", "n_found", "n_stored")
+    assert sorted((url.rpartition("/")[2], *rest) for url, *rest in accounts) == [
+        ("a1", None, 2, 2),
+        ("a2", None, 0, 0),
+        ("b7", None, 1, 0),
+        ("b8", None, 1, 1),
+        ("b9", "http 404", 0, 0),
+        ("c1", "http 404", 0, 0),
+    ]

@@ -8,17 +8,21 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from etalage import schemas
 from etalage.operators.details import add_details
 from etalage.operators.graphs import breadth_first
 from etalage.operators.history import seller_run_changes
 from etalage.operators.keys import Salted, broadcast_if_small, join_on
 from etalage.operators.ordering import number_rows, over_groups, sum_before
+from etalage.plans.fetch import Sites
+from etalage.plans.live import collect_live
 from etalage.queries import cleaning, files, pages, reports, responses
 from etalage.session import overriding
 from etalage.sources.tables import read_table
+from etalage.sources.warehouse import Warehouse
 from etalage.sources.web import fetch_pages
 from etalage.workspace import shared_folder
-from tests.helpers import assert_same_rows, frame, noting_checkpoints, rows_of
+from tests.helpers import assert_same_rows, frame, noting_checkpoints, rows_of, shuffles_of
 
 
 @pytest.fixture
@@ -102,6 +106,19 @@ def test_recordings_are_shuffled_once_and_only_those_of_walks_again(spark, small
     assert "Partial" in below and "Broadcast" not in plan
 
 
+def test_the_account_of_a_collection_shuffles_neither_markup_nor_unused_pages(spark, tmp_path):
+    # A made-up site with one ad, on the first of the hundred pages that may be asked for.
+    targets = frame(spark, schemas.CRAWL_TARGETS, [(1, schemas.VEHICLES, "http://cars.example/{}", 1, None)])
+    answer = (1, "http://cars.example/1", 200, 0, None, b"<div class=ad-specification><h4>Kia</h4></div>")
+    sites = Sites(recorded=frame(spark, schemas.HTTP_ANSWERS, [answer]))
+    with patch("etalage.plans.live.store_collection") as store:
+        collect_live(Warehouse(spark, str(tmp_path)), schemas.VEHICLES, targets, sites, 100)
+    (accounts,) = store.call_args.args[-1].values()
+    shuffles = shuffles_of(accounts)
+    assert max(shuffle.n_rows for shuffle in shuffles) == 2
+    assert not any("html" in shuffle.columns for shuffle in shuffles)
+
+
 @pytest.mark.parametrize("count", [10, 60_000])
 def test_rows_are_numbered_with_one_shuffle_and_one_checkpoint(spark, count):
     with noting_checkpoints() as plans:
